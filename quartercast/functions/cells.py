@@ -21,6 +21,9 @@ WHITE_SPACE = (
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _DAY_FIRST_DATE = r"\A([0-9]{1,2})([/.-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The forms that nearly all cells have. They are tried first because they are much cheaper to read.
+_WHOLE_NUMBER = r"\A[0-9]{1,15}\z"
+_USUAL_DATE = r"\A[0-9]{2}/[0-9]{2}/[1-9][0-9]{3}\z"
 
 
 def as_column(value: Column | str) -> Column:
@@ -37,14 +40,15 @@ def all_present(*values: Column | str) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """Neither infinite nor NaN, which Spark orders above infinity. Parquet scans can apply this filter."""
-    value = as_column(value)
-    return (value > float("-inf")) & (value < float("inf"))
+    """Neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(value) < float("inf")
 
 
 def strip(cell: Column | str) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    """Remove white space of any kind from both ends. Cells with visible ASCII there skip the search."""
+    cell = as_column(cell).cast("string")
+    is_bare = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(is_bare, cell).otherwise(_stripped(cell))
 
 
 def null_if_marker(cell: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -55,13 +59,26 @@ def clean_text(cell: Column | str, markers: Sequence[str] = MISSING_MARKERS) ->
     return null_if_marker(strip(cell), markers)
 
 
-def parse_number(cell: Column) -> Column:
-    """A finite decimal number. A bare cast would also accept ``12d``, ``0x1p3`` and ``inf``."""
-    number = F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def parse_number(cell: Column | str) -> Column:
+    """A finite decimal number, possibly padded. A bare cast would also accept ``12d`` and ``inf``."""
+    cell = as_column(cell).cast("string")
+    text = _stripped(cell)
+    number = text.try_cast("double")
+    whole = F.when(cell.rlike(_WHOLE_NUMBER), cell.try_cast("long").cast("double"))
+    return whole.when(text.rlike(_NUMBER) & is_finite(number), number)
+
 
+def parse_date(cell: Column | str) -> Column:
+    """A possibly padded date like ``1/10/2025``, ``01.10.2025`` or ``2025-10-01``. Never month first."""
+    cell = as_column(cell).cast("string")
+    text = _stripped(cell)
+    year_first = (
+        F.when(cell.rlike(_USUAL_DATE), F.concat_ws("-", cell.substr(7, 4), cell.substr(4, 2), cell.substr(1, 2)))
+        .when(text.rlike(_DAY_FIRST_DATE), F.regexp_replace(text, _DAY_FIRST_DATE, "$4-$3-$1"))
+        .when(text.rlike(_ISO_DATE), text)
+    )
+    return year_first.try_cast("date")
 
-def parse_date(cell: Column) -> Column:
-    """A day-first date such as ``1/10/2025`` or ``01.10.2025``, or an ISO date. Never month first."""
-    year_first = F.regexp_replace(cell, _DAY_FIRST_DATE, "$4-$3-$1")
-    return F.when(cell.rlike(_DAY_FIRST_DATE), year_first).when(cell.rlike(_ISO_DATE), cell).try_cast("date")
+
+def _stripped(cell: Column) -> Column:
+    return F.btrim(cell, F.lit(WHITE_SPACE))

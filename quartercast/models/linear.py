@@ -42,15 +42,16 @@ BLEND = LinearRule({"lag_1": 0.5, "lag_4": 0.25, "roll_mean_4": 0.25, "yoy_growt
 def fit_least_squares(rows: DataFrame, label: str, features: Sequence[str] = FEATURES) -> LinearRule | None:
     """The ordinary least-squares rule, or None without rows.
 
-    One pass gathers means and covariances. The small system is solved on standardised inputs by a
-    pseudo-inverse, so constant and linearly dependent inputs still give an exact minimum.
+    One pass gathers the means and a second the covariances. The small system is solved on standardised
+    inputs by a pseudo-inverse, so constant and linearly dependent inputs still give an exact minimum.
     """
-    columns = [F.col(name).cast("double") for name in (*features, label)]
-    upper = np.triu_indices(len(columns))
-    moments = F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in zip(*upper)))
-    n_rows, means, entries = rows.agg(F.count("*"), F.array(*map(F.avg, columns)), moments).first()
+    columns = (*features, label)
+    n_rows, *means = rows.agg(F.count("*"), *map(F.avg, columns)).first()
     if not n_rows:
         return None
+    centred = [F.col(name) - mean for name, mean in zip(columns, means)]
+    upper = np.triu_indices(len(columns))
+    entries = rows.agg(*(F.sum(centred[i] * centred[j]) / n_rows for i, j in zip(*upper))).first()
 
     covariance = np.zeros((len(columns), len(columns)))
     covariance[upper] = covariance.T[upper] = entries

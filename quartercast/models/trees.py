@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quartercast.config import TreeSettings
 from quartercast.models.encoding import TargetEncoding
 from quartercast.panel import HISTORY, require_columns
+from quartercast.workspace import checkpoint
 
 _VECTOR = "_inputs"
 # Every task sends a full set of histograms for every tree level, so a task should not be too small.
@@ -77,7 +78,7 @@ def fit_trees(
 
     # Dealing and sorting by content evens out long series and makes the fit independent of file layout.
     inputs = _input_columns(features, encoding)
-    examples = (
+    examples = checkpoint(
         _encoded(rows, features, encoding)
         .select(*inputs, label)
         .repartition(_task_count(rows.sparkSession, n_rows), *inputs, label)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -61,12 +62,12 @@ def blank_markers(
 def parse_numbers(rows: DataFrame, columns: Sequence[str] = AMOUNTS) -> DataFrame:
     """Read those of ``columns`` that are present as finite numbers; anything else becomes null."""
     present = [name for name in columns if name in rows.columns]
-    return rows.withColumns({name: parse_number(named(name).cast("string")) for name in present})
+    return rows.withColumns({name: parse_number(named(name)) for name in present})
 
 
 def parse_dates(rows: DataFrame, column: str = "period_dt") -> DataFrame:
     """Read ``column`` as a day-first or ISO date; anything else becomes null."""
-    return require_columns(rows, [column]).withColumn(column, parse_date(named(column).cast("string")))
+    return require_columns(rows, [column]).withColumn(column, parse_date(named(column)))
 
 
 def bad_date_examples(
@@ -75,7 +76,7 @@ def bad_date_examples(
     """For each file the first ``count`` records whose date is missing or unreadable."""
     require_columns(raw, [file_key, *panel.order])
     label = clean_text("period_label") if "period_label" in raw.columns else F.lit(None).cast("string")
-    bad = raw.where(parse_date(strip(panel.date)).isNull()).select(
+    bad = raw.where(parse_date(panel.date).isNull()).select(
         *dict.fromkeys([file_key, *panel.load_order]),
         label.alias("period_label"),
         F.col(panel.date).cast("string").alias("raw_period_dt"),
@@ -101,7 +102,9 @@ def load_extract(
     refused = Lookup(examples.groupBy(file_key).agg(reason.alias("reason")), [file_key])
 
     accepted = refused.join(raw, "left_anti", panel.load_order).select(*map(named, raw.columns))
-    text = blank_markers(trim_text(accepted, skip=[file_key]), markers, skip=[file_key])
+    # Parsing already copes with padding and with every marker that cannot be taken for a number.
+    as_they_are = [file_key, panel.date, *(() if re.search("[0-9]", "".join(markers)) else AMOUNTS)]
+    text = blank_markers(trim_text(accepted, as_they_are), markers, as_they_are)
     return Screened(parse_numbers(parse_dates(text, panel.date)), refused.table)
 
 

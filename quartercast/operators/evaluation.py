@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quartercast.config import HORIZON_QUARTERS
 from quartercast.functions.errors import error_measures, mae, relative_error
-from quartercast.functions.quarters import quarter_start
+from quartercast.functions.quarters import quarter_index, quarter_start
 from quartercast.models.base import Predictor
-from quartercast.operators.features import FEATURES, add_quarter_frames
+from quartercast.operators.features import FEATURES
 from quartercast.operators.forecast import every_origin, forecast_from
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.quantiles import exact_quantiles
@@ -113,14 +113,14 @@ def backtest_pairs(
     Each origin carries the values of its horizon along, so the pairs, which outnumber the input by that
     factor, are never shuffled. ``baseline`` is the origin's own value.
     """
-    ahead = F.collect_list(F.struct(panel.date, panel.value))
-    origins = every_origin(add_quarter_frames(quarterly, {"_ahead": (ahead, 1, horizon)}, panel), panel)
-    origins = add_baseline(origins).withColumn("_ahead", F.map_from_entries("_ahead"))
+    indexed = quarterly.withColumn("_origin", quarter_index(panel.date))
+    ahead = F.collect_list(F.struct("_origin", panel.value)).over(panel.window.rowsBetween(1, horizon))
+    origins = every_origin(indexed.withColumn("_ahead", F.map_from_entries(ahead)), panel)
     return (
-        forecast_from(origins, model, horizon)
-        .withColumn("actual", F.try_element_at("_ahead", F.col("period_dt")))
+        forecast_from(add_baseline(origins), model, horizon)
+        .withColumn("actual", F.try_element_at("_ahead", F.col("_origin") + F.col("step")))
         .where(F.col("actual").isNotNull())
-        .drop("_ahead")
+        .drop("_origin", "_ahead")
     )
 
 

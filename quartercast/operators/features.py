@@ -47,7 +47,10 @@ def drop_missing_values(history: DataFrame, panel: Panel = HISTORY) -> DataFrame
 
 
 def sort_by_series(rows: DataFrame, panel: Panel = HISTORY) -> DataFrame:
-    """Order by series, date and load order. The last also lets Spark split one series between tasks."""
+    """Order by series, date and load order. The last also lets Spark split one series between tasks.
+
+    Sorting evaluates ``rows`` twice, first to choose its ranges, so costly ones are best stored before.
+    """
     return rows.orderBy(*map(F.asc_nulls_last, panel.keys), *panel.order)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.config import HORIZON_QUARTERS
-from quartercast.functions.cells import all_present
+from quartercast.functions.cells import all_present, as_column, is_finite
 from quartercast.functions.quarters import quarters_after
 from quartercast.models.base import Predictor, prepared
 from quartercast.operators.features import growth, row_mean
@@ -21,6 +21,7 @@ from quartercast.panel import HISTORY, QUARTERLY, Panel
 
 # An origin's last four values, newest first.
 RECENT = ("lag_1", "lag_2", "lag_3", "lag_4")
+_STAND_IN = 1.0
 
 
 def latest_origins(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
@@ -43,11 +44,12 @@ def can_step() -> Column:
     return all_present(*RECENT) & (F.col("lag_4") != 0)
 
 
-def step_inputs(target_quarter: Column) -> dict[str, Column]:
-    """The model inputs besides the lags. The value to come is unknown, so growth ends at the last one."""
-    known_growth = growth("lag_1", "lag_4")
+def step_inputs(recent: Sequence[Column | str], target_quarter: Column) -> dict[str, Column]:
+    """The model inputs after four values, newest first. The next is unknown, so growth ends at the last."""
+    known_growth = growth(recent[0], recent[-1])
     return {
-        "roll_mean_4": row_mean(RECENT[::-1]),
+        **dict(zip(RECENT, map(as_column, recent))),
+        "roll_mean_4": row_mean(recent[::-1]),
         "yoy_growth": known_growth,
         "lagged_growth": known_growth,
         "quarter": target_quarter,
@@ -57,7 +59,7 @@ def step_inputs(target_quarter: Column) -> dict[str, Column]:
 def add_first_step_inputs(origins: DataFrame) -> DataFrame:
     """Add ``next_period_dt`` and the model inputs for that quarter."""
     dated = origins.withColumn("next_period_dt", quarters_after("origin_dt", 1))
-    return dated.withColumns(step_inputs(F.quarter("next_period_dt")))
+    return dated.withColumns(step_inputs(RECENT, F.quarter("next_period_dt")))
 
 
 def start_states(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
@@ -86,24 +88,16 @@ def forecast_from(
     model outputs to report for each step. ``first_step_factor`` scales the first prediction before it is
     reported and fed back.
     """
-    passengers = [name for name in origins.columns if name not in RECENT]
-    state = prepared(model, origins.where(can_step()))
-    carried = [name for name in state.columns if name not in RECENT]
-    state = state.withColumns({"quarter": F.quarter("origin_dt"), "_alive": F.lit(True)})
+    passengers = origins.drop(*RECENT).columns
+    ready = prepared(model, origins.where(can_step()))
+    carried = ready.drop(*RECENT).columns
+    state = _first_state(ready, carried)
 
-    inputs = step_inputs(F.col("quarter") % 4 + 1)
     yhat = F.col("prediction").cast("double")
-    outcome = F.struct("_alive", *keep, yhat.alias("yhat"))
-    # A series that has ended keeps its row, which holds its earlier steps. It goes on with harmless
-    # stand-in values, because a model may fail on missing inputs or drop such rows.
-    alive = F.col("_alive") & (F.col("lag_3") != 0) & F.coalesce(F.abs(yhat) < float("inf"), F.lit(False))
-    moved_back = zip((yhat, *map(F.col, RECENT)), RECENT)
-    next_state = [F.when(alive, value).otherwise(1.0).alias(name) for value, name in moved_back]
-    next_state += [alive.alias("_alive"), F.col("quarter")]
-
+    outcome, next_state = F.struct("_alive", *keep, yhat.alias("yhat")), _state_after(yhat)
     outcomes: list[str] = []
     for step in _steps(horizon):
-        scored = model.transform(state.withColumns(inputs))
+        scored = model.transform(state)
         if step == 1 and first_step_factor is not None:
             scored = scored.withColumn("prediction", yhat * first_step_factor)
         state = scored.select(*carried, *outcomes, outcome.alias(f"_step_{step}"), *next_state)
@@ -143,6 +137,27 @@ def forecast_scenarios(
     return forecast_from(origins, model, horizon, first_step_factor=factor).drop("origin_dt")
 
 
+def _first_state(ready: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Nothing here is null. Saying so spares each step its null checks, and keeps the stage JIT-compilable."""
+    recent = [F.coalesce(name, F.lit(_STAND_IN)) for name in RECENT]
+    inputs = step_inputs(recent, F.coalesce(F.quarter("origin_dt") % 4 + 1, F.lit(1)))
+    return ready.select(*carried, *(value.alias(name) for name, value in inputs.items()), F.lit(True).alias("_alive"))
+
+
+def _state_after(yhat: Column) -> list[Column]:
+    """The next step's inputs, and whether the series is still alive.
+
+    A series that has ended keeps its row, which holds its earlier steps. It goes on with harmless stand-in
+    values, because a model may fail on bad inputs or drop such rows.
+    """
+    is_number, is_divisor = is_finite(yhat).eqNullSafe(True), F.col("lag_3") != 0
+    newest = F.coalesce(F.when(is_number, yhat), F.lit(_STAND_IN))
+    oldest = F.when(is_divisor, F.col("lag_3")).otherwise(_STAND_IN)
+    state = step_inputs([newest, "lag_1", "lag_2", oldest], F.col("quarter") % 4 + 1)
+    state["_alive"] = F.col("_alive") & is_number & is_divisor
+    return [value.alias(name) for name, value in state.items()]
+
+
 def _steps(horizon: int) -> range:
     if horizon < 1:
         raise ValueError("The horizon must be at least one quarter.")

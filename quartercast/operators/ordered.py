@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType
 
 from quartercast.operators.skew import PROBES_PER_BLOCK, probe_blocks
 
-# Null in groups that are left whole.
 _BLOCK = "_block"
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -30,13 +29,15 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
 
     Methods return a new instance, and a chain of them shares one shuffle. `result` gives the rows back.
-    ``cuts`` is a constant array with the last row of each block that another block follows.
+    ``cuts`` is a constant array with the last row of each block that another block follows, and
+    ``is_cut`` tells whether a row's group has any.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Column | None = None
+    is_cut: Column | None = None
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -51,17 +52,17 @@ class OrderedGroups:
 
         position = F.struct(*keys, *order)
         group = F.xxhash64(F.lit(0), *keys)
-        cut_json, cut_groups = (
+        in_order = F.to_json(F.sort_array(F.collect_list(position)), _LOSSLESS_JSON)
+        n_cuts, cut_json, cut_groups = (
             probe.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % PROBES_PER_BLOCK == 0)
-            .agg(F.to_json(F.sort_array(F.collect_list(position)), _LOSSLESS_JSON), F.collect_set(group))
+            .agg(F.count("*"), in_order, F.collect_set(group))
             .first()
         )
-        if not cut_groups:
+        if not n_cuts:
             return cls(rows, keys, order)
         cuts = F.from_json(F.lit(cut_json), ArrayType(positions.schema), _LOSSLESS_JSON)
-        block = F.when(group.isin(cut_groups), _count_below(cuts, position))
-        return cls(rows.withColumn(_BLOCK, block), keys, order, cuts)
+        return cls(_add_block(rows, cuts, n_cuts, position), keys, order, cuts, group.isin(cut_groups))
 
     def result(self) -> DataFrame:
         return self.rows.drop(_BLOCK)
@@ -114,7 +115,8 @@ class OrderedGroups:
         rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.desc(lead), *ties))
         rows = rows.withColumn(name, rank.cast("long"))
         if self.cuts is not None:
-            runs = _cut_rows(rows).groupBy(*parts).agg(F.count("*").alias("_part"), F.max(lead).alias(lead))
+            runs = rows.where(self.is_cut).groupBy(*parts)
+            runs = runs.agg(F.count("*").alias("_part"), F.max(lead).alias(lead))
             rows = self._add_earlier_parts(rows, name, runs, parts, [F.desc(lead), _BLOCK], F.sum, _plus)
         return replace(self, rows=rows.drop("_run"))
 
@@ -131,7 +133,7 @@ class OrderedGroups:
         """Copies of the rows at one end of each block, labelled as lent to the neighbouring block."""
         from_edge = Window.partitionBy(*self._parts).orderBy(*map(direction, self.order))
         return (
-            _cut_rows(self.rows)
+            self.rows.where(self.is_cut)
             .withColumn("_nth", F.row_number().over(from_edge))
             .where(F.col("_nth") <= count)
             .drop("_nth")
@@ -143,7 +145,7 @@ class OrderedGroups:
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = self.rows.withColumn(name, aggregate(value).over(so_far))
         if self.cuts is not None:
-            blocks = _cut_rows(self.rows).groupBy(*self._parts).agg(aggregate(value).alias("_part"))
+            blocks = self.rows.where(self.is_cut).groupBy(*self._parts).agg(aggregate(value).alias("_part"))
             rows = self._add_earlier_parts(rows, name, blocks, self._parts, [_BLOCK], aggregate, combine)
         return replace(self, rows=rows)
 
@@ -189,20 +191,15 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
-def _cut_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_BLOCK).isNotNull())
-
-
 def _plus(value: Column, earlier: Column) -> Column:
     return value + F.coalesce(earlier, F.lit(0))
 
 
-def _count_below(sorted_array: Column, value: Column) -> Column:
-    """How many elements of a non-empty sorted array are less than ``value``, by binary search."""
-
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(sorted_array, further - 1) < value, further).otherwise(count)
-
-    top_bit = F.ceil(F.log2(F.size(sorted_array))).cast("int")
-    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+def _add_block(rows: DataFrame, cuts: Column, n_cuts: int, position: Column) -> DataFrame:
+    """Label each row with the number of cuts before it, by a binary search with one projection per bit."""
+    block = F.lit(0)
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = block + 2**bit
+        rows = rows.withColumn(_BLOCK, F.when(F.get(cuts, further - 1) < position, further).otherwise(block))
+        block = F.col(_BLOCK)
+    return rows

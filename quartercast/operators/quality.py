@@ -14,7 +14,7 @@ _PARSERS = {"period_dt": parse_date, **dict.fromkeys(AMOUNTS, parse_number)}
 
 def bad_date_report(raw: DataFrame) -> DataFrame:
     """Example records of each file with bad dates, beside its counts of bad and of all records."""
-    is_bad = parse_date(strip("period_dt")).isNull()
+    is_bad = parse_date("period_dt").isNull()
     counts = raw.groupBy("source_file").agg(F.count_if(is_bad).alias("n_bad"), F.count("*").alias("n_rows"))
     return bad_date_examples(raw).join(counts.where(F.col("n_bad") > 0), "source_file")
 
@@ -24,7 +24,7 @@ def profile_cells(raw: DataFrame) -> DataFrame:
 
     def counts(name: str) -> Column:
         cell = clean_text(name)
-        unreadable = cell.isNotNull() & _PARSERS[name](cell).isNull() if name in _PARSERS else F.lit(False)
+        unreadable = cell.isNotNull() & _PARSERS[name](name).isNull() if name in _PARSERS else F.lit(False)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),

@@ -19,6 +19,7 @@ from quartercast.plans.inputs import input_panel, read_extract
 from quartercast.plans.reporting import accepted_rows
 from quartercast.sources.csv import read_written_csv, write_csv
 from quartercast.sources.files import Folder
+from quartercast.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ class ResumableRun:
         path, receipt_name = f"{self.output_dir}/{name}", f"{name}.json"
         run = {"input_path": self.input_path, "horizon": self.horizon}
         if not self._receipts.has(receipt_name):
-            written = write_csv(sort_by_series(build(), panel), path)
+            written = write_csv(sort_by_series(materialize(build()), panel), path)
             self._receipts.publish_json(receipt_name, {"run": run, "schema": written.schema.jsonValue()})
             return written
 

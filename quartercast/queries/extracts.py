@@ -44,7 +44,7 @@ def history_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-dwellings price history of the extract, written as CSV and read back."""
     folder = fresh_path(spark, "history")
     loaded = accepted_rows(read_extract(spark, table_path(data_dir, "price_extract")), f"{folder}/reports")
-    return write_csv(sort_by_series(price_history(loaded), EXTRACT), f"{folder}/history")
+    return write_csv(sort_by_series(materialize(price_history(loaded)), EXTRACT), f"{folder}/history")
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:

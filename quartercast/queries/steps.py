@@ -48,12 +48,12 @@ def null_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dayfirst_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's date, null if it is bad. No file is refused yet."""
-    return parse_dates(trim_strings(spark, data_dir)).select("row_id", "period_dt")
+    return parse_dates(raw_extract(spark, data_dir)).select("row_id", "period_dt")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's price, advance and income as numbers, null where a cell holds none."""
-    return parse_numbers(trim_strings(spark, data_dir)).select("row_id", *AMOUNTS)
+    return parse_numbers(raw_extract(spark, data_dir)).select("row_id", *AMOUNTS)
 
 
 def select_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,7 +52,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The output of `write_csv`, with the values that were written."""
-    return spark.read.schema(schema).options(**_DIALECT).csv(str(path), multiLine=True, lineSep="\n")
+    # With a null marker that no cell holds, only bare empty fields are null and quoted ones stay empty text.
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(str(path), multiLine=True, lineSep="\n")
 
 
 def write_extract(rows: DataFrame, path: str) -> None:

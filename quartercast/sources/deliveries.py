@@ -8,8 +8,6 @@ files whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,8 @@ from quartercast.functions.csv_text import (
 )
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened
 from quartercast.operators.lookup import Lookup
-from quartercast.operators.ordered import OrderedGroups
 from quartercast.sources.csv import EXTRACT_HEADERS
+from quartercast.sources.large_files import assemble_records
 from quartercast.workspace import materialize
 
 REQUIRED_HEADERS = sorted(EXTRACT_HEADERS[name] for name in REQUIRED_COLUMNS)
@@ -60,13 +58,7 @@ def read_delivery_folder(spark: SparkSession, path: str, whole_file_bytes: int =
 
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if not lines.isEmpty():
-        lines = lines.select(
-            source_file,
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(_records_of_lines(materialize(lines)))
+        records = records.unionByName(_records_of_lines(lines))
     return bind_records(records, "source_file")
 
 
@@ -127,48 +119,9 @@ def _records_of_text(files: DataFrame, file_key: str, text: str) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join lines into records where a quoted field spans them, without reading any file in one task.
-
-    A line either ends in the same state however it starts, inside or outside quotes, or it keeps the state,
-    or it flips it. So its state follows from the last line of the first kind and the flips since.
-    """
-    text = F.regexp_replace("line", r"\r\z", "")
-    from_outside, from_inside = F.col("_from_outside"), F.col("_from_inside")
-    flipped = F.col("_flips") % 2 == 1
-    fixed_state = F.struct("split_start", "line_id", (from_outside != flipped).alias("open"))
-    ends_open = F.coalesce("_anchor.open", F.lit(False)) != flipped
-    ends_record = (~F.col("_open") & (text != "")).cast("int")
-    states = {
-        "_from_outside": ends_inside_quotes(text),
-        "_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-    }
-    position = ["split_start", "line_id"]
-    numbered = materialize(
-        OrderedGroups.balanced(lines, ["source_file"], position)
-        .transform(lambda rows: rows.withColumns(states))
-        .running_sum("_flips", (from_outside & ~from_inside).cast("int"))
-        .running_max("_anchor", F.when(from_outside == from_inside, fixed_state))
-        .transform(lambda rows: rows.withColumn("_open", ends_open))
-        .running_sum("_ended", ends_record)
-        .result()
-        .where(F.col("_open") | (text != ""))
-        .select("source_file", *position, "line", "_open", (F.col("_ended") - ends_record).alias("record_no"))
-    )
-    return _join_lines(numbered, position)
-
-
-def _join_lines(numbered: DataFrame, position: Sequence[str]) -> DataFrame:
-    """A record that never closes may span most of its file, so it is noted and not put together."""
-    last_line = F.max(F.struct(*position, "_open", "record_no"))
-    ends = numbered.groupBy("source_file").agg(F.when(last_line["_open"], last_line["record_no"]).alias("_broken"))
-    ends = Lookup(ends, ["source_file"])
-    closed = ends.join(numbered, "inner", position).where(~F.col("record_no").eqNullSafe(F.col("_broken")))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*position, "line")))["line"], "\n")
-    records = closed.groupBy("source_file", "record_no").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
-
+    records, files = assemble_records(lines)
     is_header = F.col("record_no") == 0
-    headers = ends.table.join(records.where(is_header), "source_file", "left")
-    files = _with_layout(headers, F.col("record"))
-    files = Lookup(files.select("source_file", "layout", F.isnotnull("_broken").alias("unclosed")), ["source_file"])
-    data = files.join(records.where(~is_header), "inner", ["record_no"])
-    return data.unionByName(files.table.withColumn("record_no", F.lit(0)), allowMissingColumns=True)
+    described = _with_layout(files.join(records.where(is_header), "source_file", "left"), F.col("record"))
+    layouts = Lookup(described.select("source_file", "layout", "unclosed"), ["source_file"])
+    data = layouts.join(records.where(~is_header), "inner", spread_by=["record_no"])
+    return data.unionByName(layouts.table.withColumn("record_no", F.lit(0)), allowMissingColumns=True)

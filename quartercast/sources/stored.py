@@ -45,7 +45,7 @@ class StoredTable:
         """The stored rows of the groups named in ``groups``. Other buckets are not read."""
         commit = self._last_commit()
         buckets = groups.agg(F.collect_set(self._bucket(commit))).first()[0]
-        return self._read_buckets(commit, buckets).join(groups, self.group_by, "left_semi")
+        return self._read_buckets(commit, map(str, buckets)).join(groups, self.group_by, "left_semi")
 
     def update(
         self,
@@ -61,20 +61,24 @@ class StoredTable:
         commit = self._last_commit()
         if None not in (batch_id, commit["batch_id"]) and batch_id <= commit["batch_id"]:
             return
-        bucket = self._bucket(commit)
-        changes, touched = materialize_measured(changes, buckets=F.collect_set(bucket))
-        if not touched["buckets"]:
-            return
+        bucket, rewritten = self._bucket(commit), set()
+        if commit["buckets"]:
+            changes, touched = materialize_measured(changes, buckets=F.collect_set(bucket))
+            rewritten = set(map(str, touched["buckets"]))
+            if not rewritten:
+                return
 
         version = commit["version"] + 1
         folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
-        merged = merge(self._read_buckets(commit, touched["buckets"]), changes).to(self.schema)
-        merged = merged.withColumn("bucket", bucket).hint("rebalance", "bucket")
-        merged.sortWithinPartitions("bucket", *self.group_by).write.parquet(
-            f"{self.path}/{folder}", partitionBy="bucket"
+        (
+            merge(self._read_buckets(commit, rewritten), changes)
+            .to(self.schema)
+            .withColumn("bucket", bucket)
+            .repartitionById(commit["n_buckets"], "bucket")
+            .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
+            .write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
         )
 
-        rewritten = set(touched["buckets"])
         buckets = {name: at for name, at in commit["buckets"].items() if name not in rewritten}
         for path in Folder(self.spark, f"{self.path}/{folder}").matching("bucket=*"):
             buckets[path.rpartition("=")[2]] = folder
@@ -104,7 +108,7 @@ class StoredTable:
 
     def _bucket(self, commit: dict) -> Column:
         keys = (F.col(name).cast(self.schema[name].dataType) for name in self.group_by)
-        return F.pmod(F.xxhash64(*keys), F.lit(commit["n_buckets"])).cast("string")
+        return F.pmod(F.xxhash64(*keys), F.lit(commit["n_buckets"])).cast("int")
 
     def _last_commit(self) -> dict:
         """Versions have no gaps, so the last is found in logarithmic time without listing them all."""

@@ -29,6 +29,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/quartercast/{run}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike `materialize` it keeps the partitions and the order within them."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
