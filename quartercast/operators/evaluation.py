@@ -19,7 +19,7 @@ from quartercast.operators.quantiles import exact_quantiles
 from quartercast.panel import HISTORY, QUARTERLY, Panel
 from quartercast.workspace import materialize
 
-_SKETCH_ACCURACY = 2_000
+_SKETCH_ACCURACY = 1_000
 _DRIFT_GRID_POINTS = 500
 
 
@@ -86,23 +86,23 @@ def input_drift(split: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     """
     grid = [(point + 0.5) / _DRIFT_GRID_POINTS for point in range(_DRIFT_GRID_POINTS)]
     levels = F.from_json(F.lit(str(grid)), "array<double>")
-    sides = {"train": ~F.col("is_test"), "test": F.col("is_test")}
-
-    def summary(feature: str) -> Column:
-        values = {side: F.when(member, F.col(feature).cast("double")) for side, member in sides.items()}
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            *split_counts(),
-            *(F.avg(value).alias(f"{side}_mean") for side, value in values.items()),
-            *(F.percentile_approx(value, levels, _SKETCH_ACCURACY).alias(side) for side, value in values.items()),
-        )
+    sides = {"train": F.when(~F.col("is_test"), F.col("value")), "test": F.when(F.col("is_test"), F.col("value"))}
 
     def gap(at: Column) -> Column:
         train, test = (F.size(F.filter(side, lambda point: point <= at)) for side in sides)
         return F.abs(train - test) / _DRIFT_GRID_POINTS
 
-    summaries = split.agg(F.array(*map(summary, features)).alias("_features")).select(F.inline("_features"))
-    return summaries.withColumn("distance", F.array_max(F.transform(F.concat(*sides), gap))).drop(*sides)
+    return (
+        split.unpivot("is_test", list(features), "feature", "value")
+        .groupBy("feature")
+        .agg(
+            *split_counts(),
+            *(F.avg(values).alias(f"{side}_mean") for side, values in sides.items()),
+            *(F.percentile_approx(values, levels, _SKETCH_ACCURACY).alias(side) for side, values in sides.items()),
+        )
+        .withColumn("distance", F.array_max(F.transform(F.concat(*sides), gap)))
+        .drop(*sides)
+    )
 
 
 def backtest_pairs(

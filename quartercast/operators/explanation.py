@@ -1,4 +1,8 @@
-"""Which inputs a model relies on. Both methods treat the model as a black box."""
+"""Which inputs a model relies on. Both methods treat the model as a black box.
+
+Both score many variants of each row. They fix their number of tasks beforehand, because adaptive planning
+would go by the size of the rows before they are multiplied.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.errors import absolute_error
 from quartercast.models.base import Predictor, prepared
 from quartercast.operators.features import FEATURES
+from quartercast.operators.skew import shuffle_partitions
 from quartercast.panel import HISTORY, Panel
 from quartercast.workspace import materialize_measured
 
@@ -34,7 +39,7 @@ def shuffle_columns(
         rows.withColumn("repeat", F.explode(F.lit(list(range(repeats)))))
         .withColumn("_seat", F.xxhash64(F.lit(seed), "repeat", *row_id))
         .withColumn("_group", group)
-        .repartition(_task_count(rows), "repeat", "_group")
+        .repartition(shuffle_partitions(rows), "repeat", "_group")
         .withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
         .drop("_seat", "_group")
     )
@@ -124,7 +129,7 @@ def shapley_contributions(
 
     mixes = (
         rows.withColumn("_row", F.struct(*panel.load_order, *panel.keys, panel.date))
-        .repartition(_task_count(rows), "_row")
+        .repartition(shuffle_partitions(rows), "_row")
         .withColumn("_mix", F.explode(F.sequence(F.lit(0), F.lit(everyone))))
         .withColumns(mixed)
     )
@@ -148,8 +153,3 @@ def _model_inputs(
     ready = prepared(model, bare)
     looked_up = [name for name in ready.columns if name not in bare.columns]
     return ready, {**{name: [name] for name in features}, "/".join(panel.keys): [*panel.keys, *looked_up]}
-
-
-def _task_count(rows: DataFrame) -> int:
-    """Fixed ahead of a step that multiplies the rows: adaptive planning would go by their size before it."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

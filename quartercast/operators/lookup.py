@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from quartercast.operators.skew import PROBES_PER_BLOCK, probe_blocks
 from quartercast.workspace import materialize_counted, materialize_measured
 
 MAX_BROADCAST_BYTES_SETTING = "spark.quartercast.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 64
 
 
 class Lookup:
@@ -59,6 +60,15 @@ class Lookup:
 
 def _row_bytes(table: DataFrame) -> Column:
     """Roughly what a row takes in a broadcast hash table."""
-    varying = [f.name for f in table.schema if isinstance(f.dataType, (StringType, ArrayType, StructType))]
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in varying))
-    return F.octet_length(text) + 16 * (len(table.columns) + 2)
+    return _bytes(F.struct("*"), table.schema) + _HASH_ENTRY_BYTES
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot * 3, lambda size, item: size + _bytes(item, kind.elementType)), slot)
+    if isinstance(kind, StringType):
+        return F.coalesce(F.octet_length(value) + slot * 2, slot)
+    return slot

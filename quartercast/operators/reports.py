@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.operators.features import ordered_series
 from quartercast.operators.lookup import Lookup
-from quartercast.operators.ordered import OrderedGroups
 from quartercast.panel import HISTORY, Panel
-from quartercast.workspace import materialize, materialize_measured
+from quartercast.workspace import materialize_measured
 
 
 def scatter_table(scored: DataFrame, panel: Panel = HISTORY) -> DataFrame:
@@ -55,16 +55,11 @@ def choose_regions(history: DataFrame, requests: DataFrame, panel: Panel = HISTO
 
 def timeline(history: DataFrame, forecast: DataFrame, panel: Panel = HISTORY) -> DataFrame:
     """Each series' observed and then forecast values on one time axis, numbered by ``point_no``."""
-    observed = panel.observed(history).select(*panel.columns, F.lit("history").alias("kind"))
-    ahead = forecast.select(
-        *panel.keys,
-        F.col("period_dt").alias(panel.date),
-        F.col("yhat").alias(panel.value),
-        F.lit("forecast").alias("kind"),
-    )
-    points = materialize(observed.unionByName(ahead, allowMissingColumns=True))
-    numbered = OrderedGroups.balanced(points, panel.keys, panel.order).row_number("point_no").result()
-    return numbered.select(*panel.keys, "point_no", "kind", panel.date, panel.value)
+    observed = panel.observed(history)
+    past = ordered_series(observed, panel).row_number("point_no").result()
+    past = past.select(*panel.keys, "point_no", F.lit("history").alias("kind"), panel.date, panel.value)
+    ahead = forecast.join(observed.groupBy(*panel.keys).count(), list(panel.keys))
+    return past.union(ahead.select(*panel.keys, F.col("count") + F.col("step"), F.lit("forecast"), "period_dt", "yhat"))
 
 
 def preview(rows: DataFrame, order: Sequence[str], count: int = 10) -> DataFrame:

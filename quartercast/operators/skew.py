@@ -17,15 +17,18 @@ BLOCKS_PER_PARTITION = 4
 PROBES_PER_BLOCK = 64
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def probe_blocks(rows: DataFrame) -> DataFrame | None:
     """A probe in which `PROBES_PER_BLOCK` rows stand for one block, or None if all rows fit into one.
 
     The probe has about 256 rows per shuffle partition, whatever the size of the input.
     """
-    settings = rows.sparkSession.conf
     total = rows.count()
-    n_blocks = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    n_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
+    smallest = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     block_rows = max(smallest, PROBES_PER_BLOCK, math.ceil(total / n_blocks))
     if total <= block_rows:
         return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.config import ALL_DWELLINGS, ForecastConfig
@@ -13,14 +13,14 @@ from quartercast.operators.cleaning import SEGMENTS, price_history
 from quartercast.operators.explanation import rank_importance, shuffle_importance
 from quartercast.operators.features import add_time_features, sort_by_series
 from quartercast.operators.forecast import forecast_from, forecast_series
-from quartercast.operators.holdout import split_history
+from quartercast.operators.holdout import split_features, split_history
 from quartercast.operators.quarterly import last_dates
 from quartercast.operators.reports import choose_region, scatter_table, timeline
 from quartercast.panel import EXTRACT, QUARTERLY, Panel
 from quartercast.plans.inputs import input_panel, read_extract
 from quartercast.plans.reporting import accepted_rows, report
 from quartercast.plans.strategies import origins_with_last_price
-from quartercast.plans.training import Examples, Training, train, train_on_features
+from quartercast.plans.training import Examples, Training, train
 from quartercast.session import concurrently
 from quartercast.sources.csv import write_csv
 from quartercast.sources.tables import empty_table
@@ -78,44 +78,33 @@ def run_forecast(
     history, n_prices = materialize_counted(price_history(extract.rows, panel=panel))
     accepted_rows(extract, reports_dir, strict=strict or not n_prices)
     features = materialize(add_time_features(history, panel))
-    training = train_on_features(features, config, panel)
+    examples = Examples.of(split_features(features, panel, config.holdout_rows), panel)
+    examples.require_both_sides()
 
-    forecast, n_steps = materialize_counted(forecast_series(history, training.model, panel, config.horizon))
-    summary = training.metrics.select(
-        "*",
-        F.lit(config.horizon).alias("horizon_quarters"),
-        F.lit(n_steps).cast("long").alias("forecast_rows"),
-        last_dates(history, panel).agg(F.min("last_period_dt")).scalar().alias("stalest_period_dt"),
-    )
-    details = {
-        "forecast_path": f"{output_dir}/forecast",
-        "requested_region": region,
-        "timeline_region": choose_region(history, region, panel),
-    }
-
-    def report_importances() -> None:
-        importance = shuffle_importance(training.holdout, training.model, training.model.features, panel)
-        report(rank_importance(importance), reports_dir, "importances")
-
-    def report_timeline() -> None:
-        is_shown = F.col("region_name") == details["timeline_region"]
-        points = timeline(history.where(is_shown), forecast.where(is_shown), panel)
-        report(points.orderBy("point_no"), reports_dir, "timeline")
-
-    def report_summary() -> None:
-        texts = {name: F.lit(text).cast("string") for name, text in details.items()}
-        report(summary.withColumns(texts), reports_dir, "summary")
-
-    written_forecast, *_ = concurrently(
+    training, timeline_region, *_ = concurrently(
         spark,
-        lambda: write_forecast(forecast, details["forecast_path"]),
-        report_importances,
-        lambda: write_csv(sort_by_series(features, panel), f"{output_dir}/features"),
+        lambda: train(examples, config),
+        lambda: choose_region(history, region, panel),
         lambda: write_csv(sort_by_series(history, panel), f"{output_dir}/history"),
-        report_timeline,
-        lambda: report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted"),
-        report_summary,
+        lambda: write_csv(sort_by_series(features, panel), f"{output_dir}/features"),
     )
+    forecast_path = f"{output_dir}/forecast"
+
+    def publish_forecast() -> tuple[DataFrame, DataFrame]:
+        forecast, n_rows = materialize_counted(forecast_series(history, training.model, panel, config.horizon))
+        is_shown = F.col("region_name") == timeline_region
+        points = timeline(history.where(is_shown), forecast.where(is_shown), panel)
+        summary = _summary(training, last_dates(history, panel), config.horizon, n_rows)
+        details = _text_columns(forecast=forecast_path, requested_region=region, timeline_region=timeline_region)
+        written, *_ = concurrently(
+            spark,
+            lambda: write_forecast(forecast, forecast_path),
+            lambda: report(points.orderBy("point_no"), reports_dir, "timeline"),
+            lambda: report(summary.withColumns(details), reports_dir, "summary"),
+        )
+        return written, summary
+
+    (forecast, summary), _ = concurrently(spark, publish_forecast, lambda: _report_model(training, panel, reports_dir))
     return ForecastRun(
         config=config,
         extract=extract.rows,
@@ -123,10 +112,12 @@ def run_forecast(
         history=history,
         features=features,
         training=training,
-        forecast=written_forecast,
+        forecast=forecast,
         summary=summary,
+        forecast_path=forecast_path,
         reports_dir=str(reports_dir),
-        **details,
+        requested_region=region,
+        timeline_region=timeline_region,
     )
 
 
@@ -161,3 +152,22 @@ def forecast_segments(
 
     forecasts = concurrently(segments.sparkSession, *(partial(run, segment) for segment in SEGMENTS))
     return reduce(DataFrame.unionByName, forecasts)
+
+
+def _report_model(training: Training, panel: Panel, reports_dir: str) -> None:
+    importance = shuffle_importance(training.holdout, training.model, training.model.features, panel)
+    report(rank_importance(importance), reports_dir, "importances")
+    report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted")
+
+
+def _summary(training: Training, series_ends: DataFrame, horizon: int, n_forecast_rows: int) -> DataFrame:
+    return training.metrics.select(
+        "*",
+        F.lit(horizon).alias("horizon_quarters"),
+        F.lit(n_forecast_rows).cast("long").alias("forecast_rows"),
+        series_ends.agg(F.min("last_period_dt")).scalar().alias("stalest_period_dt"),
+    )
+
+
+def _text_columns(**texts: str | None) -> dict[str, Column]:
+    return {name: F.lit(text).cast("string") for name, text in texts.items()}

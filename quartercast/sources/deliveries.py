@@ -20,6 +20,7 @@ from quartercast.functions.csv_text import (
 )
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened
 from quartercast.operators.lookup import Lookup
+from quartercast.operators.skew import shuffle_partitions
 from quartercast.sources.csv import EXTRACT_HEADERS
 from quartercast.sources.large_files import assemble_records
 from quartercast.workspace import materialize
@@ -85,11 +86,16 @@ def bind_records(records: DataFrame, file_key: str) -> Screened:
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Restore archived deliveries as files below a new folder. Their paths sort like their ``file_id``."""
-    unsigned_id = F.col("file_id").cast("decimal(20)") - F.lit(-(2**63))
-    named = files.select(F.lpad(unsigned_id.cast("string"), 20, "0").alias("delivery"), "csv_text")
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named.repartition(tasks, "delivery").write.partitionBy("delivery").text(folder)
+    """Restore archived deliveries as files below a new folder. Their paths sort like their ``file_id``.
+
+    Each hundred ids share a parent folder, because Spark lists every top-level folder in a task of its own.
+    """
+    file_id = F.col("file_id").cast("decimal(20)")
+    # A minus sign sorts before the digits, and counting up from the lowest id keeps negative ids in order.
+    digits = F.lpad(F.when(file_id < 0, file_id - F.lit(-(2**63))).otherwise(file_id).cast("string"), 19, "0")
+    name = F.concat(F.when(file_id < 0, "-").otherwise(""), digits)
+    placed = files.select(F.left(name, F.length(name) - 2).alias("shelf"), name.alias("delivery"), "csv_text")
+    placed.repartition(shuffle_partitions(files), "delivery").write.partitionBy("shelf", "delivery").text(folder)
 
 
 def _missing_headers(names: Column) -> Column:

@@ -14,6 +14,9 @@ from quartercast.sources.files import Folder
 from quartercast.sources.tables import empty_table
 from quartercast.workspace import materialize_measured
 
+# Spare shuffle partitions keep buckets from sharing a task. Spark merges the empty ones and splits large ones.
+_PARTITIONS_PER_BUCKET = 8
+
 
 class StoredTable:
     """A table hashed into buckets by ``group_by``. An update rewrites only the buckets that it touches.
@@ -74,7 +77,7 @@ class StoredTable:
             merge(self._read_buckets(commit, rewritten), changes)
             .to(self.schema)
             .withColumn("bucket", bucket)
-            .repartitionById(commit["n_buckets"], "bucket")
+            .hint("rebalance", _PARTITIONS_PER_BUCKET * (len(rewritten) or commit["n_buckets"]), "bucket")
             .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
             .write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
         )

@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from quartercast.config import TreeSettings
 from quartercast.functions.errors import mae
+from quartercast.models.base import Predictor
+from quartercast.models.linear import LinearRule
 from quartercast.models.trees import TreeModel, fit_trees
 from quartercast.operators.evaluation import score
 from quartercast.operators.features import LEAK_FREE_FEATURES, add_lagged_growth, add_time_features, complete_rows
 from quartercast.operators.revisions import usable_revisions
 from quartercast.panel import QUARTERLY
 from quartercast.plans.upkeep import RevisedPrices
+from quartercast.sources.files import Folder
 from quartercast.sources.stored import BatchLog
 from quartercast.streaming.prices import RevisionJob
-from quartercast.workspace import materialize
+from quartercast.workspace import materialize, materialize_counted
 
 
 class RetrainingJob(RevisionJob):
     """Scores each price that comes into force with the current model, before any model has learned from it.
 
-    If in a batch of at least ``min_rows`` such prices the model's mean error exceeds the baseline's, a
-    new version is fitted on all prices in force, saved, and used from the next batch on. The swap takes
+    If in a batch of at least ``min_rows`` such prices the model's mean error is not below the baseline's,
+    a new version is fitted on all prices in force, saved, and used from the next batch on. The swap takes
     effect with the batch's row in the decision log, so a stop in between loses nothing.
     """
 
@@ -48,7 +51,10 @@ class RetrainingJob(RevisionJob):
         self._loaded: dict[int, TreeModel] = {}
 
     def initialise(self, quarterly: DataFrame) -> None:
-        """Store the starting prices and fit version 0 on them. Call this once, before the first start."""
+        """Before the first start, store starting prices and fit version 0 on them.
+
+        Without this, or without enough prices, version 0 is the baseline itself.
+        """
         self._prices.load(quarterly)
         self._fit_version(0)
 
@@ -69,7 +75,7 @@ class RetrainingJob(RevisionJob):
             mae("price", "baseline").alias("baseline_mae"),
         )
         n_scored, model_mae, baseline_mae = errors.first()
-        behind = n_scored >= max(self.min_rows, 1) and model_mae > baseline_mae
+        behind = n_scored >= max(self.min_rows, 1) and model_mae >= baseline_mae
         if behind:
             self._fit_version(version + 1)
         decision = {"retrained": F.lit(behind), "next_model_version": F.lit(version + behind)}
@@ -86,15 +92,19 @@ class RetrainingJob(RevisionJob):
     def current_version(self) -> int:
         return self._decisions.read().agg(F.max("next_model_version")).first()[0] or 0
 
-    def model(self, version: int) -> TreeModel:
+    def model(self, version: int) -> Predictor:
+        path = self._model_path(version)
+        if version == 0 and not Folder(self.spark, path).matching("*"):
+            return LinearRule({"lag_1": 1})
         if version not in self._loaded:
-            self._loaded = {version: TreeModel.load(self.spark, self._model_path(version))}
+            self._loaded = {version: TreeModel.load(self.spark, path)}
         return self._loaded[version]
 
     def _fit_version(self, version: int) -> None:
-        model = fit_trees(materialize(_examples(self._prices.read())), LEAK_FREE_FEATURES, settings=self.settings)
-        model.save(self._model_path(version))
-        self._loaded = {version: model}
+        examples, n_examples = materialize_counted(_examples(self._prices.read()))
+        if n_examples:
+            self._loaded = {version: fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings)}
+            self._loaded[version].save(self._model_path(version))
 
     def _model_path(self, version: int) -> str:
         return f"{self.folder}/models/version-{version}"

@@ -44,8 +44,11 @@ def priced_records(text: str) -> list[tuple] | None:
     records = raw_records(text)
     if records is None or not all(date(record[-1]) for record in records):
         return None
-    typed = [(n, date(day), *map(clean, (label, name, code)), number(price)) for n, label, name, code, price, *_, day in records]
-    return [record for record in typed if record[-1] is not None]
+    return [
+        (n, date(day), clean(label), clean(name), clean(code), number(price))
+        for n, label, name, code, price, *_, day in records
+        if number(price) is not None
+    ]
 
 
 def clean(cell: str | None) -> str | None:

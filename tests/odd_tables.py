@@ -136,10 +136,8 @@ def _areas() -> list[tuple]:
 
 
 def _issued(rng: random.Random) -> list[tuple]:
-    return _numbered(
-        (quarter(rng.randrange(10, 16)), quarter(rng.randrange(9, 14)) + datetime.timedelta(n % 50), "Hot", 110.0 + n % 7)
-        for n in range(300)
-    )
+    days = [quarter(rng.randrange(9, 14)) + datetime.timedelta(rng.randrange(50)) for _ in range(300)]
+    return _numbered((quarter(rng.randrange(10, 16)), day, "Hot", 110.0 + rng.randrange(7)) for day in days)
 
 
 def _orders() -> list[tuple]:

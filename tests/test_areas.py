@@ -9,6 +9,7 @@ from quartercast.queries.areas import forecast_reconciliation
 from tests.support import assert_same_rows, quarter, table, tuples
 
 AREAS = "region_code string, region_name string, parent_code string, area_level string, dwellings bigint"
+FORECAST = "region_name string, period_dt date, yhat double"
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark, at_any_size):
@@ -44,7 +45,7 @@ def test_reconciliation_is_the_least_squares_solution(spark):
     }
     areas = table(spark, [(code, code, up, "", homes) for code, (up, homes, _) in register.items()], AREAS)
     own = {code: yhat for code, (*_, yhat) in register.items() if yhat}
-    forecast = table(spark, [(code, quarter(0), own[code]) for code in own], "region_name string, period_dt date, yhat double")
+    forecast = table(spark, [(code, quarter(0), own[code]) for code in own], FORECAST)
 
     free = ["east", "west", "centre", "suburb", "empty", "harbour", "orphan"]
     mix = dict(zip(free, np.eye(len(free))))

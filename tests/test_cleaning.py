@@ -62,7 +62,10 @@ def test_random_cells_agree_with_plain_python(spark, function, plain, pieces):
 
 
 def test_a_missing_price_loads_as_null_and_leaves_the_history(spark):
-    cells = [(1, "a", "2024 Q1", " North ", "N1", "[x]", "01/01/2024"), (2, "a", "2024 Q2", "North", "N1", "327235", "01/04/2024")]
+    cells = [
+        (1, "a", "2024 Q1", " North ", "N1", "[x]", "01/01/2024"),
+        (2, "a", "2024 Q2", "North", "N1", "327235", "01/04/2024"),
+    ]
     loaded, refusals = load_extract(table(spark, cells, RAW))
     assert refusals.isEmpty()
     assert_same_rows(

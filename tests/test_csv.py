@@ -13,9 +13,10 @@ def lines_in(folder) -> list[str]:
 
 def test_values_survive_a_write_and_a_read(spark, tmp_path):
     # Text made up to trip a CSV writer.
-    texts = [None, "", " a ", '"', '""', 'a "b", c', "\\", 'end\\"', "a\nb", "a\r\nb", "a\rb", "#1", "\u0177", "null"]
+    texts = [None, "", " a ", '"', '""', 'a "b", c', "\\", 'end\\"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["#1", "\0", "\ufeff", "\u0177", "null"]
     numbers = [None, 0.1 + 0.2, -1e-300, 1e22]
-    rows = [(text, numbers[n % 4], datetime.date(1 + 150 * n, 2, 3), text) for n, text in enumerate(texts)]
+    rows = [(text, numbers[n % 4], datetime.date(1 + 120 * n, 2, 3), text) for n, text in enumerate(texts)]
     written = write_csv(table(spark, rows, "first string, number double, day date, last string"), tmp_path / "a/b")
     assert_same_rows(written, rows, tolerance=0)
 

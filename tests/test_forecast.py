@@ -21,8 +21,8 @@ def step_by_step(series: dict, predict, horizon: int) -> list[tuple]:
         values = list(observed)
         while len(values) < len(observed) + horizon and len(values) >= 4 and values[-4] != 0:
             oldest, _, previous, newest = year = values[-4:]
-            day = quarter(len(values))
-            values.append(predict(newest, previous, oldest, statistics.fmean(year), newest / oldest - 1, len(values) % 4 + 1))
+            day, season = quarter(len(values)), len(values) % 4 + 1
+            values.append(predict(newest, previous, oldest, statistics.fmean(year), newest / oldest - 1, season))
             rows.append((name, len(values) - len(observed), day, values[-1]))
     return rows
 

@@ -105,9 +105,9 @@ def test_the_model_is_replaced_once_it_falls_behind(spark, tmp_path):
         return (100, 140)[t % 2] + rng.random()
 
     def releases(t, price):
-        published = datetime.datetime(2030, 1, t)
-        rows = [(100 * t + n, name, quarter(t), price(t), False, published, published) for n, name in enumerate(regions)]
-        return arrow_table([*rows, rows[0], (t, None, quarter(t), 1.0, False, published, published)], REVISIONS_SCHEMA)
+        times = [datetime.datetime(2030, 1, t)] * 2
+        rows = [(100 * t + n, name, quarter(t), price(t), False, *times) for n, name in enumerate([*regions, None])]
+        return arrow_table([*rows, rows[0]], REVISIONS_SCHEMA)
 
     new_job = partial(RetrainingJob, spark, settings=TreeSettings(n_trees=1))
     new_job(tmp_path / "job").initialise(history_of(spark, {name: list(map(seasonal, range(9))) for name in regions}))
@@ -119,3 +119,10 @@ def test_the_model_is_replaced_once_it_falls_behind(spark, tmp_path):
     assert job.scores().count() == 80
     assert job.current_version() == 1
     assert job.model(1).trees.toDebugString.splitlines()[1:] != job.model(0).trees.toDebugString.splitlines()[1:]
+
+
+def test_without_starting_prices_the_first_model_is_learned_from_the_feed(spark, odd_dir, tmp_path):
+    job = RetrainingJob(spark, tmp_path, settings=TreeSettings(n_trees=1))
+    (decision,) = job.replay(read_table(spark, odd_dir, "price_revisions"), n_runs=1).collect()
+    assert decision.mae == decision.baseline_mae
+    assert decision.retrained
