@@ -10,53 +10,73 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from quartercast.config import TreeSettings
 from quartercast.models.encoding import TargetEncoding
 from quartercast.panel import HISTORY, require_columns
+from quartercast.sources.tables import literal_table
 from quartercast.workspace import checkpoint
 
 _VECTOR = "_inputs"
+_INPUTS_SCHEMA = "features array<string>, keys array<string>"
 # Every task sends a full set of histograms for every tree level, so a task should not be too small.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """Boosted trees on numeric ``features`` and the series key, together with the key's encoding."""
+class TreeInputs:
+    """What the trees see of a row: numeric ``features`` and, given an ``encoding``, the series key."""
 
-    trees: GBTRegressionModel
     features: Sequence[str]
     encoding: TargetEncoding | None
 
+    @property
+    def columns(self) -> list[str]:
+        return [*self.features, "series_code"] if self.encoding else list(self.features)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        if self.encoding is None or "series_code" in rows.columns:
+            return rows
+        return self.encoding.transform(rows, spread_by=_numeric_columns(rows))
+
+    def add_vector(self, rows: DataFrame) -> DataFrame:
+        return self.encode(rows).withColumn(_VECTOR, array_to_vector(F.array(*self.columns).cast("array<double>")))
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Fitted trees together with the encoding of their inputs."""
+
+    trees: GBTRegressionModel
+    inputs: TreeInputs
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the encoding of the series key, unless it is there already."""
-        return _encoded(rows, self.features, self.encoding)
+        return self.inputs.encode(rows)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(_with_vector(rows, self.features, self.encoding)).drop(_VECTOR)
+        return self.trees.transform(self.inputs.add_vector(rows)).drop(_VECTOR)
 
     def mae_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The mean absolute error of the first tree, of the first two, and so on, from one pass."""
-        return self.trees.evaluateEachIteration(_with_vector(rows, self.features, self.encoding), "absolute")
+        return self.trees.evaluateEachIteration(self.inputs.add_vector(rows), "absolute")
 
     def save(self, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one."""
-        spark = SparkSession.active()
-        keys = self.encoding.codes.keys if self.encoding else []
-        self.trees.write().overwrite().save(f"{path}/trees")
-        if self.encoding:
-            self.encoding.codes.table.write.mode("overwrite").parquet(f"{path}/series_codes")
-        names = {"features": list(self.features), "keys": keys}
-        inputs = (F.lit(values).cast("array<string>").alias(name) for name, values in names.items())
-        spark.range(1, numPartitions=1).select(*inputs).write.mode("overwrite").json(f"{path}/inputs")
+        """Write the model to a folder that does not hold one yet."""
+        self.trees.save(f"{path}/trees")
+        codes = self.inputs.encoding and self.inputs.encoding.codes
+        if codes:
+            codes.table.write.parquet(f"{path}/series_codes")
+        names = (list(self.inputs.features), codes.keys if codes else [])
+        literal_table(SparkSession.active(), [names], _INPUTS_SCHEMA).write.json(f"{path}/inputs")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
-        features, keys = spark.read.json(f"{path}/inputs", "features array<string>, keys array<string>").first()
+        features, keys = spark.read.json(f"{path}/inputs", _INPUTS_SCHEMA).first()
         encoding = TargetEncoding.from_table(spark.read.parquet(f"{path}/series_codes"), keys) if keys else None
-        return cls(GBTRegressionModel.load(f"{path}/trees"), tuple(features), encoding)
+        return cls(GBTRegressionModel.load(f"{path}/trees"), TreeInputs(tuple(features), encoding))
 
 
 def fit_trees(
@@ -65,6 +85,7 @@ def fit_trees(
     label: str = HISTORY.value,
     keys: Sequence[str] = HISTORY.keys,
     settings: TreeSettings = TreeSettings(),
+    weight: str | None = None,
 ) -> TreeModel:
     """Fit squared-error boosted trees on all ``rows``, which are read three times and are best stored.
 
@@ -74,15 +95,14 @@ def fit_trees(
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no rows to train on.")
-    encoding = TargetEncoding.fit(rows, keys, label) if keys else None
+    inputs = TreeInputs(tuple(features), TargetEncoding.fit(rows, keys, label) if keys else None)
 
-    # Dealing and sorting by content evens out long series and makes the fit independent of file layout.
-    inputs = _input_columns(features, encoding)
+    # Dealing by a hash of each row evens out long series and makes the fit independent of file layout.
     examples = checkpoint(
-        _encoded(rows, features, encoding)
-        .select(*inputs, label)
-        .repartition(_task_count(rows.sparkSession, n_rows), *inputs, label)
-        .sortWithinPartitions(*inputs, label)
+        inputs.encode(rows.withColumn("_hash", F.xxhash64(*_numeric_columns(rows))))
+        .repartition(_task_count(rows.sparkSession, n_rows), "_hash")
+        .sortWithinPartitions("_hash")
+        .select(*inputs.columns, label, *([weight] if weight else []))
     )
     booster = GBTRegressor(
         featuresCol=_VECTOR,
@@ -96,22 +116,14 @@ def fit_trees(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return TreeModel(booster.fit(_with_vector(examples, features, encoding)), tuple(features), encoding)
-
-
-def _input_columns(features: Sequence[str], encoding: TargetEncoding | None) -> list[str]:
-    return [*features, "series_code"] if encoding else list(features)
-
-
-def _encoded(rows: DataFrame, features: Sequence[str], encoding: TargetEncoding | None) -> DataFrame:
-    if encoding is None or "series_code" in rows.columns:
-        return rows
-    return encoding.transform(rows, spread_by=features)
+    if weight:
+        booster.setWeightCol(weight)
+    return TreeModel(booster.fit(inputs.add_vector(examples)), inputs)
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str], encoding: TargetEncoding | None) -> DataFrame:
-    inputs = F.array(*_input_columns(features, encoding)).cast("array<double>")
-    return _encoded(rows, features, encoding).withColumn(_VECTOR, array_to_vector(inputs))
+def _numeric_columns(rows: DataFrame) -> list[str]:
+    """Ids and values tell rows apart. Text is left out, since a file path may differ from run to run."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -152,3 +153,16 @@ def add_intervals(
             F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
         )
     )
+
+
+def band_coverage(pairs: DataFrame, cutoff: datetime.date | None, panel: Panel = QUARTERLY) -> DataFrame:
+    """Per step, how often the bands known at ``cutoff`` held the actuals of forecasts made from then on."""
+    known, later = pairs.where(F.col("period_dt") <= cutoff), pairs.where(F.col("origin_dt") >= cutoff)
+    actual, low, high = F.col("actual"), F.col("yhat_low"), F.col("yhat_high")
+    shares = {"share_below": actual < low, "share_inside": actual.between(low, high), "share_above": actual > high}
+    return (
+        add_intervals(later, known, panel)
+        .where(F.col("n_pairs") > 0)
+        .groupBy("step", "n_pairs")
+        .agg(F.count("*").alias("n_checked"), *(F.avg(hit.cast("int")).alias(name) for name, hit in shares.items()))
+    )

@@ -97,6 +97,11 @@ def complete_rows(features: DataFrame, panel: Panel = HISTORY) -> DataFrame:
     return features.where(all_present(panel.value, *FEATURES))
 
 
+def leak_free_examples(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
+    """The complete feature rows of a history, with all of `LEAK_FREE_FEATURES`."""
+    return add_lagged_growth(complete_rows(add_time_features(history, panel), panel))
+
+
 def add_quarter_frames(
     quarterly: DataFrame, frames: Mapping[str, tuple[Column, int, int]], panel: Panel = QUARTERLY
 ) -> DataFrame:

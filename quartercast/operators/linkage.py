@@ -60,6 +60,13 @@ def link_names(history: DataFrame) -> DataFrame:
     return described.drop("root")
 
 
+def under_current_names(history: DataFrame) -> DataFrame:
+    """The named rows of a history, each moved to the current name of its group."""
+    names = Lookup(link_names(history).select("region_name", "current_name"), ["region_name"])
+    renamed = names.join(history, "inner", spread_by=["obs_id"]).withColumn("region_name", F.col("current_name"))
+    return renamed.select(*history.columns)
+
+
 def _lowest_neighbours(edges: DataFrame) -> Lookup:
     return Lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")), ["node"])
 

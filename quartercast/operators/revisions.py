@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.cells import is_finite
 from quartercast.functions.quarters import quarter_start, quarters_after
-from quartercast.operators.features import LAGS
+from quartercast.operators.features import LAGS, growth
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.workspace import materialize
@@ -59,6 +59,28 @@ def first_releases(feed: DataFrame) -> DataFrame:
     return first.select(*PRICE_KEY, "_first.*")
 
 
+def revision_summary(feed: DataFrame) -> DataFrame:
+    """Per quarter, how many first releases were later changed or withdrawn, and by what fraction on average."""
+    version = F.struct(*PUBLICATION_ORDER, "price")
+    figures = usable_revisions(feed).groupBy(*PRICE_KEY)
+    ends = figures.agg(
+        F.min(F.when(F.col("price").isNotNull(), version))["price"].alias("first"),
+        F.max(version)["price"].alias("final"),
+    )
+    change = growth("final", "first")
+    return (
+        ends.where(F.col("first").isNotNull())
+        .groupBy("period_dt")
+        .agg(
+            F.count("*").alias("n_released"),
+            F.count_if(F.col("final") != F.col("first")).alias("n_changed"),
+            F.count_if(F.col("final").isNull()).alias("n_withdrawn"),
+            F.avg(change).alias("mean_change"),
+            F.avg(F.abs(change)).alias("mean_absolute_change"),
+        )
+    )
+
+
 def lags_as_known(feed: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Each first release with the prices of earlier quarters as they stood just before it came out.
 

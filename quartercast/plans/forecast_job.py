@@ -23,7 +23,7 @@ from quartercast.plans.strategies import origins_with_last_price
 from quartercast.plans.training import Examples, Training, train
 from quartercast.session import concurrently
 from quartercast.sources.csv import write_csv
-from quartercast.sources.tables import empty_table
+from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize, materialize_counted
 
 FORECAST_COLUMNS = ("period_dt", "region_name", "segment", "yhat")
@@ -135,7 +135,7 @@ def forecast_segments(
     """
     segments = materialize(segments.select("segment", *panel.columns))
     columns = "segment string, region_name string, step int, period_dt date, last_price double, yhat double"
-    no_rows = empty_table(segments.sparkSession, columns)
+    no_rows = literal_table(segments.sparkSession, [], columns)
 
     def run(segment: str) -> DataFrame:
         history = segments.where(F.col("segment") == segment)
@@ -155,7 +155,7 @@ def forecast_segments(
 
 
 def _report_model(training: Training, panel: Panel, reports_dir: str) -> None:
-    importance = shuffle_importance(training.holdout, training.model, training.model.features, panel)
+    importance = shuffle_importance(training.holdout, training.model, training.model.inputs.features, panel)
     report(rank_importance(importance), reports_dir, "importances")
     report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted")
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quartercast.config import HORIZON_QUARTERS
+from quartercast.functions.quarters import quarters_after
 from quartercast.models.linear import BLEND, least_squares_summary, pick_champions, read_rules
 from quartercast.operators.evaluation import (
     backtest_errors,
     backtest_pairs,
+    band_coverage,
     baseline_errors,
     error_spread,
     errors_by_series,
@@ -19,6 +23,7 @@ from quartercast.operators.features import FEATURES
 from quartercast.operators.holdout import holdout_side, training_side
 from quartercast.operators.issues import issue_accuracy
 from quartercast.operators.market import edge_of_training_range
+from quartercast.panel import HISTORY
 from quartercast.queries.common import history_split, quarter_prices, stored_history
 from quartercast.sources.tables import read_table
 from quartercast.workspace import materialize
@@ -56,6 +61,13 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_errors(backtest_pairs(quarter_prices(spark, data_dir), BLEND))
 
 
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 80% bands keep their promise: how those known three years ago have done since, by step."""
+    newest = HISTORY.observed(stored_history(spark, data_dir)).agg(F.max("period_dt").alias("day"))
+    cutoff = newest.select(quarters_after("day", -HORIZON_QUARTERS)).first()[0]
+    return band_coverage(backtest_pairs(quarter_prices(spark, data_dir), BLEND), cutoff)
+
+
 def candidate_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each region the candidate rule that fits its past best, and its error on the holdout."""
     rules = read_rules(read_table(spark, data_dir, "candidate_models"))

@@ -6,6 +6,7 @@ from quartercast.queries.common_sql import (
     HISTORY_SPLIT,
     OBSERVED,
     QUARTER_PRICES,
+    bands_of,
     errors,
     origins_of,
 )
@@ -32,6 +33,17 @@ SELECT origin_dt, step, count(*) AS n_pairs, {errors("actual", "yhat")},
     avg(abs(actual - baseline)) AS baseline_mae
 FROM ({BACKTEST_PAIRS}) GROUP BY 1, 2"""
 
+INTERVAL_COVERAGE = f"""
+WITH pairs AS (
+    SELECT *, (SELECT max(period_dt) - INTERVAL 3 YEAR FROM ({QUARTER_PRICES})) AS cutoff FROM ({BACKTEST_PAIRS})
+), banded AS (
+    SELECT *, actual < least(yhat * low, yhat * high) AS below, actual > greatest(yhat * low, yhat * high) AS above
+    FROM pairs JOIN ({bands_of("FROM pairs WHERE period_dt <= cutoff")}) USING (step) WHERE origin_dt >= cutoff
+)
+SELECT step, n_pairs, count(*) AS n_checked, avg(below::INT) AS share_below,
+    avg((NOT below AND NOT above)::INT) AS share_inside, avg(above::INT) AS share_above
+FROM banded GROUP BY 1, 2"""
+
 CANDIDATE_CHAMPIONS = f"""
 WITH misses AS (
     SELECT *, rule.model_name, abs(price - (

@@ -8,7 +8,9 @@ from quartercast.models.linear import BLEND
 from quartercast.operators.completions import build_extract, price_quartiles
 from quartercast.operators.forecast import forecast_series
 from quartercast.operators.hierarchy import reconcile, roll_up
-from quartercast.operators.linkage import link_names
+from quartercast.operators.linkage import link_names, under_current_names
+from quartercast.operators.quarterly import last_loaded_per_quarter
+from quartercast.panel import QUARTERLY
 from quartercast.queries.common import stored_history
 from quartercast.sources.csv import write_extract
 from quartercast.sources.tables import read_table
@@ -33,6 +35,12 @@ def linked_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_names(stored_history(spark, data_dir))
 
 
+def linked_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend's forecast once renamed areas have their whole history back, and former names none of their own."""
+    quarterly = last_loaded_per_quarter(under_current_names(stored_history(spark, data_dir)))
+    return forecast_series(quarterly, BLEND, QUARTERLY)
+
+
 def forecast_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest areas' forecasts averaged up the hierarchy, beside each larger area's own."""
     forecast = forecast_series(stored_history(spark, data_dir), BLEND)

@@ -1,6 +1,12 @@
 """The results of the area queries in DuckDB SQL."""
 
-from quartercast.queries.common_sql import HISTORY_FORECAST, USABLE_COMPLETIONS
+from quartercast.queries.common_sql import (
+    HISTORY_FORECAST,
+    USABLE_COMPLETIONS,
+    blend_forecast_from,
+    origins_of,
+    quarter_of,
+)
 
 COMPLETIONS_TO_EXTRACT = f"""
 SELECT region_code, period_dt, printf('%04d Q%d', year(period_dt), quarter(period_dt)) AS period_label,
@@ -26,6 +32,13 @@ WITH RECURSIVE uses AS (
 )
 SELECT region_name, current_name, n_names, n_codes, n_rows FROM members JOIN described USING (root)"""
 
+_LINKED_PRICES = f"""
+SELECT current_name AS region_name, {quarter_of("period_dt")} AS period_dt, arg_max(price, obs_id) AS price
+FROM price_history JOIN ({LINKED_SERIES}) USING (region_name) WHERE isfinite(price) GROUP BY 1, 2"""
+
+LINKED_SERIES_FORECAST = f"""
+SELECT region_name, step, period_dt, yhat FROM ({blend_forecast_from(origins_of(_LINKED_PRICES, "period_dt"))})"""
+
 FORECAST_ROLLUP = f"""
 WITH RECURSIVE own AS (
     SELECT * FROM area_register JOIN ({HISTORY_FORECAST}) USING (region_name)

@@ -66,6 +66,14 @@ def blend_forecast_from(origins: str, first_factor: str = "1") -> str:
     FROM walk WHERE step > 0"""
 
 
+def bands_of(pairs: str) -> str:
+    return f"""
+    SELECT step, n AS n_pairs, ratios[(n + 9) // 10] AS low, ratios[(9 * n + 9) // 10] AS high FROM (
+        SELECT step, count(*) AS n, list(actual / yhat ORDER BY actual / yhat) AS ratios
+        FROM ({pairs}) WHERE yhat > 0 AND actual > 0 GROUP BY 1
+    )"""
+
+
 def errors(actual: str, predicted: str, prefix: str = "") -> str:
     return f"""avg(abs({actual} - {predicted})) AS {prefix}mae,
         sqrt(avg(pow({actual} - {predicted}, 2))) AS {prefix}rmse,

@@ -5,6 +5,7 @@ from quartercast.queries.common_sql import (
     HISTORY_FORECAST,
     OBSERVED,
     QUARTER_PRICES,
+    bands_of,
     blend_forecast_from,
     origins_of,
     quarter_of,
@@ -33,15 +34,9 @@ SCENARIO_FORECASTS = " UNION ALL ".join(
 )
 
 FORECAST_INTERVALS = f"""
-WITH sorted AS (
-    SELECT step, count(*) AS n, list(actual / yhat ORDER BY actual / yhat) AS ratios
-    FROM ({BACKTEST_PAIRS}) WHERE yhat > 0 AND actual > 0 GROUP BY 1
-), bands AS (
-    SELECT step, n, ratios[(n + 9) // 10] AS low, ratios[(9 * n + 9) // 10] AS high FROM sorted
-)
 SELECT region_name, step, period_dt, yhat, least(yhat * low, yhat * high) AS yhat_low,
-    greatest(yhat * low, yhat * high) AS yhat_high, coalesce(n, 0) AS n_pairs
-FROM ({HISTORY_FORECAST}) LEFT JOIN bands USING (step)"""
+    greatest(yhat * low, yhat * high) AS yhat_high, coalesce(n_pairs, 0) AS n_pairs
+FROM ({HISTORY_FORECAST}) LEFT JOIN ({bands_of(BACKTEST_PAIRS)}) USING (step)"""
 
 _ORDER_VALUES = f"""
 SELECT o_custkey AS region_name, {quarter_of("o_orderdate")} AS period_dt, avg(o_totalprice) AS price

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quartercast.models.linear import BLEND
 from quartercast.operators.cleaning import price_history
 from quartercast.operators.quarterly import last_loaded_per_quarter
-from quartercast.operators.revisions import lags_as_known, version_history
+from quartercast.operators.revisions import lags_as_known, revision_summary, version_history
 from quartercast.panel import EXTRACT
 from quartercast.plans.inputs import read_extract
 from quartercast.plans.reporting import accepted_rows
@@ -77,6 +77,11 @@ def as_known_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags_as_known(revision_feed(spark, data_dir))
 
 
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, how far first releases ended up from their final figures: noise that no forecast can beat."""
+    return revision_summary(revision_feed(spark, data_dir))
+
+
 def issued_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of forecasts in force, built from the earlier issues and then updated with the newest."""
     issued = read_table(spark, data_dir, "issued_forecasts")

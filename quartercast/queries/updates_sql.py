@@ -59,6 +59,16 @@ WITH usable AS ({USABLE_REVISIONS}), releases AS (
 )
 SELECT region_name, period_dt, revision_id, price, {_KNOWN_LAGS} FROM releases release"""
 
+REVISION_SIZES = f"""
+WITH ends AS (
+    SELECT period_dt, first(price ORDER BY version_no) AS released, max(price) FILTER (is_current) AS final
+    FROM ({PRICE_VERSIONS}) WHERE price IS NOT NULL GROUP BY region_name, period_dt
+)
+SELECT period_dt, count(*) AS n_released, count(*) FILTER (final <> released) AS n_changed,
+    count(*) - count(final) AS n_withdrawn, avg(final / nullif(released, 0) - 1) AS mean_change,
+    avg(abs(final / nullif(released, 0) - 1)) AS mean_absolute_change
+FROM ends GROUP BY 1"""
+
 ISSUED_FORECAST_UPSERT = f"""
 SELECT region_name, period_dt, issued_on, issued_price, lag(issued_on) OVER figure AS previous_issued_on,
     lag(issued_price) OVER figure AS previous_price, count(*) OVER figure AS n_issues

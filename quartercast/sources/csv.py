@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartercast.sources.files import Folder
+
 # The header that each column has in a delivered extract.
 EXTRACT_HEADERS = {
     "period_label": "Period",
@@ -31,6 +33,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A glob for names that start with none of "part-", "_" and ".".
+_NOT_FROM_SPARK = "{[!p_.]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 
 def read_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -46,7 +50,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Sorted rows give parts that are in order by name.
     """
-    rows.write.mode("overwrite").options(**_DIALECT).csv(str(path))
+    _replace_output(rows, path)
     return read_written_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -61,4 +65,12 @@ def write_extract(rows: DataFrame, path: str) -> None:
     """Write the extract columns of ``rows`` as offices deliver them, so a forecast run can read them."""
     headers = {**EXTRACT_HEADERS, **SEGMENT_HEADERS}
     cells = rows.select(*(F.col(name).alias(header) for name, header in headers.items() if name in rows.columns))
-    cells.write.mode("overwrite").options(**_DIALECT).csv(str(path), dateFormat="dd/MM/yyyy", nullValue="[x]")
+    _replace_output(cells, path, dateFormat="dd/MM/yyyy", nullValue="[x]")
+
+
+def _replace_output(rows: DataFrame, path: str, **options: str) -> None:
+    """Overwriting clears the whole path, so it must hold nothing but an earlier output."""
+    folder = Folder(rows.sparkSession, path)
+    if folder.is_file() or folder.matching(_NOT_FROM_SPARK):
+        raise FileExistsError(f"{path} holds something other than an earlier output and is left as it is.")
+    rows.write.mode("overwrite").options(**_DIALECT, **options).csv(folder.path)

@@ -17,6 +17,10 @@ class Folder:
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether a plain file stands where the folder should be."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -75,7 +75,7 @@ def _file_ends(lines: DataFrame) -> DataFrame:
     unread_bytes = F.max("file_bytes") - F.sum(F.octet_length("line") + 1)
     return lines.groupBy("source_file").agg(
         F.when(last["open"], last["record_no"]).alias("unclosed_record"),
-        F.when(~unread_bytes.isin(0, _BYTE_ORDER_MARK_BYTES), last["line_id"]).alias("unfinished_line"),
+        F.when(unread_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1), last["line_id"]).alias("unfinished_line"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quartercast.operators.ordered import newest_per_key
 from quartercast.sources.files import Folder
-from quartercast.sources.tables import empty_table
+from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize_measured
 
 # Spare shuffle partitions keep buckets from sharing a task. Spark merges the empty ones and splits large ones.
@@ -156,4 +156,4 @@ class BatchLog:
 
 
 def _read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)

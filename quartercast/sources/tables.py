@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table that the planner knows to be empty, so that joins and unions with it cost nothing."""
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows that travel in the plan. Unlike ``createDataFrame`` this starts no Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    structs = [F.struct(*map(F.lit, row)).cast(fields) for row in rows] or [F.lit(None).cast(fields)]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).limit(len(rows))

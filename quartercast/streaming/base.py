@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quartercast.session import default_settings
 from quartercast.workspace import materialize
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Remembered rows never expire, so unless the session says otherwise state is kept on disk, and not counted.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class FeedJob(ABC):
@@ -51,14 +57,8 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.handle)
         )
-        # Remembered ids never expire, so unless the session says otherwise they are kept off the heap.
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
+        with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have arrived since the last run, then stop."""

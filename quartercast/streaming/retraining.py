@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from quartercast.models.base import Predictor
 from quartercast.models.linear import LinearRule
 from quartercast.models.trees import TreeModel, fit_trees
 from quartercast.operators.evaluation import score
-from quartercast.operators.features import LEAK_FREE_FEATURES, add_lagged_growth, add_time_features, complete_rows
+from quartercast.operators.features import LEAK_FREE_FEATURES, leak_free_examples
 from quartercast.operators.revisions import usable_revisions
 from quartercast.panel import QUARTERLY
 from quartercast.plans.upkeep import RevisedPrices
@@ -20,6 +22,15 @@ from quartercast.sources.stored import BatchLog
 from quartercast.streaming.prices import RevisionJob
 from quartercast.workspace import materialize, materialize_counted
 
+_SCORES = (
+    "batch_id bigint, model_version int, revision_id bigint, region_name string, period_dt date, "
+    "price double, prediction double, baseline double"
+)
+_DECISIONS = (
+    "batch_id bigint, model_version int, n_scored bigint, mae double, baseline_mae double, "
+    "retrained boolean, next_model_version int"
+)
+
 
 class RetrainingJob(RevisionJob):
     """Scores each price that comes into force with the current model, before any model has learned from it.
@@ -33,21 +44,12 @@ class RetrainingJob(RevisionJob):
         self, spark: SparkSession, folder: str, min_rows: int = 20, settings: TreeSettings = TreeSettings()
     ) -> None:
         super().__init__(spark, folder)
-        self.min_rows = min_rows
+        self.min_rows = max(min_rows, 1)
         self.settings = settings
         self._prices = RevisedPrices(spark, f"{folder}/prices")
-        self._scores = BatchLog(
-            spark,
-            f"{folder}/scores",
-            "batch_id bigint, model_version int, revision_id bigint, region_name string, period_dt date, "
-            "price double, prediction double, baseline double",
-        )
-        self._decisions = BatchLog(
-            spark,
-            f"{folder}/decisions",
-            "batch_id bigint, model_version int, n_scored bigint, mae double, baseline_mae double, "
-            "retrained boolean, next_model_version int",
-        )
+        self._scores = BatchLog(spark, f"{folder}/scores", _SCORES)
+        self._decisions = BatchLog(spark, f"{folder}/decisions", _DECISIONS)
+        self._models = Folder(spark, f"{folder}/models")
         self._loaded: dict[int, TreeModel] = {}
 
     def initialise(self, quarterly: DataFrame) -> None:
@@ -62,23 +64,20 @@ class RetrainingJob(RevisionJob):
         if self._decisions.has_batch(batch_id):
             return
         version = self.current_version()
-        self._prices.apply(batch)
-        messages = materialize(usable_revisions(batch).select("region_name", "revision_id").distinct())
-        features = _examples(self._prices.read(messages.select("region_name").distinct()))
-        scored = score(features.join(messages, messages.columns, "left_semi"), self.model(version))
         labels = {"batch_id": F.lit(batch_id), "model_version": F.lit(version)}
-        scored = self._scores.append(scored.withColumns(labels), batch_id)
-
-        errors = scored.agg(
+        scored = score(self._apply(batch), self.model(version)).withColumns(labels)
+        errors = self._scores.append(scored, batch_id).agg(
             F.count("*").alias("n_scored"),
             mae("price", "prediction").alias("mae"),
             mae("price", "baseline").alias("baseline_mae"),
         )
+
         n_scored, model_mae, baseline_mae = errors.first()
-        behind = n_scored >= max(self.min_rows, 1) and model_mae >= baseline_mae
+        behind = n_scored >= self.min_rows and model_mae >= baseline_mae
         if behind:
-            self._fit_version(version + 1)
-        decision = {"retrained": F.lit(behind), "next_model_version": F.lit(version + behind)}
+            version += 1
+            self._fit_version(version)
+        decision = {"retrained": F.lit(behind), "next_model_version": F.lit(version)}
         self._decisions.append(errors.withColumns({**labels, **decision}), batch_id)
 
     def result(self) -> DataFrame:
@@ -93,22 +92,28 @@ class RetrainingJob(RevisionJob):
         return self._decisions.read().agg(F.max("next_model_version")).first()[0] or 0
 
     def model(self, version: int) -> Predictor:
-        path = self._model_path(version)
-        if version == 0 and not Folder(self.spark, path).matching("*"):
+        if version == 0 and not self._models.has("0.json"):
             return LinearRule({"lag_1": 1})
         if version not in self._loaded:
-            self._loaded = {version: TreeModel.load(self.spark, path)}
+            saved_in = self._models.read_json(f"{version}.json")["folder"]
+            self._loaded = {version: TreeModel.load(self.spark, f"{self._models.path}/{saved_in}")}
         return self._loaded[version]
 
+    def _apply(self, batch: DataFrame) -> DataFrame:
+        """Merge the batch in, and return the features of those of its prices that are now in force."""
+        self._prices.apply(batch)
+        messages = materialize(usable_revisions(batch).select("region_name", "revision_id").distinct())
+        touched = self._prices.read(messages.select("region_name").distinct())
+        return leak_free_examples(touched, QUARTERLY).join(messages, messages.columns, "left_semi")
+
     def _fit_version(self, version: int) -> None:
-        examples, n_examples = materialize_counted(_examples(self._prices.read()))
+        """A version exists once its pointer file does, so a half-saved model is never loaded."""
+        if self._models.has(f"{version}.json"):
+            return
+        examples, n_examples = materialize_counted(leak_free_examples(self._prices.read(), QUARTERLY))
         if n_examples:
-            self._loaded = {version: fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings)}
-            self._loaded[version].save(self._model_path(version))
-
-    def _model_path(self, version: int) -> str:
-        return f"{self.folder}/models/version-{version}"
-
-
-def _examples(prices: DataFrame) -> DataFrame:
-    return add_lagged_growth(complete_rows(add_time_features(prices, QUARTERLY)))
+            saved_in = f"version-{version}-{uuid.uuid4().hex[:8]}"
+            model = fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings)
+            model.save(f"{self._models.path}/{saved_in}")
+            self._models.publish_json(f"{version}.json", {"folder": saved_in})
+            self._loaded = {version: model}

@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from quartercast.operators.features import sort_by_series
 from quartercast.plans.inputs import read_extract
 from quartercast.sources.csv import read_csv, write_csv, write_extract
@@ -34,6 +36,15 @@ def test_sorted_output_replaces_what_was_there(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["out", "out/prices.csv", "out/notes/a.txt"])
+def test_other_files_are_never_written_over(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+    (tmp_path / name).write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), tmp_path / "out")
+    assert (tmp_path / name).read_text() == "mine"
+
+
 def test_a_written_extract_is_valid_input(spark, tmp_path):
     schema = "period_label string, region_name string, region_code string, all_price double, period_dt date"
     rows = table(spark, [("2021 Q2", "A, B", "A1", None, quarter(1))], schema)

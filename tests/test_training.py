@@ -134,3 +134,11 @@ def test_direct_examples_count_calendar_quarters(spark):
     quarterly = history_of(spark, series).dropna().drop("obs_id")
     expected = [("gap", step, quarter(6 + step), 5.0, int(step < 4), 5.0) for step in (1, 2, 3, 4)]
     assert_same_rows(forecast_directly(quarterly, horizon=4, settings=FEW_TREES), expected)
+
+
+def test_direct_forecasts_follow_the_seasons_of_a_hidden_year(spark):
+    quarterly = history_of(spark, seasonal_series() | {"odd": [-5.0, 0.0, 5.0] * 5}).drop("obs_id")
+    forecast = forecast_directly(quarterly.where(F.col("period_dt") < quarter(16)), horizon=4, settings=FEW_TREES)
+    misses = tuples(forecast.join(quarterly, ["region_name", "period_dt"]).select(F.expr("abs(yhat / price - 1)")))
+    assert len(misses) == 60 * 4
+    assert max(misses) < (0.05,)
