@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quartercast.config import ForecastConfig, TreeSettings
@@ -56,4 +57,8 @@ def describe(run: ForecastRun) -> str:
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = parse_options(argv)
-    print(describe(run_command(start_session(), options)))
+    try:
+        run = run_command(start_session(), options)
+    except (ValueError, FileExistsError, AnalysisException) as problem:
+        raise SystemExit(f"quartercast: {problem}") from problem
+    print(describe(run))

@@ -1,14 +1,35 @@
-"""Settings of training and forecasting."""
+"""Settings of training and forecasting, and the session settings that say how work is divided."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 HORIZON_QUARTERS = 12
 HOLDOUT_ROWS = 4
 ALL_DWELLINGS = "All dwellings"
 
 
+@dataclass(frozen=True)
+class SessionSetting:
+    """A whole number that a Spark session may override."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+SHUFFLE_PARTITIONS = SessionSetting("spark.sql.shuffle.partitions", 200)
+MIN_BLOCK_ROWS = SessionSetting("spark.quartercast.minBlockRows", 25_000)
+MAX_BROADCAST_BYTES = SessionSetting("spark.quartercast.maxBroadcastBytes", 64 << 20)
+MAX_WHOLE_FILE_BYTES = SessionSetting("spark.quartercast.maxWholeFileBytes", 16 << 20)
+# Zero stands for the session's parallelism.
+TABLE_BUCKETS = SessionSetting("spark.quartercast.tableBuckets", 0)
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """Size of a boosted-tree ensemble.

@@ -25,17 +25,10 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_BEFORE_RECORD}(?!\z)({_FIELD}(?:,{_FIELD})*+)"), 1)
 
 
-def split_fields(record: Column | str) -> Column:
-    """The fields of one record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
-
-
-def field_value(field: Column) -> Column:
-    """The text of a field, null if empty. Text after a closing quote is kept as it stands."""
-    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2)))
-    return F.when(~field.isin("", '""'), unquoted.otherwise(field))
+def split_fields(record: Column) -> Column:
+    """The texts of one record's fields."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(record: Column) -> Column:
@@ -48,3 +41,10 @@ def first_line_names(text: Column | str) -> Column:
     line = F.regexp_extract(text, rf"\A{_BEFORE_RECORD}((?:[^\r\n]++|\r(?!\n))*+)", 1)
     names = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r'\G,((?:[^,"]++|"[^"]*+"?+)*+)'), 1)
     return F.transform(names, lambda name: F.regexp_replace(name, r'(?s)\A"(.*)"\z', "$1"))
+
+
+def _unquoted(field: Column) -> Column:
+    """Text after a closing quote is kept as it stands."""
+    quoted = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted, 2))).otherwise(field)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.quarters import QUARTERS_OF_YEAR
@@ -35,27 +35,25 @@ def assign_clusters(
     profiles, n_rows = materialize_counted(profiles)
     if not n_rows:
         return profiles.withColumn("cluster_id", F.lit(0))
-    point = F.array(*columns)
-    points = profiles.withColumn("_point", array_to_vector(point))
-    model = KMeans(featuresCol="_point", predictionCol="cluster_id", k=k, seed=seed, maxIter=40, tol=0.0).fit(points)
-    assigned = model.transform(points).drop("_point")
+    points = profiles.withColumn("_point", F.array(*columns)).withColumn("_vector", array_to_vector("_point"))
+    k_means = KMeans(featuresCol="_vector", predictionCol="cluster_id", k=k, seed=seed, maxIter=40, tol=0.0)
+    model = k_means.fit(points)
+    assigned = model.transform(points)
 
     used = {cluster for cluster, size in enumerate(model.summary.clusterSizes) if size}
-    unused = sorted(set(range(k)) - used)
-    if not unused:
-        return assigned
-    centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-    own_centre = F.get(centres, F.col("cluster_id"))
-    distance = total((F.col(name) - own_centre[axis]) ** 2 for axis, name in enumerate(columns))
-    return _reseed(assigned, point, distance, unused)
-
-
-def _reseed(assigned: DataFrame, point: Column, distance: Column, unused: Sequence[int]) -> DataFrame:
-    """Give each unused cluster one of the worst-fitting profiles. Every used cluster keeps its best."""
-    fit = F.struct(distance.alias("distance"), point.alias("point"))
-    best = [row[0] for row in assigned.groupBy("cluster_id").agg(F.min(fit).alias("fit")).select("fit.point").collect()]
-    movable = assigned.where(~F.array_contains(F.lit(best), point)).select(fit.alias("fit")).distinct()
+    if len(used) < k:
+        own_centre = F.get(F.lit([centre.tolist() for centre in model.clusterCenters()]), F.col("cluster_id"))
+        distance = total((F.col(name) - own_centre[axis]) ** 2 for axis, name in enumerate(columns))
+        assigned = _fill_unused(assigned.withColumn("_distance", distance), sorted(set(range(k)) - used))
+    return assigned.select(*profiles.columns, "cluster_id")
+
+
+def _fill_unused(assigned: DataFrame, unused: Sequence[int]) -> DataFrame:
+    """Give each unused cluster one of the worst-fitting distinct points. Every used cluster keeps its best."""
+    fit = F.struct("_distance", "_point")
+    best = assigned.groupBy("cluster_id").agg(F.min(fit)["_point"].alias("_point"))
+    movable = assigned.select("_distance", "_point").distinct().join(best, "_point", "left_anti")
     cluster = F.col("cluster_id")
-    for target, row in zip(unused, movable.orderBy(F.desc("fit")).take(len(unused))):
-        cluster = F.when(point == F.lit(row["fit"]["point"]), target).otherwise(cluster)
+    for target, row in zip(unused, movable.orderBy(fit.desc()).take(len(unused))):
+        cluster = F.when(F.col("_point") == F.lit(row["_point"]), target).otherwise(cluster)
     return assigned.withColumn("cluster_id", cluster)

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.config import SHUFFLE_PARTITIONS
 from quartercast.functions.errors import absolute_error
 from quartercast.models.base import Predictor, prepared
 from quartercast.operators.features import FEATURES
-from quartercast.operators.skew import shuffle_partitions
 from quartercast.panel import HISTORY, Panel
 from quartercast.workspace import materialize_measured
 
@@ -39,7 +39,7 @@ def shuffle_columns(
         rows.withColumn("repeat", F.explode(F.lit(list(range(repeats)))))
         .withColumn("_seat", F.xxhash64(F.lit(seed), "repeat", *row_id))
         .withColumn("_group", group)
-        .repartition(shuffle_partitions(rows), "repeat", "_group")
+        .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "repeat", "_group")
         .withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
         .drop("_seat", "_group")
     )
@@ -86,8 +86,10 @@ def shuffle_importance(
 def rank_importance(importance: DataFrame, decimals: int | None = None) -> DataFrame:
     """Add ``importance_rank``, 1 for the most important input. Ties, to ``decimals`` if given, go by name."""
     level = F.col("importance") if decimals is None else F.round("importance", decimals)
-    rank = F.row_number().over(Window.partitionBy("test_rows").orderBy(level.desc(), "feature"))
-    return importance.select("feature", "importance", rank.alias("importance_rank"), "base_mae", "test_rows")
+    in_order = F.sort_array(F.collect_list(F.struct(-level, "feature", "importance", "base_mae", "test_rows")))
+    ranked = importance.agg(in_order.alias("_inputs")).select(F.posexplode("_inputs"))
+    rank = (F.col("pos") + 1).alias("importance_rank")
+    return ranked.select("col.feature", "col.importance", rank, "col.base_mae", "col.test_rows")
 
 
 def shapley_contributions(
@@ -129,7 +131,7 @@ def shapley_contributions(
 
     mixes = (
         rows.withColumn("_row", F.struct(*panel.load_order, *panel.keys, panel.date))
-        .repartition(shuffle_partitions(rows), "_row")
+        .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_row")
         .withColumn("_mix", F.explode(F.sequence(F.lit(0), F.lit(everyone))))
         .withColumns(mixed)
     )

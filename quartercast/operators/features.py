@@ -55,7 +55,7 @@ def sort_by_series(rows: DataFrame, panel: Panel = HISTORY) -> DataFrame:
 
 
 def series_with_features(
-    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR
+    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR, sort: bool = False
 ) -> OrderedGroups:
     """`add_time_features`, left grouped so that further per-series steps need no new shuffle."""
     require_columns(history, panel.columns)
@@ -71,20 +71,22 @@ def series_with_features(
 
     return (
         ordered_series(drop_missing_values(history, panel), panel)
-        .shift(F.col(panel.value).cast("double"), {name: back for back, name in earlier.items()})
+        .shift(F.col(panel.value).cast("double"), {name: back for back, name in earlier.items()}, sort_groups=sort)
         .transform(lambda rows: rows.withColumns(columns).drop(*earlier.values()))
     )
 
 
 def add_time_features(
-    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR
+    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR, sort: bool = False
 ) -> DataFrame:
     """Add ``lag_k``, the mean of the previous values, ``yoy_growth`` and ``quarter`` to each finite value.
 
     Lags count rows, so they step over missing quarters and treat a repeated date as another step. Rows
     without a key belong to no series and get only ``quarter``. Other columns pass through.
+
+    ``sort`` gives the order of `sort_by_series` out of the same shuffle.
     """
-    return series_with_features(history, panel, lags, mean_over).result()
+    return series_with_features(history, panel, lags, mean_over, sort).result()
 
 
 def add_lagged_growth(features: DataFrame) -> DataFrame:

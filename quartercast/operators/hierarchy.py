@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.operators.lookup import Lookup
+from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize, materialize_measured
 
 _AREA_QUARTER = ["region_code", "period_dt"]
+_CHILD_COLUMNS = "parent_code string, period_dt date, dwellings bigint, _estimate double, _give double"
 
 
 def parent_chains(areas: DataFrame) -> DataFrame:
@@ -104,10 +106,11 @@ def reconcile(areas: DataFrame, forecast: DataFrame) -> DataFrame:
     own = materialize(forecasts_by_area(forest, forecast).select(*_AREA_QUARTER, "depth", "yhat"))
 
     levels: list[DataFrame] = []
+    level = literal_table(areas.sparkSession, [], _CHILD_COLUMNS)
     for depth in range(shape["depth"] or 0, -1, -1):
         here = F.col("depth") == depth
-        children = levels[0] if levels else None
-        levels.insert(0, materialize(_blend_up(forest.where(here), own.where(here).drop("depth"), children)))
+        level = materialize(_blend_up(forest.where(here), own.where(here).drop("depth"), children=level))
+        levels.insert(0, level)
 
     settled = [levels[0].withColumn("reconciled_yhat", F.col("_estimate"))]
     for level in levels[1:]:
@@ -125,10 +128,8 @@ def reconcile(areas: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def _blend_up(areas: DataFrame, own: DataFrame, children: DataFrame | None) -> DataFrame:
+def _blend_up(areas: DataFrame, own: DataFrame, children: DataFrame) -> DataFrame:
     """Each area's best value given its subtree, and its ``_give``: moving it by d costs d squared over that."""
-    if children is None:
-        children = areas.limit(0).join(own, "region_code").withColumns({"_estimate": F.lit(0.0), "_give": F.lit(0.0)})
     weight = F.col("dwellings").cast("double")
     below = (
         children.where(F.col("parent_code").isNotNull() & (weight > 0))

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from quartercast.config import MAX_BROADCAST_BYTES
 from quartercast.operators.skew import PROBES_PER_BLOCK, probe_blocks
 from quartercast.workspace import materialize_counted, materialize_measured
 
-MAX_BROADCAST_BYTES_SETTING = "spark.quartercast.maxBroadcastBytes"
-MAX_BROADCAST_BYTES = 64 << 20
 _HASH_ENTRY_BYTES = 64
 
 
@@ -27,8 +26,7 @@ class Lookup:
         self.keys = list(keys)
         self.table, size = materialize_measured(table, n_rows=F.count("*"), bytes=F.sum(_row_bytes(table)))
         self.n_rows: int = size["n_rows"]
-        limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
-        self._fits_in_memory = (size["bytes"] or 0) <= limit
+        self._fits_in_memory = (size["bytes"] or 0) <= MAX_BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
         """An inner or left join of any kind. ``spread_by`` are columns that vary among a key's rows."""

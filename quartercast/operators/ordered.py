@@ -71,23 +71,20 @@ class OrderedGroups:
         """Add columns or drop rows. `shift` must come before any step that drops rows."""
         return replace(self, rows=step(self.rows))
 
-    def shift(self, value: Column | str, offsets: Mapping[str, int]) -> OrderedGroups:
-        """Add, for each name, ``value`` from that many rows earlier, or later if the number is negative."""
+    def shift(self, value: Column | str, offsets: Mapping[str, int], sort_groups: bool = False) -> OrderedGroups:
+        """Add, for each name, ``value`` from that many rows earlier, or later if the number is negative.
+
+        With ``sort_groups`` the shuffle goes by range, and all rows come out in order with null keys last.
+        """
         window = Window.partitionBy(*self._parts).orderBy(*self.order)
         shifted = {name: F.lag(value, offset).over(window) for name, offset in offsets.items()}
-        if self.cuts is None:
-            return replace(self, rows=self.rows.withColumns(shifted))
+        part_order = [F.asc_nulls_last(name) for name in self._parts]
 
-        # A block that ends at a cut holds all its probe rows, so edge rows never have to skip a block.
-        back, ahead = max(offsets.values()), -min(offsets.values())
-        if max(back, ahead) > PROBES_PER_BLOCK:
-            raise ValueError(f"Cannot shift an oversized group by more than {PROBES_PER_BLOCK} rows.")
-        padded = self.rows.withColumn("_lent", F.lit(False))
-        if back > 0:
-            padded = padded.unionByName(self._edge_rows(back, F.desc, to_block=+1))
-        if ahead > 0:
-            padded = padded.unionByName(self._edge_rows(ahead, F.asc, to_block=-1))
-        return replace(self, rows=padded.withColumns(shifted).where(~F.col("_lent")).drop("_lent"))
+        rows = self._with_lent_rows(back=max(offsets.values()), ahead=-min(offsets.values()))
+        if sort_groups:
+            rows = rows.repartitionByRange(*part_order)
+        rows = rows.withColumns(shifted).where(~F.col("_lent")).drop("_lent")
+        return replace(self, rows=rows.sortWithinPartitions(*part_order, *self.order) if sort_groups else rows)
 
     def running_sum(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of ``amount``, which must not be null, up to and including each row."""
@@ -129,6 +126,20 @@ class OrderedGroups:
         cut, names = F.get(self.cuts, index), [*self.keys, self.order[0]]
         return cut.isNotNull() & (F.struct(*(cut[name].alias(name) for name in names)) == F.struct(*names))
 
+    def _with_lent_rows(self, back: int, ahead: int) -> DataFrame:
+        """The rows, and for each block as many ``_lent`` rows of its neighbours as it looks back and ahead."""
+        rows = self.rows.withColumn("_lent", F.lit(False))
+        if self.cuts is None:
+            return rows
+        # A block that ends at a cut holds all its probe rows, so edge rows never have to skip a block.
+        if max(back, ahead) > PROBES_PER_BLOCK:
+            raise ValueError(f"Cannot shift an oversized group by more than {PROBES_PER_BLOCK} rows.")
+        if back > 0:
+            rows = rows.unionByName(self._edge_rows(back, F.desc, to_block=+1))
+        if ahead > 0:
+            rows = rows.unionByName(self._edge_rows(ahead, F.asc, to_block=-1))
+        return rows
+
     def _edge_rows(self, count: int, direction: Callable[[str], Column], to_block: int) -> DataFrame:
         """Copies of the rows at one end of each block, labelled as lent to the neighbouring block."""
         from_edge = Window.partitionBy(*self._parts).orderBy(*map(direction, self.order))

@@ -11,25 +11,18 @@ import math
 
 from pyspark.sql import DataFrame
 
-MIN_BLOCK_ROWS_SETTING = "spark.quartercast.minBlockRows"
-MIN_BLOCK_ROWS = 25_000
+from quartercast.config import MIN_BLOCK_ROWS, SHUFFLE_PARTITIONS
+
 BLOCKS_PER_PARTITION = 4
 PROBES_PER_BLOCK = 64
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def probe_blocks(rows: DataFrame) -> DataFrame | None:
     """A probe in which `PROBES_PER_BLOCK` rows stand for one block, or None if all rows fit into one.
 
-    The probe has about 256 rows per shuffle partition, whatever the size of the input.
+    The probe has at most about 256 rows per shuffle partition, whatever the size of the input.
     """
-    total = rows.count()
-    n_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows)
-    smallest = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    block_rows = max(smallest, PROBES_PER_BLOCK, math.ceil(total / n_blocks))
-    if total <= block_rows:
-        return None
-    return rows.sample(PROBES_PER_BLOCK / block_rows, seed=0)
+    spark, total = rows.sparkSession, rows.count()
+    even_share = math.ceil(total / (BLOCKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark)))
+    block_rows = max(even_share, MIN_BLOCK_ROWS.of(spark), PROBES_PER_BLOCK)
+    return rows.sample(PROBES_PER_BLOCK / block_rows, seed=0) if total > block_rows else None

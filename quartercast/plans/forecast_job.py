@@ -13,7 +13,7 @@ from quartercast.operators.cleaning import SEGMENTS, price_history
 from quartercast.operators.explanation import rank_importance, shuffle_importance
 from quartercast.operators.features import add_time_features, sort_by_series
 from quartercast.operators.forecast import forecast_from, forecast_series
-from quartercast.operators.holdout import split_features, split_history
+from quartercast.operators.holdout import split_history
 from quartercast.operators.quarterly import last_dates
 from quartercast.operators.reports import choose_region, scatter_table, timeline
 from quartercast.panel import EXTRACT, QUARTERLY, Panel
@@ -33,8 +33,8 @@ FORECAST_COLUMNS = ("period_dt", "region_name", "segment", "yhat")
 class ForecastRun:
     """Everything that a run produced.
 
-    ``forecast`` is a scan of the written output. ``summary`` is one row with the holdout metrics, the size
-    of the forecast and the last date of the stalest series.
+    ``features`` and ``forecast`` are scans of the written outputs. ``summary`` is one row with the holdout
+    metrics, the size of the forecast and the last date of the stalest series.
     """
 
     config: ForecastConfig
@@ -77,16 +77,15 @@ def run_forecast(
     extract, panel = read_extract(spark, input_path), input_panel(input_path)
     history, n_prices = materialize_counted(price_history(extract.rows, panel=panel))
     accepted_rows(extract, reports_dir, strict=strict or not n_prices)
-    features = materialize(add_time_features(history, panel))
-    examples = Examples.of(split_features(features, panel, config.holdout_rows), panel)
+    examples = Examples.of(split_history(history, panel, config.holdout_rows), panel)
     examples.require_both_sides()
 
-    training, timeline_region, *_ = concurrently(
+    training, timeline_region, features, _ = concurrently(
         spark,
         lambda: train(examples, config),
         lambda: choose_region(history, region, panel),
+        lambda: write_csv(add_time_features(history, panel, sort=True), f"{output_dir}/features"),
         lambda: write_csv(sort_by_series(history, panel), f"{output_dir}/history"),
-        lambda: write_csv(sort_by_series(features, panel), f"{output_dir}/features"),
     )
     forecast_path = f"{output_dir}/forecast"
 

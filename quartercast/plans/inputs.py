@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened, load_extract
 from quartercast.panel import EXTRACT, Panel, require_columns
+from quartercast.sources.csv import EXTRACT_HEADERS
 from quartercast.sources.deliveries import read_delivery_folder
 
 CSV_FILES = Panel(load_order=("source_file", "record_no"))
@@ -16,10 +19,13 @@ def input_panel(input_path: str) -> Panel:
     return EXTRACT if str(input_path).rstrip("/").endswith(".parquet") else CSV_FILES
 
 
-def read_extract(spark: SparkSession, input_path: str) -> Screened:
-    """The trimmed and typed records of an input, without the files that are broken or have bad dates."""
+def read_extract(spark: SparkSession, input_path: str, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
+    """The trimmed and typed records of an input, without the files that are broken or have bad dates.
+
+    For CSV files, ``headers`` maps each column to read to its header.
+    """
     if input_panel(input_path) is EXTRACT:
         return load_extract(require_columns(spark.read.parquet(str(input_path)), REQUIRED_COLUMNS))
-    raw, unreadable = read_delivery_folder(spark, input_path)
+    raw, unreadable = read_delivery_folder(spark, input_path, headers)
     loaded, misdated = load_extract(raw, panel=CSV_FILES)
     return Screened(loaded, unreadable.unionByName(misdated))

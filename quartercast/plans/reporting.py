@@ -25,9 +25,13 @@ def report(table: DataFrame, reports_dir: str, name: str) -> DataFrame:
 
 def accepted_rows(screened: Screened, reports_dir: str, strict: bool = False) -> DataFrame:
     """Report every refused file and return the rows of the others. If ``strict``, a refusal is an error."""
-    refusals = report(screened.refusals, reports_dir, "refused_files")
-    if strict and not refusals.isEmpty():
-        raise ValueError(f"Input was refused; see {reports_dir}/refused_files.{_first_rows(refusals)}")
+    path = f"{reports_dir}/refused_files"
+    examples = _first_rows(write_csv(screened.refusals, path))
+    if examples:
+        message = f"Input was refused; the full list is in {path}.{examples}"
+        if strict:
+            raise ValueError(message)
+        log.warning(message)
     return screened.rows
 
 

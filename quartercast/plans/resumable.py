@@ -14,7 +14,7 @@ from quartercast.models.base import Predictor
 from quartercast.operators.cleaning import price_history
 from quartercast.operators.features import add_time_features, sort_by_series
 from quartercast.operators.forecast import forecast_series
-from quartercast.panel import Panel
+from quartercast.panel import QUARTERLY
 from quartercast.plans.inputs import input_panel, read_extract
 from quartercast.plans.reporting import accepted_rows
 from quartercast.sources.csv import read_written_csv, write_csv
@@ -44,27 +44,28 @@ class ResumableRun:
         self._receipts = Folder(spark, f"{output_dir}/_receipts")
 
     def history(self) -> DataFrame:
-        def build() -> DataFrame:
-            loaded = accepted_rows(read_extract(self.spark, self.input_path), f"{self.output_dir}/reports")
-            return price_history(loaded, panel=self._panel)
-
-        return self._output("history", build, self._panel)
+        return self._output("history", self._build_history)
 
     def features(self) -> DataFrame:
-        return self._output("features", lambda: add_time_features(self.history(), self._panel), self._panel)
+        return self._output("features", lambda: add_time_features(materialize(self.history()), self._panel, sort=True))
 
     def forecast(self) -> DataFrame:
-        def build() -> DataFrame:
-            forecast = forecast_series(self.features(), self.model, self._panel, self.horizon)
-            return forecast.select("region_name", "step", "period_dt", F.lit(ALL_DWELLINGS).alias("segment"), "yhat")
+        return self._output("forecast", self._build_forecast)
+
+    def _build_history(self) -> DataFrame:
+        loaded = accepted_rows(read_extract(self.spark, self.input_path), f"{self.output_dir}/reports")
+        return sort_by_series(materialize(price_history(loaded, panel=self._panel)), self._panel)
 
-        return self._output("forecast", build, self._panel.quarterly)
+    def _build_forecast(self) -> DataFrame:
+        forecast = materialize(forecast_series(self.features(), self.model, self._panel, self.horizon))
+        segment = F.lit(ALL_DWELLINGS).alias("segment")
+        return sort_by_series(forecast.select("region_name", "step", "period_dt", segment, "yhat"), QUARTERLY)
 
-    def _output(self, name: str, build: Callable[[], DataFrame], panel: Panel) -> DataFrame:
+    def _output(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         path, receipt_name = f"{self.output_dir}/{name}", f"{name}.json"
         run = {"input_path": self.input_path, "horizon": self.horizon}
         if not self._receipts.has(receipt_name):
-            written = write_csv(sort_by_series(materialize(build()), panel), path)
+            written = write_csv(build(), path)
             self._receipts.publish_json(receipt_name, {"run": run, "schema": written.schema.jsonValue()})
             return written
 

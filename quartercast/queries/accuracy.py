@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 from quartercast.config import HORIZON_QUARTERS
 from quartercast.functions.quarters import quarters_after
 from quartercast.models.linear import BLEND, least_squares_summary, pick_champions, read_rules
-from quartercast.operators.evaluation import (
-    backtest_errors,
-    backtest_pairs,
-    band_coverage,
-    baseline_errors,
-    error_spread,
-    errors_by_series,
-    input_drift,
-    score,
-)
+from quartercast.operators.backtest import backtest_errors, backtest_pairs, band_coverage
+from quartercast.operators.evaluation import baseline_errors, error_spread, errors_by_series, input_drift, score
 from quartercast.operators.explanation import rank_importance, shuffle_importance
 from quartercast.operators.features import FEATURES
 from quartercast.operators.holdout import holdout_side, training_side

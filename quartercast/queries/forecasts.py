@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quartercast.config import ALL_DWELLINGS
 from quartercast.models.classical import holt_winters_forecast, trend_and_season_forecast
 from quartercast.models.linear import BLEND
-from quartercast.operators.evaluation import add_intervals, backtest_pairs
+from quartercast.operators.backtest import add_intervals, backtest_pairs
 from quartercast.operators.forecast import forecast_scenarios, forecast_series, start_states
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.quarterly import fill_gaps, mean_per_quarter

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.models.classical import adjust_seasonally
 from quartercast.models.clusters import assign_clusters, seasonal_profiles
 from quartercast.models.encoding import IndicatorEncoding
-from quartercast.operators.features import FEATURES, add_calendar_features, add_time_features, sort_by_series
+from quartercast.operators.features import FEATURES, add_calendar_features, add_time_features
 from quartercast.operators.holdout import training_side
 from quartercast.operators.market import correlate_lags, growth_extremes
 from quartercast.operators.quarterly import fill_gaps, find_gaps, find_repeats, find_spikes, freshness
@@ -18,10 +18,8 @@ from quartercast.workspace import fresh_path, materialize
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each price with its lags, trailing mean, yearly growth and quarter; also written as CSV."""
-    features = materialize(add_time_features(stored_history(spark, data_dir)))
-    write_csv(sort_by_series(features), fresh_path(spark, "features"))
-    return features
+    """Each price with its lags, trailing mean, yearly growth and quarter, written as CSV and read back."""
+    return write_csv(add_time_features(stored_history(spark, data_dir), sort=True), fresh_path(spark, "features"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

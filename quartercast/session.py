@@ -10,6 +10,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from quartercast.config import SHUFFLE_PARTITIONS
+
 MAX_CONCURRENT_JOBS = 4
 
 _SETTINGS = {
@@ -24,7 +26,15 @@ _SETTINGS = {
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library works with any other session too."""
     builder = SparkSession.builder.appName("quartercast")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS.name, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS.name, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 @contextmanager

@@ -2,36 +2,29 @@
 
 Files come either as text in a table or from a folder. Both ways they are first cut into *records*: rows
 with the file's key, its header's ``layout``, whether it has an ``unclosed`` quote, the ``record`` text and
-``record_no``, which is 0 for the header. `bind_records` then turns records into cells and refuses broken
-files whole.
+``record_no``, which is 0 for the header. The records are then turned into cells, and broken files are
+refused whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.functions.csv_text import (
-    ends_inside_quotes,
-    field_value,
-    first_line_names,
-    split_fields,
-    split_records,
-)
+from quartercast.config import MAX_WHOLE_FILE_BYTES, SHUFFLE_PARTITIONS
+from quartercast.functions.csv_text import ends_inside_quotes, first_line_names, split_fields, split_records
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened
 from quartercast.operators.lookup import Lookup
-from quartercast.operators.skew import shuffle_partitions
 from quartercast.sources.csv import EXTRACT_HEADERS
 from quartercast.sources.large_files import assemble_records
 from quartercast.workspace import materialize
 
-REQUIRED_HEADERS = sorted(EXTRACT_HEADERS[name] for name in REQUIRED_COLUMNS)
-WHOLE_FILE_BYTES = 16 << 20
-
 
-def check_headers(files: DataFrame) -> DataFrame:
+def check_headers(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS) -> DataFrame:
     """For each file the required headers that its first line lacks."""
-    missing = _missing_headers(first_line_names("csv_text"))
+    missing = _missing_headers(first_line_names("csv_text"), headers)
     return files.withColumn("_missing", missing).select(
         "file_id",
         "file_name",
@@ -41,29 +34,45 @@ def check_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_deliveries(files: DataFrame, file_key: str = "file_id") -> Screened:
-    """The untrimmed cells of the files whose content is in ``csv_text``."""
-    return bind_records(_records_of_text(files, file_key, "csv_text"), file_key)
+def parse_deliveries(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
+    """The untrimmed cells of the files whose content is in ``csv_text``, keyed by ``file_id``.
+
+    ``headers`` maps each column to return to its header in the files.
+    """
+    return _bind_records(_records_of_text(files.select("file_id", "csv_text"), headers), "file_id", headers)
 
 
-def read_delivery_folder(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Screened:
-    """The untrimmed cells of a CSV file, or of all files below a folder, keyed by ``source_file``.
+def read_delivery_folder(spark: SparkSession, path: str, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
+    """Like `parse_deliveries` for a CSV file, or for all files below a folder, keyed by ``source_file``.
 
-    Files up to ``whole_file_bytes`` are each read by one task, without a shuffle. Larger ones are divided
-    among tasks line by line.
+    Files up to `MAX_WHOLE_FILE_BYTES` are each read by one task, without a shuffle. Larger ones are divided
+    among tasks line by line. Spark passes over files of zero bytes and names that start with ``_`` or ``.``.
     """
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-    records = _records_of_text(texts.where(is_small).select(source_file, "value"), "source_file", "value")
+    is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES.of(spark)
+    texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).where(is_small)
+    records = _records_of_text(texts.select("_metadata.file_path", "value").toDF("source_file", "csv_text"), headers)
 
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if not lines.isEmpty():
-        records = records.unionByName(_records_of_lines(lines))
-    return bind_records(records, "source_file")
+        records = records.unionByName(_records_of_lines(lines, headers))
+    return _bind_records(records, "source_file", headers)
+
+
+def unpack_deliveries(files: DataFrame, folder: str) -> None:
+    """Restore archived deliveries as files below a new folder. Their paths sort like their ``file_id``.
+
+    Each hundred ids share a parent folder, because Spark lists every top-level folder in a task of its own.
+    """
+    file_id = F.col("file_id").cast("decimal(20)")
+    # A minus sign sorts before the digits, and counting up from the lowest id keeps negative ids in order.
+    digits = F.lpad(F.when(file_id < 0, file_id - F.lit(-(2**63))).otherwise(file_id).cast("string"), 19, "0")
+    name = F.concat(F.when(file_id < 0, "-").otherwise(""), digits)
+    placed = files.select(F.left(name, F.length(name) - 2).alias("shelf"), name.alias("delivery"), "csv_text")
+    placed = placed.repartition(SHUFFLE_PARTITIONS.of(files.sparkSession), "delivery")
+    placed.write.partitionBy("shelf", "delivery").text(folder)
 
 
-def bind_records(records: DataFrame, file_key: str) -> Screened:
+def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str]) -> Screened:
     """Pick each record's cells by header name.
 
     A file is refused if it lacks a required header, leaves a quote open or has a record with more fields
@@ -75,8 +84,8 @@ def bind_records(records: DataFrame, file_key: str) -> Screened:
         .when(layout["missing"] != "", F.concat(F.lit("missing columns: "), layout["missing"]))
         .when(F.size(fields) > layout["width"], F.format_string("surplus fields in record %d", "record_no"))
     )
-    cells = (field_value(F.get(fields, layout[name])).alias(name) for name in EXTRACT_HEADERS)
-    split = records.withColumn("_fields", split_fields("record"))
+    cells = (F.nullif(F.get(fields, layout["position"][name]), F.lit("")).alias(name) for name in headers)
+    split = records.withColumn("_fields", split_fields(F.col("record")))
     bound = materialize(split.select(file_key, "record_no", *cells, problem.alias("_problem")))
 
     problems = bound.where(F.col("_problem").isNotNull()).groupBy(file_key)
@@ -85,49 +94,39 @@ def bind_records(records: DataFrame, file_key: str) -> Screened:
     return Screened(refused.join(data, "left_anti", spread_by=["record_no"]), refused.table)
 
 
-def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Restore archived deliveries as files below a new folder. Their paths sort like their ``file_id``.
-
-    Each hundred ids share a parent folder, because Spark lists every top-level folder in a task of its own.
-    """
-    file_id = F.col("file_id").cast("decimal(20)")
-    # A minus sign sorts before the digits, and counting up from the lowest id keeps negative ids in order.
-    digits = F.lpad(F.when(file_id < 0, file_id - F.lit(-(2**63))).otherwise(file_id).cast("string"), 19, "0")
-    name = F.concat(F.when(file_id < 0, "-").otherwise(""), digits)
-    placed = files.select(F.left(name, F.length(name) - 2).alias("shelf"), name.alias("delivery"), "csv_text")
-    placed.repartition(shuffle_partitions(files), "delivery").write.partitionBy("shelf", "delivery").text(folder)
-
-
-def _missing_headers(names: Column) -> Column:
-    return F.array_except(F.lit(REQUIRED_HEADERS), names)
+def _missing_headers(names: Column, headers: Mapping[str, str]) -> Column:
+    return F.array_except(F.lit(sorted(headers[column] for column in REQUIRED_COLUMNS)), names)
 
 
-def _with_layout(rows: DataFrame, header: Column) -> DataFrame:
+def _with_layout(rows: DataFrame, first_record: Column, headers: Mapping[str, str]) -> DataFrame:
     """Add ``layout``: the header's width, the names it lacks, and each column's position or -1."""
     names = F.col("_names")
+    positions = ((F.array_position(names, text) - 1).cast("int").alias(name) for name, text in headers.items())
     layout = F.struct(
         F.size(names).alias("width"),
-        F.array_join(_missing_headers(names), ", ").alias("missing"),
-        *((F.array_position(names, text) - 1).cast("int").alias(name) for name, text in EXTRACT_HEADERS.items()),
+        F.array_join(_missing_headers(names, headers), ", ").alias("missing"),
+        F.struct(*positions).alias("position"),
     )
-    named = rows.withColumn("_names", F.transform(split_fields(F.coalesce(header, F.lit(""))), field_value))
+    named = rows.withColumn("_names", split_fields(F.coalesce(first_record, F.lit(""))))
     return named.withColumn("layout", layout).drop("_names")
 
 
-def _records_of_text(files: DataFrame, file_key: str, text: str) -> DataFrame:
+def _records_of_text(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """A file without any record still gets a record 0, so that it can be refused."""
-    split = files.select(file_key, split_records(text).alias("_records"))
-    described = _with_layout(split, F.get("_records", 0)).withColumn(
-        "unclosed", ends_inside_quotes(F.try_element_at("_records", F.lit(-1)))
+    split = files.withColumn("_records", split_records("csv_text")).drop("csv_text")
+    return (
+        _with_layout(split, F.get("_records", 0), headers)
+        .withColumn("unclosed", ends_inside_quotes(F.try_element_at("_records", F.lit(-1))))
+        .select("*", F.posexplode_outer("_records").alias("record_no", "record"))
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
+        .drop("_records")
     )
-    records = described.select(file_key, "layout", "unclosed", F.posexplode_outer("_records").alias("pos", "record"))
-    return records.withColumn("record_no", F.coalesce("pos", F.lit(0)).cast("long")).drop("pos")
 
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
+def _records_of_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     records, files = assemble_records(lines)
     is_header = F.col("record_no") == 0
-    described = _with_layout(files.join(records.where(is_header), "source_file", "left"), F.col("record"))
+    described = _with_layout(files.join(records.where(is_header), "source_file", "left"), F.col("record"), headers)
     layouts = Lookup(described.select("source_file", "layout", "unclosed"), ["source_file"])
     data = layouts.join(records.where(~is_header), "inner", spread_by=["record_no"])
     return data.unionByName(layouts.table.withColumn("record_no", F.lit(0)), allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quartercast.config import TABLE_BUCKETS
 from quartercast.operators.ordered import newest_per_key
 from quartercast.sources.files import Folder
 from quartercast.sources.tables import literal_table
@@ -25,19 +26,16 @@ class StoredTable:
     Until it appears, readers see the table as it was. One job at a time may write. Superseded folders are
     left in place, since earlier readers may still use them.
 
-    ``n_buckets`` is fixed by the first update and defaults to the session's parallelism. Choose it so that
-    a bucket holds about a gigabyte.
+    The first update fixes the number of buckets from `TABLE_BUCKETS`. About a gigabyte each works well.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, group_by: Sequence[str], n_buckets: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, group_by: Sequence[str]) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.group_by = list(group_by)
         self._commits = Folder(spark, f"{self.path}/commits")
-        n_buckets = n_buckets or spark.sparkContext.defaultParallelism
+        n_buckets = TABLE_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
         self._known_commit = {"version": 0, "n_buckets": n_buckets, "buckets": {}, "batch_id": None}
 
     def read(self) -> DataFrame:

@@ -8,7 +8,8 @@ import re
 
 from quartercast.functions.cells import MISSING_MARKERS
 from quartercast.sources.csv import EXTRACT_HEADERS
-from quartercast.sources.deliveries import REQUIRED_HEADERS
+
+REQUIRED_HEADERS = {"All dwellings Price", "Period", "Period_dt", "Region", "Region code"}
 
 
 def split_csv(text: str) -> list[list[str]] | None:
@@ -33,7 +34,7 @@ def split_csv(text: str) -> list[list[str]] | None:
 def raw_records(text: str) -> list[tuple] | None:
     """Each record's number and cells in the order of `EXTRACT_HEADERS`. None if the file is refused."""
     header, *records = split_csv(text) or [[]]
-    if not set(REQUIRED_HEADERS) <= set(header) or any(len(record) > len(header) for record in records):
+    if not REQUIRED_HEADERS <= set(header) or any(len(record) > len(header) for record in records):
         return None
     by_name = (dict(reversed(list(zip(header, record + [""] * len(header))))) for record in records)
     return [(n, *(cells.get(name) or None for name in EXTRACT_HEADERS.values())) for n, cells in enumerate(by_name, 1)]

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quartercast.operators.lookup import MAX_BROADCAST_BYTES_SETTING
-from quartercast.operators.skew import MIN_BLOCK_ROWS_SETTING
+from quartercast.config import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
 
 HISTORY_SCHEMA = "obs_id bigint, region_name string, period_dt date, price double"
 
 # Makes small tables take the paths meant for huge ones: groups are cut, and joins are shuffled and salted.
 AS_IF_HUGE = {
-    MIN_BLOCK_ROWS_SETTING: "1",
-    MAX_BROADCAST_BYTES_SETTING: "-1",
+    MIN_BLOCK_ROWS.name: "1",
+    MAX_BROADCAST_BYTES.name: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

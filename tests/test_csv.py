@@ -4,7 +4,7 @@ import pytest
 
 from quartercast.operators.features import sort_by_series
 from quartercast.plans.inputs import read_extract
-from quartercast.sources.csv import read_csv, write_csv, write_extract
+from quartercast.sources.csv import EXTRACT_HEADERS, read_csv, write_csv, write_extract
 from tests.support import assert_same_rows, history_of, quarter, settings, table, tuples
 
 
@@ -58,6 +58,12 @@ def test_a_written_extract_is_valid_input(spark, tmp_path):
     assert_same_rows(loaded.select(*rows.columns), rows)
 
 
+def test_other_headers_and_further_columns_can_be_bound(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("Period,Area,Region code,All dwellings Price,Period_dt,Notes\n,A,,1,1/1/2021, b ")
+    loaded, _ = read_extract(spark, tmp_path / "in.csv", EXTRACT_HEADERS | {"region_name": "Area", "note": "Notes"})
+    assert tuples(loaded.select("region_name", "note")) == [("A", "b")]
+
+
 def test_a_scan_keeps_every_column_as_text(spark, tmp_path):
     (tmp_path / "in.csv").write_text('Region,Extra\r\n NA ,"1\n2"\r\n')
     scanned = read_csv(spark, tmp_path / "in.csv")

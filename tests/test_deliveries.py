@@ -3,6 +3,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from quartercast.config import MAX_WHOLE_FILE_BYTES
 from quartercast.queries.extracts import csv_files_read
 from quartercast.sources.deliveries import parse_deliveries, read_delivery_folder, unpack_deliveries
 from tests.by_hand import raw_records
@@ -43,15 +44,16 @@ def test_garbled_texts(spark, at_any_size):
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 90, 0], ids=["whole", "mixed", "by_line"])
 def test_garbled_files_in_a_folder(spark, tmp_path, whole_file_bytes):
     texts = write_files(tmp_path, garbled_files(150))
-    assert_read_by_the_rules(read_delivery_folder(spark, tmp_path, whole_file_bytes), texts)
+    with settings(spark, {MAX_WHOLE_FILE_BYTES.name: str(whole_file_bytes)}):
+        assert_read_by_the_rules(read_delivery_folder(spark, tmp_path), texts)
 
 
 def test_a_large_file_is_divided_even_inside_quoted_fields(spark, tmp_path, as_if_huge):
     notes = ['"one\r\n\n""two"",\n"', '5" plain', '"' + "long\n" * 300 + '"', "", '"\n"']
     body = "".join(f'2024 Q1,"A, {n}",A1,{n},1/1/2024,{notes[n % 5 if n < 20 else n % 2]}\r\n' for n in range(600))
     texts = write_files(tmp_path, [f"{HEADER},Notes\n{body}", f'{HEADER},Notes\n{body}"never closed\n\n'])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert_read_by_the_rules(read_delivery_folder(spark, tmp_path, whole_file_bytes=0), texts)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", MAX_WHOLE_FILE_BYTES.name: "0"}):
+        assert_read_by_the_rules(read_delivery_folder(spark, tmp_path), texts)
 
 
 def test_a_field_of_any_length_is_read_whole(spark):

@@ -78,6 +78,11 @@ def test_drift_is_unknown_without_training_rows(spark):
     assert tuples(drift) == [("lag_1", 0, 1, None, 2.0, None)]
 
 
+def test_drift_lists_every_feature_even_without_rows(spark):
+    drift = input_drift(split_history(history_of(spark, {})))
+    assert sorted(tuples(drift)) == [(name, 0, 0, None, None, None) for name in sorted(FEATURES)]
+
+
 def test_linear_model_fit(spark, data_dir, database):
     split = database.sql(HISTORY_SPLIT).df().assign(intercept=1.0)
     terms, is_test = ["intercept", *FEATURES], split.is_test.to_numpy(bool)

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from quartercast.operators.features import add_time_features
+from quartercast.operators.features import add_time_features, sort_by_series
 from quartercast.queries import accuracy, extracts, forecasts, series
 from quartercast.queries.common import stored_history
-from tests.support import plan_of
+from tests.support import plan_of, settings, tuples
 
 LARGEST_METHOD_THAT_THE_JIT_COMPILES = 8000
 
@@ -48,6 +48,14 @@ def test_the_twelve_steps_compile_to_machine_code(spark, odd_dir, query):
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < LARGEST_METHOD_THAT_THE_JIT_COMPILES
 
 
+def test_sorted_features_need_no_second_shuffle_of_all_rows(spark, odd_dir, at_any_size):
+    history = stored_history(spark, odd_dir)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        in_order = add_time_features(history, sort=True)
+        assert "Exchange" not in plan_of(in_order).split("Window [")[0]
+        assert tuples(in_order) == tuples(sort_by_series(add_time_features(history)))
+
+
 def test_a_region_filter_passes_through_the_features_to_the_scan(spark, odd_dir):
     features = add_time_features(stored_history(spark, odd_dir)).where("region_name = 'Hot'")
     assert "EqualTo(region_name,Hot)" in plan_of(features)

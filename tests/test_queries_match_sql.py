@@ -3,10 +3,14 @@
 import importlib
 import inspect
 import pkgutil
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import quartercast.queries
+from quartercast.session import concurrently
 from tests.support import assert_matches_sql
 
 
@@ -48,3 +52,13 @@ def test_on_odd_rows(spark, odd_dir, name):
 def test_with_cut_groups_and_salted_joins(spark, odd_dir, as_if_huge, name):
     query, sql = QUERIES[name]
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_on_empty_tables(spark, odd_dir, tmp_path):
+    for path in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)
+
+    def check(query, sql):
+        assert_matches_sql(query(spark, str(tmp_path)), sql, tmp_path)
+
+    concurrently(spark, *(partial(check, *pair) for pair in QUERIES.values()))

@@ -3,11 +3,12 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from quartercast.config import TABLE_BUCKETS
 from quartercast.plans.upkeep import CurrentForecasts, DerivedTable, ExtractPrices, RevisedPrices
 from quartercast.sources.files import Folder
 from quartercast.sources.stored import BatchLog, StoredTable
 from quartercast.sources.tables import REVISIONS_SCHEMA
-from tests.support import assert_same_rows, history_of, quarter, table, tuples
+from tests.support import assert_same_rows, history_of, quarter, settings, table, tuples
 
 ENTRIES = "key int, version int"
 ISSUED = "forecast_id bigint, issued_on date, period_dt date, region_name string, issued_price double"
@@ -24,7 +25,8 @@ def revisions(spark, *messages):
 
 @pytest.fixture
 def entries(spark, tmp_path):
-    stored = StoredTable(spark, tmp_path, ENTRIES, ["key"], n_buckets=4)
+    with settings(spark, {TABLE_BUCKETS.name: "3"}):
+        stored = StoredTable(spark, tmp_path, ENTRIES, ["key"])
     stored.upsert(table(spark, [(key, 1) for key in range(40)], ENTRIES), ["key"], ["version"])
     return stored
 
@@ -32,7 +34,8 @@ def entries(spark, tmp_path):
 def test_an_update_rewrites_only_its_buckets(spark, tmp_path, entries):
     entries.upsert(table(spark, [(7, 2), (7, 0)], ENTRIES), ["key"], ["version"])
     assert len(list(tmp_path.glob("version-2-*/bucket=*"))) == 1
-    reopened = StoredTable(spark, tmp_path, ENTRIES, ["key"], n_buckets=99)
+    with settings(spark, {TABLE_BUCKETS.name: "99"}):
+        reopened = StoredTable(spark, tmp_path, ENTRIES, ["key"])
     assert_same_rows(reopened.read(), [(key, 2 if key == 7 else 1) for key in range(40)])
     assert tuples(reopened.read_groups(table(spark, [(7,)], "key int"))) == [(7, 2)]
 
