@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.functions.errors import mae, rmse
-from quartercast.operators.features import FEATURES, total
+from quartercast.operators.features import FEATURES
 from quartercast.operators.holdout import training_side
 from quartercast.panel import HISTORY, Panel
 
@@ -28,8 +28,8 @@ class LinearRule:
 
     @property
     def prediction(self) -> Column:
-        terms = (F.col(name) * float(weight) for name, weight in self.weights.items())
-        return total([F.lit(float(self.intercept)), *terms])
+        terms = (f"`{name}` * {float(weight)}D" for name, weight in self.weights.items())
+        return F.expr(" + ".join([f"{float(self.intercept)}D", *terms]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self.prediction)

@@ -1,4 +1,4 @@
-"""Small control files on any file system that Spark can write to."""
+"""Folders and small control files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
@@ -13,8 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -48,3 +47,17 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class NewFolder(Folder):
+    """A folder under a random name of its own. No other kind can be removed, since others may hold user data."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._hadoop_path(self.path))

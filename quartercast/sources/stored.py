@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quartercast.config import TABLE_BUCKETS
 from quartercast.operators.ordered import newest_per_key
-from quartercast.sources.files import Folder
+from quartercast.sources.files import Folder, NewFolder
 from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize_measured
 
@@ -70,19 +69,19 @@ class StoredTable:
                 return
 
         version = commit["version"] + 1
-        folder = f"version-{version}-{uuid.uuid4().hex[:8]}"
+        folder = NewFolder(self.spark, self.path, f"version-{version}")
         (
             merge(self._read_buckets(commit, rewritten), changes)
             .to(self.schema)
             .withColumn("bucket", bucket)
             .hint("rebalance", _PARTITIONS_PER_BUCKET * (len(rewritten) or commit["n_buckets"]), "bucket")
             .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
-            .write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
+            .write.parquet(folder.path, partitionBy="bucket")
         )
 
         buckets = {name: at for name, at in commit["buckets"].items() if name not in rewritten}
-        for path in Folder(self.spark, f"{self.path}/{folder}").matching("bucket=*"):
-            buckets[path.rpartition("=")[2]] = folder
+        for path in folder.matching("bucket=*"):
+            buckets[path.rpartition("=")[2]] = folder.name
         batch_id = commit["batch_id"] if batch_id is None else batch_id
         self._commits.publish_json(
             f"{version}.json", {**commit, "version": version, "buckets": buckets, "batch_id": batch_id}
@@ -142,16 +141,21 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write the batch unless it is there already, and return it as stored."""
-        path = f"{self._folder.path}/batch-{batch_id}"
         if not self.has_batch(batch_id):
-            rows.to(self.schema).write.mode("overwrite").parquet(path)
-        return _read_folders(self.spark, [path], self.schema)
+            rows.to(self.schema).write.mode("overwrite").parquet(self._batch_path(batch_id))
+        return self.read_batch(batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return _read_folders(self.spark, [self._batch_path(batch_id)], self.schema)
 
     def read(self) -> DataFrame:
         """The rows of all batches that were written to the end."""
         finished = [marker.rpartition("/")[0] for marker in self._folder.matching("batch-*/_SUCCESS")]
         return _read_folders(self.spark, finished, self.schema)
 
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self._folder.path}/batch-{batch_id}"
+
 
 def _read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)

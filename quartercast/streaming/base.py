@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quartercast.session import default_settings
-from quartercast.workspace import materialize
+from quartercast.workspace import intermediate_tables, materialize
 
 # Remembered rows never expire, so unless the session says otherwise state is kept on disk, and not counted.
 _STATE_DEFAULTS = {
@@ -55,7 +55,7 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self.handle)
+            .foreachBatch(self._handle_and_tidy_up)
         )
         with default_settings(self.spark, _STATE_DEFAULTS):
             return writer.start()
@@ -80,6 +80,10 @@ class FeedJob(ABC):
             waiting = waiting.where(arrival > last_day)
         return self.result()
 
+    def _handle_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with intermediate_tables(keep=False):
+            self.handle(batch, batch_id)
+
 
 class OncePerRowJob(FeedJob):
     """A job for feeds that repeat rows. `handle_new` sees each row once, however late its copy comes.

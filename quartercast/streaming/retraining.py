@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,10 @@ from quartercast.operators.features import LEAK_FREE_FEATURES, leak_free_example
 from quartercast.operators.revisions import usable_revisions
 from quartercast.panel import QUARTERLY
 from quartercast.plans.upkeep import RevisedPrices
-from quartercast.sources.files import Folder
+from quartercast.sources.files import Folder, NewFolder
 from quartercast.sources.stored import BatchLog
 from quartercast.streaming.prices import RevisionJob
-from quartercast.workspace import materialize, materialize_counted
+from quartercast.workspace import intermediate_tables, materialize, materialize_counted
 
 _SCORES = (
     "batch_id bigint, model_version int, revision_id bigint, region_name string, period_dt date, "
@@ -63,7 +61,7 @@ class RetrainingJob(RevisionJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self._decisions.has_batch(batch_id):
             return
-        version = self.current_version()
+        version = self._version_for(batch_id)
         labels = {"batch_id": F.lit(batch_id), "model_version": F.lit(version)}
         scored = score(self._apply(batch), self.model(version)).withColumns(labels)
         errors = self._scores.append(scored, batch_id).agg(
@@ -88,17 +86,18 @@ class RetrainingJob(RevisionJob):
         """Every scored price, with the model version that scored it."""
         return self._scores.read()
 
-    def current_version(self) -> int:
-        return self._decisions.read().agg(F.max("next_model_version")).first()[0] or 0
-
     def model(self, version: int) -> Predictor:
         if version == 0 and not self._models.has("0.json"):
             return LinearRule({"lag_1": 1})
         if version not in self._loaded:
             saved_in = self._models.read_json(f"{version}.json")["folder"]
-            self._loaded = {version: TreeModel.load(self.spark, f"{self._models.path}/{saved_in}")}
+            with intermediate_tables(keep=True):
+                self._loaded = {version: TreeModel.load(self.spark, f"{self._models.path}/{saved_in}")}
         return self._loaded[version]
 
+    def _version_for(self, batch_id: int) -> int:
+        return self._decisions.read_batch(batch_id - 1).first()["next_model_version"] if batch_id else 0
+
     def _apply(self, batch: DataFrame) -> DataFrame:
         """Merge the batch in, and return the features of those of its prices that are now in force."""
         self._prices.apply(batch)
@@ -112,8 +111,6 @@ class RetrainingJob(RevisionJob):
             return
         examples, n_examples = materialize_counted(leak_free_examples(self._prices.read(), QUARTERLY))
         if n_examples:
-            saved_in = f"version-{version}-{uuid.uuid4().hex[:8]}"
-            model = fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings)
-            model.save(f"{self._models.path}/{saved_in}")
-            self._models.publish_json(f"{version}.json", {"folder": saved_in})
-            self._loaded = {version: model}
+            folder = NewFolder(self.spark, self._models.path, f"version-{version}")
+            fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings).save(folder.path)
+            self._models.publish_json(f"{version}.json", {"folder": folder.name})

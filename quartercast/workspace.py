@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.session import is_local
+from quartercast.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[NewFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -26,29 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    run = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/quartercast/{run}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint. Unlike `materialize` it keeps the partitions and the order within them."""
-    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """A path in the shared folder that nothing else uses. What is written there is kept."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table and return a scan of it.
+    """Compute ``rows`` once into a Parquet table, which lasts until the application ends, and scan that.
 
     Besides cutting the lineage, this lets later steps read only the columns they need and gives the
     planner a true size for its join decisions.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = NewFolder(spark, _application_folder(spark), "step")
+    rows.write.parquet(folder.path)
+    if (made := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -62,3 +63,31 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows in the same pass."""
     stored, measured = materialize_measured(rows, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike `materialize` it keeps the partitions and the order within them."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+@contextmanager
+def intermediate_tables(keep: bool) -> Iterator[None]:
+    """Say whether what this thread materializes inside the block outlives the block.
+
+    A job that runs for months must not pile up the tables of all its batches.
+    """
+    made: list[NewFolder] = []
+    outer = _short_lived.set(None if keep else made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/quartercast/{spark.sparkContext.applicationId}"

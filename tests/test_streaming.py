@@ -113,11 +113,12 @@ def test_the_model_is_replaced_once_it_falls_behind(spark, tmp_path):
     new_job(tmp_path / "job").initialise(history_of(spark, {name: list(map(seasonal, range(9))) for name in regions}))
     # The first batch keeps to the seasons. In the second, prices stay high instead of falling.
     job = run_with_a_stop(new_job, releases(9, seasonal), releases(10, lambda t: 141.0), tmp_path)
+    pq.write_table(releases(11, lambda t: 142.0)[:5], tmp_path / "landing" / "third.parquet")
+    job.catch_up(tmp_path / "landing")
 
     decisions = job.result().select("batch_id", "model_version", "n_scored", "retrained", "next_model_version")
-    assert sorted(tuples(decisions)) == [(0, 0, 40, False, 0), (1, 0, 40, True, 1)]
-    assert job.scores().count() == 80
-    assert job.current_version() == 1
+    assert sorted(tuples(decisions)) == [(0, 0, 40, False, 0), (1, 0, 40, True, 1), (2, 1, 5, False, 1)]
+    assert job.scores().count() == 85
     assert job.model(1).trees.toDebugString.splitlines()[1:] != job.model(0).trees.toDebugString.splitlines()[1:]
 
 

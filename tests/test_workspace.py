@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast.workspace import fresh_path, materialize_measured, shared_folder
+from quartercast.workspace import fresh_path, intermediate_tables, materialize, materialize_measured, shared_folder
 
 
 def cluster_session(conf: dict):
@@ -29,3 +31,15 @@ def test_measures_come_with_the_write(spark, n_rows, largest):
     stored, measured = materialize_measured(rows, n_rows=F.count("*"), largest=F.max("id"))
     assert measured == {"n_rows": n_rows, "largest": largest}
     assert stored.count() == n_rows
+
+
+def test_only_short_lived_tables_go_at_the_end_of_their_block(spark):
+    def new_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    before = new_file()
+    with intermediate_tables(keep=False):
+        with intermediate_tables(keep=True):
+            kept = new_file()
+        passing = new_file()
+    assert before.exists() and kept.exists() and not passing.parent.exists()
