@@ -23,6 +23,8 @@ _INPUTS_SCHEMA = "features array<string>, keys array<string>"
 # Every task sends a full set of histograms for every tree level, so a task should not be too small.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
+# Residuals are quickly redone from the checkpointed examples, so only long ensembles checkpoint them too.
+_TREES_PER_CHECKPOINT = 25
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,9 @@ class TreeModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         return self.trees.transform(self.inputs.add_vector(rows)).drop(_VECTOR)
 
-    def mae_by_tree_count(self, rows: DataFrame) -> list[float]:
+    def mae_by_tree_count(self, rows: DataFrame) -> dict[int, float]:
         """The mean absolute error of the first tree, of the first two, and so on, from one pass."""
-        return self.trees.evaluateEachIteration(self.inputs.add_vector(rows), "absolute")
+        return dict(enumerate(self.trees.evaluateEachIteration(self.inputs.add_vector(rows), "absolute"), 1))
 
     def save(self, path: str) -> None:
         """Write the model to a folder that does not hold one yet."""
@@ -115,6 +117,7 @@ def fit_trees(
         minInstancesPerNode=settings.min_leaf_rows,
         maxBins=settings.bins,
         seed=settings.seed,
+        checkpointInterval=_TREES_PER_CHECKPOINT,
     )
     if weight:
         booster.setWeightCol(weight)

@@ -39,6 +39,11 @@ def every_origin(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
     return quarterly.withColumns(recent).withColumnRenamed(panel.date, "origin_dt").drop(panel.value)
 
 
+def add_last_price(origins: DataFrame) -> DataFrame:
+    """Keep the last observed value as ``last_price``, since ``lag_1`` moves on with each step."""
+    return origins.withColumn("last_price", F.col("lag_1"))
+
+
 def can_step() -> Column:
     """Whether all inputs of the next step exist: four values, the oldest of them not zero."""
     return all_present(*RECENT) & (F.col("lag_4") != 0)

@@ -120,8 +120,7 @@ def freshness(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
 
 
 def _by_quarter(rows: DataFrame, panel: Panel, *more_keys: str) -> GroupedData:
-    dated = panel.observed(rows).where(F.col(panel.date).isNotNull())
-    return dated.groupBy(*panel.keys, quarter_start(panel.date).alias(panel.date), *more_keys)
+    return panel.observed(rows).groupBy(*panel.keys, quarter_start(panel.date).alias(panel.date), *more_keys)
 
 
 def _load_position(panel: Panel) -> Column:

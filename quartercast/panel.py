@@ -55,8 +55,8 @@ class Panel:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def observed(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to a series and hold a finite value."""
-        return require_columns(rows, self.columns).where(self.has_key & is_finite(self.value))
+        """The rows that belong to a series and hold a date and a finite value."""
+        return require_columns(rows, self.columns).where(all_present(*self.keys, self.date) & is_finite(self.value))
 
 
 HISTORY = Panel()

@@ -3,31 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.config import ALL_DWELLINGS, ForecastConfig
-from quartercast.operators.cleaning import SEGMENTS, price_history
+from quartercast.config import ForecastConfig
+from quartercast.operators.cleaning import price_history
 from quartercast.operators.explanation import rank_importance, shuffle_importance
 from quartercast.operators.features import add_time_features, sort_by_series
-from quartercast.operators.forecast import forecast_from, forecast_series
+from quartercast.operators.forecast import forecast_series
 from quartercast.operators.holdout import split_history
 from quartercast.operators.quarterly import last_dates
 from quartercast.operators.reports import choose_region, scatter_table, timeline
-from quartercast.panel import EXTRACT, QUARTERLY, Panel
+from quartercast.panel import Panel
 from quartercast.plans.inputs import input_panel, read_extract
-from quartercast.plans.reporting import accepted_rows, report
-from quartercast.plans.strategies import origins_with_last_price
+from quartercast.plans.reporting import accepted_rows, report, write_forecast
 from quartercast.plans.training import Examples, Training, train
 from quartercast.session import concurrently
 from quartercast.sources.csv import write_csv
-from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize, materialize_counted
 
-FORECAST_COLUMNS = ("period_dt", "region_name", "segment", "yhat")
-
 
 @dataclass(frozen=True)
 class ForecastRun:
@@ -51,12 +46,6 @@ class ForecastRun:
     timeline_region: str
 
 
-def write_forecast(forecast: DataFrame, path: str, segment: str = ALL_DWELLINGS) -> DataFrame:
-    """Write date, region, segment and ``yhat`` as CSV in region and date order, and return its scan."""
-    published = forecast.withColumn("segment", F.lit(segment)).select(*FORECAST_COLUMNS)
-    return write_csv(sort_by_series(published, QUARTERLY), path)
-
-
 def run_forecast(
     spark: SparkSession,
     input_path: str,
@@ -87,23 +76,19 @@ def run_forecast(
         lambda: write_csv(add_time_features(history, panel, sort=True), f"{output_dir}/features"),
         lambda: write_csv(sort_by_series(history, panel), f"{output_dir}/history"),
     )
-    forecast_path = f"{output_dir}/forecast"
+    steps = materialize(forecast_series(history, training.model, panel, config.horizon))
 
-    def publish_forecast() -> tuple[DataFrame, DataFrame]:
-        forecast, n_rows = materialize_counted(forecast_series(history, training.model, panel, config.horizon))
-        is_shown = F.col("region_name") == timeline_region
-        points = timeline(history.where(is_shown), forecast.where(is_shown), panel)
-        summary = _summary(training, last_dates(history, panel), config.horizon, n_rows)
-        details = _text_columns(forecast=forecast_path, requested_region=region, timeline_region=timeline_region)
-        written, *_ = concurrently(
-            spark,
-            lambda: write_forecast(forecast, forecast_path),
-            lambda: report(points.orderBy("point_no"), reports_dir, "timeline"),
-            lambda: report(summary.withColumns(details), reports_dir, "summary"),
-        )
-        return written, summary
-
-    (forecast, summary), _ = concurrently(spark, publish_forecast, lambda: _report_model(training, panel, reports_dir))
+    forecast_path = f"{output_dir}/forecast"
+    summary = _summary(training, last_dates(history, panel), steps, config.horizon)
+    details = _add_texts(summary, forecast=forecast_path, requested_region=region, timeline_region=timeline_region)
+    forecast, *_ = concurrently(
+        spark,
+        lambda: write_forecast(steps, forecast_path),
+        lambda: report(_importances(training, panel), reports_dir, "importances"),
+        lambda: report(_timeline_of(timeline_region, history, steps, panel), reports_dir, "timeline"),
+        lambda: report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted"),
+        lambda: report(details, reports_dir, "summary"),
+    )
     return ForecastRun(
         config=config,
         extract=extract.rows,
@@ -120,53 +105,23 @@ def run_forecast(
     )
 
 
-def forecast_segments(
-    segments: DataFrame,
-    output_dir: str,
-    reports_dir: str,
-    config: ForecastConfig = ForecastConfig(),
-    panel: Panel = EXTRACT,
-) -> DataFrame:
-    """Train, evaluate and forecast each market segment of a long history with a model of its own.
+def _importances(training: Training, panel: Panel) -> DataFrame:
+    return rank_importance(shuffle_importance(training.holdout, training.model, training.model.inputs.features, panel))
 
-    Each gets a ``forecast`` in ``output_dir`` and ``metrics`` in ``reports_dir``, below a folder named
-    after it. A segment without training rows is left out.
-    """
-    segments = materialize(segments.select("segment", *panel.columns))
-    columns = "segment string, region_name string, step int, period_dt date, last_price double, yhat double"
-    no_rows = literal_table(segments.sparkSession, [], columns)
-
-    def run(segment: str) -> DataFrame:
-        history = segments.where(F.col("segment") == segment)
-        examples = Examples.of(split_history(history, panel, config.holdout_rows), panel)
-        if not examples.n_train:
-            return no_rows
-        training = train(examples, config)
-        origins = origins_with_last_price(history, panel).withColumn("segment", F.lit(segment))
-        forecast = materialize(forecast_from(origins, training.model, config.horizon))
-        folder = segment.lower().replace(" ", "_")
-        write_forecast(forecast, f"{output_dir}/{folder}/forecast", segment)
-        report(training.metrics.select(F.lit(segment).alias("segment"), "*"), reports_dir, f"{folder}/metrics")
-        return forecast.select(*no_rows.columns)
-
-    forecasts = concurrently(segments.sparkSession, *(partial(run, segment) for segment in SEGMENTS))
-    return reduce(DataFrame.unionByName, forecasts)
-
-
-def _report_model(training: Training, panel: Panel, reports_dir: str) -> None:
-    importance = shuffle_importance(training.holdout, training.model, training.model.inputs.features, panel)
-    report(rank_importance(importance), reports_dir, "importances")
-    report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted")
-
-
-def _summary(training: Training, series_ends: DataFrame, horizon: int, n_forecast_rows: int) -> DataFrame:
+
+def _timeline_of(region: str, history: DataFrame, steps: DataFrame, panel: Panel) -> DataFrame:
+    is_shown = F.col("region_name") == region
+    return timeline(history.where(is_shown), steps.where(is_shown), panel).orderBy("point_no")
+
+
+def _summary(training: Training, series_ends: DataFrame, steps: DataFrame, horizon: int) -> DataFrame:
     return training.metrics.select(
         "*",
         F.lit(horizon).alias("horizon_quarters"),
-        F.lit(n_forecast_rows).cast("long").alias("forecast_rows"),
+        steps.agg(F.count("*")).scalar().alias("forecast_rows"),
         series_ends.agg(F.min("last_period_dt")).scalar().alias("stalest_period_dt"),
     )
 
 
-def _text_columns(**texts: str | None) -> dict[str, Column]:
-    return {name: F.lit(text).cast("string") for name, text in texts.items()}
+def _add_texts(rows: DataFrame, **texts: str | None) -> DataFrame:
+    return rows.withColumns({name: F.lit(text).cast("string") for name, text in texts.items()})

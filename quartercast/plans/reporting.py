@@ -1,12 +1,16 @@
-"""Telling whoever runs a job what it found, in the log and in the reports folder."""
+"""What jobs hand to their readers: published forecasts, report tables and word of refused input."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quartercast.config import ALL_DWELLINGS
 from quartercast.operators.cleaning import Screened
+from quartercast.operators.features import sort_by_series
+from quartercast.panel import QUARTERLY
 from quartercast.sources.csv import write_csv
 
 log = logging.getLogger(__name__)
@@ -14,6 +18,12 @@ log = logging.getLogger(__name__)
 _ROWS_IN_MESSAGES = 20
 
 
+def write_forecast(forecast: DataFrame, path: str, segment: str = ALL_DWELLINGS) -> DataFrame:
+    """Write date, region, segment and ``yhat`` as CSV in region and date order, and return its scan."""
+    published = forecast.select("period_dt", "region_name", F.lit(segment).alias("segment"), "yhat")
+    return write_csv(sort_by_series(published, QUARTERLY), path)
+
+
 def report(table: DataFrame, reports_dir: str, name: str) -> DataFrame:
     """Write a table to the reports folder and return it as written. Its first rows also go to the log."""
     path = f"{reports_dir}/{name}"

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quartercast.cli import parse_options, run_command
 from quartercast.models.linear import BLEND
 from quartercast.operators.cleaning import stack_segments
-from quartercast.plans.forecast_job import forecast_segments, run_forecast
+from quartercast.plans.forecast_job import run_forecast
 from quartercast.plans.inputs import read_extract
 from quartercast.plans.reporting import accepted_rows
 from quartercast.plans.resumable import ResumableRun
+from quartercast.plans.segments import forecast_segments
 from quartercast.sources.deliveries import unpack_deliveries
 from quartercast.sources.tables import read_table, table_path
 from quartercast.workspace import fresh_path

@@ -9,8 +9,8 @@ from quartercast.cli import main
 from quartercast.models.linear import BLEND
 from quartercast.operators.forecast import forecast_series
 from quartercast.panel import HISTORY
-from quartercast.plans.forecast_job import forecast_segments
 from quartercast.plans.resumable import ResumableRun
+from quartercast.plans.segments import forecast_segments
 from tests.support import assert_same_rows, history_of, quarter
 
 HEADER = "Period,Region,Region code,All dwellings Price,Period_dt\n"

@@ -12,9 +12,11 @@ from quartercast.operators.evaluation import score
 from quartercast.operators.features import FEATURES, add_time_features
 from quartercast.operators.forecast import forecast_from, forecast_series, latest_origins
 from quartercast.operators.holdout import split_history
-from quartercast.plans.strategies import forecast_by_growth, forecast_directly, forecast_hidden_quarters
-from quartercast.plans.training import Examples, retrain_by_quarter, train_on_features, train_on_history, tune_trees
-from tests.support import assert_same_rows, history_of, quarter, tuples
+from quartercast.panel import Panel
+from quartercast.plans.strategies import forecast_by_growth, forecast_directly
+from quartercast.plans.training import Examples, train_on_features, train_on_history
+from quartercast.plans.validation import forecast_hidden_quarters, retrain_by_quarter, tune_trees
+from tests.support import assert_same_rows, history_of, quarter, table, tuples
 
 FEW_TREES = TreeSettings(n_trees=3)
 QUICK = ForecastConfig(trees=FEW_TREES, leak_free=True)
@@ -84,6 +86,15 @@ def test_a_saved_model_scores_as_before_even_for_unseen_regions(spark, training,
     assert set(tuples(loaded.prepare(rows).where("NOT series_seen").select("region_name"))) == {("test only",)}
 
 
+def test_any_panel_can_be_trained_on_and_forecast(spark, at_any_size):
+    rows = [(shop, "tea", quarter(t), 100 * t + shop, 10 * (shop % 2 + 1)) for shop in range(20) for t in range(12)]
+    sales = table(spark, [*rows, (0, "tea", None, -1, 10)], "shop int, item string, day date, row_id int, revenue int")
+    panel = Panel(keys=("shop", "item"), date="day", value="revenue", load_order=("row_id",))
+    model = train_on_features(add_time_features(sales, panel), QUICK, panel).model
+    expected = [(shop, "tea", 1, quarter(12), 10.0 * (shop % 2 + 1)) for shop in range(20)]
+    assert_same_rows(forecast_series(sales, model, panel, horizon=1), expected)
+
+
 def test_training_says_what_is_missing(spark):
     features = add_time_features(history_of(spark, {"A": [1.0] * 8}))
     with pytest.raises(ValueError, match="lag_2, period_dt, price$"):
@@ -93,11 +104,11 @@ def test_training_says_what_is_missing(spark):
 
 
 def test_tuning_picks_on_validation_rows_and_tests_only_the_winner(history):
-    table = tune_trees(Examples.of(split_history(history)), depths=(1, 3), tree_counts=(1, 4)).collect()
-    assert {(row.fit_rows, row.validation_rows, row.test_rows) for row in table} == {(480, 240, 242)}
-    best = min(table, key=lambda row: row.validation_mae)
+    results = tune_trees(Examples.of(split_history(history)), depths=(1, 3), tree_counts=(1, 4)).collect()
+    assert {(row.fit_rows, row.validation_rows, row.test_rows) for row in results} == {(480, 240, 242)}
+    best = min(results, key=lambda row: row.validation_mae)
     assert (best.tree_depth, best.n_trees) == (3, 4)
-    assert [row for row in table if row.chosen] == [row for row in table if row.test_mae] == [best]
+    assert [row for row in results if row.chosen] == [row for row in results if row.test_mae] == [best]
 
 
 def test_tuning_needs_all_three_sets(spark):
