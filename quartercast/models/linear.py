@@ -1,4 +1,4 @@
-"""Linear price rules: set by hand, fitted by least squares, or picked per series from a list."""
+"""Linear price rules: set by hand or fitted by least squares."""
 
 from __future__ import annotations
 
@@ -14,8 +14,6 @@ from quartercast.operators.features import FEATURES
 from quartercast.operators.holdout import training_side
 from quartercast.panel import HISTORY, Panel
 
-MAX_CANDIDATE_RULES = 1_000
-_TIE_TOLERANCE = 1e-6
 _RANK_TOLERANCE = 1e-12
 
 
@@ -28,8 +26,8 @@ class LinearRule:
 
     @property
     def prediction(self) -> Column:
-        terms = (f"`{name}` * {float(weight)}D" for name, weight in self.weights.items())
-        return F.expr(" + ".join([f"{float(self.intercept)}D", *terms]))
+        terms = (f"`{name}` * double('{weight}')" for name, weight in self.weights.items())
+        return F.expr(" + ".join([f"double('{self.intercept}')", *terms]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self.prediction)
@@ -75,40 +73,3 @@ def least_squares_summary(split: DataFrame, panel: Panel = HISTORY) -> DataFrame
     )
     listed = F.explode(F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values()))))
     return errors.where(F.col("train_rows") > 0).select(listed.alias("term", "coefficient"), "*")
-
-
-def read_rules(candidates: DataFrame) -> dict[str, LinearRule]:
-    """The hand-written rules of a table with ``model_name``, ``intercept`` and a ``w_`` per feature."""
-    rows = candidates.take(MAX_CANDIDATE_RULES + 1)
-    if len(rows) > MAX_CANDIDATE_RULES:
-        raise ValueError(f"Rules are compiled into the plan, which allows at most {MAX_CANDIDATE_RULES}.")
-    return {
-        row["model_name"]: LinearRule({name: row[f"w_{name}"] for name in FEATURES}, row["intercept"])
-        for row in rows
-    }
-
-
-def pick_champions(split: DataFrame, rules: Mapping[str, LinearRule], panel: Panel = HISTORY) -> DataFrame:
-    """For each series the rule with the lowest training error, and how it then does on the holdout.
-
-    All rules are measured side by side in one aggregate. Near ties go to the first name.
-    """
-    trained_on = F.when(~F.col("is_test"), F.col(panel.value))
-    held_out = F.when(F.col("is_test"), F.col(panel.value))
-
-    def errors(name: str) -> Column:
-        prediction = rules[name].prediction
-        return F.struct(F.lit(name), mae(trained_on, prediction), mae(held_out, prediction))
-
-    entry_type = "array<struct<model_name: string, train_mae: double, test_mae: double>>"
-    measured = split.groupBy(*panel.keys).agg(
-        F.count(trained_on).alias("train_rows"),
-        F.array(*map(errors, sorted(rules))).cast(entry_type).alias("_rules"),
-        mae(held_out, "lag_1").alias("baseline_mae"),
-    )
-    tied = F.filter("_rules", lambda rule: rule["train_mae"] <= F.col("_lowest") + _TIE_TOLERANCE)
-    return (
-        measured.withColumn("_lowest", F.array_min("_rules.train_mae"))
-        .select("*", F.inline(F.slice(tied, 1, 1)))
-        .select(*panel.keys, "model_name", "train_rows", "train_mae", "test_mae", "baseline_mae")
-    )

@@ -8,8 +8,10 @@ window.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,18 +53,23 @@ class OrderedGroups:
             return cls(rows, keys, order)
 
         position = F.struct(*keys, *order)
-        group = F.xxhash64(F.lit(0), *keys)
-        in_order = F.to_json(F.sort_array(F.collect_list(position)), _LOSSLESS_JSON)
-        n_cuts, cut_json, cut_groups = (
+        # The hash tells the cut groups from the others. Text keys are listed too, since scans can skip by them.
+        traits = [F.xxhash64(F.lit(0), *keys), *(F.col(key) for key in keys if (key, "string") in positions.dtypes)]
+        n_cuts, cut_json, *trait_values = (
             probe.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("_nth") % PROBES_PER_BLOCK == 0)
-            .agg(F.count("*"), in_order, F.collect_set(group))
+            .agg(
+                F.count("*"),
+                F.to_json(F.sort_array(F.collect_list(position)), _LOSSLESS_JSON),
+                *map(F.collect_set, traits),
+            )
             .first()
         )
         if not n_cuts:
             return cls(rows, keys, order)
         cuts = F.from_json(F.lit(cut_json), ArrayType(positions.schema), _LOSSLESS_JSON)
-        return cls(_add_block(rows, cuts, n_cuts, position), keys, order, cuts, group.isin(cut_groups))
+        matches = (trait.isin(values) | trait.isNull() for trait, values in zip(traits, trait_values))
+        return cls(_add_block(rows, cuts, n_cuts, position), keys, order, cuts, reduce(operator.and_, matches))
 
     def result(self) -> DataFrame:
         return self.rows.drop(_BLOCK)

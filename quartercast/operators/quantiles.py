@@ -23,36 +23,18 @@ def exact_quantiles(
     """Per group of n values, the ``ceil(level * n)``-th smallest for each named level, and n itself.
 
     Nothing is sorted whole. A first pass brackets each wanted value with a sketch. A second pass counts
-    what lies below the bracket and keeps only the distinct values inside it, which are then ranked.
+    what lies on either side of the bracket and keeps only the distinct values inside, which are then ranked.
     """
-    ends = [min(max(float(level) + side, 0.0), 1.0) for level in levels.values() for side in (-_MARGIN, _MARGIN)]
-    sketch = F.percentile_approx(value, ends, _SKETCH_ACCURACY)
-    brackets = Lookup(rows.groupBy(*keys).agg(F.count(value).alias(count_as), sketch.alias("_ends")), keys)
-
-    def candidate(index: int, level: Fraction) -> Column:
-        low, high = F.col("_ends")[2 * index], F.col("_ends")[2 * index + 1]
-        scaled = F.col(count_as) * level.numerator + (level.denominator - 1)
-        return F.struct(
-            F.lit(index).alias("_level"),
-            F.call_function("div", scaled, F.lit(level.denominator)).alias("_wanted"),
-            F.when(F.col(value) <= high, F.greatest(F.col(value), low)).alias("_value"),
-        )
-
-    candidates = F.array(*(candidate(index, level) for index, level in enumerate(levels.values())))
-    tallies = materialize(
-        brackets.join(rows, "inner", spread_by=[value])
-        .select(*keys, count_as, F.inline(candidates))
-        .where(F.col("_value").isNotNull())
-        .groupBy(*keys, count_as, "_level", "_wanted", "_value")
-        .agg(F.count("*").alias("_times"))
-    )
-    ranked = OrderedGroups.balanced(tallies, [*keys, "_level"], ["_value"])
-    reached = ranked.running_sum("_rank", F.col("_times")).result().where(F.col("_rank") >= F.col("_wanted"))
-    picks = (
-        F.min(F.when(F.col("_level") == index, F.col("_value"))).alias(name)
-        for index, name in enumerate(levels)
+    tallies = materialize(_tallies_around(rows, keys, value, levels))
+    reached = (
+        OrderedGroups.balanced(tallies, [*keys, "_level"], ["_side", "_value"])
+        .running_sum("_rank", F.col("_times"))
+        .result()
+        .where(F.col("_wanted").between(F.col("_rank") - F.col("_times") + 1, F.col("_rank")))
     )
-    return reached.groupBy(*keys, count_as).agg(*picks)
+    found = F.coalesce("_value", F.raise_error("A quantile lies outside its bracket."))
+    picks = (F.max(F.when(F.col("_level") == name, found)).alias(name) for name in levels)
+    return reached.groupBy(*keys, F.col("_n").alias(count_as)).agg(*picks)
 
 
 def count_below_and_above(
@@ -79,3 +61,27 @@ def count_below_and_above(
         )
     )
     return Lookup(counts, [value]).join(rows, "inner", spread_by)
+
+
+def _tallies_around(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, Fraction]) -> DataFrame:
+    """Per group and level the ``_wanted`` rank, and counts below, at each value in, and above its bracket."""
+    ends = [min(max(level + margin, 0.0), 1.0) for level in levels.values() for margin in (-_MARGIN, _MARGIN)]
+    sketch = F.percentile_approx(value, ends, _SKETCH_ACCURACY)
+    brackets = Lookup(rows.groupBy(*keys).agg(F.count(value).alias("_n"), sketch.alias("_ends")), keys)
+
+    def placed(index: int, name: str) -> Column:
+        number, low, high = F.col(value), F.col("_ends")[2 * index], F.col("_ends")[2 * index + 1]
+        numerator, denominator = levels[name].as_integer_ratio()
+        return F.struct(
+            F.lit(name).alias("_level"),
+            F.expr(f"(_n * {numerator} + {denominator - 1}) DIV {denominator}").alias("_wanted"),
+            F.when(number < low, -1).when(number > high, 1).otherwise(0).alias("_side"),
+            F.when(number.between(low, high), number).alias("_value"),
+        )
+
+    return (
+        brackets.join(rows.where(F.col(value).isNotNull()), "inner", spread_by=[value])
+        .select(*keys, "_n", F.inline(F.array(*(placed(index, name) for index, name in enumerate(levels)))))
+        .groupBy(*keys, "_n", "_level", "_wanted", "_side", "_value")
+        .agg(F.count("*").alias("_times"))
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quartercast.config import HORIZON_QUARTERS
 from quartercast.functions.quarters import quarters_after
-from quartercast.models.linear import BLEND, least_squares_summary, pick_champions, read_rules
+from quartercast.models.champions import pick_champions
+from quartercast.models.linear import BLEND, least_squares_summary
 from quartercast.operators.backtest import backtest_errors, backtest_pairs, band_coverage
 from quartercast.operators.evaluation import baseline_errors, error_spread, errors_by_series, input_drift, score
 from quartercast.operators.explanation import rank_importance, shuffle_importance
@@ -62,8 +63,7 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each region the candidate rule that fits its past best, and its error on the holdout."""
-    rules = read_rules(read_table(spark, data_dir, "candidate_models"))
-    return pick_champions(history_split(spark, data_dir), rules)
+    return pick_champions(history_split(spark, data_dir), read_table(spark, data_dir, "candidate_models"))
 
 
 def linear_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,9 @@ def test_sorted_features_need_no_second_shuffle_of_all_rows(spark, odd_dir, at_a
 def test_a_region_filter_passes_through_the_features_to_the_scan(spark, odd_dir):
     features = add_time_features(stored_history(spark, odd_dir)).where("region_name = 'Hot'")
     assert "EqualTo(region_name,Hot)" in plan_of(features)
+
+
+def test_the_scan_for_edge_rows_is_limited_to_the_cut_regions(spark, odd_dir, as_if_huge):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(add_time_features(stored_history(spark, odd_dir)))
+    assert re.search(r"PushedFilters: .*\(region_name,.*Hot", plan)

@@ -3,13 +3,16 @@
 import importlib
 import inspect
 import pkgutil
+import shutil
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import quartercast.queries
+from quartercast.models.champions import RULES_PER_PASS
 from quartercast.session import concurrently
 from tests.support import assert_matches_sql
 
@@ -54,6 +57,16 @@ def test_with_cut_groups_and_salted_joins(spark, odd_dir, as_if_huge, name):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
+def test_with_more_candidate_rules_than_one_pass_takes(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/price_history.parquet", tmp_path)
+    rules = pq.read_table(f"{odd_dir}/candidate_models.parquet").to_pylist() * 3
+    varied = [rule | {"model_name": f"rule {n}", "intercept": 500.0 * (n % 2)} for n, rule in enumerate(rules)]
+    assert len(varied) > RULES_PER_PASS
+    pq.write_table(pa.Table.from_pylist(varied), tmp_path / "candidate_models.parquet")
+    query, sql = QUERIES["candidate_champions"]
+    assert_matches_sql(query(spark, str(tmp_path)), sql, tmp_path)
+
+
 def test_on_empty_tables(spark, odd_dir, tmp_path):
     for path in Path(odd_dir).iterdir():
         pq.write_table(pq.read_schema(path).empty_table(), tmp_path / path.name)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quartercast.config import MAX_BROADCAST_BYTES
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.operators.quantiles import exact_quantiles
@@ -64,6 +65,14 @@ def test_a_lookup_gives_the_result_of_a_plain_join(spark, skewed, at_any_size, h
     assert_same_rows(Lookup(labels, ["key"]).join(skewed, how, ["id"]), skewed.join(labels, "key", how))
 
 
+@pytest.mark.parametrize(("n_notes", "is_broadcast"), [(9, True), (11, False)])
+def test_a_lookup_goes_by_the_bytes_in_its_rows(spark, skewed, as_if_huge, n_notes, is_broadcast):
+    notes = table(spark, [("hot", ["x" * 10_000] * n_notes), ("warm", None)], "key string, notes array<string>")
+    with settings(spark, {MAX_BROADCAST_BYTES.name: "100000"}):
+        joined = Lookup(notes, ["key"]).join(skewed, "left_semi", ["id"])
+    assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
+
+
 def test_a_lookup_beyond_the_size_limit_is_salted_instead_of_broadcast(spark, skewed, as_if_huge):
     joined = Lookup(table(spark, [("hot", 1)], "key string, label int"), ["key"]).join(skewed, "left", ["id"])
     assert "SortMergeJoin" in plan_of(joined)
