@@ -1,35 +1,28 @@
 """Every query that has a statement in DuckDB SQL returns exactly its columns, types and rows."""
 
-import importlib
-import inspect
-import pkgutil
 import shutil
 from functools import partial
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-import quartercast.queries
 from quartercast.models.champions import RULES_PER_PASS
+from quartercast.queries.catalog import all_queries
 from quartercast.session import concurrently
 from tests.support import assert_matches_sql
 
 
-def _queries_with_sql() -> dict:
-    found = {}
-    for module in pkgutil.iter_modules(quartercast.queries.__path__, "quartercast.queries."):
-        if module.name.endswith("_sql") and not module.name.endswith("common_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                    found[name] = (query, getattr(statements, name.upper()))
-    return found
+def sql_of(query) -> str | None:
+    """The constant named after the query in the ``_sql`` module beside it."""
+    beside = f"{query.__module__}_sql"
+    return getattr(import_module(beside), query.__name__.upper(), None) if find_spec(beside) else None
 
 
-QUERIES = _queries_with_sql()
+QUERIES = {name: (query, sql_of(query)) for name, query in all_queries().items() if sql_of(query)}
 
 # Between them these use every path that only large or skewed tables take.
 SENSITIVE_TO_SIZE = [
