@@ -75,14 +75,18 @@ def fill_gaps(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
     )
 
 
-def find_spikes(
+def judge_spikes(
     quarterly: DataFrame,
     panel: Panel = QUARTERLY,
     reach: int = 4,
     factor: float = 2.0,
     min_neighbours: int = 3,
 ) -> DataFrame:
-    """Values that are not positive, or off by more than ``factor`` from the median within ``reach``."""
+    """Add the ``reason`` to distrust each value, null if there is none.
+
+    A value is suspect if it is not positive, or off by more than ``factor`` from the ``local_median`` of the
+    series' other values within ``reach`` quarters.
+    """
     values = F.collect_list(panel.value)
     framed = add_quarter_frames(quarterly, {"_before": (values, -reach, -1), "_after": (values, 1, reach)}, panel)
     value, count, median = F.col(panel.value), F.col("n_neighbours"), F.col("local_median")
@@ -98,11 +102,16 @@ def find_spikes(
         .withColumn("n_neighbours", F.size("_sorted"))
         .withColumn("local_median", (middle[0] + middle[1]) / 2)
         .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
         .drop("_before", "_after", "_sorted")
     )
 
 
+def repair_spikes(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
+    """`fill_gaps` with suspect values counted as missing. One at either end of a series is left out."""
+    trusted = judge_spikes(quarterly, panel).where(F.col("reason").isNull())
+    return fill_gaps(trusted.select(*panel.columns), panel)
+
+
 def last_dates(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
     """Each series' latest date with a value, as ``last_period_dt``."""
     return panel.observed(history).groupBy(*panel.keys).agg(F.max(panel.date).alias("last_period_dt"))

@@ -2,6 +2,30 @@
 
 from quartercast.queries.common_sql import HISTORY_FEATURES, HISTORY_SPLIT, OBSERVED, QUARTER_PRICES, quarter_of
 
+
+def _quarter_grid(prices: str) -> str:
+    return f"""
+    WITH prices AS ({prices}), grid AS (
+        SELECT region_name,
+            unnest(generate_series(min(period_dt), max(period_dt), INTERVAL 3 MONTH))::DATE AS period_dt
+        FROM prices GROUP BY 1
+    )
+    SELECT grid.*, earlier.period_dt AS from_dt, earlier.price AS from_price,
+        later.period_dt AS to_dt, later.price AS to_price
+    FROM grid
+    ASOF JOIN prices earlier ON grid.region_name = earlier.region_name AND grid.period_dt >= earlier.period_dt
+    ASOF JOIN prices later ON grid.region_name = later.region_name AND grid.period_dt <= later.period_dt"""
+
+
+def _filled(prices: str) -> str:
+    return f"""
+    SELECT region_name, period_dt,
+        CASE WHEN from_dt = to_dt THEN from_price ELSE from_price + (to_price - from_price)
+            * date_diff('quarter', from_dt, period_dt) / date_diff('quarter', from_dt, to_dt) END AS price,
+        from_dt < to_dt AS is_filled
+    FROM ({_quarter_grid(prices)})"""
+
+
 TIME_FEATURES = HISTORY_FEATURES
 
 CALENDAR_FEATURES = f"""
@@ -43,28 +67,11 @@ SELECT region_name, {quarter_of("period_dt")} AS period_dt, count(*) AS n_rows,
     max(obs_id) AS last_obs_id, arg_max(price, obs_id) AS last_price
 FROM ({OBSERVED}) GROUP BY 1, 2 HAVING count(*) > 1"""
 
-_QUARTER_GRID = f"""
-WITH prices AS ({QUARTER_PRICES}), grid AS (
-    SELECT region_name,
-        unnest(generate_series(min(period_dt), max(period_dt), INTERVAL 3 MONTH))::DATE AS period_dt
-    FROM prices GROUP BY 1
-)
-SELECT grid.*, earlier.period_dt AS from_dt, earlier.price AS from_price,
-    later.period_dt AS to_dt, later.price AS to_price
-FROM grid
-ASOF JOIN prices earlier ON grid.region_name = earlier.region_name AND grid.period_dt >= earlier.period_dt
-ASOF JOIN prices later ON grid.region_name = later.region_name AND grid.period_dt <= later.period_dt"""
-
 PANEL_GAPS = f"""
 SELECT region_name, min(period_dt) AS gap_start, max(period_dt) AS gap_end, count(*)::INT AS n_quarters
-FROM ({_QUARTER_GRID}) WHERE from_dt < to_dt GROUP BY region_name, from_dt"""
+FROM ({_quarter_grid(QUARTER_PRICES)}) WHERE from_dt < to_dt GROUP BY region_name, from_dt"""
 
-GAP_FILLED_PANEL = f"""
-SELECT region_name, period_dt,
-    CASE WHEN from_dt = to_dt THEN from_price ELSE from_price + (to_price - from_price)
-        * date_diff('quarter', from_dt, period_dt) / date_diff('quarter', from_dt, to_dt) END AS price,
-    from_dt < to_dt AS is_filled
-FROM ({_QUARTER_GRID})"""
+GAP_FILLED_PANEL = _filled(QUARTER_PRICES)
 
 PRICE_SPIKES = f"""
 WITH prices AS ({QUARTER_PRICES}), judged AS (
@@ -79,6 +86,8 @@ SELECT *, CASE WHEN price <= 0 THEN 'not_positive'
     WHEN n_neighbours >= 3 AND price < local_median / 2 THEN 'low' END AS reason
 FROM judged WHERE reason IS NOT NULL"""
 
+REPAIRED_PANEL = _filled(f"FROM ({QUARTER_PRICES}) ANTI JOIN ({PRICE_SPIKES}) USING (region_name, period_dt)")
+
 LAG_CORRELATIONS = f"""
 WITH pairs AS (
     SELECT region_name, price, unnest([1, 2, 4]) AS lag_rows, unnest([lag_1, lag_2, lag_4]) AS earlier

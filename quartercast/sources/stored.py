@@ -90,12 +90,14 @@ class StoredTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> None:
         """Keep for each ``key`` the row that sorts last by ``newest_by``, whether stored or new.
 
-        The outcome does not depend on the order of upserts or on repeating one.
+        Keys must not be null. The outcome does not depend on the order of upserts or on repeating one.
         """
-        self.update(
-            newest_per_key(rows.to(self.schema), key, newest_by),
-            lambda stored, changes: newest_per_key(stored.unionByName(changes), key, newest_by),
-        )
+
+        def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            contested = stored.join(changes, list(key), "left_semi").unionByName(changes)
+            return stored.join(changes, list(key), "left_anti").unionByName(newest_per_key(contested, key, newest_by))
+
+        self.update(newest_per_key(rows.to(self.schema), key, newest_by), merge)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame | None = None) -> None:
         """Swap the stored rows of ``groups`` for ``rows``. By default the groups are those in ``rows``."""
