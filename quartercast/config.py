@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The standard run: three years ahead, the last year held out, for the market as a whole.
 HORIZON_QUARTERS = 12
 HOLDOUT_ROWS = 4
 ALL_DWELLINGS = "All dwellings"

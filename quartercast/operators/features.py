@@ -14,9 +14,11 @@ from quartercast.functions.quarters import quarter_index
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.panel import HISTORY, QUARTERLY, Panel, require_columns
 
+# In quarters: the previous one, half a year and a year back.
 LAGS = (1, 2, 4)
 YEAR = 4
 
+# The numeric model inputs, and the same with a growth that does not contain the value being predicted.
 FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "yoy_growth", "quarter")
 LEAK_FREE_FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "lagged_growth", "quarter")
 

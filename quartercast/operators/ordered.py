@@ -1,8 +1,8 @@
-"""Exact lags, row numbers and running aggregates over groups of any size.
+"""Exact lags, row numbers and running sums over groups of any size.
 
 A plain window sends each group to one task. Here an oversized group is cut into blocks of consecutive
 rows, and the window runs per block. What a block needs from its neighbours is small: a few edge rows for
-lags and leads, or one subtotal for running aggregates. Without oversized groups the plan is the plain
+lags and leads, or one subtotal for running sums. Without oversized groups the plan is the plain
 window.
 """
 
@@ -95,11 +95,13 @@ class OrderedGroups:
 
     def running_sum(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of ``amount``, which must not be null, up to and including each row."""
-        return self._running(name, F.sum, amount, _plus)
-
-    def running_max(self, name: str, value: Column) -> OrderedGroups:
-        """Add the greatest non-null ``value`` up to and including each row."""
-        return self._running(name, F.max, value, F.greatest)
+        so_far = Window.partitionBy(*self._parts).orderBy(*self.order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self.rows.withColumn(name, F.sum(amount).over(so_far))
+        if self.cuts is not None:
+            blocks = self.rows.where(self.is_cut).groupBy(*self._parts).agg(F.sum(amount).alias("_subtotal"))
+            rows = self._add_earlier_parts(rows, name, blocks, self._parts, [_BLOCK])
+        return replace(self, rows=rows)
 
     def row_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1, as a 64-bit integer."""
@@ -120,8 +122,8 @@ class OrderedGroups:
         rows = rows.withColumn(name, rank.cast("long"))
         if self.cuts is not None:
             runs = rows.where(self.is_cut).groupBy(*parts)
-            runs = runs.agg(F.count("*").alias("_part"), F.max(lead).alias(lead))
-            rows = self._add_earlier_parts(rows, name, runs, parts, [F.desc(lead), _BLOCK], F.sum, _plus)
+            runs = runs.agg(F.count("*").alias("_subtotal"), F.max(lead).alias(lead))
+            rows = self._add_earlier_parts(rows, name, runs, parts, [F.desc(lead), _BLOCK])
         return replace(self, rows=rows.drop("_run"))
 
     @property
@@ -158,37 +160,20 @@ class OrderedGroups:
             .withColumns({_BLOCK: F.col(_BLOCK) + to_block, "_lent": F.lit(True)})
         )
 
-    def _running(self, name: str, aggregate: Callable, value: Column, combine: Callable) -> OrderedGroups:
-        so_far = Window.partitionBy(*self._parts).orderBy(*self.order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumn(name, aggregate(value).over(so_far))
-        if self.cuts is not None:
-            blocks = self.rows.where(self.is_cut).groupBy(*self._parts).agg(aggregate(value).alias("_part"))
-            rows = self._add_earlier_parts(rows, name, blocks, self._parts, [_BLOCK], aggregate, combine)
-        return replace(self, rows=rows)
-
     def _add_earlier_parts(
-        self,
-        rows: DataFrame,
-        name: str,
-        subtotals: DataFrame,
-        parts: Sequence[str],
-        part_order: Sequence[Column | str],
-        aggregate: Callable,
-        combine: Callable,
+        self, rows: DataFrame, name: str, subtotals: DataFrame, parts: Sequence[str], part_order: Sequence
     ) -> DataFrame:
-        """Combine column ``name`` with the subtotals of the group's earlier parts.
+        """Raise column ``name`` by the subtotals of the group's earlier parts.
 
         ``subtotals`` has at most three rows per block, so its size follows the number of shuffle
         partitions and not the data, and it is safe to broadcast.
         """
-        earlier = Window.partitionBy(*self.keys).orderBy(*part_order)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*self.keys).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)
         part = F.struct(*parts)
-        carried = subtotals.select(part.alias("_of"), aggregate("_part").over(earlier).alias("_earlier"))
+        carried = subtotals.select(part.alias("_of"), F.sum("_subtotal").over(earlier).alias("_earlier"))
         return (
             rows.join(F.broadcast(carried), part == F.col("_of"), "left")
-            .withColumn(name, combine(F.col(name), F.col("_earlier")))
+            .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
             .drop("_of", "_earlier")
         )
 
@@ -209,10 +194,6 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return newest.select(*keys, "_newest.*").select(*rows.columns)
 
 
-def _plus(value: Column, earlier: Column) -> Column:
-    return value + F.coalesce(earlier, F.lit(0))
-
-
 def _add_block(rows: DataFrame, cuts: Column, n_cuts: int, position: Column) -> DataFrame:
     """Label each row with the number of cuts before it, by a binary search with one projection per bit."""
     block = F.lit(0)

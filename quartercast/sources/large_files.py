@@ -1,22 +1,22 @@
 """Finding the records of CSV files that are too large for one task.
 
-Spark can divide a file at line ends, but a quoted field may span lines, and whether a line starts inside
-quotes depends on everything before it. Still, each line does one of just three things: it ends in the same
-state however it started, it keeps the state, or it flips it. The state after any line therefore follows
-from the last line of the first kind and the number of flips since, and both are running aggregates.
+Spark divides a file into splits at line ends, but a quoted field may span lines, and whether a split starts
+inside quotes depends on everything before it. So each split is read both ways. One summary row per split
+then settles which reading holds and how many records came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartercast.functions.csv_text import ends_inside_quotes
 from quartercast.operators.lookup import Lookup
-from quartercast.operators.ordered import OrderedGroups
 from quartercast.workspace import materialize
 
-_POSITION = ("split_start", "line_id")
+_SPLIT = ("source_file", "split_start")
+# The suffix of each reading's columns, and whether it starts inside quotes.
+_READINGS = {"from_outside": False, "from_inside": True}
 _BYTE_ORDER_MARK_BYTES = 3
 
 
@@ -26,58 +26,98 @@ def assemble_records(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     Records have ``source_file``, ``record_no`` from 0 and ``record``. Files have ``source_file`` and
     ``unclosed``. A record whose quote never closes may span most of its file and is not put together.
     """
-    lines = materialize(_number_lines(scan))
-    ends = Lookup(_file_ends(lines), ["source_file"])
-    line, is_open = F.col("line"), F.col("open")
+    lines = materialize(_read_both_ways(scan))
+    splits = Lookup(_settle_splits(lines), _SPLIT)
+    line, is_open = F.col("line"), _as_settled("open")
     keeps_carriage_return = is_open | F.col("line_id").eqNullSafe(F.col("unfinished_line"))
     pieces = (
-        ends.join(lines, "inner", spread_by=_POSITION)
+        splits.join(lines, "inner", spread_by=["line_id"])
+        .withColumn("record_no", F.col("earlier_records") + _as_settled("before"))
         .withColumn("line", F.when(keeps_carriage_return, line).otherwise(_without_carriage_return(line)))
         .where((is_open | (line != "")) & ~F.col("record_no").eqNullSafe(F.col("unclosed_record")))
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*_POSITION, "line")))["line"]
-    records = pieces.groupBy("source_file", "record_no").agg(F.array_join(in_order, "\n").alias("record"))
-    return materialize(records), ends.table.select("source_file", F.isnotnull("unclosed_record").alias("unclosed"))
 
+    spans_lines = is_open | _as_settled("was_open")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "line_id", "line")))["line"]
+    joined = pieces.where(spans_lines).groupBy("source_file", "record_no").agg(F.array_join(in_order, "\n"))
+    records = pieces.where(~spans_lines).select("source_file", "record_no", line.alias("record")).union(joined)
+    return records, splits.table.select("source_file", F.isnotnull("unclosed_record").alias("unclosed")).distinct()
 
-def _number_lines(scan: DataFrame) -> DataFrame:
-    """Each line with its position, whether it ends ``open``, and the ``record_no`` that it belongs to."""
+
+def _read_both_ways(scan: DataFrame) -> DataFrame:
+    """Per line and reading: whether it ``was_open`` and ends ``open``, and the records of its split ``before`` it."""
+    text = _without_carriage_return(F.col("value"))
     lines = scan.select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
+        ends_inside_quotes(text).alias("open_from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("open_from_inside"),
     )
-    text = _without_carriage_return(F.col("line"))
-    outcomes = {
-        "open_from_outside": ends_inside_quotes(text),
-        "open_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-    }
-    from_outside, from_inside = map(F.col, outcomes)
-    flipped = F.col("flips") % 2 == 1
-    anchor = F.when(from_outside == from_inside, F.struct(*_POSITION, (from_outside != flipped).alias("state")))
-    ends_record = (~F.col("open") & (text != "")).cast("int")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    columns = {}
+    for reading, starts_open in _READINGS.items():
+        ends_record = (~F.col(f"open_{reading}") & ~F.col("line").isin("", "\r")).cast("int")
+        columns[f"was_open_{reading}"] = F.lag(f"open_{reading}", 1, starts_open).over(in_split)
+        columns[f"ends_{reading}"] = ends_record
+        columns[f"before_{reading}"] = F.sum(ends_record).over(_so_far(in_split)) - ends_record
+    return _chain_states(lines, in_split).withColumns(columns)
+
+
+def _settle_splits(lines: DataFrame) -> DataFrame:
+    """Per split, whether it ``starts_open`` and its file's ``earlier_records``, and how that file ends."""
+    summaries = lines.groupBy(*_SPLIT, "file_bytes").agg(
+        F.max("line_id").alias("last_line"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        *(F.max_by(f"open_{reading}", "line_id").alias(f"open_{reading}") for reading in _READINGS),
+        *(F.sum(f"ends_{reading}").alias(f"records_{reading}") for reading in _READINGS),
+    )
+    whole_file = Window.partitionBy("source_file")
+    in_file = whole_file.orderBy("split_start")
+    records = _as_settled("records")
+    ends_open = F.max_by("open_from_outside", "split_start").over(whole_file)
+    last_line = F.max_by("last_line", "split_start").over(whole_file)
+    lacks_last_line_feed = (F.col("file_bytes") - F.sum("bytes").over(whole_file) + 1).isin(0, _BYTE_ORDER_MARK_BYTES)
     return (
-        OrderedGroups.balanced(materialize(lines.withColumns(outcomes)), ["source_file"], _POSITION)
-        .running_sum("flips", (from_outside & ~from_inside).cast("int"))
-        .running_max("anchor", anchor)
-        .transform(lambda rows: rows.withColumn("open", F.coalesce("anchor.state", F.lit(False)) != flipped))
-        .running_sum("records_ended", ends_record)
-        .result()
-        .select(*lines.columns, "open", (F.col("records_ended") - ends_record).alias("record_no"))
+        _chain_states(summaries, in_file)
+        .withColumn("starts_open", F.lag("open_from_outside", 1, False).over(in_file))
+        .select(
+            *_SPLIT,
+            "starts_open",
+            (F.sum(records).over(_so_far(in_file)) - records).alias("earlier_records"),
+            F.when(ends_open, F.sum(records).over(whole_file)).alias("unclosed_record"),
+            F.when(lacks_last_line_feed, last_line).alias("unfinished_line"),
+        )
     )
 
 
-def _file_ends(lines: DataFrame) -> DataFrame:
-    """Per file, the record that is still open at its end and the line that lacks a line feed, if any."""
-    last = F.max(F.struct(*_POSITION, "open", "record_no"))
-    unread_bytes = F.max("file_bytes") - F.sum(F.octet_length("line") + 1)
-    return lines.groupBy("source_file").agg(
-        F.when(last["open"], last["record_no"]).alias("unclosed_record"),
-        F.when(unread_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1), last["line_id"]).alias("unfinished_line"),
+def _chain_states(stretches: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """From whether each stretch of text ends open by itself, get whether it does after all earlier ones.
+
+    A stretch either ends in the same state however it starts, or keeps the state, or flips it. So the state
+    follows from the last stretch of the first kind and the number of flips since.
+    """
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    flipped, so_far = F.col("_flipped"), _so_far(in_order)
+    anchor = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True)
+    chained = {f"open_{name}": F.coalesce("_anchor", F.lit(start)) != flipped for name, start in _READINGS.items()}
+    return (
+        stretches.withColumn("_flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+        .withColumn("_anchor", anchor.over(so_far))
+        .withColumns(chained)
+        .drop("_flipped", "_anchor")
     )
 
 
+def _as_settled(name: str) -> Column:
+    return F.when(F.col("starts_open"), F.col(f"{name}_from_inside")).otherwise(F.col(f"{name}_from_outside"))
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _without_carriage_return(line: Column) -> Column:
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -48,6 +48,12 @@ def test_garbled_files_in_a_folder(spark, tmp_path, whole_file_bytes):
         assert_read_by_the_rules(read_delivery_folder(spark, tmp_path), texts)
 
 
+def test_garbled_files_in_splits_of_a_few_bytes(spark, tmp_path):
+    texts = write_files(tmp_path, [text for text in garbled_files(400) if raw_records(text)][:60])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "12", MAX_WHOLE_FILE_BYTES.name: "0"}):
+        assert_read_by_the_rules(read_delivery_folder(spark, tmp_path), texts)
+
+
 def test_a_large_file_is_divided_even_inside_quoted_fields(spark, tmp_path, as_if_huge):
     notes = ['"one\r\n\n""two"",\n"', '5" plain', '"' + "long\n" * 300 + '"', "", '"\n"']
     body = "".join(f'2024 Q1,"A, {n}",A1,{n},1/1/2024,{notes[n % 5 if n < 20 else n % 2]}\r\n' for n in range(600))

@@ -31,21 +31,19 @@ def skewed(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["grouped", "one_group"])
 def test_cut_groups_give_the_results_of_a_plain_window(skewed, as_if_huge, keys):
-    rare = F.when(F.col("amount") == 0, F.col("id"))
     groups = OrderedGroups.balanced(skewed, keys, ["at", "id"])
     assert groups.cuts is not None
     actual = (
         groups.shift("id", {"back_1": 1, "back_9": 9, "ahead_2": -2})
         .transform(lambda rows: rows.where("amount < 90"))
         .running_sum("so_far", F.col("amount"))
-        .running_max("highest", rare)
         .recency_rank("rank")
     )
 
     window = Window.partitionBy(*keys).orderBy("at", "id")
     shifted = skewed.select("*", *(F.lag("id", back).over(window) for back in (1, 9)), F.lead("id", 2).over(window))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("at"), "id"))
-    expected = shifted.where("amount < 90").select("*", F.sum("amount").over(window), F.max(rare).over(window), rank)
+    expected = shifted.where("amount < 90").select("*", F.sum("amount").over(window), rank)
     assert_same_rows(actual.result(), expected)
 
 
