@@ -75,7 +75,7 @@ def fill_gaps(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
     )
 
 
-def judge_spikes(
+def flag_spikes(
     quarterly: DataFrame,
     panel: Panel = QUARTERLY,
     reach: int = 4,
@@ -108,7 +108,7 @@ def judge_spikes(
 
 def repair_spikes(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
     """`fill_gaps` with suspect values counted as missing. One at either end of a series is left out."""
-    trusted = judge_spikes(quarterly, panel).where(F.col("reason").isNull())
+    trusted = flag_spikes(quarterly, panel).where(F.col("reason").isNull())
     return fill_gaps(trusted.select(*panel.columns), panel)
 
 

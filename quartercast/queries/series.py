@@ -10,7 +10,7 @@ from quartercast.models.encoding import IndicatorEncoding
 from quartercast.operators.features import FEATURES, add_calendar_features, add_time_features
 from quartercast.operators.holdout import training_side
 from quartercast.operators.market import correlate_lags, growth_extremes
-from quartercast.operators.quarterly import fill_gaps, find_gaps, find_repeats, freshness, judge_spikes, repair_spikes
+from quartercast.operators.quarterly import fill_gaps, find_gaps, find_repeats, flag_spikes, freshness, repair_spikes
 from quartercast.panel import HISTORY
 from quartercast.queries.common import history_split, quarter_prices, stored_history
 from quartercast.sources.csv import write_csv
@@ -63,7 +63,7 @@ def gap_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter prices that look like zero placeholders or slipped digits."""
-    return judge_spikes(quarter_prices(spark, data_dir)).dropna(subset="reason")
+    return flag_spikes(quarter_prices(spark, data_dir)).dropna(subset="reason")
 
 
 def repaired_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ FROM ({_quarter_grid(QUARTER_PRICES)}) WHERE from_dt < to_dt GROUP BY region_nam
 GAP_FILLED_PANEL = _filled(QUARTER_PRICES)
 
 PRICE_SPIKES = f"""
-WITH prices AS ({QUARTER_PRICES}), judged AS (
+WITH prices AS ({QUARTER_PRICES}), compared AS (
     SELECT own.*, count(other.price)::INT AS n_neighbours, median(other.price) AS local_median
     FROM prices own LEFT JOIN prices other ON own.region_name = other.region_name
         AND other.period_dt BETWEEN own.period_dt - INTERVAL 1 YEAR AND own.period_dt + INTERVAL 1 YEAR
@@ -84,7 +84,7 @@ WITH prices AS ({QUARTER_PRICES}), judged AS (
 SELECT *, CASE WHEN price <= 0 THEN 'not_positive'
     WHEN n_neighbours >= 3 AND price > 2 * local_median THEN 'high'
     WHEN n_neighbours >= 3 AND price < local_median / 2 THEN 'low' END AS reason
-FROM judged WHERE reason IS NOT NULL"""
+FROM compared WHERE reason IS NOT NULL"""
 
 REPAIRED_PANEL = _filled(f"FROM ({QUARTER_PRICES}) ANTI JOIN ({PRICE_SPIKES}) USING (region_name, period_dt)")
 

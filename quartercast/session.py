@@ -27,8 +27,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library works with any other session too."""
     builder = SparkSession.builder.appName("quartercast")
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS.name, None) is None:
-        spark.conf.set(SHUFFLE_PARTITIONS.name, spark.sparkContext.defaultParallelism)
+    _fill_in(spark, local_defaults(spark))
     return spark
 
 
@@ -37,16 +36,19 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core does better than Spark's two hundred."""
+    return {SHUFFLE_PARTITIONS.name: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves unset, and take them out again afterwards."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in filled:
             spark.conf.unset(name)
 
 
@@ -58,3 +60,10 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quartercast.session import default_settings
+from quartercast.session import default_settings, local_defaults
 from quartercast.workspace import intermediate_tables, materialize
 
 # Remembered rows never expire, so unless the session says otherwise state is kept on disk, and not counted.
@@ -57,7 +57,7 @@ class FeedJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._handle_and_tidy_up)
         )
-        with default_settings(self.spark, _STATE_DEFAULTS):
+        with default_settings(self.spark, _STATE_DEFAULTS | local_defaults(self.spark)):
             return writer.start()
 
     def catch_up(self, landing: str) -> None:
