@@ -35,11 +35,14 @@ class Folder:
             stream.close()
 
     def publish_json(self, name: str, content: dict) -> None:
+        self.publish(name, json.dumps(content).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
