@@ -4,16 +4,42 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.llm.bpe import BytePairCodec
 from quartercast.llm.chunks import ID_TYPE
 from quartercast.llm.jaccard import similarity_classes
+from quartercast.llm.language_model import train_ngram_model
+from quartercast.llm.licences import scan_licences
+from quartercast.llm.packing import pack_pieces
 from quartercast.llm.repeats import remove_repeated_bytes
+from quartercast.llm.search import build_index, quantise
+from quartercast.llm.secret_scan import RULES, scan_secrets
+from quartercast.llm.tokenizing import token_pieces
+from quartercast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from quartercast.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+
+# The result of `nearest_vectors` by brute force, in DuckDB's dialect.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,6 +47,60 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise("embedding", 1024).alias("vector"))
+    return build_index(vectors).top_k(vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document goes in sequences of 1024 tokens, with a checksum of its ids."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
+    return pack_pieces(token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID).drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document and locate its toxic spans, with a third of the labels held out for testing."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the passages that state them."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model of nine tenths of them, beside the unigram baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _fold(10) == 0
+    model = train_ngram_model(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and digest each document's plainly visible secrets, and list their spans with the encoded ones."""
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("findings", lambda found: F.size(found["layers"]) == 0)
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(rule.kind) for rule in RULES),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
     removed = remove_repeated_bytes(read_table(spark, data_dir, "documents"))
@@ -48,3 +128,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and number of links, by five-word n-grams at a Jaccard of 0.8."""
     return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def _fold(n_folds: int) -> Column:
+    """A stable assignment of documents to folds that any other tool can reproduce."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
