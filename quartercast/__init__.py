@@ -1,6 +1,6 @@
 """Clean, model and forecast many quarterly price series at once on Apache Spark."""
 
-from quartercast.config import ForecastConfig, TreeSettings
+from quartercast.config import FeatureSpec, ForecastConfig, TreeSettings
 from quartercast.models.linear import LinearRule
 from quartercast.models.trees import TreeModel
 from quartercast.operators.cleaning import load_extract, price_history
@@ -16,6 +16,7 @@ __all__ = [
     "EXTRACT",
     "HISTORY",
     "QUARTERLY",
+    "FeatureSpec",
     "ForecastConfig",
     "ForecastRun",
     "LinearRule",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,10 @@ HORIZON_QUARTERS = 12
 HOLDOUT_ROWS = 4
 ALL_DWELLINGS = "All dwellings"
 
+# In quarters: the previous one, half a year and a year back.
+LAGS = (1, 2, 4)
+YEAR = 4
+
 
 @dataclass(frozen=True)
 class SessionSetting:
@@ -31,20 +38,54 @@ MAX_WHOLE_FILE_BYTES = SessionSetting("spark.quartercast.maxWholeFileBytes", 16
 TABLE_BUCKETS = SessionSetting("spark.quartercast.tableBuckets", 0)
 
 
+@dataclass(frozen=True)
+class FeatureSpec:
+    """Which earlier values a model sees: those ``lags`` rows back, and the mean of the last ``mean_over``."""
+
+    lags: tuple[int, ...] = LAGS
+    mean_over: int = YEAR
+
+    def __post_init__(self) -> None:
+        if min([*self.lags, self.mean_over]) < 1:
+            raise ValueError("Lags and the trailing mean must reach back at least one row.")
+
+    @classmethod
+    def covering(cls, names: Iterable[str]) -> FeatureSpec:
+        """A specification that provides the features with these names."""
+        listed = " ".join(names)
+        lags, means = (sorted(map(int, re.findall(rf"\b{kind}_(\d+)\b", listed))) for kind in ("lag", "roll_mean"))
+        return cls(tuple(lags), max(means, default=YEAR))
+
+    @property
+    def mean_name(self) -> str:
+        return f"roll_mean_{self.mean_over}"
+
+    @property
+    def recent(self) -> tuple[str, ...]:
+        """The latest values, newest first, that a forecast has to remember to compute all features."""
+        return tuple(f"lag_{back}" for back in range(1, max(*self.lags, self.mean_over, YEAR) + 1))
+
+    def names(self, leak_free: bool = False) -> tuple[str, ...]:
+        """The numeric model inputs. The ``leak_free`` growth does not contain the value being predicted."""
+        growth = "lagged_growth" if leak_free else "yoy_growth"
+        return (*(f"lag_{lag}" for lag in self.lags), self.mean_name, growth, "quarter")
+
+
 @dataclass(frozen=True)
 class TreeSettings:
-    """Size of a boosted-tree ensemble.
+    """Size of a boosted-tree ensemble. Each level of each tree costs one pass over the training rows.
 
-    Each level of each tree costs one pass over the training rows. Without the leaking input, twenty trees
-    at rate 0.3 come within about 2% of the error of the customary hundred at 0.1, for a fifth of the passes.
+    ``series_input`` says how the trees see which series a row belongs to: as the ``mean`` of its earlier values,
+    which suits any number of series; as ``indicators``, one input for each series; or not at all.
     """
 
-    n_trees: int = 20
-    learning_rate: float = 0.3
+    n_trees: int = 100
+    learning_rate: float = 0.1
     depth: int = 5
     min_leaf_rows: int = 20
     bins: int = 255
     seed: int = 42
+    series_input: Literal["mean", "indicators"] | None = "mean"
 
 
 @dataclass(frozen=True)
@@ -59,7 +100,10 @@ class ForecastConfig:
     holdout_rows: int = HOLDOUT_ROWS
     leak_free: bool = False
     trees: TreeSettings = TreeSettings()
+    features: FeatureSpec = FeatureSpec()
 
     def __post_init__(self) -> None:
         if self.horizon < 1 or self.holdout_rows < 1:
             raise ValueError("The horizon and the holdout must each be at least one quarter.")
+        if not {1, YEAR if self.leak_free else 1} <= set(self.features.lags):
+            raise ValueError("The baseline needs lag 1, and the leak-free growth also lag 4.")

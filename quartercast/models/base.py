@@ -6,12 +6,15 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from quartercast.config import FeatureSpec
+
 
 class Predictor(Protocol):
     """Adds a ``prediction`` column, row by row. Every fitted MLlib regression pipeline qualifies.
 
     A model that needs something looked up per series may also have ``prepare(rows)``, which adds
-    those columns. Operators that score a row many times then join once instead of each time.
+    those columns. Operators that score a row many times then join once instead of each time. One that
+    lists its inputs in ``features`` is given those when it forecasts, and any other the standard ones.
     """
 
     def transform(self, rows: DataFrame) -> DataFrame: ...
@@ -20,3 +23,8 @@ class Predictor(Protocol):
 def prepared(model: Predictor, rows: DataFrame) -> DataFrame:
     """``rows`` with the model's per-series columns, if it has any."""
     return model.prepare(rows) if hasattr(model, "prepare") else rows
+
+
+def spec_of(model: Predictor) -> FeatureSpec:
+    """The features that the model needs."""
+    return FeatureSpec.covering(model.features) if hasattr(model, "features") else FeatureSpec()

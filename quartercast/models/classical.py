@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quartercast.config import HORIZON_QUARTERS
+from quartercast.config import HORIZON_QUARTERS, YEAR
 from quartercast.functions.quarters import QUARTERS_OF_YEAR, quarter_index
-from quartercast.operators.features import YEAR, add_quarter_frames, row_mean, total
+from quartercast.operators.features import add_quarter_frames, row_mean, total
 from quartercast.operators.forecast import add_future_quarters
 from quartercast.panel import QUARTERLY, Panel
 

@@ -4,43 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.operators.features import FEATURES
+from quartercast.operators.features import FEATURES, ordered_series
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.ordered import OrderedGroups
+from quartercast.panel import Panel
 from quartercast.workspace import materialize
 
 
 @dataclass(frozen=True)
 class TargetEncoding:
-    """Codes each series by its mean training label, and an unknown series by the mean of those codes.
+    """Codes each series by the mean of its earlier values, and an unknown series by the mean of those codes.
 
     This is the order in which a regression tree finds its best split of a category (Fisher, 1958). It
-    takes one input however many series there are, where indicators would take one each and MLlib's trees
-    would hold all of them for every row.
+    takes one input however many series there are, where indicators take one each and MLlib's trees
+    hold all of them for every row.
     """
 
-    codes: Lookup
+    name: ClassVar[str] = "mean"
+    known: Lookup
     unknown_code: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str], label: str) -> TargetEncoding:
-        # Single precision hides the last bits, which depend on the order of summation.
-        code = F.avg(label).cast("float").cast("double").alias("series_code")
-        return cls.from_table(rows.groupBy(*keys).agg(code), keys)
+    def fit(cls, rows: DataFrame, panel: Panel) -> TargetEncoding:
+        """The codes for rows that come after these training rows."""
+        code = _rounded(F.avg(panel.value)).alias("series_code")
+        return cls.from_table(rows.groupBy(*panel.keys).agg(code), panel.keys)
 
     @classmethod
     def from_table(cls, table: DataFrame, keys: Sequence[str]) -> TargetEncoding:
         codes = Lookup(table, keys)
-        return cls(codes, codes.table.agg(F.avg("series_code").cast("float")).first()[0])
+        return cls(codes, codes.table.agg(_rounded(F.avg("series_code"))).first()[0])
+
+    def transform_training(self, rows: DataFrame, panel: Panel) -> DataFrame:
+        """Add ``series_code`` to the training rows, each from the values before it, so none sees its own."""
+        earlier = ordered_series(rows, panel).running_mean("series_code", F.col("lag_1")).result()
+        return earlier.withColumn("series_code", _rounded(F.col("series_code")))
+
+    def inputs(self, features: Sequence[str]) -> Column:
+        return F.array(*features, "series_code").cast("array<double>")
 
     def transform(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``series_code`` and ``series_seen``."""
         code = F.col("series_code")
-        joined = self.codes.join(rows, "left", spread_by)
+        joined = self.known.join(rows, "left", spread_by)
         return joined.select(
             *rows.columns,
             F.coalesce(code, F.lit(self.unknown_code)).alias("series_code"),
@@ -52,21 +63,36 @@ class TargetEncoding:
 class IndicatorEncoding:
     """One-hot encoding: the known series own slots 0, 1, 2 and so on in code point order."""
 
-    slots: Lookup
+    name: ClassVar[str] = "indicators"
+    known: Lookup
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[str]) -> IndicatorEncoding:
-        known = materialize(rows.select(*keys).distinct())
-        numbered = OrderedGroups.balanced(known, [], keys).row_number("slot").result()
-        return cls(Lookup(numbered.withColumn("slot", F.col("slot") - 1), keys))
+    def fit(cls, rows: DataFrame, panel: Panel) -> IndicatorEncoding:
+        names = materialize(rows.select(*panel.keys).distinct())
+        numbered = OrderedGroups.balanced(names, [], panel.keys).row_number("slot").result()
+        return cls.from_table(numbered.withColumn("slot", F.col("slot") - 1), panel.keys)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, keys: Sequence[str]) -> IndicatorEncoding:
+        return cls(Lookup(table, keys))
 
     @property
     def size(self) -> int:
-        return self.slots.n_rows
+        return self.known.n_rows
+
+    def transform_training(self, rows: DataFrame, panel: Panel) -> DataFrame:
+        return self.transform(rows, panel.order)
+
+    def inputs(self, features: Sequence[str]) -> Column:
+        """One row of the design `matrix`."""
+        before = F.coalesce("slot", F.lit(self.size)).cast("int")
+        spelled_out = F.concat(F.array_repeat(F.lit(0.0), before), F.lit([1.0]), F.array_repeat(F.lit(0.0), self.size))
+        return F.concat(F.slice(spelled_out, 1, self.size), F.array(*features).cast("array<double>"))
 
     def transform(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """Add ``slot``, the indicator that is 1. It is null for an unknown series, whose are all 0."""
-        return self.slots.join(rows, "left", spread_by).select(*rows.columns, "slot")
+        """Add ``slot``, the indicator that is 1, and ``series_seen``. An unknown series has no slot: all are 0."""
+        joined = self.known.join(rows, "left", spread_by)
+        return joined.select(*rows.columns, "slot", F.col("slot").isNotNull().alias("series_seen"))
 
     def matrix(self, rows: DataFrame, row_id: Sequence[str], features: Sequence[str] = FEATURES) -> DataFrame:
         """The design matrix in coordinate form: indicators first, then ``features``, unscaled.
@@ -79,3 +105,11 @@ class IndicatorEncoding:
         width = F.lit(self.size + len(features)).cast("long").alias("width")
         cells = self.transform(rows, row_id).select(*rows.columns, F.inline(typed), width)
         return cells.where(F.col("slot").isNotNull())
+
+
+ENCODINGS = {encoding.name: encoding for encoding in (TargetEncoding, IndicatorEncoding)}
+
+
+def _rounded(mean: Column) -> Column:
+    """Single precision hides the last bits, which depend on the order of summation."""
+    return mean.cast("float").cast("double")

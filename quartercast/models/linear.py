@@ -24,6 +24,10 @@ class LinearRule:
     weights: Mapping[str, float]
     intercept: float = 0.0
 
+    @property
+    def features(self) -> Sequence[str]:
+        return tuple(self.weights)
+
     @property
     def prediction(self) -> Column:
         terms = (f"`{name}` * double('{weight}')" for name, weight in self.weights.items())

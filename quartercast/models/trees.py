@@ -8,20 +8,21 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quartercast.config import TreeSettings
-from quartercast.models.encoding import TargetEncoding
-from quartercast.panel import HISTORY, require_columns
+from quartercast.models.encoding import ENCODINGS, IndicatorEncoding, TargetEncoding
+from quartercast.panel import HISTORY, Panel, require_columns
 from quartercast.sources.tables import literal_table
 from quartercast.workspace import checkpoint
 
 _VECTOR = "_inputs"
-_INPUTS_SCHEMA = "features array<string>, keys array<string>"
+_INPUTS_SCHEMA = "features array<string>, keys array<string>, encoding string"
 # Every task sends a full set of histograms for every tree level, so a task should not be too small.
 _MIN_ROWS_PER_TASK = 20_000
+_HISTOGRAM_COST_IN_ROWS = 2_500
 _MAX_ROWS_PER_TASK = 2_000_000
 # Residuals are quickly redone from the checkpointed examples, so only long ensembles checkpoint them too.
 _TREES_PER_CHECKPOINT = 25
@@ -32,19 +33,24 @@ class TreeInputs:
     """What the trees see of a row: numeric ``features`` and, given an ``encoding``, the series key."""
 
     features: Sequence[str]
-    encoding: TargetEncoding | None
+    encoding: TargetEncoding | IndicatorEncoding | None
 
     @property
-    def columns(self) -> list[str]:
-        return [*self.features, "series_code"] if self.encoding else list(self.features)
+    def values(self) -> Column:
+        return self.encoding.inputs(self.features) if self.encoding else F.array(*self.features).cast("array<double>")
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        if self.encoding is None or "series_code" in rows.columns:
+        if self.encoding is None or "series_seen" in rows.columns:
             return rows
         return self.encoding.transform(rows, spread_by=_numeric_columns(rows))
 
     def add_vector(self, rows: DataFrame) -> DataFrame:
-        return self.encode(rows).withColumn(_VECTOR, array_to_vector(F.array(*self.columns).cast("array<double>")))
+        return self.encode(rows).withColumn(_VECTOR, array_to_vector(self.values))
+
+    def of_training_rows(self, rows: DataFrame, panel: Panel) -> DataFrame:
+        """Add the array of ``inputs`` that the trees learn from."""
+        encoded = self.encoding.transform_training(rows, panel) if self.encoding else rows
+        return encoded.withColumn("inputs", self.values)
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,10 @@ class TreeModel:
     trees: GBTRegressionModel
     inputs: TreeInputs
 
+    @property
+    def features(self) -> Sequence[str]:
+        return self.inputs.features
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the encoding of the series key, unless it is there already."""
         return self.inputs.encode(rows)
@@ -68,43 +78,44 @@ class TreeModel:
     def save(self, path: str) -> None:
         """Write the model to a folder that does not hold one yet."""
         self.trees.save(f"{path}/trees")
-        codes = self.inputs.encoding and self.inputs.encoding.codes
-        if codes:
-            codes.table.write.parquet(f"{path}/series_codes")
-        names = (list(self.inputs.features), codes.keys if codes else [])
+        encoding = self.inputs.encoding
+        if encoding:
+            encoding.known.table.write.parquet(f"{path}/series_codes")
+        names = (list(self.features), encoding.known.keys if encoding else [], encoding and encoding.name)
         literal_table(SparkSession.active(), [names], _INPUTS_SCHEMA).write.json(f"{path}/inputs")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
-        features, keys = spark.read.json(f"{path}/inputs", _INPUTS_SCHEMA).first()
-        encoding = TargetEncoding.from_table(spark.read.parquet(f"{path}/series_codes"), keys) if keys else None
+        features, keys, kind = spark.read.json(f"{path}/inputs", _INPUTS_SCHEMA).first()
+        encoding = ENCODINGS[kind].from_table(spark.read.parquet(f"{path}/series_codes"), keys) if kind else None
         return cls(GBTRegressionModel.load(f"{path}/trees"), TreeInputs(tuple(features), encoding))
 
 
 def fit_trees(
     rows: DataFrame,
     features: Sequence[str],
-    label: str = HISTORY.value,
-    keys: Sequence[str] = HISTORY.keys,
+    panel: Panel = HISTORY,
     settings: TreeSettings = TreeSettings(),
-    weight: str | None = None,
+    label: str | None = None,
 ) -> TreeModel:
-    """Fit squared-error boosted trees on all ``rows``, which are read three times and are best stored.
+    """Fit squared-error boosted trees on all ``rows``, which are read several times and are best stored.
 
-    With no ``keys`` the model does not look at the series.
+    The trees predict ``label``, by default the panel's value. The same rows give the same model on any cluster.
     """
-    require_columns(rows, [*features, label, *keys])
+    label = label or panel.value
+    require_columns(rows, [*features, label, *(panel.columns if settings.series_input else ())])
     n_rows = rows.count()
     if not n_rows:
         raise ValueError("There are no rows to train on.")
-    inputs = TreeInputs(tuple(features), TargetEncoding.fit(rows, keys, label) if keys else None)
+    encoding = ENCODINGS[settings.series_input].fit(rows, panel) if settings.series_input else None
+    inputs = TreeInputs(tuple(features), encoding)
 
     # Dealing by a hash of each row evens out long series and makes the fit independent of file layout.
     examples = checkpoint(
-        inputs.encode(rows.withColumn("_hash", F.xxhash64(*_numeric_columns(rows))))
-        .repartition(_task_count(rows.sparkSession, n_rows), "_hash")
+        inputs.of_training_rows(rows.withColumn("_hash", F.xxhash64(*_numeric_columns(rows))), panel)
+        .repartition(_task_count(n_rows), "_hash")
         .sortWithinPartitions("_hash")
-        .select(*inputs.columns, label, *([weight] if weight else []))
+        .select("inputs", label)
     )
     booster = GBTRegressor(
         featuresCol=_VECTOR,
@@ -119,9 +130,7 @@ def fit_trees(
         seed=settings.seed,
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
-    if weight:
-        booster.setWeightCol(weight)
-    return TreeModel(booster.fit(inputs.add_vector(examples)), inputs)
+    return TreeModel(booster.fit(examples.withColumn(_VECTOR, array_to_vector(F.col("inputs")))), inputs)
 
 
 def _numeric_columns(rows: DataFrame) -> list[str]:
@@ -129,6 +138,7 @@ def _numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+def _task_count(n_rows: int) -> int:
+    """Balances a task's rows against merging all histograms. The core count has no say, or it would sway the model."""
+    balanced = min(math.sqrt(n_rows / _HISTOGRAM_COST_IN_ROWS), n_rows / _MIN_ROWS_PER_TASK)
+    return math.ceil(max(balanced, n_rows / _MAX_ROWS_PER_TASK))

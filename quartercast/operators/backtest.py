@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quartercast.config import HORIZON_QUARTERS
 from quartercast.functions.errors import error_measures, mae
 from quartercast.functions.quarters import quarter_index
-from quartercast.models.base import Predictor
+from quartercast.models.base import Predictor, spec_of
 from quartercast.operators.evaluation import add_baseline
 from quartercast.operators.forecast import every_origin, forecast_from
 from quartercast.operators.lookup import Lookup
@@ -30,7 +30,7 @@ def backtest_pairs(
     """
     indexed = quarterly.withColumn("_origin", quarter_index(panel.date))
     ahead = F.collect_list(F.struct("_origin", panel.value)).over(panel.window.rowsBetween(1, horizon))
-    origins = every_origin(indexed.withColumn("_ahead", F.map_from_entries(ahead)), panel)
+    origins = every_origin(indexed.withColumn("_ahead", F.map_from_entries(ahead)), panel, spec_of(model))
     return (
         forecast_from(add_baseline(origins), model, horizon)
         .withColumn("actual", F.try_element_at("_ahead", F.col("_origin") + F.col("step")))

@@ -9,18 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quartercast.config import LAGS, YEAR, FeatureSpec
 from quartercast.functions.cells import all_present, as_column, is_finite
 from quartercast.functions.quarters import quarter_index
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.panel import HISTORY, QUARTERLY, Panel, require_columns
 
-# In quarters: the previous one, half a year and a year back.
-LAGS = (1, 2, 4)
-YEAR = 4
-
-# The numeric model inputs, and the same with a growth that does not contain the value being predicted.
-FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "yoy_growth", "quarter")
-LEAK_FREE_FEATURES = ("lag_1", "lag_2", "lag_4", "roll_mean_4", "lagged_growth", "quarter")
+# The standard model inputs, and the same with a growth that does not contain the value being predicted.
+FEATURES = FeatureSpec().names()
+LEAK_FREE_FEATURES = FeatureSpec().names(leak_free=True)
 
 
 def growth(later: Column | str, earlier: Column | str) -> Column:
@@ -57,15 +54,15 @@ def sort_by_series(rows: DataFrame, panel: Panel = HISTORY) -> DataFrame:
 
 
 def series_with_features(
-    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR, sort: bool = False
+    history: DataFrame, panel: Panel = HISTORY, spec: FeatureSpec = FeatureSpec(), sort: bool = False
 ) -> OrderedGroups:
     """`add_time_features`, left grouped so that further per-series steps need no new shuffle."""
     require_columns(history, panel.columns)
-    needed = sorted({*lags, YEAR, *range(1, mean_over + 1)})
+    needed = sorted({*spec.lags, YEAR, *range(1, spec.mean_over + 1)})
     earlier = {rows_back: f"_back_{rows_back}" for rows_back in needed}
 
-    in_series = {f"lag_{lag}": F.col(earlier[lag]) for lag in lags}
-    in_series[f"roll_mean_{mean_over}"] = row_mean([earlier[back] for back in range(mean_over, 0, -1)])
+    in_series = {f"lag_{lag}": F.col(earlier[lag]) for lag in spec.lags}
+    in_series[spec.mean_name] = row_mean([earlier[back] for back in range(spec.mean_over, 0, -1)])
     in_series["yoy_growth"] = growth(panel.value, earlier[YEAR])
     has_key = panel.has_key
     columns = {name: F.when(has_key, value) for name, value in in_series.items()}
@@ -79,7 +76,7 @@ def series_with_features(
 
 
 def add_time_features(
-    history: DataFrame, panel: Panel = HISTORY, lags: Sequence[int] = LAGS, mean_over: int = YEAR, sort: bool = False
+    history: DataFrame, panel: Panel = HISTORY, spec: FeatureSpec = FeatureSpec(), sort: bool = False
 ) -> DataFrame:
     """Add ``lag_k``, the mean of the previous values, ``yoy_growth`` and ``quarter`` to each finite value.
 
@@ -88,7 +85,7 @@ def add_time_features(
 
     ``sort`` gives the order of `sort_by_series` out of the same shuffle.
     """
-    return series_with_features(history, panel, lags, mean_over, sort).result()
+    return series_with_features(history, panel, spec, sort).result()
 
 
 def add_lagged_growth(features: DataFrame) -> DataFrame:
@@ -96,9 +93,9 @@ def add_lagged_growth(features: DataFrame) -> DataFrame:
     return features.withColumn("lagged_growth", growth("lag_1", "lag_4"))
 
 
-def complete_rows(features: DataFrame, panel: Panel = HISTORY) -> DataFrame:
+def complete_rows(features: DataFrame, panel: Panel = HISTORY, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The rows that a model can learn from: those with a value and all features."""
-    return features.where(all_present(panel.value, *FEATURES))
+    return features.where(all_present(panel.value, *spec.names()))
 
 
 def leak_free_examples(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:

@@ -11,31 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.config import HORIZON_QUARTERS
+from quartercast.config import HORIZON_QUARTERS, YEAR, FeatureSpec
 from quartercast.functions.cells import all_present, as_column, is_finite
 from quartercast.functions.quarters import quarters_after
-from quartercast.models.base import Predictor, prepared
+from quartercast.models.base import Predictor, prepared, spec_of
 from quartercast.operators.features import growth, row_mean
 from quartercast.operators.ordered import first_rows
 from quartercast.panel import HISTORY, QUARTERLY, Panel
 
-# An origin's last four values, newest first.
-RECENT = ("lag_1", "lag_2", "lag_3", "lag_4")
 _STAND_IN = 1.0
 
 
-def latest_origins(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
-    """One row per series: its last date as ``origin_dt`` and its last four values, null where too short."""
+def latest_origins(history: DataFrame, panel: Panel = HISTORY, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """One row per series: its last date as ``origin_dt`` and its recent values as lags, null where too short."""
     newest_first = [F.desc(name) for name in panel.order]
-    newest = first_rows(panel.observed(history), panel.keys, newest_first, len(RECENT), "_age")
+    newest = first_rows(panel.observed(history), panel.keys, newest_first, len(spec.recent), "_age")
     value = F.col(panel.value).cast("double")
-    recent = (F.max(F.when(F.col("_age") == age, value)).alias(name) for age, name in enumerate(RECENT, 1))
+    recent = (F.max(F.when(F.col("_age") == age, value)).alias(name) for age, name in enumerate(spec.recent, 1))
     return newest.groupBy(*panel.keys).agg(F.max(panel.date).alias("origin_dt"), *recent)
 
 
-def every_origin(quarterly: DataFrame, panel: Panel = QUARTERLY) -> DataFrame:
+def every_origin(quarterly: DataFrame, panel: Panel = QUARTERLY, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Each row of a quarterly panel as an origin, with the values known up to and including it."""
-    recent = {name: F.lag(panel.value, back).over(panel.window) for back, name in enumerate(RECENT)}
+    recent = {name: F.lag(panel.value, back).over(panel.window) for back, name in enumerate(spec.recent)}
     return quarterly.withColumns(recent).withColumnRenamed(panel.date, "origin_dt").drop(panel.value)
 
 
@@ -44,27 +42,27 @@ def add_last_price(origins: DataFrame) -> DataFrame:
     return origins.withColumn("last_price", F.col("lag_1"))
 
 
-def can_step() -> Column:
-    """Whether all inputs of the next step exist: four values, the oldest of them not zero."""
-    return all_present(*RECENT) & (F.col("lag_4") != 0)
+def can_step(spec: FeatureSpec = FeatureSpec()) -> Column:
+    """Whether all inputs of the next step exist: enough values, and the one a year back not zero."""
+    return all_present(*spec.recent) & (F.col("lag_4") != 0)
 
 
-def step_inputs(recent: Sequence[Column | str], target_quarter: Column) -> dict[str, Column]:
-    """The model inputs after four values, newest first. The next is unknown, so growth ends at the last."""
-    known_growth = growth(recent[0], recent[-1])
+def step_inputs(recent: Sequence[Column | str], target_quarter: Column, spec: FeatureSpec) -> dict[str, Column]:
+    """The model inputs after some values, newest first. The next is unknown, so growth ends at the last."""
+    known_growth = growth(recent[0], recent[YEAR - 1])
     return {
-        **dict(zip(RECENT, map(as_column, recent))),
-        "roll_mean_4": row_mean(recent[::-1]),
+        **dict(zip(spec.recent, map(as_column, recent))),
+        spec.mean_name: row_mean(recent[: spec.mean_over][::-1]),
         "yoy_growth": known_growth,
         "lagged_growth": known_growth,
         "quarter": target_quarter,
     }
 
 
-def add_first_step_inputs(origins: DataFrame) -> DataFrame:
+def add_first_step_inputs(origins: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Add ``next_period_dt`` and the model inputs for that quarter."""
     dated = origins.withColumn("next_period_dt", quarters_after("origin_dt", 1))
-    return dated.withColumns(step_inputs(RECENT, F.quarter("next_period_dt")))
+    return dated.withColumns(step_inputs(spec.recent, F.quarter("next_period_dt"), spec))
 
 
 def start_states(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
@@ -93,13 +91,14 @@ def forecast_from(
     model outputs to report for each step. ``first_step_factor`` scales the first prediction before it is
     reported and fed back.
     """
-    passengers = origins.drop(*RECENT).columns
-    ready = prepared(model, origins.where(can_step()))
-    carried = ready.drop(*RECENT).columns
-    state = _first_state(ready, carried)
+    spec = spec_of(model)
+    passengers = origins.drop(*spec.recent).columns
+    ready = prepared(model, origins.where(can_step(spec)))
+    carried = ready.drop(*spec.recent).columns
+    state = _first_state(ready, carried, spec)
 
     yhat = F.col("prediction").cast("double")
-    outcome, next_state = F.struct("_alive", *keep, yhat.alias("yhat")), _state_after(yhat)
+    outcome, next_state = F.struct("_alive", *keep, yhat.alias("yhat")), _state_after(yhat, spec)
     outcomes: list[str] = []
     for step in _steps(horizon):
         scored = model.transform(state)
@@ -125,7 +124,7 @@ def forecast_series(
     history: DataFrame, model: Predictor, panel: Panel = HISTORY, horizon: int = HORIZON_QUARTERS
 ) -> DataFrame:
     """Forecast each series from its own last date: its keys, ``step``, ``period_dt`` and ``yhat``."""
-    return forecast_from(latest_origins(history, panel), model, horizon).drop("origin_dt")
+    return forecast_from(latest_origins(history, panel, spec_of(model)), model, horizon).drop("origin_dt")
 
 
 def forecast_scenarios(
@@ -136,20 +135,20 @@ def forecast_scenarios(
     horizon: int = HORIZON_QUARTERS,
 ) -> DataFrame:
     """One forecast per shock: the first prediction is moved by that percentage and the rest follows."""
-    origins = latest_origins(history, panel)
+    origins = latest_origins(history, panel, spec_of(model))
     origins = origins.select(F.explode(F.lit(list(shock_percents))).alias("shock_percent"), "*")
     factor = 1 + F.col("shock_percent") / 100
     return forecast_from(origins, model, horizon, first_step_factor=factor).drop("origin_dt")
 
 
-def _first_state(ready: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _first_state(ready: DataFrame, carried: Sequence[str], spec: FeatureSpec) -> DataFrame:
     """Nothing here is null. Saying so spares each step its null checks, and keeps the stage JIT-compilable."""
-    recent = [F.coalesce(name, F.lit(_STAND_IN)) for name in RECENT]
-    inputs = step_inputs(recent, F.coalesce(F.quarter("origin_dt") % 4 + 1, F.lit(1)))
+    recent = [F.coalesce(name, F.lit(_STAND_IN)) for name in spec.recent]
+    inputs = step_inputs(recent, F.coalesce(F.quarter("origin_dt") % 4 + 1, F.lit(1)), spec)
     return ready.select(*carried, *(value.alias(name) for name, value in inputs.items()), F.lit(True).alias("_alive"))
 
 
-def _state_after(yhat: Column) -> list[Column]:
+def _state_after(yhat: Column, spec: FeatureSpec) -> list[Column]:
     """The next step's inputs, and whether the series is still alive.
 
     A series that has ended keeps its row, which holds its earlier steps. It goes on with harmless stand-in
@@ -157,8 +156,9 @@ def _state_after(yhat: Column) -> list[Column]:
     """
     is_number, is_divisor = is_finite(yhat).eqNullSafe(True), F.col("lag_3") != 0
     newest = F.coalesce(F.when(is_number, yhat), F.lit(_STAND_IN))
-    oldest = F.when(is_divisor, F.col("lag_3")).otherwise(_STAND_IN)
-    state = step_inputs([newest, "lag_1", "lag_2", oldest], F.col("quarter") % 4 + 1)
+    year_back = F.when(is_divisor, F.col("lag_3")).otherwise(_STAND_IN)
+    recent = [newest, "lag_1", "lag_2", year_back, *spec.recent[YEAR - 1 : -1]]
+    state = step_inputs(recent, F.col("quarter") % 4 + 1, spec)
     state["_alive"] = F.col("_alive") & is_number & is_divisor
     return [value.alias(name) for name, value in state.items()]
 

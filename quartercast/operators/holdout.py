@@ -5,25 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.config import HOLDOUT_ROWS
-from quartercast.operators.features import FEATURES, complete_rows, ordered_series, series_with_features
+from quartercast.config import HOLDOUT_ROWS, FeatureSpec
+from quartercast.operators.features import complete_rows, ordered_series, series_with_features
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.panel import HISTORY, Panel, require_columns
 
 
-def split_features(features: DataFrame, panel: Panel = HISTORY, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
+def split_features(
+    features: DataFrame, panel: Panel = HISTORY, holdout_rows: int = HOLDOUT_ROWS, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """Keep complete rows, number each series' from the newest in ``rank_desc`` and flag ``is_test``.
 
     Of rows with the same date, the one loaded first counts as newer.
     """
-    require_columns(features, [*panel.columns, *FEATURES])
-    return _flag_newest(ordered_series(complete_rows(features, panel), panel), holdout_rows)
+    require_columns(features, [*panel.columns, *spec.names()])
+    return split_series(ordered_series(features, panel), panel, holdout_rows, spec)
 
 
-def split_history(history: DataFrame, panel: Panel = HISTORY, holdout_rows: int = HOLDOUT_ROWS) -> DataFrame:
+def split_history(
+    history: DataFrame, panel: Panel = HISTORY, holdout_rows: int = HOLDOUT_ROWS, spec: FeatureSpec = FeatureSpec()
+) -> DataFrame:
     """`split_features` of the history's time features, with one shuffle for both."""
-    series = series_with_features(history, panel).transform(lambda rows: complete_rows(rows, panel))
-    return _flag_newest(series, holdout_rows)
+    return split_series(series_with_features(history, panel, spec), panel, holdout_rows, spec)
+
+
+def split_series(series: OrderedGroups, panel: Panel, holdout_rows: int, spec: FeatureSpec) -> DataFrame:
+    """`split_features` of features that are still grouped."""
+    ranked = series.transform(lambda rows: complete_rows(rows, panel, spec)).recency_rank("rank_desc").result()
+    return ranked.withColumn("is_test", F.col("rank_desc") <= holdout_rows)
 
 
 def training_side(split: DataFrame) -> DataFrame:
@@ -32,8 +41,3 @@ def training_side(split: DataFrame) -> DataFrame:
 
 def holdout_side(split: DataFrame) -> DataFrame:
     return split.where(F.col("is_test"))
-
-
-def _flag_newest(series: OrderedGroups, holdout_rows: int) -> DataFrame:
-    ranked = series.recency_rank("rank_desc").result()
-    return ranked.withColumn("is_test", F.col("rank_desc") <= holdout_rows)

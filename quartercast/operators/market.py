@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.config import TreeSettings
+from quartercast.config import LAGS, YEAR, TreeSettings
 from quartercast.functions.quarters import quarter_start
 from quartercast.operators.cleaning import AMOUNTS
-from quartercast.operators.features import LAGS, YEAR, add_quarter_frames, growth
+from quartercast.operators.features import add_quarter_frames, growth
 from quartercast.operators.forecast import latest_origins
 from quartercast.operators.ordered import first_rows
 from quartercast.operators.quantiles import count_below_and_above

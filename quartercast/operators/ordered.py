@@ -8,6 +8,7 @@ window.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quartercast.operators.skew import PROBES_PER_BLOCK, probe_blocks
+from quartercast.workspace import materialize
 
 _BLOCK = "_block"
 _LOSSLESS_JSON = {
@@ -32,7 +34,7 @@ class OrderedGroups:
 
     Methods return a new instance, and a chain of them shares one shuffle. `result` gives the rows back.
     ``cuts`` is a constant array with the last row of each block that another block follows, and
-    ``is_cut`` tells whether a row's group has any.
+    ``is_cut`` tells whether a row's group has any. Only every ``stride``-th cut is in use.
     """
 
     rows: DataFrame
@@ -40,6 +42,8 @@ class OrderedGroups:
     order: Sequence[str]
     cuts: Column | None = None
     is_cut: Column | None = None
+    stride: int = 1
+    shifted: bool = False
 
     @classmethod
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -87,21 +91,23 @@ class OrderedGroups:
         shifted = {name: F.lag(value, offset).over(window) for name, offset in offsets.items()}
         part_order = [F.asc_nulls_last(name) for name in self._parts]
 
-        rows = self._with_lent_rows(back=max(offsets.values()), ahead=-min(offsets.values()))
+        groups = self._with_blocks_of(max(map(abs, offsets.values())))
+        rows = groups._with_lent_rows(back=max(offsets.values()), ahead=-min(offsets.values()))
         if sort_groups:
             rows = rows.repartitionByRange(*part_order)
         rows = rows.withColumns(shifted).where(~F.col("_lent")).drop("_lent")
-        return replace(self, rows=rows.sortWithinPartitions(*part_order, *self.order) if sort_groups else rows)
+        if sort_groups:
+            rows = rows.sortWithinPartitions(*part_order, *self.order)
+        return replace(groups, rows=rows, shifted=True)
 
     def running_sum(self, name: str, amount: Column) -> OrderedGroups:
         """Add the sum of ``amount``, which must not be null, up to and including each row."""
-        so_far = Window.partitionBy(*self._parts).orderBy(*self.order)
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumn(name, F.sum(amount).over(so_far))
-        if self.cuts is not None:
-            blocks = self.rows.where(self.is_cut).groupBy(*self._parts).agg(F.sum(amount).alias("_subtotal"))
-            rows = self._add_earlier_parts(rows, name, blocks, self._parts, [_BLOCK])
-        return replace(self, rows=rows)
+        return self._running_sums({name: amount})
+
+    def running_mean(self, name: str, amount: Column) -> OrderedGroups:
+        """Add the mean of ``amount``, which must not be null, up to and including each row."""
+        summed = self._running_sums({name: amount, "_n_rows": F.lit(1)})
+        return summed.transform(lambda rows: rows.withColumn(name, F.col(name) / F.col("_n_rows")).drop("_n_rows"))
 
     def row_number(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1, as a 64-bit integer."""
@@ -121,28 +127,52 @@ class OrderedGroups:
         rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.desc(lead), *ties))
         rows = rows.withColumn(name, rank.cast("long"))
         if self.cuts is not None:
+            rows = self._for_rereading(rows)
             runs = rows.where(self.is_cut).groupBy(*parts)
-            runs = runs.agg(F.count("*").alias("_subtotal"), F.max(lead).alias(lead))
-            rows = self._add_earlier_parts(rows, name, runs, parts, [F.desc(lead), _BLOCK])
+            runs = runs.agg(F.count("*").alias(name), F.max(lead).alias(lead))
+            rows = self._add_earlier_parts(rows, [name], runs, parts, [F.desc(lead), _BLOCK])
         return replace(self, rows=rows.drop("_run"))
 
     @property
     def _parts(self) -> list[str]:
         return [*self.keys] if self.cuts is None else [*self.keys, _BLOCK]
 
+    def _running_sums(self, amounts: Mapping[str, Column]) -> OrderedGroups:
+        so_far = Window.partitionBy(*self._parts).orderBy(*self.order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = self.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        if self.cuts is not None:
+            rows = self._for_rereading(rows)
+            blocks = rows.where(self.is_cut).groupBy(*self._parts)
+            blocks = blocks.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            rows = self._add_earlier_parts(rows, list(amounts), blocks, self._parts, [_BLOCK])
+        return replace(self, rows=rows)
+
+    def _for_rereading(self, rows: DataFrame) -> DataFrame:
+        """Subtotals read the rows a second time. That is a narrow scan, unless it has to repeat a shift."""
+        return materialize(rows) if self.shifted else rows
+
     def _level_with_cut(self, index: Column) -> Column:
         """Whether a row has the same keys and leading order value as the cut at ``index``."""
-        cut, names = F.get(self.cuts, index), [*self.keys, self.order[0]]
+        cut, names = F.get(self.cuts, (index + 1) * self.stride - 1), [*self.keys, self.order[0]]
         return cut.isNotNull() & (F.struct(*(cut[name].alias(name) for name in names)) == F.struct(*names))
 
+    def _with_blocks_of(self, n_rows: int) -> OrderedGroups:
+        """Join neighbouring blocks until each inner one has ``n_rows``, so that no shift has to skip a block.
+
+        Between two cuts lie at least the probe rows that placed them.
+        """
+        factor = math.ceil(n_rows / (self.stride * PROBES_PER_BLOCK))
+        if self.cuts is None or factor <= 1:
+            return self
+        rows = self.rows.withColumn(_BLOCK, (F.col(_BLOCK) / factor).cast("int"))
+        return replace(self, rows=rows, stride=self.stride * factor)
+
     def _with_lent_rows(self, back: int, ahead: int) -> DataFrame:
         """The rows, and for each block as many ``_lent`` rows of its neighbours as it looks back and ahead."""
         rows = self.rows.withColumn("_lent", F.lit(False))
         if self.cuts is None:
             return rows
-        # A block that ends at a cut holds all its probe rows, so edge rows never have to skip a block.
-        if max(back, ahead) > PROBES_PER_BLOCK:
-            raise ValueError(f"Cannot shift an oversized group by more than {PROBES_PER_BLOCK} rows.")
         if back > 0:
             rows = rows.unionByName(self._edge_rows(back, F.desc, to_block=+1))
         if ahead > 0:
@@ -161,19 +191,20 @@ class OrderedGroups:
         )
 
     def _add_earlier_parts(
-        self, rows: DataFrame, name: str, subtotals: DataFrame, parts: Sequence[str], part_order: Sequence
+        self, rows: DataFrame, names: Sequence[str], subtotals: DataFrame, parts: Sequence[str], part_order: Sequence
     ) -> DataFrame:
-        """Raise column ``name`` by the subtotals of the group's earlier parts.
+        """Raise the columns ``names`` by their subtotals in the group's earlier parts.
 
         ``subtotals`` has at most three rows per block, so its size follows the number of shuffle
         partitions and not the data, and it is safe to broadcast.
         """
         earlier = Window.partitionBy(*self.keys).orderBy(*part_order).rowsBetween(Window.unboundedPreceding, -1)
         part = F.struct(*parts)
-        carried = subtotals.select(part.alias("_of"), F.sum("_subtotal").over(earlier).alias("_earlier"))
+        sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in names))
+        carried = subtotals.select(part.alias("_of"), sums.alias("_earlier"))
         return (
             rows.join(F.broadcast(carried), part == F.col("_of"), "left")
-            .withColumn(name, F.col(name) + F.coalesce("_earlier", F.lit(0)))
+            .withColumns({name: F.col(name) + F.coalesce(F.col("_earlier")[name], F.lit(0)) for name in names})
             .drop("_of", "_earlier")
         )
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.config import LAGS
 from quartercast.functions.cells import is_finite
 from quartercast.functions.quarters import quarter_start, quarters_after
-from quartercast.operators.features import LAGS, growth
+from quartercast.operators.features import growth
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.workspace import materialize

@@ -17,7 +17,7 @@ from quartercast.panel import HISTORY, Panel
 from quartercast.plans.reporting import report
 from quartercast.queries.common import quarter_prices, stored_history
 from quartercast.sources.tables import read_table
-from quartercast.workspace import fresh_path
+from quartercast.workspace import fresh_path, materialize
 
 SHOCK_PERCENTS = (-20, -10, 0, 10)
 
@@ -78,5 +78,6 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed and forecast prices of each requested region on one time axis, as written to the reports."""
     chosen = report_region_choice(spark, data_dir).select(F.col("chosen_region").alias("region_name"))
     regions = Lookup(chosen.distinct(), HISTORY.keys)
-    history = regions.join(stored_history(spark, data_dir), "left_semi", HISTORY.load_order)
+    history = stored_history(spark, data_dir).select(*HISTORY.columns)
+    history = materialize(regions.join(history, "left_semi", HISTORY.load_order))
     return report(timeline(history, forecast_series(history, BLEND)), fresh_path(spark, "reports"), "timeline")

@@ -37,7 +37,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs as a sparse matrix: indicators of the training regions, then the six features."""
     split = materialize(history_split(spark, data_dir).select("obs_id", "region_name", "is_test", *FEATURES))
-    encoding = IndicatorEncoding.fit(training_side(split), HISTORY.keys)
+    encoding = IndicatorEncoding.fit(training_side(split), HISTORY)
     return encoding.matrix(split, HISTORY.load_order).select("obs_id", "slot", "slot_value", "width", "is_test")
 
 

@@ -79,7 +79,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row's region indicator, null if the region has no training rows."""
     split = materialize(history_split(spark, data_dir).select("obs_id", "region_name", "is_test"))
-    return IndicatorEncoding.fit(training_side(split), HISTORY.keys).transform(split, HISTORY.load_order)
+    return IndicatorEncoding.fit(training_side(split), HISTORY).transform(split, HISTORY.load_order).drop("series_seen")
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

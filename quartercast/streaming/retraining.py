@@ -112,5 +112,5 @@ class RetrainingJob(RevisionJob):
         examples, n_examples = materialize_counted(leak_free_examples(self._prices.read(), QUARTERLY))
         if n_examples:
             folder = NewFolder(self.spark, self._models.path, f"version-{version}")
-            fit_trees(examples, LEAK_FREE_FEATURES, settings=self.settings).save(folder.path)
+            fit_trees(examples, LEAK_FREE_FEATURES, QUARTERLY, self.settings).save(folder.path)
             self._models.publish_json(f"{version}.json", {"folder": folder.name})

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from quartercast.config import FeatureSpec
 from quartercast.operators.evaluation import baseline_errors, split_counts
 from quartercast.operators.features import FEATURES, LEAK_FREE_FEATURES, add_calendar_features, add_time_features
 from quartercast.operators.holdout import split_features, split_history
@@ -39,7 +40,7 @@ def test_rows_without_a_region_form_no_series(spark):
 def test_columns_lags_and_the_length_of_the_mean_are_parameters(spark):
     rows = [(shop, "tea", quarter(t), 10 * shop + t) for shop in (1, 2) for t in range(4)]
     sales = table(spark, rows, "shop int, item string, day date, sold int")
-    features = add_time_features(sales, Panel(("shop", "item"), "day", "sold", ()), lags=[3], mean_over=2)
+    features = add_time_features(sales, Panel(("shop", "item"), "day", "sold", ()), FeatureSpec((3,), mean_over=2))
     last = features.where(F.col("day") == quarter(3)).select("shop", "lag_3", "roll_mean_2")
     assert_same_rows(last, [(1, 10.0, 11.5), (2, 20.0, 21.5)])
 

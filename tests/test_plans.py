@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from quartercast.operators import ordered
 from quartercast.operators.features import add_time_features, sort_by_series
 from quartercast.queries import accuracy, extracts, forecasts, series
 from quartercast.queries.common import stored_history
+from quartercast.workspace import materialize
 from tests.support import plan_of, settings, tuples
 
 LARGEST_METHOD_THAT_THE_JIT_COMPILES = 8000
@@ -65,3 +67,13 @@ def test_the_scan_for_edge_rows_is_limited_to_the_cut_regions(spark, odd_dir, as
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(add_time_features(stored_history(spark, odd_dir)))
     assert re.search(r"PushedFilters: .*\(region_name,.*Hot", plan)
+
+
+def test_a_cut_series_is_lagged_once_for_its_holdout_split(spark, odd_dir, as_if_huge, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordered, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    ranks, (lags,) = plan_of(series.holdout_split(spark, odd_dir)), map(plan_of, stored)
+    # All rows and the edge rows are each read and shuffled once. After that only subtotals are shuffled.
+    assert (lags.count("FileScan"), len(re.findall(r"\bExchange ", lags))) == (2, 2)
+    assert (ranks.count("FileScan"), len(re.findall(r"\bExchange ", ranks))) == (2, 2)
+    assert "lag(" not in ranks and "Exchange" not in ranks.split("BroadcastExchange")[0]

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quartercast.config import MAX_BROADCAST_BYTES
+from quartercast.config import MAX_BROADCAST_BYTES, FeatureSpec
+from quartercast.operators.holdout import split_history
 from quartercast.operators.lookup import Lookup
 from quartercast.operators.ordered import OrderedGroups
 from quartercast.operators.quantiles import exact_quantiles
+from quartercast.panel import Panel
 from quartercast.workspace import materialize
 from tests.support import assert_same_rows, plan_of, settings, table
 
@@ -37,13 +39,15 @@ def test_cut_groups_give_the_results_of_a_plain_window(skewed, as_if_huge, keys)
         groups.shift("id", {"back_1": 1, "back_9": 9, "ahead_2": -2})
         .transform(lambda rows: rows.where("amount < 90"))
         .running_sum("so_far", F.col("amount"))
+        .running_mean("mean", F.col("amount"))
         .recency_rank("rank")
     )
 
     window = Window.partitionBy(*keys).orderBy("at", "id")
     shifted = skewed.select("*", *(F.lag("id", back).over(window) for back in (1, 9)), F.lead("id", 2).over(window))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("at"), "id"))
-    expected = shifted.where("amount < 90").select("*", F.sum("amount").over(window), rank)
+    running = F.sum("amount").over(window), F.avg("amount").over(window)
+    expected = shifted.where("amount < 90").select("*", *running, rank)
     assert_same_rows(actual.result(), expected)
 
 
@@ -52,9 +56,16 @@ def test_no_block_is_much_larger_than_planned(skewed, as_if_huge):
     assert blocks.agg(F.max("count")).first()[0] < 2 * N_ROWS / 32
 
 
-def test_a_shift_that_could_skip_a_block_is_rejected(skewed, as_if_huge):
-    with pytest.raises(ValueError, match="more than 64 rows"):
-        OrderedGroups.balanced(skewed, ["key"], ["at", "id"]).shift("id", {"far": 65})
+def test_lags_and_means_longer_than_a_block_equal_the_plain_window(skewed, as_if_huge):
+    spec = FeatureSpec(lags=(65, 400), mean_over=100)
+    split = split_history(skewed, Panel(("key",), "at", "amount", ("id",)), spec=spec)
+
+    window = Window.partitionBy("key").orderBy("at", "id")
+    lags = {f"lag_{back}": F.lag(F.col("amount").cast("double"), back).over(window) for back in (4, *spec.lags)}
+    plain = skewed.withColumns(lags).withColumn("roll_mean_100", F.avg("amount").over(window.rowsBetween(-100, -1)))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("at"), "id"))
+    columns = ("id", "lag_65", "lag_400", "roll_mean_100")
+    assert_same_rows(split.select(*columns, "rank_desc"), plain.dropna().where("lag_4 <> 0").select(*columns, rank))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

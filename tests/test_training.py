@@ -2,23 +2,28 @@
 
 import math
 import random
+import statistics
+from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from quartercast.config import ForecastConfig, TreeSettings
-from quartercast.models.trees import TreeModel
+from quartercast.config import FeatureSpec, ForecastConfig, TreeSettings
+from quartercast.models.encoding import TargetEncoding
+from quartercast.models.trees import TreeInputs, TreeModel
 from quartercast.operators.evaluation import score
-from quartercast.operators.features import FEATURES, add_time_features
+from quartercast.operators.features import FEATURES, LEAK_FREE_FEATURES, add_time_features, leak_free_examples
 from quartercast.operators.forecast import forecast_from, forecast_series, latest_origins
 from quartercast.operators.holdout import split_history
-from quartercast.panel import Panel
+from quartercast.panel import HISTORY, Panel
 from quartercast.plans.strategies import forecast_by_growth, forecast_directly
 from quartercast.plans.training import Examples, train_on_features, train_on_history
 from quartercast.plans.validation import forecast_hidden_quarters, retrain_by_quarter, tune_trees
-from tests.support import assert_same_rows, history_of, quarter, table, tuples
+from tests.support import assert_same_rows, history_of, quarter, settings, table, tuples
 
-FEW_TREES = TreeSettings(n_trees=3)
+FEW_TREES = TreeSettings(n_trees=3, learning_rate=0.3)
 QUICK = ForecastConfig(trees=FEW_TREES, leak_free=True)
 ODD_SERIES = {"short": [1.0] * 3, "test only": [150.0] * 6, "holes": [0.0, None, math.nan] * 3, None: [9.0] * 9}
 
@@ -68,6 +73,54 @@ def test_the_fit_does_not_depend_on_how_rows_are_laid_out(history, training):
     assert_same_rows(again.holdout, training.holdout)
 
 
+def test_the_fit_is_the_same_on_four_and_on_eight_cores(spark, history, monkeypatch):
+    monkeypatch.setattr("quartercast.models.trees._MIN_ROWS_PER_TASK", 50)
+    monkeypatch.setattr("quartercast.models.trees._HISTOGRAM_COST_IN_ROWS", 20)
+    holdouts = []
+    for cores in (4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            holdouts.append(train_on_history(history, QUICK).holdout)
+    assert_same_rows(*holdouts)
+
+
+def test_no_input_of_a_training_row_depends_on_its_own_price(spark, at_any_size):
+    def inputs_by_row(changed_price: float) -> dict:
+        prices = [100.0 + t % 7 for t in range(300)]
+        prices[200] = changed_price
+        rows = leak_free_examples(history_of(spark, {"A": prices}))
+        encoded = TreeInputs(LEAK_FREE_FEATURES, TargetEncoding.fit(rows, HISTORY)).of_training_rows(rows, HISTORY)
+        return dict(tuples(encoded.select("obs_id", "inputs")))
+
+    usual, changed = inputs_by_row(104.0), inputs_by_row(9000.0)
+    assert [obs_id for obs_id in sorted(usual) if usual[obs_id] == changed[obs_id]] == list(range(4, 201))
+    assert usual[5][-1] == (103 + 104) / 2
+
+
+def test_indicators_tell_apart_regions_of_one_mean_and_score_unseen_ones(spark, tmp_path):
+    # The two differ only in what follows a year of 100.
+    series = {"rises": ([100.0] * 4 + [110.0, 90.0] * 2) * 8, "falls": ([100.0] * 4 + [90.0, 110.0] * 2) * 8}
+    config = replace(QUICK, trees=TreeSettings(n_trees=1, depth=12, min_leaf_rows=1, series_input="indicators"))
+    train_on_history(history_of(spark, series), config).model.save(str(tmp_path / "model"))
+    model = TreeModel.load(spark, str(tmp_path / "model"))
+    forecast = forecast_series(history_of(spark, dict.fromkeys([*series, "unseen"], [100.0] * 4)), model, horizon=1)
+    yhat = dict(tuples(forecast.select("region_name", "yhat")))
+    assert model.trees.numFeatures == 2 + 6
+    assert (yhat["rises"], yhat["falls"]) == (110, 90) and 90 <= yhat["unseen"] <= 110
+
+
+def test_other_lags_train_and_forecast_like_a_step_by_step_loop(history):
+    model = train_on_history(history, replace(QUICK, features=FeatureSpec(lags=(1, 4, 8), mean_over=6))).model
+    codes, expected = dict(tuples(model.inputs.encoding.known.table)), []
+    for name, values in seasonal_series().items():
+        for step in range(1, 10):
+            lags, mean = [values[-1], values[-4], values[-8]], statistics.fmean(values[-6:])
+            inputs = [*lags, mean, values[-1] / values[-4] - 1, len(values) % 4 + 1, codes[name]]
+            values.append(model.trees.predict(Vectors.dense(inputs)))
+            expected.append((name, step, quarter(len(values) - 1), values[-1]))
+    assert_same_rows(forecast_series(history, model, horizon=9), expected)
+
+
 def test_each_forecast_step_is_the_models_score_of_its_inputs(history, training):
     inputs = [*FEATURES, "lagged_growth"]
     forecast = forecast_from(latest_origins(history), training.model, horizon=3, keep=inputs)
@@ -153,3 +206,11 @@ def test_direct_forecasts_follow_the_seasons_of_a_hidden_year(spark):
     misses = tuples(forecast.join(quarterly, ["region_name", "period_dt"]).select(F.expr("abs(yhat / price - 1)")))
     assert len(misses) == 60 * 4
     assert max(misses) < (0.05,)
+
+
+def test_direct_forecasts_tell_flat_regions_from_doubling_ones(spark):
+    series = {f"{factor}: {n}": [(100.0 + n) * factor**t for t in range(24)] for factor in (1, 2) for n in range(300)}
+    forecast = forecast_directly(history_of(spark, series).drop("obs_id"), settings=TreeSettings(12, learning_rate=0.5))
+    first_steps = tuples(forecast.where("step = 1").selectExpr("int(left(region_name, 1))", "yhat / last_price"))
+    assert len(first_steps) == 600
+    assert all(ratio == pytest.approx(factor, rel=0.02) for factor, ratio in first_steps)
