@@ -34,8 +34,7 @@ SHUFFLE_PARTITIONS = SessionSetting("spark.sql.shuffle.partitions", 200)
 MIN_BLOCK_ROWS = SessionSetting("spark.quartercast.minBlockRows", 25_000)
 MAX_BROADCAST_BYTES = SessionSetting("spark.quartercast.maxBroadcastBytes", 64 << 20)
 MAX_WHOLE_FILE_BYTES = SessionSetting("spark.quartercast.maxWholeFileBytes", 16 << 20)
-# Zero stands for the session's parallelism.
-TABLE_BUCKETS = SessionSetting("spark.quartercast.tableBuckets", 0)
+BUCKET_ROWS = SessionSetting("spark.quartercast.bucketRows", 2_000_000)
 
 
 @dataclass(frozen=True)

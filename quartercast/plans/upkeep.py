@@ -15,6 +15,7 @@ from quartercast.models.base import Predictor
 from quartercast.operators.features import add_time_features
 from quartercast.operators.forecast import forecast_from, latest_origins
 from quartercast.operators.issues import current_forecasts, final_issue_rows
+from quartercast.operators.ordered import newest_per_key
 from quartercast.operators.revisions import PRICE_KEY, PUBLICATION_ORDER, usable_revisions
 from quartercast.panel import QUARTERLY
 from quartercast.sources.stored import StoredTable
@@ -28,7 +29,7 @@ class ExtractPrices:
     """One price per region and quarter, where each delivered extract overrides what was there."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, _QUARTER_PRICE, _REGION)
+        self._table = StoredTable(spark, path, _QUARTER_PRICE, PRICE_KEY, _REGION)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -37,7 +38,7 @@ class ExtractPrices:
         """Upsert quarter prices. Returns the new table with each row's ``old_price`` and ``outcome``."""
         key = list(PRICE_KEY)
         before = self.read().withColumnRenamed("price", "old_price")
-        self._table.update(quarterly, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+        self._table.replace(quarterly)
         old = F.col("old_price")
         outcome = F.when(old.isNull(), "inserted").when(old != F.col("price"), "updated").otherwise("kept")
         return self.read().join(before, key, "left").withColumn("outcome", outcome)
@@ -52,7 +53,7 @@ class RevisedPrices:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = f"{_QUARTER_PRICE}, published_at timestamp_ntz, revision_id bigint"
-        self._table = StoredTable(spark, path, schema, _REGION)
+        self._table = StoredTable(spark, path, schema, PRICE_KEY, _REGION)
 
     def read(self, regions: DataFrame | None = None) -> DataFrame:
         """The prices in force, of all regions or of the given ones, with the deciding ``revision_id``."""
@@ -61,11 +62,19 @@ class RevisedPrices:
 
     def load(self, quarterly: DataFrame) -> None:
         """Store starting prices, which any revision overrides."""
-        self._table.upsert(quarterly, PRICE_KEY, PUBLICATION_ORDER)
+        self._table.upsert(quarterly, PUBLICATION_ORDER)
 
     def apply(self, feed: DataFrame) -> None:
         """Merge in revisions. Their order, their copies and how they are batched make no difference."""
-        self._table.upsert(usable_revisions(feed), PRICE_KEY, PUBLICATION_ORDER)
+        self._table.upsert(usable_revisions(feed), PUBLICATION_ORDER)
+
+    def preview(self, feed: DataFrame) -> DataFrame:
+        """The prices that `apply` would leave in the regions of ``feed``, and whether each ``is_new``."""
+        messages = materialize(newest_per_key(usable_revisions(feed), PRICE_KEY, PUBLICATION_ORDER))
+        stored = self._table.read_groups(messages.select(*_REGION).distinct()).withColumn("_stored", F.lit(True))
+        both = stored.unionByName(messages.withColumn("_stored", F.lit(False)))
+        deciding = newest_per_key(both, PRICE_KEY, [*PUBLICATION_ORDER, "_stored"]).where(F.col("price").isNotNull())
+        return deciding.withColumn("is_new", ~F.col("_stored")).drop("published_at", "_stored")
 
 
 class DerivedTable:
@@ -82,13 +91,13 @@ class DerivedTable:
     def load(self, quarterly: DataFrame) -> None:
         """Store starting prices and derive the whole table from them."""
         self.prices.load(quarterly)
-        self._table.replace_groups(self._derive(self.prices.read()))
+        self._table.replace(self._derive(self.prices.read()))
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Merge in revisions and renew their regions, which are returned."""
         self.prices.apply(feed)
         touched = materialize(usable_revisions(feed).select(*_REGION).distinct())
-        self._table.replace_groups(self._derive(self.prices.read(touched)), touched)
+        self._table.replace(self._derive(self.prices.read(touched)), touched)
         return touched
 
 
@@ -123,7 +132,7 @@ class CurrentForecasts:
             "previous_price double, n_issues bigint, "
             "issues array<struct<issued_on: date, forecast_id: bigint, issued_price: double>>"
         )
-        self._table = StoredTable(spark, path, schema, _REGION)
+        self._table = StoredTable(spark, path, schema, PRICE_KEY, _REGION)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("issues")

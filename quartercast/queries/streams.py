@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.functions.quarters import quarters_after
 from quartercast.models.linear import BLEND
 from quartercast.queries.common import quarter_prices, revision_feed
 from quartercast.sources.tables import read_table
@@ -13,7 +12,7 @@ from quartercast.streaming.completions import QuarterAveragesJob
 from quartercast.streaming.deliveries import ExtractIngestJob
 from quartercast.streaming.prices import CurrentPricesJob, ForecastErrorsJob, ForecastUpdateJob
 from quartercast.streaming.retraining import RetrainingJob
-from quartercast.workspace import fresh_path
+from quartercast.workspace import fresh_path, materialize
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +47,10 @@ def stream_quarter_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch of the feed, the errors of the live model and the baseline, and whether it was replaced.
 
-    The first model knows the stored prices of the quarters that were out before the feed began.
+    The first model knows the stored prices of the quarters that were out before the feed began. The later
+    ones join the training data as the feed moves past them.
     """
     feed = revision_feed(spark, data_dir)
-    first_reported = feed.agg(quarters_after(F.min("received_at"), -1)).first()[0]
-    known = quarter_prices(spark, data_dir)
-    job = RetrainingJob(spark, fresh_path(spark, "retraining"))
-    job.initialise(known.where(F.col("period_dt") < first_reported) if first_reported else known)
+    job = RetrainingJob(spark, fresh_path(spark, "retraining"), materialize(quarter_prices(spark, data_dir)))
+    job.initialise(feed.agg(F.min("received_at").cast("date")).first()[0])
     return job.replay(feed, n_runs=4)

@@ -2,115 +2,147 @@
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quartercast.config import TABLE_BUCKETS
+from quartercast.config import BUCKET_ROWS
 from quartercast.operators.ordered import newest_per_key
 from quartercast.sources.files import Folder, NewFolder
 from quartercast.sources.tables import literal_table
-from quartercast.workspace import materialize_measured
+from quartercast.workspace import materialize, materialize_measured
 
 # Spare shuffle partitions keep buckets from sharing a task. Spark merges the empty ones and splits large ones.
 _PARTITIONS_PER_BUCKET = 8
+_READABLE_VERSIONS = 3
+
+# For each bucket number its runs, oldest first: the folder of each and its number of rows.
+Stacks = dict[str, list[tuple[str, int]]]
 
 
 class StoredTable:
-    """A table hashed into buckets by ``group_by``. An update rewrites only the buckets that it touches.
+    """A table whose rows are replaced by ``key`` and hashed into buckets by ``group_by``, a part of that key.
 
-    New files go to a new folder, and a small commit file then names the folder in force for each bucket.
-    Until it appears, readers see the table as it was. One job at a time may write. Superseded folders are
-    left in place, since earlier readers may still use them.
+    An update writes only its own rows, as a new *run* on top of each bucket that it touches, and readers take
+    each key from its newest run. A run takes in those below it that are not over twice as large, so a bucket has
+    few runs and a row is rewritten a logarithmic number of times. Buckets are divided as the table outgrows
+    `BUCKET_ROWS`. Keys must not be null.
 
-    The first update fixes the number of buckets from `TABLE_BUCKETS`. About a gigabyte each works well.
+    A small commit file makes an update visible; until it appears, readers see the table as it was. One job at a
+    time may write. It removes the folders that it wrote itself once none of the last three versions needs them,
+    and `superseded` lists those that are left from earlier jobs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, group_by: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], group_by: Sequence[str] | None = None
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self.group_by = list(group_by)
+        self.key = list(key)
+        self.group_by = list(group_by or key)
+        self._run_schema = StructType.fromDDL(f"{schema}, _version int, _is_marker boolean")
         self._commits = Folder(spark, f"{self.path}/commits")
-        n_buckets = TABLE_BUCKETS.of(spark) or spark.sparkContext.defaultParallelism
-        self._known_commit = {"version": 0, "n_buckets": n_buckets, "buckets": {}, "batch_id": None}
+        self._known_commit = {"version": 0, "n_buckets": 1, "stacks": {}, "batch_id": None}
+        self._own_folders: list[NewFolder] = []
+        self._recently_needed: deque[set[str]] = deque(maxlen=_READABLE_VERSIONS)
 
     def read(self) -> DataFrame:
-        commit = self._last_commit()
-        return self._read_buckets(commit, commit["buckets"])
+        return self._rows(self._last_commit()["stacks"])
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The stored rows of the groups named in ``groups``. Other buckets are not read."""
+        buckets = groups.agg(F.collect_set(self._bucket())).first()[0]
+        return self._rows(self._stacks(buckets)).join(groups, self.group_by, "left_semi")
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
+        """Swap the stored rows of each key in ``rows`` for those. Further ``keys`` are left without rows."""
         commit = self._last_commit()
-        buckets = groups.agg(F.collect_set(self._bucket(commit))).first()[0]
-        return self._read_buckets(commit, map(str, buckets)).join(groups, self.group_by, "left_semi")
+        new = rows.to(self.schema).withColumn("_is_marker", F.lit(False))
+        if keys is not None:
+            markers = keys.select(*self.key, F.lit(True).alias("_is_marker"))
+            new = new.unionByName(markers, allowMissingColumns=True)
+        new = materialize(new.withColumn("_version", F.lit(commit["version"] + 1)))
+        if sizes := dict(new.groupBy(self._bucket()).count().collect()):
+            self._add_runs(new, sizes, commit["batch_id"] if batch_id is None else batch_id)
 
     def update(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Replace the buckets that ``changes`` touch by ``merge(their rows, changes)``.
+        """Replace the keys in ``changes`` by ``merge(their stored rows, changes)``.
 
-        The result of ``merge`` must stay within those buckets. A merge that is not safe to repeat should
-        pass rising values of ``batch_id``: one that was already committed is skipped.
+        A merge that is not safe to repeat should pass rising values of ``batch_id``: one that was already
+        committed is skipped.
         """
-        commit = self._last_commit()
-        if None not in (batch_id, commit["batch_id"]) and batch_id <= commit["batch_id"]:
-            return
-        bucket, rewritten = self._bucket(commit), set()
-        if commit["buckets"]:
-            changes, touched = materialize_measured(changes, buckets=F.collect_set(bucket))
-            rewritten = set(map(str, touched["buckets"]))
-            if not rewritten:
-                return
-
-        version = commit["version"] + 1
-        folder = NewFolder(self.spark, self.path, f"version-{version}")
-        (
-            merge(self._read_buckets(commit, rewritten), changes)
-            .to(self.schema)
-            .withColumn("bucket", bucket)
-            .hint("rebalance", _PARTITIONS_PER_BUCKET * (len(rewritten) or commit["n_buckets"]), "bucket")
-            .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
-            .write.parquet(folder.path, partitionBy="bucket")
-        )
-
-        buckets = {name: at for name, at in commit["buckets"].items() if name not in rewritten}
-        for path in folder.matching("bucket=*"):
-            buckets[path.rpartition("=")[2]] = folder.name
-        batch_id = commit["batch_id"] if batch_id is None else batch_id
-        self._commits.publish_json(
-            f"{version}.json", {**commit, "version": version, "buckets": buckets, "batch_id": batch_id}
-        )
+        committed = self._last_commit()["batch_id"]
+        if None in (batch_id, committed) or batch_id > committed:
+            changes, touched = materialize_measured(changes, buckets=F.collect_set(self._bucket()))
+            stored = self._rows(self._stacks(touched["buckets"])).join(changes, self.key, "left_semi")
+            self.replace(merge(stored, changes), batch_id=batch_id)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> None:
-        """Keep for each ``key`` the row that sorts last by ``newest_by``, whether stored or new.
+    def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
+        """Keep for each key the row that sorts last by ``newest_by``, whether stored or new.
 
-        Keys must not be null. The outcome does not depend on the order of upserts or on repeating one.
+        The outcome does not depend on the order of upserts or on repeating one.
         """
 
         def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            contested = stored.join(changes, list(key), "left_semi").unionByName(changes)
-            return stored.join(changes, list(key), "left_anti").unionByName(newest_per_key(contested, key, newest_by))
-
-        self.update(newest_per_key(rows.to(self.schema), key, newest_by), merge)
+            return newest_per_key(stored.unionByName(changes), self.key, newest_by)
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame | None = None) -> None:
-        """Swap the stored rows of ``groups`` for ``rows``. By default the groups are those in ``rows``."""
+        self.update(newest_per_key(rows.to(self.schema), self.key, newest_by), merge)
 
-        def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = stored.join(changes.select(*self.group_by).distinct(), self.group_by, "left_anti")
-            return others.unionByName((changes if groups is None else rows).to(self.schema))
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They can go once no reader or writer is at work."""
+        needed = _folders(self._last_commit()["stacks"])
+        present = Folder(self.spark, self.path).matching("version-*")
+        return [path for path in present if path.rpartition("/")[2] not in needed]
 
-        self.update(rows if groups is None else groups, merge)
-
-    def _bucket(self, commit: dict) -> Column:
+    def _add_runs(self, new: DataFrame, sizes: dict[int, int], batch_id: int | None) -> None:
+        commit = self._last_commit()
+        n_buckets, kept, absorbed = commit["n_buckets"], dict(commit["stacks"]), {}
+        n_rows = sum(sizes.values()) + sum(size for runs in kept.values() for _, size in runs)
+        if n_rows > n_buckets * BUCKET_ROWS.of(self.spark):
+            n_buckets, kept, absorbed = math.ceil(2 * n_rows / BUCKET_ROWS.of(self.spark)), {}, kept
+        for bucket, runs in self._stacks(sizes if kept else ()).items():
+            n_kept, size = len(runs), sizes[int(bucket)]
+            while n_kept and runs[n_kept - 1][1] <= 2 * size:
+                n_kept, size = n_kept - 1, size + runs[n_kept - 1][1]
+            kept[bucket], absorbed[bucket] = runs[:n_kept], runs[n_kept:]
+
+        folder = NewFolder(self.spark, self.path, f"version-{commit['version'] + 1}")
+        self._own_folders.append(folder)
+        # The marker of a removed key is needed only while an older run lies below it.
+        covers_older_run = F.col("bucket").isin([int(bucket) for bucket in absorbed if kept.get(bucket)])
+        (
+            self._newest(absorbed)
+            .join(new, self.key, "left_anti")
+            .unionByName(new)
+            .withColumn("bucket", self._bucket(n_buckets))
+            .where(~F.col("_is_marker") | covers_older_run)
+            .hint("rebalance", _PARTITIONS_PER_BUCKET * (len(sizes) if kept else n_buckets), "bucket")
+            .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
+            .write.parquet(folder.path, partitionBy="bucket")
+        )
+        written = self.spark.read.schema("_version int, bucket int").parquet(folder.path)
+        for bucket, size in written.groupBy("bucket").count().collect():
+            kept[str(bucket)] = [*kept.get(str(bucket), ()), (folder.name, size)]
+        self._commit({"version": commit["version"] + 1, "n_buckets": n_buckets, "stacks": kept, "batch_id": batch_id})
+
+    def _commit(self, commit: dict) -> None:
+        self._commits.publish_json(f"{commit['version']}.json", commit)
+        self._recently_needed.append(_folders(commit["stacks"]))
+        needed = set().union(*self._recently_needed)
+        for folder in [folder for folder in self._own_folders if folder.name not in needed]:
+            folder.remove()
+            self._own_folders.remove(folder)
+
+    def _bucket(self, n_buckets: int | None = None) -> Column:
         keys = (F.col(name).cast(self.schema[name].dataType) for name in self.group_by)
-        return F.pmod(F.xxhash64(*keys), F.lit(commit["n_buckets"])).cast("int")
+        return F.pmod(F.xxhash64(*keys), F.lit(n_buckets or self._last_commit()["n_buckets"])).cast("int")
 
     def _last_commit(self) -> dict:
         """Versions have no gaps, so the last is found in logarithmic time without listing them all."""
@@ -124,10 +156,25 @@ class StoredTable:
             self._known_commit = self._commits.read_json(f"{version}.json")
         return self._known_commit
 
-    def _read_buckets(self, commit: dict, buckets: Iterable[str]) -> DataFrame:
-        folders = commit["buckets"]
-        paths = [f"{self.path}/{folders[name]}/bucket={name}" for name in buckets if name in folders]
-        return _read_folders(self.spark, paths, self.schema)
+    def _stacks(self, buckets: Iterable[int]) -> Stacks:
+        stacks = self._last_commit()["stacks"]
+        return {name: stacks.get(name, []) for name in map(str, buckets)}
+
+    def _rows(self, stacks: Stacks) -> DataFrame:
+        return self._newest(stacks).where(~F.col("_is_marker")).select(*self.schema.names)
+
+    def _newest(self, stacks: Stacks) -> DataFrame:
+        """Each key's rows from the newest of these runs that has it. Only the small upper runs are aggregated."""
+
+        def paths(first: int) -> list[str]:
+            return [f"{self.path}/{run}/bucket={bucket}" for bucket, runs in stacks.items() for run, _ in runs[first:]]
+
+        rows = _read_folders(self.spark, paths(0), self._run_schema)
+        if not paths(1):
+            return rows
+        upper = _read_folders(self.spark, paths(1), self._run_schema)
+        rows = rows.join(upper.groupBy(*self.key).agg(F.max("_version").alias("_newest")), self.key, "left")
+        return rows.where("_newest IS NULL OR _version = _newest").drop("_newest")
 
 
 class BatchLog:
@@ -159,5 +206,9 @@ class BatchLog:
         return f"{self._folder.path}/batch-{batch_id}"
 
 
+def _folders(stacks: Stacks) -> set[str]:
+    return {run for runs in stacks.values() for run, _ in runs}
+
+
 def _read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else literal_table(spark, [], schema)

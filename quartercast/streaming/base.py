@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from quartercast.session import default_settings, local_defaults
 from quartercast.workspace import intermediate_tables, materialize
 
-# Remembered rows never expire, so unless the session says otherwise state is kept on disk, and not counted.
+# Remembered ids never expire, so unless the session says otherwise state is kept on disk, and not counted.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,23 +88,22 @@ class FeedJob(ABC):
 class OncePerRowJob(FeedJob):
     """A job for feeds that repeat rows. `handle_new` sees each row once, however late its copy comes.
 
-    The state is an aggregate rather than ``dropDuplicates``, which would shuffle all copies of a row to
-    one task. It keeps the first and last batch time of each distinct row; they are equal if it is new.
+    Rows with the same ``id_column`` are copies, so the state holds nothing but the ids seen.
     """
 
+    id_column: str
+
     @abstractmethod
     def usable(self, feed: DataFrame) -> DataFrame:
-        """The rows and columns that matter. Only these are remembered."""
+        """The rows and columns that matter."""
 
     @abstractmethod
     def handle_new(self, rows: DataFrame, batch_id: int) -> None:
         """Apply the rows that no earlier batch had."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        rows = self.usable(feed)
-        stamped = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns)
-        return stamped.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        return self.usable(feed).dropDuplicates([self.id_column])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Running the batch exactly once and to its end is what commits the state.
-        self.handle_new(materialize(batch.where("_is_new").drop("_is_new")), batch_id)
+        self.handle_new(materialize(batch), batch_id)

@@ -26,6 +26,7 @@ class QuarterAveragesJob(OncePerRowJob):
 
     schema = COMPLETIONS_SCHEMA
     arrival_column = "reported_at"
+    id_column = "completion_id"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -44,11 +44,11 @@ class ExtractIngestJob(FeedJob):
         self._refused.append(batch.join(refusals, "file_id"), batch_id)
 
         accepted = batch.drop("csv_text").join(refusals, "file_id", "left_anti")
-        self._in_force.upsert(accepted, ["file_name"], ["delivered_at", "file_id"])
+        self._in_force.upsert(accepted, ["delivered_at", "file_id"])
         in_force = self._in_force.read_groups(batch.select("file_name").distinct())
         winners = Lookup(in_force.join(batch, "file_id", "left_semi"), ["file_id"])
         prices = winners.join(price_history(loaded, panel=_RECORDS), "inner", spread_by=["record_no"])
-        self._history.replace_groups(prices, winners.table)
+        self._history.replace(prices, winners.table)
 
     def result(self) -> DataFrame:
         return self._history.read()

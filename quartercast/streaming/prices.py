@@ -55,6 +55,8 @@ class ForecastErrorsJob(RevisionJob, OncePerRowJob):
     The issued forecasts are read once, when the job is created.
     """
 
+    id_column = "revision_id"
+
     def __init__(self, spark: SparkSession, folder: str, issued: DataFrame) -> None:
         super().__init__(spark, folder)
         self._issues = Lookup(issues_by_quarter(issued), PRICE_KEY)

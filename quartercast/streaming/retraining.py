@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.config import TreeSettings
 from quartercast.functions.errors import mae
+from quartercast.functions.quarters import quarters_after
 from quartercast.models.base import Predictor
 from quartercast.models.linear import LinearRule
 from quartercast.models.trees import TreeModel, fit_trees
 from quartercast.operators.evaluation import score
 from quartercast.operators.features import LEAK_FREE_FEATURES, leak_free_examples
-from quartercast.operators.revisions import usable_revisions
 from quartercast.panel import QUARTERLY
 from quartercast.plans.upkeep import RevisedPrices
 from quartercast.sources.files import Folder, NewFolder
 from quartercast.sources.stored import BatchLog
 from quartercast.streaming.prices import RevisionJob
-from quartercast.workspace import intermediate_tables, materialize, materialize_counted
+from quartercast.workspace import intermediate_tables, materialize_counted
 
 _SCORES = (
     "batch_id bigint, model_version int, revision_id bigint, region_name string, period_dt date, "
@@ -26,7 +28,7 @@ _SCORES = (
 )
 _DECISIONS = (
     "batch_id bigint, model_version int, n_scored bigint, mae double, baseline_mae double, "
-    "retrained boolean, next_model_version int"
+    "retrained boolean, next_model_version int, stored_before date"
 )
 
 
@@ -36,12 +38,21 @@ class RetrainingJob(RevisionJob):
     If in a batch of at least ``min_rows`` such prices the model's mean error is not below the baseline's,
     a new version is fitted on all prices in force, saved, and used from the next batch on. The swap takes
     effect with the batch's row in the decision log, so a stop in between loses nothing.
+
+    The feed revises the ``stored`` quarter prices, if there are any. So that a backfill never sees the future, a
+    stored quarter comes into force once the feed has got past the quarter after it, in which it is published.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_rows: int = 20, settings: TreeSettings = TreeSettings()
+        self,
+        spark: SparkSession,
+        folder: str,
+        stored: DataFrame | None = None,
+        min_rows: int = 20,
+        settings: TreeSettings = TreeSettings(),
     ) -> None:
         super().__init__(spark, folder)
+        self.stored = stored
         self.min_rows = max(min_rows, 1)
         self.settings = settings
         self._prices = RevisedPrices(spark, f"{folder}/prices")
@@ -50,21 +61,29 @@ class RetrainingJob(RevisionJob):
         self._models = Folder(spark, f"{folder}/models")
         self._loaded: dict[int, TreeModel] = {}
 
-    def initialise(self, quarterly: DataFrame) -> None:
-        """Before the first start, store starting prices and fit version 0 on them.
+    def initialise(self, feed_start: datetime.date | None = None) -> None:
+        """Before the first start, fit version 0 on the stored prices in force at ``feed_start``, by default all.
 
         Without this, or without enough prices, version 0 is the baseline itself.
         """
-        self._prices.load(quarterly)
+        self._load_stored(None, quarters_after(F.lit(feed_start or datetime.date.max), -1))
         self._fit_version(0)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self._decisions.has_batch(batch_id):
             return
-        version = self._version_for(batch_id)
+        version, loaded_before = self._state_before(batch_id)
+        clock = quarters_after(F.max(self.arrival_column), -1)
+        stored_before = batch.agg(F.greatest(clock, F.lit(loaded_before))).first()[0]
+        if stored_before != loaded_before:
+            self._load_stored(loaded_before, F.lit(stored_before))
+
+        # Scores are logged before the batch is applied, since afterwards its prices look like copies.
         labels = {"batch_id": F.lit(batch_id), "model_version": F.lit(version)}
-        scored = score(self._apply(batch), self.model(version)).withColumns(labels)
-        errors = self._scores.append(scored, batch_id).agg(
+        fresh = leak_free_examples(self._prices.preview(batch), QUARTERLY).where("is_new")
+        scored = self._scores.append(score(fresh, self.model(version)).withColumns(labels), batch_id)
+        self._prices.apply(batch)
+        errors = scored.agg(
             F.count("*").alias("n_scored"),
             mae("price", "prediction").alias("mae"),
             mae("price", "baseline").alias("baseline_mae"),
@@ -76,6 +95,7 @@ class RetrainingJob(RevisionJob):
             version += 1
             self._fit_version(version)
         decision = {"retrained": F.lit(behind), "next_model_version": F.lit(version)}
+        decision["stored_before"] = F.lit(stored_before).cast("date")
         self._decisions.append(errors.withColumns({**labels, **decision}), batch_id)
 
     def result(self) -> DataFrame:
@@ -95,15 +115,16 @@ class RetrainingJob(RevisionJob):
                 self._loaded = {version: TreeModel.load(self.spark, f"{self._models.path}/{saved_in}")}
         return self._loaded[version]
 
-    def _version_for(self, batch_id: int) -> int:
-        return self._decisions.read_batch(batch_id - 1).first()["next_model_version"] if batch_id else 0
+    def _state_before(self, batch_id: int) -> tuple[int, datetime.date | None]:
+        """The model version in use, and the quarter before which the stored prices are in force."""
+        if not batch_id:
+            return 0, None
+        return self._decisions.read_batch(batch_id - 1).select("next_model_version", "stored_before").first()
 
-    def _apply(self, batch: DataFrame) -> DataFrame:
-        """Merge the batch in, and return the features of those of its prices that are now in force."""
-        self._prices.apply(batch)
-        messages = materialize(usable_revisions(batch).select("region_name", "revision_id").distinct())
-        touched = self._prices.read(messages.select("region_name").distinct())
-        return leak_free_examples(touched, QUARTERLY).join(messages, messages.columns, "left_semi")
+    def _load_stored(self, first: datetime.date | None, stop: Column) -> None:
+        if self.stored is not None:
+            due = self.stored.where(F.col("period_dt") < stop)
+            self._prices.load(due.where(F.col("period_dt") >= first) if first else due)
 
     def _fit_version(self, version: int) -> None:
         """A version exists once its pointer file does, so a half-saved model is never loaded."""

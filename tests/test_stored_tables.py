@@ -1,10 +1,13 @@
 import datetime
+import random
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from quartercast.config import TABLE_BUCKETS
+from quartercast.config import BUCKET_ROWS
 from quartercast.plans.upkeep import CurrentForecasts, DerivedTable, ExtractPrices, RevisedPrices
+from quartercast.queries.common import quarter_prices, revision_feed
 from quartercast.sources.files import Folder
 from quartercast.sources.stored import BatchLog, StoredTable
 from quartercast.sources.tables import REVISIONS_SCHEMA
@@ -23,23 +26,52 @@ def revisions(spark, *messages):
     return table(spark, rows, REVISIONS_SCHEMA)
 
 
+def rows_written(folder, version: int) -> int:
+    return sum(ds.dataset(run).count_rows() for run in folder.glob(f"version-{version}-*"))
+
+
 @pytest.fixture
 def entries(spark, tmp_path):
-    with settings(spark, {TABLE_BUCKETS.name: "3"}):
-        stored = StoredTable(spark, tmp_path, ENTRIES, ["key"])
-    stored.upsert(table(spark, [(key, 1) for key in range(40)], ENTRIES), ["key"], ["version"])
-    return stored
+    stored = StoredTable(spark, tmp_path, ENTRIES, ["key"])
+    with settings(spark, {BUCKET_ROWS.name: "30"}):
+        stored.replace(table(spark, [(key, 1) for key in range(40)], ENTRIES))
+        yield stored
 
 
-def test_an_update_rewrites_only_its_buckets(spark, tmp_path, entries):
-    entries.upsert(table(spark, [(7, 2), (7, 0)], ENTRIES), ["key"], ["version"])
-    assert len(list(tmp_path.glob("version-2-*/bucket=*"))) == 1
-    with settings(spark, {TABLE_BUCKETS.name: "99"}):
-        reopened = StoredTable(spark, tmp_path, ENTRIES, ["key"])
+def test_an_update_writes_only_its_own_rows(spark, tmp_path, entries):
+    entries.upsert(table(spark, [(7, 2), (7, 0)], ENTRIES), ["version"])
+    assert rows_written(tmp_path, 2) == 1
+    reopened = StoredTable(spark, tmp_path, ENTRIES, ["key"])
     assert_same_rows(reopened.read(), [(key, 2 if key == 7 else 1) for key in range(40)])
     assert tuples(reopened.read_groups(table(spark, [(7,)], "key int"))) == [(7, 2)]
 
 
+def test_twenty_revisions_cost_a_large_table_twenty_rows(spark, data_root, tmp_path):
+    prices = RevisedPrices(spark, tmp_path)
+    prices.load(quarter_prices(spark, data_root / "sf0.1"))
+    prices.apply(revision_feed(spark, data_root / "sf0.1").limit(20))
+    assert 0 < rows_written(tmp_path, 2) <= 20 < rows_written(tmp_path, 1) / 100
+
+
+def test_many_updates_keep_the_table_right_while_buckets_divide_and_old_versions_go(spark, tmp_path, entries):
+    rng, expected = random.Random(1), dict.fromkeys(range(40), 1)
+    for version, n_keys in enumerate([2, 2, 9, 150, 3, 20, 150, 1], 2):
+        changed, removed = rng.sample(range(200), n_keys), rng.sample(sorted(expected), 3)
+        expected = {key: expected[key] for key in expected if key not in removed} | dict.fromkeys(changed, version)
+        rows = table(spark, [(key, version) for key in changed], ENTRIES)
+        entries.replace(rows, table(spark, zip(removed), "key int"))
+        assert_same_rows(entries.read(), expected.items())
+    assert len({path.name for path in tmp_path.glob("version-*/bucket=*")}) > 3
+    assert not list(tmp_path.glob("version-[1234]-*"))
+
+
+def test_a_job_lists_the_folders_of_earlier_jobs_but_leaves_them(spark, tmp_path, entries):
+    later_job = StoredTable(spark, tmp_path, ENTRIES, ["key"])
+    for version in range(2, 6):
+        later_job.replace(table(spark, [(key, version) for key in range(40)], ENTRIES))
+    assert [path.split("/version-")[1][0] for path in later_job.superseded()] == ["1", "3", "4"]
+
+
 def test_a_stopped_update_leaves_the_earlier_table(spark, entries, monkeypatch):
     newer = table(spark, [(key, 2) for key in range(40)], ENTRIES)
 
@@ -48,14 +80,14 @@ def test_a_stopped_update_leaves_the_earlier_table(spark, entries, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "publish_json", stop)
-        entries.replace_groups(newer)
+        entries.replace(newer)
     assert_same_rows(entries.read(), [(key, 1) for key in range(40)])
-    entries.replace_groups(newer)
+    entries.replace(newer)
     assert_same_rows(entries.read(), newer)
 
 
 def test_groups_can_be_replaced_by_nothing(spark, entries):
-    entries.replace_groups(table(spark, [], ENTRIES), entries.read().select("key"))
+    entries.replace(table(spark, [], ENTRIES), entries.read().select("key"))
     assert entries.read().isEmpty()
 
 

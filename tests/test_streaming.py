@@ -4,12 +4,14 @@ import datetime
 import random
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quartercast.config import TreeSettings
 from quartercast.models.linear import BLEND
+from quartercast.plans.upkeep import RevisedPrices
 from quartercast.queries import streams_sql
 from quartercast.queries.streams import stream_extract_ingest
 from quartercast.sources.tables import REVISIONS_SCHEMA, read_table
@@ -109,11 +111,14 @@ def test_the_model_is_replaced_once_it_falls_behind(spark, tmp_path):
         rows = [(100 * t + n, name, quarter(t), price(t), False, *times) for n, name in enumerate([*regions, None])]
         return arrow_table([*rows, rows[0]], REVISIONS_SCHEMA)
 
-    new_job = partial(RetrainingJob, spark, settings=TreeSettings(n_trees=1))
-    new_job(tmp_path / "job").initialise(history_of(spark, {name: list(map(seasonal, range(9))) for name in regions}))
+    stored = history_of(spark, {name: list(map(seasonal, range(9))) for name in regions})
+    new_job = partial(RetrainingJob, spark, stored=stored, settings=TreeSettings(n_trees=1))
+    new_job(tmp_path / "job").initialise()
     # The first batch keeps to the seasons. In the second, prices stay high instead of falling.
     job = run_with_a_stop(new_job, releases(9, seasonal), releases(10, lambda t: 141.0), tmp_path)
-    pq.write_table(releases(11, lambda t: 142.0)[:5], tmp_path / "landing" / "third.parquet")
+    late_copies = releases(10, lambda t: 141.0)
+    third = pa.concat_tables([releases(11, lambda t: 142.0)[:5], late_copies])
+    pq.write_table(third, tmp_path / "landing" / "third.parquet")
     job.catch_up(tmp_path / "landing")
 
     decisions = job.result().select("batch_id", "model_version", "n_scored", "retrained", "next_model_version")
@@ -127,3 +132,14 @@ def test_without_starting_prices_the_first_model_is_learned_from_the_feed(spark,
     (decision,) = job.replay(read_table(spark, odd_dir, "price_revisions"), n_runs=1).collect()
     assert decision.mae == decision.baseline_mae
     assert decision.retrained
+
+
+def test_stored_quarters_come_into_force_as_the_feed_passes_them(spark, tmp_path):
+    job = RetrainingJob(spark, tmp_path, history_of(spark, {"A": [1.0] * 12}))
+    job.initialise(quarter(3))
+    in_force = [RevisedPrices(spark, tmp_path / "prices").read().count()]
+    for batch_id, now in enumerate([7, 13]):
+        times = [datetime.datetime.combine(quarter(now), datetime.time())] * 2
+        job.handle(table(spark, [(now, None, quarter(0), 1.0, False, *times)], REVISIONS_SCHEMA), batch_id)
+        in_force.append(RevisedPrices(spark, tmp_path / "prices").read().count())
+    assert in_force == [2, 6, 12]
