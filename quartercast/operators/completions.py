@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.cells import all_present
 from quartercast.functions.quarters import quarter_label, quarter_start, quarters_after
+from quartercast.operators.lookup import Lookup
 
 AREA_QUARTER = ("region_code", "period_dt")
 MEASURES = ("price", "advance", "income")
@@ -53,6 +54,32 @@ def price_quartiles(completions: DataFrame) -> DataFrame:
     return _once_each(completions, "price").groupBy(*AREA_QUARTER).agg(counted, *quartiles)
 
 
+def project_loans(completions: DataFrame, series: DataFrame) -> DataFrame:
+    """Per area and forecast step: its loans, their homes' worth, and how many exceed it by how much.
+
+    ``series`` holds each area's ``prices`` and forecast ``steps``. A home moves with its area from the last price
+    before its purchase, and loans without such a price are left out. Advances are never repaid.
+    """
+    loans = _once_each(completions, "completed_on", "price", "advance").where(F.col("advance") > 0).drop("period_dt")
+    areas = Lookup(series.select("region_code", "prices", "steps"), ["region_code"])
+    known_then = F.filter("prices", lambda known: known["period_dt"] <= F.col("completed_on"))
+    advance, worth = F.col("advance"), F.col("price") * F.col("yhat") / F.col("base")
+    return (
+        areas.join(loans, "inner", spread_by=["completion_id"])
+        .withColumn("base", F.try_element_at(known_then, F.lit(-1))["price"])
+        .select("*", F.inline("steps"))
+        .where(F.col("base").isNotNull() & (F.col("period_dt") > F.col("completed_on")))
+        .groupBy("region_code", "step", "period_dt")
+        .agg(
+            F.count("*").alias("n_loans"),
+            F.sum(advance).alias("total_advance"),
+            F.sum(worth).alias("total_value"),
+            F.count_if(advance > worth).alias("n_underwater"),
+            F.sum(F.greatest(advance - worth, F.lit(0.0))).alias("shortfall"),
+        )
+    )
+
+
 def quarter_totals(usable: DataFrame) -> DataFrame:
     """Counts and exact sums per area and quarter, which add up across batches. Late reports are only counted."""
     deadline = F.date_add(quarters_after("period_dt", 1), REPORTING_DAYS)

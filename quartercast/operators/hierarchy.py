@@ -5,17 +5,16 @@ The register is not trusted to be a tree: a parent may be unlisted, the area its
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.config import HORIZON_QUARTERS
+from quartercast.functions.quarters import quarters_after
+from quartercast.operators.forecast import add_future_quarters
 from quartercast.operators.lookup import Lookup
-from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize, materialize_measured
 
 _AREA_QUARTER = ["region_code", "period_dt"]
-_CHILD_COLUMNS = "parent_code string, period_dt date, dwellings bigint, _estimate double, _give double"
 
 
 def parent_chains(areas: DataFrame) -> DataFrame:
@@ -50,6 +49,53 @@ def forecasts_by_area(areas: DataFrame, forecast: DataFrame) -> DataFrame:
     return matched.select(*areas.columns, F.inline("_steps"))
 
 
+def series_by_area(areas: DataFrame, quarterly: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each area with the positive ``prices`` and the forecast ``steps`` of its name, as arrays in time order."""
+    rows = quarterly.where(F.col("price") > 0).unionByName(forecast, allowMissingColumns=True)
+    price = F.when(F.col("step").isNull(), F.struct("period_dt", "price"))
+    step = F.when(F.col("step").isNotNull(), F.struct("period_dt", "step", "yhat"))
+    series = rows.groupBy("region_name").agg(
+        F.sort_array(F.collect_list(price)).alias("prices"), F.sort_array(F.collect_list(step)).alias("steps")
+    )
+    return Lookup(series, ["region_name"]).join(areas, "inner", spread_by=["region_code"])
+
+
+def follow_larger_areas(
+    areas: DataFrame, quarterly: DataFrame, forecast: DataFrame, horizon: int = HORIZON_QUARTERS
+) -> DataFrame:
+    """Forecast the areas that have a positive price but no forecast, by letting their last one follow a donor.
+
+    The donor is the nearest ancestor whose prices and forecast are positive from that quarter to the end of the
+    horizon. Without one, the price stays as it is.
+    """
+    series = materialize(series_by_area(areas, quarterly, forecast))
+    last = F.element_at("prices", -1)
+    short = series.where("size(steps) = 0").select(
+        "region_code", "parent_code", last["period_dt"].alias("origin_dt"), last["price"].alias("last_price")
+    )
+    ahead = F.transform("steps", lambda step: F.struct(step["period_dt"], step["yhat"].alias("price")))
+    paths = series.select(F.col("region_code").alias("donor_code"), F.concat("prices", ahead).alias("path"))
+
+    ancestors = Lookup(parent_chains(areas).toDF("parent_code", "chain"), ["parent_code"])
+    offers = ancestors.join(short, "inner", ["region_code"]).select(
+        "region_code", "origin_dt", F.posexplode("chain").alias("distance", "donor_code")
+    )
+    span = (F.col("origin_dt"), quarters_after("origin_dt", horizon))
+    needed = F.filter("path", lambda point: point["period_dt"].between(*span) & (point["price"] > 0))
+    donors = (
+        Lookup(paths, ["donor_code"])
+        .join(offers, "inner", spread_by=["region_code"])
+        .withColumn("path", needed["price"])
+        .where(F.size("path") == horizon + 1)
+        .groupBy("region_code")
+        .agg(F.min_by("donor_code", "distance").alias("donor_code"), F.min_by("path", "distance").alias("path"))
+    )
+    followed = F.col("last_price") * F.get("path", F.col("step")) / F.get("path", 0)
+    return add_future_quarters(short.join(donors, "region_code", "left"), horizon).select(
+        "region_code", "step", "period_dt", "last_price", "donor_code", F.coalesce(followed, "last_price").alias("yhat")
+    )
+
+
 def roll_up(areas: DataFrame, forecast: DataFrame) -> DataFrame:
     """For each ancestor the dwelling-weighted mean forecast of the leaves below it, beside its own.
 
@@ -76,7 +122,7 @@ def roll_up(areas: DataFrame, forecast: DataFrame) -> DataFrame:
 
 
 def as_forest(areas: DataFrame) -> DataFrame:
-    """Make the register a set of trees, and add a ``depth`` that rises by one from parent to child.
+    """Make the register a set of trees.
 
     An area whose parent is unlisted becomes a root, and so does the smallest code of each cycle.
     """
@@ -85,78 +131,4 @@ def as_forest(areas: DataFrame) -> DataFrame:
     code = F.col("region_code")
     # An area that is among its own ancestors lies on a cycle, and those ancestors are the cycle.
     is_root = F.col("_ancestors").isNull() | (F.array_min("_ancestors") == code)
-    forest = materialize(linked.withColumn("parent_code", F.when(~is_root, F.col("parent_code"))).drop("_ancestors"))
-
-    depths = parent_chains(forest).select(code.alias("parent_code"), F.size("chain").alias("depth"))
-    placed = Lookup(depths, ["parent_code"]).join(forest, "left", spread_by=["region_code"])
-    return placed.select(*areas.columns, F.coalesce("depth", F.lit(0)).alias("depth"))
-
-
-def reconcile(areas: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Make each parent's forecast the dwelling-weighted mean of its children's, with least squared change.
-
-    On a tree the exact solution takes two sweeps. Going up, each area blends its own forecast with its
-    children's mean according to how much each can give way. Going down, whatever an area had to move is
-    shared among its children in the same proportion.
-
-    A child without dwellings does not count towards its parent. A parent without a forecast of its own
-    takes its children's mean.
-    """
-    forest, shape = materialize_measured(as_forest(areas), depth=F.max("depth"))
-    own = materialize(forecasts_by_area(forest, forecast).select(*_AREA_QUARTER, "depth", "yhat"))
-
-    levels: list[DataFrame] = []
-    level = literal_table(areas.sparkSession, [], _CHILD_COLUMNS)
-    for depth in range(shape["depth"] or 0, -1, -1):
-        here = F.col("depth") == depth
-        level = materialize(_blend_up(forest.where(here), own.where(here).drop("depth"), children=level))
-        levels.insert(0, level)
-
-    settled = [levels[0].withColumn("reconciled_yhat", F.col("_estimate"))]
-    for level in levels[1:]:
-        settled.append(_share_down(level, settled[-1]))
-    return reduce(DataFrame.unionByName, settled).select(
-        *_AREA_QUARTER,
-        "region_name",
-        "area_level",
-        "parent_code",
-        "dwellings",
-        "n_children",
-        F.col("yhat").alias("base_yhat"),
-        "reconciled_yhat",
-        (F.col("reconciled_yhat") - F.col("yhat")).alias("adjustment"),
-    )
-
-
-def _blend_up(areas: DataFrame, own: DataFrame, children: DataFrame) -> DataFrame:
-    """Each area's best value given its subtree, and its ``_give``: moving it by d costs d squared over that."""
-    weight = F.col("dwellings").cast("double")
-    below = (
-        children.where(F.col("parent_code").isNotNull() & (weight > 0))
-        .groupBy(F.col("parent_code").alias("region_code"), "period_dt")
-        .agg(
-            F.count("*").alias("n_children"),
-            F.sum(weight).alias("_below_weight"),
-            (F.sum(weight * F.col("_estimate")) / F.sum(weight)).alias("_below_mean"),
-            (F.sum(weight**2 * F.col("_give")) / F.sum(weight) ** 2).alias("_below_give"),
-        )
-    )
-    yhat, mean, give = F.col("yhat"), F.col("_below_mean"), F.col("_below_give")
-    blended = {
-        "n_children": F.coalesce("n_children", F.lit(0)),
-        "_estimate": F.coalesce((yhat * give + mean) / (give + 1), yhat, mean),
-        "_give": F.when(yhat.isNull(), give).otherwise(F.coalesce(give / (give + 1), F.lit(1.0))),
-    }
-    return own.join(below, _AREA_QUARTER, "full").withColumns(blended).join(areas, "region_code")
-
-
-def _share_down(children: DataFrame, parents: DataFrame) -> DataFrame:
-    shortfall = F.col("reconciled_yhat") - F.col("_below_mean")
-    pulls = parents.where(F.col("n_children") > 0).select(
-        F.col("region_code").alias("parent_code"),
-        "period_dt",
-        (shortfall / (F.col("_below_give") * F.col("_below_weight"))).alias("_pull"),
-    )
-    share = F.when(F.col("dwellings") > 0, F.col("_pull") * F.col("dwellings") * F.col("_give"))
-    pulled = Lookup(pulls, ["parent_code", "period_dt"]).join(children, "left", spread_by=["region_code"])
-    return pulled.withColumn("reconciled_yhat", F.col("_estimate") + F.coalesce(share, F.lit(0.0))).drop("_pull")
+    return linked.withColumn("parent_code", F.when(~is_root, F.col("parent_code"))).select(*areas.columns)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.models.linear import BLEND
-from quartercast.operators.completions import build_extract, price_quartiles
+from quartercast.operators.completions import build_extract, price_quartiles, project_loans
 from quartercast.operators.forecast import forecast_series
-from quartercast.operators.hierarchy import reconcile, roll_up
+from quartercast.operators.hierarchy import follow_larger_areas, roll_up, series_by_area
 from quartercast.operators.linkage import link_names, under_current_names
 from quartercast.operators.quarterly import last_loaded_per_quarter
+from quartercast.operators.reconciliation import reconcile
 from quartercast.panel import QUARTERLY
-from quartercast.queries.common import stored_history
+from quartercast.queries.common import quarter_prices, stored_history
 from quartercast.sources.csv import write_extract
 from quartercast.sources.tables import read_table
 from quartercast.workspace import fresh_path, materialize
@@ -51,3 +52,16 @@ def forecast_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All areas' forecasts, changed as little as possible so that every parent agrees with its children."""
     forecast = forecast_series(stored_history(spark, data_dir), BLEND)
     return reconcile(read_table(spark, data_dir, "area_register"), forecast)
+
+
+def short_series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve quarters for the areas that cannot be forecast, whose last price follows the nearest larger area."""
+    forecast = forecast_series(stored_history(spark, data_dir), BLEND)
+    return follow_larger_areas(read_table(spark, data_dir, "area_register"), quarter_prices(spark, data_dir), forecast)
+
+
+def loan_book_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mortgaged home revalued along its area's forecast, with the loans that would exceed their home's worth."""
+    forecast = forecast_series(stored_history(spark, data_dir), BLEND)
+    series = series_by_area(read_table(spark, data_dir, "area_register"), quarter_prices(spark, data_dir), forecast)
+    return project_loans(read_table(spark, data_dir, "mortgage_completions"), series)

@@ -2,6 +2,7 @@
 
 from quartercast.queries.common_sql import (
     HISTORY_FORECAST,
+    QUARTER_PRICES,
     USABLE_COMPLETIONS,
     blend_forecast_from,
     origins_of,
@@ -54,3 +55,42 @@ WITH RECURSIVE own AS (
 )
 SELECT region_code, period_dt, area.area_level, n_leaves, rolled_yhat, yhat AS own_yhat
 FROM rolled JOIN area_register area USING (region_code) LEFT JOIN own USING (region_code, period_dt)"""
+
+SHORT_SERIES_FORECAST = f"""
+WITH RECURSIVE forecast AS ({HISTORY_FORECAST}), prices AS ({QUARTER_PRICES}), paths AS (
+    SELECT region_code AS donor_code, period_dt, price
+    FROM (FROM prices UNION ALL SELECT region_name, period_dt, yhat FROM forecast)
+    JOIN area_register USING (region_name) WHERE price > 0
+), short AS (
+    SELECT region_code, parent_code, max(period_dt) AS origin_dt, arg_max(price, period_dt) AS last_price
+    FROM area_register JOIN prices USING (region_name) ANTI JOIN forecast USING (region_name)
+    WHERE price > 0 GROUP BY ALL
+), above AS (
+    SELECT region_code AS area, origin_dt, parent_code AS donor_code, [region_code] AS visited FROM short
+    UNION ALL
+    SELECT area, origin_dt, parent_code, list_append(visited, donor_code)
+    FROM above JOIN area_register ON region_code = donor_code WHERE NOT list_contains(visited, donor_code)
+), donors AS (
+    SELECT area AS region_code, donor_code, list(price ORDER BY period_dt) AS path
+    FROM above JOIN paths USING (donor_code) WHERE period_dt BETWEEN origin_dt AND {quarter_of("origin_dt", "12")}
+    GROUP BY area, donor_code, visited HAVING count(*) = 13
+    QUALIFY row_number() OVER (PARTITION BY area ORDER BY len(visited)) = 1
+)
+SELECT region_code, step::INT AS step, {quarter_of("origin_dt", "step")} AS period_dt, last_price, donor_code,
+    coalesce(last_price * path[step + 1] / path[1], last_price) AS yhat
+FROM short LEFT JOIN donors USING (region_code), range(1, 13) steps(step)"""
+
+LOAN_BOOK_PROJECTION = f"""
+WITH loans AS (
+    SELECT region_code, loan.region_name, completed_on, loan.price, advance, known.price AS base
+    FROM (FROM ({USABLE_COMPLETIONS}) JOIN area_register USING (region_code) WHERE advance > 0) loan
+    ASOF JOIN (FROM ({QUARTER_PRICES}) WHERE price > 0) known
+        ON known.region_name = loan.region_name AND completed_on >= known.period_dt
+), revalued AS (
+    SELECT *, price * yhat / base AS worth
+    FROM loans JOIN ({HISTORY_FORECAST}) USING (region_name) WHERE period_dt > completed_on
+)
+SELECT region_code, step, period_dt, count(*) AS n_loans, sum(advance)::BIGINT AS total_advance,
+    sum(worth) AS total_value, count(*) FILTER (advance > worth) AS n_underwater,
+    sum(greatest(advance - worth, 0)) AS shortfall
+FROM revalued GROUP BY ALL"""

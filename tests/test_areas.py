@@ -3,8 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from quartercast.operators.hierarchy import parent_chains, reconcile
+from quartercast.operators.hierarchy import parent_chains
 from quartercast.operators.linkage import connected_components
+from quartercast.operators.reconciliation import reconcile
 from quartercast.queries.areas import forecast_reconciliation
 from tests.support import assert_same_rows, quarter, table, tuples
 
@@ -58,6 +59,27 @@ def test_reconciliation_is_the_least_squares_solution(spark):
     assert_same_rows(reconciled, [(code, own.get(code), weights @ solution) for code, weights in mix.items()])
 
 
+def test_a_chain_of_two_hundred_areas_is_reconciled_in_few_passes(spark):
+    rng, depth = random.Random(6), 200
+    parents = {n: n - 1 for n in range(depth)} | {depth + n: rng.randrange(depth) for n in range(30)}
+    homes, own = ({n: rng.randint(1, 99) for n in parents} for _ in range(2))
+    areas = table(spark, [(str(n), str(n), str(parents[n]), "", homes[n]) for n in parents], AREAS)
+    forecast = table(spark, [(str(n), quarter(0), float(own[n])) for n in parents], FORECAST)
+
+    leaves = [n for n in parents if n not in parents.values()]
+    mix = dict(zip(leaves, np.eye(len(leaves))))
+    for parent in sorted(set(parents) - set(leaves), reverse=True):
+        children = [n for n in parents if parents[n] == parent]
+        mix[parent] = np.average([mix[n] for n in children], 0, [homes[n] for n in children])
+    solution = np.linalg.lstsq([mix[n] for n in own], list(own.values()), rcond=None)[0]
+
+    spark.sparkContext.setJobGroup("chain", "")
+    reconciled = tuples(reconcile(areas, forecast).select("region_code", "reconciled_yhat"))
+    spark.sparkContext.setJobGroup("", "")
+    assert_same_rows(reconciled, [(str(n), weights @ solution) for n, weights in mix.items()])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < depth
+
+
 def test_reconciled_parents_agree_with_their_children(spark, data_root):
     rows = forecast_reconciliation(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
     reconciled = rows.set_index(["region_code", "period_dt"]).reconciled_yhat
