@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from quartercast.config import ForecastConfig, TreeSettings
+from quartercast.config import FeatureSpec, ForecastConfig, TreeSettings
 from quartercast.plans.forecast_job import ForecastRun, run_forecast
 from quartercast.session import start_session
 
@@ -28,17 +28,21 @@ def parse_options(argv: Sequence[str] | None = None) -> argparse.Namespace:
     add("--holdout-rows", type=int, default=ForecastConfig.holdout_rows, help="test rows per region")
     add("--trees", type=int, default=TreeSettings.n_trees, help="size of the ensemble")
     add("--learning-rate", type=float, default=TreeSettings.learning_rate, help="weight of each tree")
+    add("--lags", type=int, nargs="+", default=FeatureSpec.lags, help="how many rows back the model looks")
+    add("--mean-over", type=int, default=FeatureSpec.mean_over, help="rows in the trailing mean")
+    add("--one-hot", action="store_true", help="give the model one indicator per region, not the region's mean price")
+    add("--source-headers", action="store_true", help="head the outputs like the extracts")
     add("--leak-free", action="store_true", help="train on the growth input that forecasting uses")
     add("--strict", action="store_true", help="stop if any input file is refused")
     return parser.parse_args(argv)
 
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> ForecastRun:
-    trees = TreeSettings(n_trees=options.trees, learning_rate=options.learning_rate)
-    config = ForecastConfig(options.horizon, options.holdout_rows, options.leak_free, trees)
-    return run_forecast(
-        spark, options.input, options.output_dir, options.reports_dir, options.region, config, options.strict
-    )
+    trees = TreeSettings(options.trees, options.learning_rate, series_input="indicators" if options.one_hot else "mean")
+    features = FeatureSpec(tuple(options.lags), options.mean_over)
+    config = ForecastConfig(options.horizon, options.holdout_rows, options.leak_free, trees, features)
+    folders = (options.input, options.output_dir, options.reports_dir)
+    return run_forecast(spark, *folders, options.region, config, options.strict, options.source_headers)
 
 
 def describe(run: ForecastRun) -> str:

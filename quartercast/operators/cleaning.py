@@ -105,6 +105,8 @@ def load_extract(
     # Parsing already copes with padding and with every marker that cannot be taken for a number.
     as_they_are = [file_key, panel.date, *(() if re.search("[0-9]", "".join(markers)) else AMOUNTS)]
     text = blank_markers(trim_text(accepted, as_they_are), markers, as_they_are)
+    for name in (name for name, kind in raw.dtypes if kind == "map<string,string>"):
+        text = text.withColumn(name, F.transform_values(named(name), lambda _, cell: clean_text(cell, markers)))
     return Screened(parse_numbers(parse_dates(text, panel.date)), refused.table)
 
 
@@ -128,7 +130,7 @@ def stack_segments(
     prices = [F.col(column).alias(segment) for segment, column in segments.items()]
     return (
         _with_numeric(require_columns(loaded, segments.values()), list(segments.values()))
-        .unpivot([*panel.load_order, *IDENTIFIERS], prices, "segment", "price")
+        .unpivot(list(dict.fromkeys([*panel.load_order, *IDENTIFIERS])), prices, "segment", "price")
         .where(is_finite("price"))
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quartercast.operators.skew import PROBES_PER_BLOCK, probe_blocks
-from quartercast.workspace import materialize
+from quartercast.workspace import checkpoint, materialize
 
 _BLOCK = "_block"
 _LOSSLESS_JSON = {
@@ -82,6 +82,10 @@ class OrderedGroups:
         """Add columns or drop rows. `shift` must come before any step that drops rows."""
         return replace(self, rows=step(self.rows))
 
+    def checkpointed(self) -> OrderedGroups:
+        """Compute the rows once for several uses, keeping their blocks and their order."""
+        return replace(self, rows=checkpoint(self.rows), shifted=False)
+
     def shift(self, value: Column | str, offsets: Mapping[str, int], sort_groups: bool = False) -> OrderedGroups:
         """Add, for each name, ``value`` from that many rows earlier, or later if the number is negative.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.quarters import quarter_start, quarters_after, quarters_between
 from quartercast.operators.features import add_quarter_frames
+from quartercast.operators.ordered import newest_per_key
 from quartercast.panel import HISTORY, QUARTERLY, Panel
 
 
@@ -19,6 +20,12 @@ def last_loaded_per_quarter(history: DataFrame, panel: Panel = HISTORY) -> DataF
     return _by_quarter(history, panel).agg(F.max_by(panel.value, _load_position(panel)).alias(panel.value))
 
 
+def last_loaded_rows(history: DataFrame, panel: Panel = HISTORY) -> DataFrame:
+    """The whole rows behind `last_loaded_per_quarter`, with their own dates."""
+    dated = panel.observed(history).withColumn("_quarter", quarter_start(panel.date))
+    return newest_per_key(dated, [*panel.keys, "_quarter"], panel.load_order).drop("_quarter")
+
+
 def mean_per_quarter(events: DataFrame, panel: Panel) -> DataFrame:
     """For each series and quarter the mean of its finite values, dated at the quarter's start."""
     return _by_quarter(events, panel).agg(F.avg(panel.value).alias(panel.value))

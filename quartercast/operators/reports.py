@@ -31,6 +31,12 @@ def scatter_table(scored: DataFrame, panel: Panel = HISTORY) -> DataFrame:
     return pairs.withColumns({name: F.lit(axis[name]).cast("double") for name in ("axis_low", "axis_high")})
 
 
+def beside_each_row(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Repeat the columns of a one-row ``summary`` in every row."""
+    values = summary.first()
+    return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in summary.schema})
+
+
 def choose_region(history: DataFrame, wanted: str | None, panel: Panel = HISTORY) -> str | None:
     """The wanted region if the history has it, otherwise the first in code point order."""
     name = F.col("region_name")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from quartercast.config import ForecastConfig
 from quartercast.operators.cleaning import price_history
 from quartercast.operators.explanation import rank_importance, shuffle_importance
-from quartercast.operators.features import add_time_features, sort_by_series
+from quartercast.operators.features import series_with_features
 from quartercast.operators.forecast import forecast_series
-from quartercast.operators.holdout import split_history
+from quartercast.operators.holdout import split_series
 from quartercast.operators.quarterly import last_dates
 from quartercast.operators.reports import choose_region, scatter_table, timeline
 from quartercast.panel import Panel
@@ -20,21 +20,19 @@ from quartercast.plans.inputs import input_panel, read_extract
 from quartercast.plans.reporting import accepted_rows, report, write_forecast
 from quartercast.plans.training import Examples, Training, train
 from quartercast.session import concurrently
-from quartercast.sources.csv import write_csv
+from quartercast.sources.csv import SOURCE_HEADERS, write_csv
 from quartercast.workspace import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
-class ForecastRun:
-    """Everything that a run produced.
+class HistoryRun:
+    """Everything that was made from a clean history.
 
     ``features`` and ``forecast`` are scans of the written outputs. ``summary`` is one row with the holdout
     metrics, the size of the forecast and the last date of the stalest series.
     """
 
     config: ForecastConfig
-    extract: DataFrame
-    refusals: DataFrame
     history: DataFrame
     features: DataFrame
     training: Training
@@ -46,6 +44,14 @@ class ForecastRun:
     timeline_region: str
 
 
+@dataclass(frozen=True)
+class ForecastRun(HistoryRun):
+    """A `HistoryRun` with the loaded ``extract`` that it started from and the ``refusals`` of input files."""
+
+    extract: DataFrame
+    refusals: DataFrame
+
+
 def run_forecast(
     spark: SparkSession,
     input_path: str,
@@ -54,6 +60,7 @@ def run_forecast(
     region: str | None = None,
     config: ForecastConfig = ForecastConfig(),
     strict: bool = False,
+    source_headers: bool = False,
 ) -> ForecastRun:
     """Clean the input, train and evaluate one model for all regions, and forecast each of them.
 
@@ -61,20 +68,42 @@ def run_forecast(
     ``summary``, ``actual_vs_predicted``, ``importances`` and the ``timeline`` of ``region``, or of the
     first region if that one is unknown. Each is a CSV folder that replaces the one of an earlier run.
 
-    Refused files are left out. They stop the run if ``strict`` is set or nothing else is left.
+    Refused files are left out. They stop the run if ``strict`` is set or nothing else is left. With
+    ``source_headers`` the three outputs are headed like the extracts, and have no columns for the load order.
     """
     extract, panel = read_extract(spark, input_path), input_panel(input_path)
     history, n_prices = materialize_counted(price_history(extract.rows, panel=panel))
     accepted_rows(extract, reports_dir, strict=strict or not n_prices)
-    examples = Examples.of(split_history(history, panel, config.holdout_rows), panel)
+    made = run_on_history(history, panel, output_dir, reports_dir, region, config, source_headers)
+    return ForecastRun(**vars(made), extract=extract.rows, refusals=extract.refusals)
+
+
+def run_on_history(
+    history: DataFrame,
+    panel: Panel,
+    output_dir: str,
+    reports_dir: str,
+    region: str | None = None,
+    config: ForecastConfig = ForecastConfig(),
+    source_headers: bool = False,
+) -> HistoryRun:
+    """`run_forecast` from a clean and stored history onwards.
+
+    The features are computed once, in order. The written history and the holdout split both derive from them.
+    """
+    spark, spec = history.sparkSession, config.features
+    series = series_with_features(history, panel, spec, sort=True).checkpointed()
+    examples = Examples.of(split_series(series, panel, config.holdout_rows, spec), panel, spec)
     examples.require_both_sides()
 
+    headers = SOURCE_HEADERS if source_headers else None
+    in_order = series.result().drop(*(panel.load_order if source_headers else ()))
     training, timeline_region, features, _ = concurrently(
         spark,
         lambda: train(examples, config),
         lambda: choose_region(history, region, panel),
-        lambda: write_csv(add_time_features(history, panel, sort=True), f"{output_dir}/features"),
-        lambda: write_csv(sort_by_series(history, panel), f"{output_dir}/history"),
+        lambda: write_csv(in_order, f"{output_dir}/features", headers),
+        lambda: write_csv(in_order.drop(*spec.names()), f"{output_dir}/history", headers),
     )
     steps = materialize(forecast_series(history, training.model, panel, config.horizon))
 
@@ -83,16 +112,14 @@ def run_forecast(
     details = _add_texts(summary, forecast=forecast_path, requested_region=region, timeline_region=timeline_region)
     forecast, *_ = concurrently(
         spark,
-        lambda: write_forecast(steps, forecast_path),
+        lambda: write_forecast(steps, forecast_path, headers=headers),
         lambda: report(_importances(training, panel), reports_dir, "importances"),
         lambda: report(_timeline_of(timeline_region, history, steps, panel), reports_dir, "timeline"),
         lambda: report(scatter_table(training.holdout, panel), reports_dir, "actual_vs_predicted"),
         lambda: report(details, reports_dir, "summary"),
     )
-    return ForecastRun(
+    return HistoryRun(
         config=config,
-        extract=extract.rows,
-        refusals=extract.refusals,
         history=history,
         features=features,
         training=training,
@@ -106,7 +133,7 @@ def run_forecast(
 
 
 def _importances(training: Training, panel: Panel) -> DataFrame:
-    return rank_importance(shuffle_importance(training.holdout, training.model, training.model.inputs.features, panel))
+    return rank_importance(shuffle_importance(training.holdout, training.model, training.model.features, panel))
 
 
 def _timeline_of(region: str, history: DataFrame, steps: DataFrame, panel: Panel) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened, load_extract
 from quartercast.panel import EXTRACT, Panel, require_columns
-from quartercast.sources.csv import EXTRACT_HEADERS
+from quartercast.sources.csv import EXTRACT_HEADERS, SEGMENT_HEADERS
 from quartercast.sources.deliveries import read_delivery_folder
 
 CSV_FILES = Panel(load_order=("source_file", "record_no"))
@@ -22,10 +23,13 @@ def input_panel(input_path: str) -> Panel:
 def read_extract(spark: SparkSession, input_path: str, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
     """The trimmed and typed records of an input, without the files that are broken or have bad dates.
 
-    For CSV files, ``headers`` maps each column to read to its header.
+    For CSV files, ``headers`` maps each column to read to its header. All other columns are kept by their headers
+    in the map ``further_cells``, and the prices of the market segments also get columns of their own.
     """
     if input_panel(input_path) is EXTRACT:
         return load_extract(require_columns(spark.read.parquet(str(input_path)), REQUIRED_COLUMNS))
-    raw, unreadable = read_delivery_folder(spark, input_path, headers)
+    raw, unreadable = read_delivery_folder(spark, input_path, headers, further=True)
     loaded, misdated = load_extract(raw, panel=CSV_FILES)
-    return Screened(loaded, unreadable.unionByName(misdated))
+    further = F.col("further_cells")
+    segments = {name: further[header] for name, header in SEGMENT_HEADERS.items() if name not in headers}
+    return Screened(loaded.withColumns(segments), unreadable.unionByName(misdated))

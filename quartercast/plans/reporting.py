@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ log = logging.getLogger(__name__)
 _ROWS_IN_MESSAGES = 20
 
 
-def write_forecast(forecast: DataFrame, path: str, segment: str = ALL_DWELLINGS) -> DataFrame:
+def write_forecast(
+    forecast: DataFrame, path: str, segment: str = ALL_DWELLINGS, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write date, region, segment and ``yhat`` as CSV in region and date order, and return its scan."""
     published = forecast.select("period_dt", "region_name", F.lit(segment).alias("segment"), "yhat")
-    return write_csv(sort_by_series(published, QUARTERLY), path)
+    return write_csv(sort_by_series(published, QUARTERLY), path, headers)
 
 
 def report(table: DataFrame, reports_dir: str, name: str) -> DataFrame:

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from quartercast.config import ForecastConfig
 from quartercast.operators.forecast import add_last_price, forecast_from, latest_origins
-from quartercast.operators.holdout import split_history
+from quartercast.operators.reports import beside_each_row
 from quartercast.panel import EXTRACT, Panel
 from quartercast.plans.reporting import report, write_forecast
-from quartercast.plans.training import Examples, train
+from quartercast.plans.training import history_examples, train
 from quartercast.session import concurrently
 from quartercast.sources.tables import literal_table
 from quartercast.workspace import materialize, materialize_measured
 
-_FORECASTS = "segment string, region_name string, step int, period_dt date, last_price double, yhat double"
+_FORECASTS = (
+    "segment string, region_name string, step int, period_dt date, n_prices bigint, last_price double, "
+    "train_rows bigint, baseline_mae double, yhat double"
+)
 
 
 def forecast_segments(
@@ -39,17 +42,19 @@ def forecast_segments(
 
     def run(segment: str) -> DataFrame:
         history = segments.where(F.col("segment") == segment)
-        examples = Examples.of(split_history(history, panel, config.holdout_rows), panel)
+        examples = history_examples(history, config, panel)
         if not examples.n_train:
             return no_rows
         training = train(examples, config)
-        origins = add_last_price(latest_origins(history, panel)).withColumn("segment", F.lit(segment))
-        forecast = materialize(forecast_from(origins, training.model, config.horizon))
-
         folder = re.sub(r"\W+", "_", segment.lower())
+        labelled = training.metrics.select(F.lit(segment).alias("segment"), "*")
+        metrics = report(labelled, reports_dir, f"{folder}/metrics")
+
+        lengths = panel.observed(history).groupBy(*panel.keys).agg(F.count("*").alias("n_prices"))
+        origins = add_last_price(latest_origins(history, panel, config.features)).join(lengths, list(panel.keys))
+        forecast = materialize(forecast_from(origins, training.model, config.horizon))
         write_forecast(forecast, f"{output_dir}/{folder}/forecast", segment)
-        report(training.metrics.select(F.lit(segment).alias("segment"), "*"), reports_dir, f"{folder}/metrics")
-        return forecast.select(*no_rows.columns)
+        return beside_each_row(forecast, metrics).select(*no_rows.columns)
 
     forecasts = concurrently(spark, *(partial(run, segment) for segment in sorted(found["names"])))
     return reduce(DataFrame.unionByName, forecasts, no_rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.operators.cleaning import (
     AMOUNTS,
@@ -19,7 +20,7 @@ from quartercast.plans.inputs import read_extract
 from quartercast.plans.reporting import accepted_rows
 from quartercast.queries.common import loaded_extract, raw_extract
 from quartercast.sources.csv import write_csv, write_extract
-from quartercast.sources.deliveries import check_headers, parse_deliveries
+from quartercast.sources.deliveries import check_headers, parse_deliveries, unpack_deliveries, unpacked_file_id
 from quartercast.sources.tables import read_table, table_path
 from quartercast.workspace import fresh_path, materialize
 
@@ -35,6 +36,16 @@ def csv_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_rows(records, fresh_path(spark, "reports"))
 
 
+def csv_further_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned cells that deliveries hold beyond the seven known columns, each beside its record."""
+    folder = fresh_path(spark, "further-columns")
+    unpack_deliveries(read_table(spark, data_dir, "extract_files"), f"{folder}/inbox")
+    loaded = accepted_rows(read_extract(spark, f"{folder}/inbox"), f"{folder}/reports")
+    cells = loaded.select("*", F.explode("further_cells").alias("column_name", "cell"))
+    file_id = unpacked_file_id("source_file").alias("file_id")
+    return cells.select(file_id, "record_no", "column_name", "region_name", "period_dt", "all_price", "cell")
+
+
 def extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract with trimmed text and typed dates and amounts. Files with bad dates are reported instead."""
     return accepted_rows(load_extract(raw_extract(spark, data_dir)), fresh_path(spark, "reports"))

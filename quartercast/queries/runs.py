@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.cli import parse_options, run_command
+from quartercast.config import ALL_DWELLINGS, ForecastConfig, TreeSettings
+from quartercast.functions.quarters import quarters_between
 from quartercast.models.linear import BLEND
-from quartercast.operators.cleaning import stack_segments
-from quartercast.plans.forecast_job import run_forecast
+from quartercast.operators.cleaning import IDENTIFIERS, stack_segments
+from quartercast.operators.completions import build_extract
+from quartercast.operators.forecast import add_last_price, latest_origins
+from quartercast.operators.quarterly import last_loaded_rows
+from quartercast.operators.reports import beside_each_row
+from quartercast.panel import QUARTERLY, Panel
+from quartercast.plans.forecast_job import run_forecast, run_on_history
 from quartercast.plans.inputs import read_extract
 from quartercast.plans.reporting import accepted_rows
 from quartercast.plans.resumable import ResumableRun
 from quartercast.plans.segments import forecast_segments
+from quartercast.queries.common import stored_history
+from quartercast.sources.csv import write_extract
 from quartercast.sources.deliveries import unpack_deliveries
 from quartercast.sources.tables import read_table, table_path
-from quartercast.workspace import fresh_path
+from quartercast.workspace import fresh_path, materialize
 
 
 def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +53,40 @@ def segment_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve quarters per region for every market segment, each from a model of its own."""
     folder = fresh_path(spark, "segments")
     loaded = accepted_rows(read_extract(spark, table_path(data_dir, "price_extract")), f"{folder}/reports")
-    return forecast_segments(stack_segments(loaded), f"{folder}/outputs", f"{folder}/reports")
+    forecast = forecast_segments(stack_segments(loaded), f"{folder}/outputs", f"{folder}/reports")
+    return forecast.drop("n_prices", "train_rows", "baseline_mae")
+
+
+def completions_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From single completions to a published CSV extract, and from that to a forecast of every market segment."""
+    folder, panel = fresh_path(spark, "completions-run"), Panel(load_order=("region_code",))
+    completions = read_table(spark, data_dir, "mortgage_completions")
+    write_extract(build_extract(completions, read_table(spark, data_dir, "area_register")), f"{folder}/extract")
+    loaded = accepted_rows(read_extract(spark, f"{folder}/extract"), f"{folder}/reports")
+    return forecast_segments(stack_segments(loaded, panel=panel), f"{folder}/outputs", f"{folder}/reports", panel=panel)
+
+
+def province_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job for the country and its provinces, with an indicator each and outputs headed like extracts."""
+    areas = read_table(spark, data_dir, "area_register").where(F.col("area_level").isin("country", "province"))
+    chosen = last_loaded_rows(stored_history(spark, data_dir)).join(areas, "region_name", "left_semi")
+    history = materialize(chosen.select(*IDENTIFIERS, "price", F.lit(ALL_DWELLINGS).alias("segment")))
+    folder, config = fresh_path(spark, "provinces"), ForecastConfig(trees=TreeSettings(series_input="indicators"))
+    outputs, reports = f"{folder}/outputs", f"{folder}/reports"
+    run = run_on_history(history, QUARTERLY, outputs, reports, config=config, source_headers=True)
+
+    model = run.training.model
+    origins = model.prepare(add_last_price(latest_origins(history, QUARTERLY)))
+    return beside_each_row(run.forecast.join(origins, "region_name"), run.training.metrics).select(
+        "region_name",
+        quarters_between("origin_dt", "period_dt").alias("step"),
+        "period_dt",
+        "segment",
+        "last_price",
+        F.col("slot").alias("region_slot"),
+        F.lit(model.trees.numFeatures).cast("long").alias("width"),
+        "train_rows",
+        "mae",
+        "baseline_mae",
+        "yhat",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ SEGMENT_HEADERS = {
     "resale_price": "Resold dwellings Price",
     "first_buyer_price": "First-time buyers Price",
 }
+# The headers of outputs that keep to the spelling of the extracts.
+SOURCE_HEADERS = {**EXTRACT_HEADERS, "price": "Price", "segment": "Segment"}
 
 # Quotes are escaped by doubling, as in RFC 4180, and no cell is trimmed on the way.
 _DIALECT = {
@@ -45,13 +48,14 @@ def read_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) ->
     return spark.read.options(**_DIALECT).csv(str(path), multiLine=quoted_line_breaks, enforceSchema=False)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> DataFrame:
     """Write a folder of CSV parts with headers and ISO dates, replacing earlier output; return its scan.
 
-    Sorted rows give parts that are in order by name.
+    Sorted rows give parts that are in order by name. ``headers`` gives columns other names in the files.
     """
-    _replace_output(rows, path)
-    return read_written_csv(rows.sparkSession, path, rows.schema)
+    headed = rows.toDF(*((headers or {}).get(name, name) for name in rows.columns))
+    _replace_output(headed, path)
+    return read_written_csv(rows.sparkSession, path, headed.schema).toDF(*rows.columns)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

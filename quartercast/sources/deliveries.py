@@ -8,6 +8,8 @@ refused whole.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +20,14 @@ from quartercast.functions.csv_text import ends_inside_quotes, first_line_names,
 from quartercast.operators.cleaning import REQUIRED_COLUMNS, Screened
 from quartercast.operators.lookup import Lookup
 from quartercast.sources.csv import EXTRACT_HEADERS
+from quartercast.sources.files import Folder
 from quartercast.sources.large_files import assemble_records
 from quartercast.workspace import materialize
 
+# The names of files and folders that Spark's readers pass over, and of the markers that its writers leave.
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_MARKER_NAME = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+
 
 def check_headers(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS) -> DataFrame:
     """For each file the required headers that its first line lacks."""
@@ -34,19 +41,22 @@ def check_headers(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS
     )
 
 
-def parse_deliveries(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
+def parse_deliveries(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS, further: bool = False) -> Screened:
     """The untrimmed cells of the files whose content is in ``csv_text``, keyed by ``file_id``.
 
-    ``headers`` maps each column to return to its header in the files.
+    ``headers`` maps each column to return to its header in the files. With ``further``, the map ``further_cells``
+    holds all other named columns of a record by their headers, which may differ from file to file.
     """
-    return _bind_records(_records_of_text(files.select("file_id", "csv_text"), headers), "file_id", headers)
+    return _bind_records(_records_of_text(files.select("file_id", "csv_text"), headers), "file_id", headers, further)
 
 
-def read_delivery_folder(spark: SparkSession, path: str, headers: Mapping[str, str] = EXTRACT_HEADERS) -> Screened:
+def read_delivery_folder(
+    spark: SparkSession, path: str, headers: Mapping[str, str] = EXTRACT_HEADERS, further: bool = False
+) -> Screened:
     """Like `parse_deliveries` for a CSV file, or for all files below a folder, keyed by ``source_file``.
 
     Files up to `MAX_WHOLE_FILE_BYTES` are each read by one task, without a shuffle. Larger ones are divided
-    among tasks line by line. Spark passes over files of zero bytes and names that start with ``_`` or ``.``.
+    among tasks line by line. Every file but a writer's marker is either read or refused.
     """
     is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES.of(spark)
     texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).where(is_small)
@@ -55,7 +65,8 @@ def read_delivery_folder(spark: SparkSession, path: str, headers: Mapping[str, s
     lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~is_small)
     if not lines.isEmpty():
         records = records.unionByName(_records_of_lines(lines, headers))
-    return _bind_records(records, "source_file", headers)
+    rows, refusals = _bind_records(records, "source_file", headers, further)
+    return Screened(rows, refusals.unionByName(_passed_over(spark, path)))
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
@@ -72,7 +83,26 @@ def unpack_deliveries(files: DataFrame, folder: str) -> None:
     placed.write.partitionBy("shelf", "delivery").text(folder)
 
 
-def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str]) -> Screened:
+def unpacked_file_id(source_file: Column | str) -> Column:
+    """The ``file_id`` of a file that `unpack_deliveries` restored."""
+    name = F.regexp_extract(source_file, "/delivery=(-?[0-9]+)/[^/]*$", 1)
+    return F.when(name.startswith("-"), F.lit(-(2**63)) - name.cast("long")).otherwise(name.cast("long"))
+
+
+def _passed_over(spark: SparkSession, path: str) -> DataFrame:
+    """The files that a scan skips without a word, each with the ``reason``."""
+    folder, skipped = Folder(spark, path), []
+    depth = folder.depth()
+    for file, size in folder.files():
+        *parents, name = file.split("/")
+        hidden = any(map(_HIDDEN_NAME.fullmatch, [*parents[depth + 1 :], name]))
+        if (hidden or not size) and not _MARKER_NAME.fullmatch(name):
+            skipped.append({"source_file": file, "reason": "hidden by its name" if hidden else "empty file"})
+    listed = F.from_json(F.lit(json.dumps(skipped)), "array<struct<source_file: string, reason: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
+def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str], further: bool) -> Screened:
     """Pick each record's cells by header name.
 
     A file is refused if it lacks a required header, leaves a quote open or has a record with more fields
@@ -81,10 +111,17 @@ def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str])
     fields, layout = F.col("_fields"), F.col("layout")
     problem = (
         F.when(F.col("unclosed"), "unclosed quote")
+        .when(layout["blank"], "empty file")
         .when(layout["missing"] != "", F.concat(F.lit("missing columns: "), layout["missing"]))
         .when(F.size(fields) > layout["width"], F.format_string("surplus fields in record %d", "record_no"))
     )
-    cells = (F.nullif(F.get(fields, layout["position"][name]), F.lit("")).alias(name) for name in headers)
+
+    def cell(position: Column) -> Column:
+        return F.when(F.get(fields, position) != "", F.get(fields, position))
+
+    cells = [cell(layout["position"][name]).alias(name) for name in headers]
+    if further:
+        cells.append(F.transform_values(layout["further"], lambda _, position: cell(position)).alias("further_cells"))
     split = records.withColumn("_fields", split_fields(F.col("record")))
     bound = materialize(split.select(file_key, "record_no", *cells, problem.alias("_problem")))
 
@@ -99,13 +136,17 @@ def _missing_headers(names: Column, headers: Mapping[str, str]) -> Column:
 
 
 def _with_layout(rows: DataFrame, first_record: Column, headers: Mapping[str, str]) -> DataFrame:
-    """Add ``layout``: the header's width, the names it lacks, and each column's position or -1."""
+    """Add ``layout``: the header's width, the names it lacks, each column's position or -1, and the others'."""
     names = F.col("_names")
+    others = F.array_except(names, F.lit(["", *headers.values()]))
+    further = F.map_from_arrays(others, F.transform(others, lambda name: F.array_position(names, name) - 1))
     positions = ((F.array_position(names, text) - 1).cast("int").alias(name) for name, text in headers.items())
     layout = F.struct(
         F.size(names).alias("width"),
         F.array_join(_missing_headers(names, headers), ", ").alias("missing"),
         F.struct(*positions).alias("position"),
+        further.cast("map<string, int>").alias("further"),
+        first_record.isNull().alias("blank"),
     )
     named = rows.withColumn("_names", split_fields(F.coalesce(first_record, F.lit(""))))
     return named.withColumn("layout", layout).drop("_names")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,20 @@ class Folder:
         """The full paths of the entries that match a glob pattern, sorted."""
         return sorted(entry.getPath().toString() for entry in self._fs.globStatus(self._child(pattern)) or ())
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The full path and size of every file at or below this path, which may be a glob pattern."""
+        waiting = list(self._fs.globStatus(self._hadoop_path(self.path)) or ())
+        while waiting:
+            entry = waiting.pop()
+            if entry.isDirectory():
+                waiting += self._fs.listStatus(entry.getPath())
+            else:
+                yield entry.getPath().toString(), entry.getLen()
+
+    def depth(self) -> int:
+        """How many slashes the full path has."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString().count("/")
+
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._child(name))
         try:

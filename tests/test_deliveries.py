@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from quartercast.config import MAX_WHOLE_FILE_BYTES
-from quartercast.queries.extracts import csv_files_read
-from quartercast.sources.deliveries import parse_deliveries, read_delivery_folder, unpack_deliveries
-from tests.by_hand import raw_records
-from tests.support import assert_same_rows, settings, table, tuples
+from quartercast.queries.extracts import csv_files_read, csv_further_columns
+from quartercast.sources.csv import EXTRACT_HEADERS
+from quartercast.sources.deliveries import parse_deliveries, read_delivery_folder, unpack_deliveries, unpacked_file_id
+from tests.by_hand import clean, date, number, priced_records, raw_records, split_csv
+from tests.support import arrow_table, assert_same_rows, settings, table, tuples
 
 HEADER = "Period,Region,Region code,All dwellings Price,Period_dt"
 FILES = "file_id bigint, csv_text string"
@@ -82,6 +83,37 @@ def test_unpacked_files_sort_like_their_ids(spark, tmp_path):
     unpack_deliveries(table(spark, [(n, f"{HEADER}\n{n}") for n in ids], FILES), str(tmp_path / "inbox"))
     rows = read_delivery_folder(spark, tmp_path / "inbox").rows
     assert [int(label) for _, label in sorted(tuples(rows.select("source_file", "period_label")))] == ids
+    assert_same_rows(rows.select(unpacked_file_id("source_file"), "period_label"), [(n, str(n)) for n in ids])
+
+
+def test_every_file_but_a_marker_is_read_or_refused(spark, tmp_path):
+    inbox = tmp_path / "_inbox"
+    (inbox / "_old").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", ".c.csv", "_old/d.csv"):
+        (inbox / name).write_text(f"{HEADER}\n{name}")
+    for name in ("empty.csv", "_SUCCESS", ".gone.csv.crc"):
+        (inbox / name).touch()
+    rows, refusals = read_delivery_folder(spark, inbox)
+    assert tuples(rows.select("period_label")) == [("a.csv",)]
+    reasons = {file.removeprefix(f"file:{inbox}/"): reason for file, reason in tuples(refusals)}
+    hidden = dict.fromkeys(["_b.csv", ".c.csv", "_old/d.csv"], "hidden by its name")
+    assert reasons == {"empty.csv": "empty file", **hidden}
+
+
+def test_further_columns_survive_the_load(spark, odd_dir, tmp_path):
+    archive = pq.read_table(f"{odd_dir}/extract_files.parquet").to_pydict()
+    files = dict(zip(archive["file_id"], archive["csv_text"]))
+    files[-5] = f'{HEADER},a.b,,a.b,A.B,New dwellings Price\nQ,R,C,1,1/1/2021," x,""\\\ny ",2,3,NA\n'
+    pq.write_table(arrow_table(files.items(), FILES), tmp_path / "extract_files.parquet")
+    expected = []
+    for file_id, text in files.items():
+        header, *records = split_csv(text) if priced_records(text) is not None else [[]]
+        for record_no, record in enumerate(records, 1):
+            cells = dict(reversed(list(zip(header, record + [""] * len(header)))))
+            loaded = (clean(cells["Region"]), date(cells["Period_dt"]), number(cells["All dwellings Price"]))
+            further = set(header) - {"", *EXTRACT_HEADERS.values()}
+            expected += [(file_id, record_no, name, *loaded, clean(cells[name])) for name in further]
+    assert_same_rows(csv_further_columns(spark, str(tmp_path)), expected)
 
 
 def test_the_sample_deliveries(spark, odd_dir):

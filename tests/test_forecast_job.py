@@ -60,7 +60,14 @@ def test_the_command_runs_on_a_folder_and_reports_what_it_refused(spark, tmp_pat
     (tmp_path / "inbox" / "misdated.csv").write_text(HEADER + "2024 Q1,East,R2,5,31/02/2024\n")
     (tmp_path / "inbox" / "narrow.csv").write_text("Period,Region,Period_dt\n")
     folders = [f"--output-dir={tmp_path}/outputs", f"--reports-dir={tmp_path}/reports"]
-    main([str(tmp_path / "inbox"), *folders, "--region=South", "--horizon=2", "--trees=1"])
+    model = ["--trees=1", "--one-hot", "--lags", "1", "3"]
+    main([str(tmp_path / "inbox"), *folders, *model, "--region=South", "--horizon=2", "--source-headers"])
+
+    history, features, forecast = (rows_in(tmp_path / "outputs" / name) for name in ("history", "features", "forecast"))
+    assert ",".join(history[0]) == "Period_dt,Period,Region,Region code,Price,Segment"
+    assert list(features[0]) == [*history[0], "lag_1", "lag_3", "roll_mean_4", "yoy_growth", "quarter"]
+    assert ",".join(forecast[0]) == "Period_dt,Region,Segment,yhat"
+    assert [float(row["Price"]) for row in history] == PRICES + PRICES[:3]
 
     printed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert printed.items() >= {
@@ -87,9 +94,10 @@ def test_the_command_needs_a_path():
     [
         (["Period,Region,Region code\n"], False, "missing columns: All dwellings Price, Period_dt"),
         ([extract_text("North", PRICES), HEADER + "2024 Q1,East,R2,5,\n"], True, "bad date in periods: 2024 Q1"),
+        ([extract_text("North", PRICES), ""], True, "1.csv, reason=empty file"),
         ([HEADER], False, "0 training and 0 test rows"),
     ],
-    ids=["nothing_accepted", "strict", "no_records"],
+    ids=["nothing_accepted", "strict", "strict_on_an_empty_file", "no_records"],
 )
 def test_unusable_input_stops_the_run(spark, tmp_path, texts, strict, message):
     (tmp_path / "inbox").mkdir()
