@@ -115,7 +115,10 @@ def test_segments_are_modelled_apart_and_untrainable_ones_left_out(spark, tmp_pa
     forecast = forecast_segments(segments, tmp_path / "outputs", tmp_path / "reports", config, HISTORY)
     assert_same_rows(
         forecast,
-        [("All dwellings", "A", 1, quarter(9), 100.0, 100.0), ("New dwellings", "A", 1, quarter(10), 500.0, 500.0)],
+        [
+            ("All dwellings", "A", 1, quarter(9), 9, 100.0, 1, 0.0, 100.0),
+            ("New dwellings", "A", 1, quarter(10), 10, 500.0, 2, 0.0, 500.0),
+        ],
     )
     assert rows_in(tmp_path / "outputs" / "new_dwellings" / "forecast")[0]["yhat"] == "500.0"
     assert rows_in(tmp_path / "reports" / "new_dwellings" / "metrics")[0]["train_rows"] == "2"
