@@ -58,7 +58,8 @@ def project_loans(completions: DataFrame, series: DataFrame) -> DataFrame:
     """Per area and forecast step: its loans, their homes' worth, and how many exceed it by how much.
 
     ``series`` holds each area's ``prices`` and forecast ``steps``. A home moves with its area from the last price
-    before its purchase, and loans without such a price are left out. Advances are never repaid.
+    before its purchase, and loans without such a price are left out. Advances are never repaid, and a total of
+    them that exceeds 64 bits is null.
     """
     loans = _once_each(completions, "completed_on", "price", "advance").where(F.col("advance") > 0).drop("period_dt")
     areas = Lookup(series.select("region_code", "prices", "steps"), ["region_code"])
@@ -72,7 +73,7 @@ def project_loans(completions: DataFrame, series: DataFrame) -> DataFrame:
         .groupBy("region_code", "step", "period_dt")
         .agg(
             F.count("*").alias("n_loans"),
-            F.sum(advance).alias("total_advance"),
+            F.try_sum(advance).alias("total_advance"),
             F.sum(worth).alias("total_value"),
             F.count_if(advance > worth).alias("n_underwater"),
             F.sum(F.greatest(advance - worth, F.lit(0.0))).alias("shortfall"),

@@ -90,7 +90,7 @@ WITH loans AS (
     SELECT *, price * yhat / base AS worth
     FROM loans JOIN ({HISTORY_FORECAST}) USING (region_name) WHERE period_dt > completed_on
 )
-SELECT region_code, step, period_dt, count(*) AS n_loans, sum(advance)::BIGINT AS total_advance,
+SELECT region_code, step, period_dt, count(*) AS n_loans, try_cast(sum(advance) AS BIGINT) AS total_advance,
     sum(worth) AS total_value, count(*) FILTER (advance > worth) AS n_underwater,
     sum(greatest(advance - worth, 0)) AS shortfall
 FROM revalued GROUP BY ALL"""
