@@ -188,6 +188,8 @@ def _sketch(n_words: int, n_bands: int, n_rows: int, column: pa.Array) -> pa.Arr
 
 
 def _compare_blocks(tile: pa.Table, threshold: float) -> pa.Table:
+    # A row that the input repeats arrives more than once.
+    tile = tile.take(pc.index_in(tile["node"].unique(), tile["node"]))
     first, second = _candidates(tile)
     sets = Ragged.from_binary(tile["ngrams"], np.uint64)
     shared = _intersection_sizes(sets, first, second)

@@ -47,7 +47,7 @@ def test_classes_and_links_match_brute_force(spark, block_ngrams):
         edited(prose(20000, 4), 200, 0),
     ]
     docs = documents(spark, texts, "node", "digest", "class_id", "text_hash")
-    classes = similarity_classes(docs, JaccardSettings(block_ngrams=block_ngrams))
+    classes = similarity_classes(docs.union(docs.where("doc_id < 40")), JaccardSettings(block_ngrams=block_ngrams))
     assert_same_rows(classes, by_brute_force(dict(enumerate(texts))))
 
 
