@@ -30,9 +30,11 @@ class Layer:
 
     def inner(self, content: str, to_parent: SpanMap, allowance: Allowance, *encodings: str) -> Layer:
         """A layer within this one. It is empty and ``oversized`` if the allowance cannot pay for its content."""
-        fits = len(content) <= allowance.remaining
-        allowance.remaining -= len(content) if fits else 0
-        return Layer(content if fits else "", self, to_parent, self.encodings + encodings, not fits)
+        if len(content) > allowance.remaining:
+            whole = to_parent(0, len(content))
+            return Layer("", self, lambda start, end: whole, self.encodings + encodings, oversized=True)
+        allowance.remaining -= len(content)
+        return Layer(content, self, to_parent, self.encodings + encodings)
 
     def original_span(self, start: int, end: int) -> tuple[int, int]:
         layer = self
