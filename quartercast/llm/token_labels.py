@@ -16,6 +16,8 @@ from quartercast.llm.arrays import chain
 from quartercast.llm.crf import CLEAN, TOXIC, UNKNOWN, LabelledTokens
 
 _MIN_RATE_RATIO = 12
+# Most features are too rare to pass any test, so only this share of them counts towards the correction.
+_TESTABLE_SHARE = 0.1
 _CONTEXT_COUNTERS = 1 << 23
 
 
@@ -47,7 +49,7 @@ def _cues(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     share = np.clip(toxic / total, 1e-9, 1 - 1e-9)
     surprise = toxic * np.log(share / base) + clean * np.log((1 - share) / (1 - base))
     concentrated = toxic / base >= _MIN_RATE_RATIO * clean / (1 - base)
-    return concentrated & (surprise > np.log(10 * len(total) + 1))
+    return concentrated & (surprise > np.log(_TESTABLE_SHARE * len(total) + 1))
 
 
 def _originality(batches: Sequence[LabelledTokens]) -> list[np.ndarray]:
