@@ -117,7 +117,12 @@ def fit_trees(
         .sortWithinPartitions("_hash")
         .select("inputs", label)
     )
-    booster = GBTRegressor(
+    trees = _booster(settings, label).fit(examples.withColumn(_VECTOR, array_to_vector(F.col("inputs"))))
+    return TreeModel(trees, inputs)
+
+
+def _booster(settings: TreeSettings, label: str) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=label,
         lossType="squared",
@@ -130,7 +135,6 @@ def fit_trees(
         seed=settings.seed,
         checkpointInterval=_TREES_PER_CHECKPOINT,
     )
-    return TreeModel(booster.fit(examples.withColumn(_VECTOR, array_to_vector(F.col("inputs")))), inputs)
 
 
 def _numeric_columns(rows: DataFrame) -> list[str]:
