@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quartercast.llm.arrays import Ragged, gram_hashes, merge_spans, ranges, slices, sliding_minimum
 from quartercast.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from quartercast.llm.runtime import lasting_table, scratch_tables, ship_package, text_or_empty, unused_name
-from quartercast.llm.spans import cut_bytes, cut_text
+from quartercast.llm.spans import SPANS, cut_bytes, cut_text, span_lists
 from quartercast.workspace import materialize, materialize_measured
 
 MIN_BYTES = 400
@@ -67,9 +67,8 @@ def _with_repeats(docs: DataFrame, name: str, min_bytes: int, shard_bytes: int)
     long_enough = docs.where(F.octet_length("text") >= min_bytes)
     strings = long_enough.select(_row_key().alias("key"), F.col("text").cast("binary").alias("data"))
     with scratch_tables(docs.sparkSession):
-        spans = _repeated_spans(strings, min_bytes, math.ceil(min_bytes / 4), shard_bytes)
-        spans = lasting_table(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end"))).toDF(key, name))
-    return docs.withColumn(key, _row_key()).join(spans, key, "left").drop(key)
+        spans = lasting_table(_repeated_spans(strings, min_bytes, math.ceil(min_bytes / 4), shard_bytes))
+    return docs.withColumn(key, _row_key()).join(spans.toDF(key, name), key, "left").drop(key)
 
 
 def _row_key() -> Column:
@@ -78,7 +77,7 @@ def _row_key() -> Column:
 
 
 def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """``(key, start, end)`` for the stretches of ``(key, data)`` that repeated windows cover.
+    """``(key, spans)`` for each ``(key, data)`` that has stretches covered by repeated windows.
 
     Each join on an anchor or digest reads two stored tables, so that adaptive execution can split a hot key.
     """
@@ -99,7 +98,8 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, shard_by
         found = found.union(_search_crowded(distinct.where("crowded"), window, anchor_bytes, shard_bytes))
 
     placed = candidates.select("key", "digest", "offset").join(materialize(found), "digest")
-    return placed.select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    moved = F.transform("spans", lambda span: F.struct(span.start + F.col("offset"), span.end + F.col("offset")))
+    return placed.groupBy("key").agg(F.flatten(F.collect_list(moved.cast(SPANS))).alias("spans"))
 
 
 def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -160,7 +160,7 @@ def _search_shards(pieces: DataFrame, window: int, n_shards: int) -> DataFrame:
         return _search_shard(shard, window)
 
     sharded = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "digest", "copies", "data")
-    return sharded.groupBy("shard").applyInArrow(search, "digest binary, start long, end long")
+    return sharded.groupBy("shard").applyInArrow(search, f"digest binary, spans {SPANS}")
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
@@ -179,12 +179,14 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
 
     starts, ends = merge_spans(positions, positions + window)
     rows = np.searchsorted(closed.offsets, starts, "right") - 1
-    origins = closed.offsets[rows]
-    return pa.table({"digest": shard["digest"].take(rows), "start": starts - origins, "end": ends - origins})
+    spans = span_lists(len(shard), rows, starts - closed.offsets[rows], ends - closed.offsets[rows])
+    return pa.table({"digest": shard["digest"], "spans": spans}).take(np.unique(rows))
 
 
 def _search_crowded(pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
     """These pieces hold every occurrence of their windows, so they are searched as a corpus of their own."""
     longer_anchor = window - (window - anchor_bytes) // 8
     within = _repeated_spans(pieces.select(F.col("digest").alias("key"), "data"), window, longer_anchor, shard_bytes)
-    return within.union(pieces.where("copies > 1").select("digest", F.lit(0), F.octet_length("data")))
+    whole = F.array(F.struct(F.lit(0), F.octet_length("data"))).cast(SPANS)
+    single = pieces.where("copies = 1").select(F.col("digest").alias("key"))
+    return within.join(single, "key", "left_semi").union(pieces.where("copies > 1").select("digest", whole))
