@@ -159,22 +159,27 @@ def _search_shards(pieces: DataFrame, window: int, n_shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
-    sharded = pieces.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "digest", "copies", "data")
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(n_shards)))
     return sharded.groupBy("shard").applyInArrow(search, f"digest binary, spans {SPANS}")
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     """A window repeats if its suffix shares that many bytes with a neighbour in sorted order, or has copies."""
-    pieces = Ragged.from_binary(shard["data"])
-    # Bytes become the symbols 2 to 257. Symbol 1 closes each piece, and 0 the last.
-    text = np.insert(pieces.values.astype(np.int16) + 2, pieces.offsets[1:], 1)
-    text[-1] = 0
-    closed = Ragged(text, pieces.offsets + np.arange(len(pieces) + 1))
-
+    pieces, copied = Ragged.from_binary(shard["data"]), shard["copies"].to_numpy() > 1
+    # Bytes become the symbols 2 to 257. Symbol 1 closes each piece, and 0 the whole text.
+    symbols = np.insert(pieces.values.astype(np.int16) + 2, pieces.offsets[1:], 1)
+    closed = Ragged(symbols, pieces.offsets + np.arange(len(pieces) + 1))
+
+    # Sorting has nothing to add for an anchor whose pieces all have copies.
+    anchors = shard["anchor"].to_numpy()
+    in_question = np.repeat(np.isin(anchors, anchors[~copied]), closed.lengths)
+    text = np.append(symbols[in_question], np.int16(0))
     previous, common = permuted_common_prefixes(text, suffix_array(text))
-    repeats = common >= window
-    repeats[previous[repeats]] = True
-    repeats |= np.repeat(shard["copies"].to_numpy() > 1, closed.lengths)
+    shared = common >= window
+    shared[previous[shared]] = True
+
+    repeats = np.repeat(copied, closed.lengths)
+    repeats[in_question] |= shared[:-1]
     positions = np.flatnonzero(repeats & closed.fits(window + 1))
 
     starts, ends = merge_spans(positions, positions + window)
