@@ -16,7 +16,6 @@ from quartercast.llm.arrays import Ragged
 from quartercast.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
 from quartercast.llm.runtime import text_function
 
-_SLICE_BYTES = 4 << 20
 _NO_PAIR = sys.maxsize
 
 
@@ -36,7 +35,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids as little-endian unsigned 32-bit integers. No text is special, and null counts as empty."""
         content = self._content
-        return text_function(lambda column: _encoder(content.value)(column), "binary", _SLICE_BYTES)(text)
+        return text_function(lambda column: _encoder(content.value)(column), "binary")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that packed ids stand for. Null counts as no ids, and an unknown id is an error."""

@@ -21,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are stored as little-endian unsigned 32-bit integers, as training loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_CHUNKS = 500_000
+_MAX_REMEMBERED_CHUNKS = 300_000
 _MAX_REMEMBERED_BYTES = 48
 
 _BYTES = np.arange(256)

@@ -54,6 +54,9 @@ def text_function(
     arrow_kind = to_arrow_type(kind)
 
     def over_slices(*columns: pa.Array) -> pa.Array:
+        # Workers are reused, and their allocators would otherwise keep the peak of every earlier step.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         parts = [compute(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes)]
         return pa.chunked_array([part.cast(arrow_kind) for part in parts], arrow_kind).combine_chunks()
 

@@ -17,7 +17,6 @@ from quartercast.llm.arrays import Ragged, offsets_of, ranges
 from quartercast.llm.chunks import ID_TYPE, ChunkEncoder
 from quartercast.llm.runtime import struct_of, text_function
 
-_SLICE_BYTES = 4 << 20
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
@@ -37,7 +36,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         return _cut(Ragged.from_binary(_encoder(definition.value)(column), ID_TYPE), capacity, end_id)
 
     # Every text has a piece. The outer form spares Spark from encoding twice to find out.
-    cut = docs.select("doc_id", F.inline_outer(text_function(pieces, _PIECES, _SLICE_BYTES)("text")))
+    cut = docs.select("doc_id", F.inline_outer(text_function(pieces, _PIECES)("text")))
     return cut.withColumn("ids_crc32", F.crc32("ids"))
 
 
