@@ -61,12 +61,32 @@ class Ragged:
         """Add up, row by row, one number for each value."""
         return np.bincount(self.rows(), numbers, len(self))
 
+    def split_bytes(self) -> Ragged:
+        """Regroup each row into the first bytes of its values, then the second, and so on.
+
+        Sorted or small numbers then form long runs, which the compression of a shuffle removes.
+        """
+        split = np.empty(self.values.nbytes, np.uint8)
+        for byte, positions in enumerate(self._byte_positions()):
+            split[positions] = self.values.view(np.uint8)[byte :: self.values.itemsize]
+        return Ragged(split.view(self.values.dtype), self.offsets)
+
+    def join_bytes(self) -> Ragged:
+        """The inverse of `split_bytes`."""
+        joined = np.column_stack([self.values.view(np.uint8)[positions] for positions in self._byte_positions()])
+        return Ragged(joined.view(self.values.dtype).ravel(), self.offsets)
+
     def fits(self, width: int) -> np.ndarray:
         """Whether the ``width`` values from each position on lie within one row."""
         inside = np.maximum(self.lengths - width + 1, 0)
         counts = np.column_stack([inside, self.lengths - inside]).ravel()
         return np.repeat(np.tile([True, False], len(self)), counts)
 
+    def _byte_positions(self) -> Iterator[np.ndarray]:
+        first = ranges(self.offsets[:-1] * self.values.itemsize, self.lengths)
+        strides = np.repeat(self.lengths, self.lengths)
+        return (first + byte * strides for byte in range(self.values.itemsize))
+
 
 @dataclass(frozen=True)
 class Words:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quartercast.config import SHUFFLE_PARTITIONS
 from quartercast.llm.arrays import Ragged, Words, chain, run_offsets, slices
 from quartercast.llm.count_filter import SHARD_SCHEMA, CountFilter, Quantisation, build_shard, shard_of
 from quartercast.llm.runtime import SLICE_BYTES, ship_package, struct_of, text_function
@@ -27,6 +28,7 @@ MAX_BROADCAST_BYTES = 128 << 20
 _END = np.uint64(1)
 _COUNTED_AT_ONCE = 4 << 20
 _ADDED_UP_AT_ONCE = 32 << 20
+_TASKS_PER_PARTITION = 4
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -97,7 +99,7 @@ class NgramModel:
             return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            keys = Ragged.from_binary(questions["keys"], np.uint64)
+            keys = Ragged.from_binary(questions["keys"], np.uint64).join_bytes()
             counts = CountFilter(shard, n_shards, settings.quantisation)
             answers = questions.select(["block", "shard"])
             for name, read in (("exact", counts.exact_counts), ("levels", counts.levels)):
@@ -135,8 +137,11 @@ def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()
         yield build_shard(shard[0].as_py(), *_add_up(batches), settings.quantisation)
 
     counted = texts.mapInArrow(partial(_count, settings, n_shards), "shard long, keys binary, counts binary")
+    # Shards are of one size, so dealing them out in turn loads the tasks more evenly than hashing would.
+    n_tasks = min(n_shards, _TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(docs.sparkSession))
+    dealt = counted.withColumn("task", (F.col("shard") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
     shards, sums = materialize_measured(
-        counted.groupBy("shard").applyInArrow(build, SHARD_SCHEMA),
+        dealt.groupBy("shard", "task").applyInArrow(build, SHARD_SCHEMA),
         n_tokens=F.sum("n_tokens"),
         quantised_tokens=F.sum("quantised_tokens"),
         n_distinct=F.sum(F.expr("octet_length(words) div 8")),
@@ -211,7 +216,7 @@ def _by_shard(sorted_keys: np.ndarray, n_shards: int, /, **arrays: np.ndarray) -
     """One row for each shard that has keys, holding its part of every array."""
     shards = shard_of(sorted_keys, n_shards)
     runs = run_offsets(shards)
-    parts = {name: Ragged(values, runs).to_binary() for name, values in arrays.items()}
+    parts = {name: Ragged(values, runs).split_bytes().to_binary() for name, values in arrays.items()}
     return pa.record_batch({"shard": shards[runs[:-1]], **parts})
 
 
@@ -219,8 +224,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys of a shard with their totals. Memory follows those, not the number of senders."""
     keys, counts, waiting = [], [], 0
     for batch in batches:
-        keys.append(Ragged.from_binary(batch["keys"], np.uint64).values)
-        counts.append(Ragged.from_binary(batch["counts"], np.uint32).values)
+        keys.append(Ragged.from_binary(batch["keys"], np.uint64).join_bytes().values)
+        counts.append(Ragged.from_binary(batch["counts"], np.uint32).join_bytes().values)
         waiting += batch.nbytes
         if waiting > _ADDED_UP_AT_ONCE:
             merged_keys, merged_counts = _merge(keys, counts)
