@@ -1,7 +1,8 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007), divided into shards by ranges of the key.
 
 Counts are quantised on a geometric ladder. A key is inserted once for every rung that its count reaches, and
-its count is read back by probing rung after rung until one is absent. Errors can only overstate a count.
+its count is read back by probing rung after rung until one is absent. Errors can only overstate a count. The
+bits of one insertion share a 64-bit block or two (Putze, Sanders and Singler, 2007), which saves cache misses.
 
 Keys are 64-bit hashes, odd for single words and even for longer n-grams. Beside the filter each shard keeps the
 exact counts of its words, which measure coverage and the baseline but take no part in the model.
@@ -10,25 +11,29 @@ exact counts of its words, which measure coverage and the baseline but take no p
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from quartercast.llm.arrays import Ragged, chain, look_up
+from quartercast.llm.arrays import Ragged, chain, look_up, mix
 
 SHARD_SCHEMA = "shard long, bits binary, words binary, word_counts binary, n_tokens long, quantised_tokens double"
 
-_LOW_HALF = np.uint64(0xFFFFFFFF)
+_HASHES_PER_BLOCK = 5
+_N_MASKS = 1 << 12
+# A plain filter does best at 1 / ln(2) bits per hash. Blocks fill unevenly and need a little more.
+_BITS_PER_HASH = 1.55
 
 
 @dataclass(frozen=True)
 class Quantisation:
     """Each rung is ``growth`` times the one below. N-grams of several words are stored from ``min_count`` on.
 
-    An absent key seems present with a chance of ``2 ** -entry_hashes``, and a count reads one rung too high with
-    a chance of ``2 ** -rung_hashes``.
+    An absent key seems present with a chance of about ``2 ** -entry_hashes``, and a count reads one rung too high
+    with a chance of about ``2 ** -rung_hashes``.
     """
 
     growth: float = 1.5
@@ -72,16 +77,14 @@ def build_shard(shard: int, keys: np.ndarray, counts: np.ndarray, scheme: Quanti
 
     stored = words | (counts >= scheme.min_count)
     keys, tops, levels = keys[stored], tops[stored], scheme.entry_levels(keys[stored])
-    # This size leaves half of the bits unset, which is where a Bloom filter does best.
     n_insertions = scheme.entry_hashes * len(keys) + scheme.rung_hashes * (tops - levels).sum()
-    bits, n_hashes = np.zeros(64 * math.ceil(n_insertions / math.log(2) / 64 + 1), bool), scheme.entry_hashes
+    blocks, n_hashes = np.zeros(int(n_insertions * _BITS_PER_HASH / 64) + 8, np.uint64), scheme.entry_hashes
     while len(keys):
-        hashes = chain(keys, levels.view(np.uint64))
-        for number in range(n_hashes):
-            bits[_bit(hashes, number, np.uint64(len(bits)))] = True
+        for places, masks in _probes(keys, levels, n_hashes, len(blocks)):
+            np.bitwise_or.at(blocks, places, masks)
         higher = tops > levels
         keys, tops, levels, n_hashes = keys[higher], tops[higher], levels[higher] + 1, scheme.rung_hashes
-    return pa.RecordBatch.from_pylist([{"shard": shard, "bits": np.packbits(bits, bitorder="little").tobytes(), **row}])
+    return pa.RecordBatch.from_pylist([{"shard": shard, "bits": blocks.tobytes(), **row}])
 
 
 class CountFilter:
@@ -90,7 +93,7 @@ class CountFilter:
     def __init__(self, shards: pa.Table, n_shards: int, scheme: Quantisation) -> None:
         shards = shards.sort_by("shard")
         self._scheme, self._n_shards, self._numbers = scheme, n_shards, shards["shard"].to_numpy()
-        self._bits = Ragged.from_binary(shards["bits"])
+        self._blocks = Ragged.from_binary(shards["bits"], np.uint64)
         self._words = Ragged.from_binary(shards["words"], np.uint64).values
         self._word_counts = Ragged.from_binary(shards["word_counts"], np.int64).values
 
@@ -107,24 +110,33 @@ class CountFilter:
         climbing, n_hashes = np.flatnonzero(rows >= 0), self._scheme.entry_hashes
         levels = self._scheme.entry_levels(keys[climbing])
         while len(climbing):
-            present = self._members(chain(keys[climbing], levels.view(np.uint64)), rows[climbing], n_hashes)
+            present = self._members(keys[climbing], levels, rows[climbing], n_hashes)
             climbing, levels = climbing[present], levels[present]
             found[climbing] = np.minimum(levels, len(self._scheme.rungs))
             levels, n_hashes = levels + 1, self._scheme.rung_hashes
         return found
 
-    def _members(self, hashes: np.ndarray, rows: np.ndarray, n_hashes: int) -> np.ndarray:
-        """Which of the hashes have all their bits set. Most absent ones drop out after a probe or two."""
-        origins, sizes = 8 * self._bits.offsets, (8 * self._bits.lengths).view(np.uint64)
-        alive = np.arange(len(hashes))
-        for number in range(n_hashes):
-            own = rows[alive]
-            bit = origins[own] + _bit(hashes[alive], number, sizes[own])
-            alive = alive[np.flatnonzero((self._bits.values[bit >> 3] >> (bit.astype(np.uint8) & 7)) & 1)]
-        return alive
-
-
-def _bit(hashes: np.ndarray, number: int, sizes: np.ndarray) -> np.ndarray:
-    """Double hashing on the two halves of a hash, scaled to the size of the filter."""
-    mixed = (hashes + np.uint64(number) * (hashes >> np.uint64(32))) & _LOW_HALF
-    return ((mixed * sizes) >> np.uint64(32)).view(np.int64)
+    def _members(self, keys: np.ndarray, levels: np.ndarray, rows: np.ndarray, n_hashes: int) -> np.ndarray:
+        """Which of the keys have all their bits set at the given levels."""
+        present, origins = np.ones(len(keys), bool), self._blocks.offsets[rows]
+        for places, masks in _probes(keys, levels, n_hashes, self._blocks.lengths[rows]):
+            present &= self._blocks.values.take(origins + places) & masks == masks
+        return np.flatnonzero(present)
+
+
+def _probes(
+    keys: np.ndarray, levels: np.ndarray, n_hashes: int, n_blocks: np.ndarray | int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks of each key at its level, and its bits in each."""
+    hashes = keys
+    for remaining in range(n_hashes, 0, -_HASHES_PER_BLOCK):
+        hashes = chain(hashes, levels.view(np.uint64))
+        masks = _masks(min(remaining, _HASHES_PER_BLOCK)).take(hashes.view(np.int64) & (_N_MASKS - 1))
+        yield (hashes >> np.uint64(32)).view(np.int64) * n_blocks >> 32, masks
+
+
+@cache
+def _masks(n_bits: int) -> np.ndarray:
+    """Fixed pseudo-random blocks with that many bits set."""
+    shuffled = np.argsort(mix(np.arange(64 * _N_MASKS, dtype=np.uint64)).reshape(-1, 64))
+    return (np.uint64(1) << shuffled[:, :n_bits].astype(np.uint64)).sum(axis=1)
