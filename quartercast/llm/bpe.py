@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import base64
-import sys
-from collections.abc import Mapping
 from functools import lru_cache
 from pathlib import Path
 
@@ -12,12 +10,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 
-from quartercast.llm.arrays import Ragged
+from quartercast.llm.arrays import Ragged, offsets_of
 from quartercast.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
+from quartercast.llm.pair_merging import PieceMerger
 from quartercast.llm.runtime import text_function
 
 _SLICE_BYTES = 4 << 20
-_NO_PAIR = sys.maxsize
 
 
 class BytePairCodec:
@@ -49,64 +47,16 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Encode one piece by merging the leftmost neighbours of lowest rank until none have a rank.
-
-    A merge changes three leaves of the tree, so a piece of ``n`` bytes takes ``O(n log n)`` however long it is.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # The live parts form a list that is linked by their first byte positions.
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pairs = _PairTree([ranks.get(piece[start : start + 2]) for start in range(size - 1)] + [None])
-    while (left := pairs.lowest()) is not None:
-        right = following[left]
-        end = following[left] = following[right]
-        preceding[end] = left
-        pairs.update(right, None)
-        pairs.update(left, ranks.get(piece[left : following[end]]) if end < size else None)
-        if left:
-            pairs.update(preceding[left], ranks.get(piece[preceding[left] : end]))
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _PairTree:
-    """A segment tree over byte positions. Nodes hold ``rank * size + position``, so ties go to the leftmost."""
-
-    def __init__(self, ranks: list[int | None]) -> None:
-        size = self._size = len(ranks)
-        leaves = [_NO_PAIR if rank is None else rank * size + position for position, rank in enumerate(ranks)]
-        nodes = self._nodes = [_NO_PAIR] * size + leaves
-        for node in range(size - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
-
-    def lowest(self) -> int | None:
-        return None if self._nodes[1] == _NO_PAIR else self._nodes[1] % self._size
-
-    def update(self, position: int, rank: int | None) -> None:
-        nodes, node = self._nodes, self._size + position
-        value = _NO_PAIR if rank is None else rank * self._size + position
-        while node and nodes[node] != value:
-            nodes[node] = value
-            if nodes[node ^ 1] < value:
-                value = nodes[node ^ 1]
-            node >>= 1
-
-
 @lru_cache(maxsize=1)
 def _encoder(content: bytes) -> ChunkEncoder:
-    ranks, split = parse_ranks(content), regex.compile(SPLIT_PATTERN).findall
+    merge, split = PieceMerger(parse_ranks(content)), regex.compile(SPLIT_PATTERN).findall
 
-    def encode_chunk(chunk: str) -> list[int]:
-        return [token for piece in split(chunk) for token in merge_pairs(piece.encode(), ranks)]
+    def encode_chunks(chunks: list[str]) -> Ragged:
+        pieces = [split(chunk) for chunk in chunks]
+        ids = merge([piece.encode() for of_chunk in pieces for piece in of_chunk])
+        return Ragged(ids.values, ids.offsets[offsets_of([len(of_chunk) for of_chunk in pieces])])
 
-    return ChunkEncoder(lambda chunks: [encode_chunk(chunk) for chunk in chunks])
+    return ChunkEncoder(encode_chunks)
 
 
 @lru_cache(maxsize=1)

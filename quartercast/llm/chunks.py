@@ -23,6 +23,7 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_CHUNKS = 500_000
 _MAX_REMEMBERED_BYTES = 48
+_CHUNKS_PER_CALL = 16_384
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -53,8 +54,8 @@ class ChunkEncoder:
         # The chunks met first are mostly the frequent ones, so the newest make room.
         while len(self._remembered) > _MAX_REMEMBERED_CHUNKS:
             self._remembered.popitem()
-        for start in range(0, len(new), 1024):
-            part = new[start : start + 1024]
+        for start in range(0, len(new), _CHUNKS_PER_CALL):
+            part = new[start : start + _CHUNKS_PER_CALL]
             for index, ids in zip(part, self._encode_chunks([chunks[index].decode() for index in part])):
                 encoded[index] = np.array(ids, ID_TYPE).tobytes()
                 if len(chunks[index]) <= _MAX_REMEMBERED_BYTES:

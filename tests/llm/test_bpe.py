@@ -9,14 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from quartercast.llm.bpe import BytePairCodec, merge_pairs, parse_ranks
+from quartercast.llm.bpe import BytePairCodec, parse_ranks
 from quartercast.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
+from quartercast.llm.pair_merging import PieceMerger, merge_pairs
 from quartercast.llm.queries import RANKS_FILE, byte_pair_round_trip, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import assert_same_rows, plan_of, table
 
 RANKS = parse_ranks(Path(tokenizer_file(RANKS_FILE)).read_bytes())
 LIBRARY = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+MERGER = PieceMerger(RANKS)
 
 
 def library_ids(text) -> bytes:
@@ -29,6 +31,13 @@ def test_ties_merge_leftmost_first():
     assert merge_pairs(b"aaab", ranks) == [2, 3]
 
 
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.text("aetns -é東", min_size=1, max_size=12), st.integers(1, 20)), max_size=6))
+def test_pieces_merge_in_step_as_they_do_alone(repeats):
+    pieces = [text.encode() * times for text, times in repeats]
+    assert [ids.tolist() for ids in MERGER(pieces)] == [merge_pairs(piece, RANKS) for piece in pieces]
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.text("ast'él1.  \n\t\x1c\x85\xa0 \u2003’\u3000東", max_size=14), max_size=4))
 def test_chunks_encode_like_whole_texts(texts):
