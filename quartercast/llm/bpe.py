@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from quartercast.llm.arrays import Ragged, offsets_of
 from quartercast.llm.chunks import ID_TYPE, SPLIT_PATTERN, ChunkEncoder
 from quartercast.llm.pair_merging import PieceMerger
-from quartercast.llm.runtime import text_function
+from quartercast.llm.runtime import struct_of, text_function
 
 _SLICE_BYTES = 4 << 20
 
@@ -41,6 +41,19 @@ class BytePairCodec:
         content = self._content
         return text_function(lambda column: _decode(_tokens(content.value), column), "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of a text and the bytes ``decoded`` from them.
+
+        Selecting `encode` beside `decode` gives the same, but Spark then encodes every text twice.
+        """
+        content = self._content
+
+        def there_and_back(column: pa.Array) -> pa.Array:
+            ids = _encoder(content.value)(column)
+            return struct_of(ids=ids, decoded=_decode(_tokens(content.value), ids))
+
+        return text_function(there_and_back, "ids binary, decoded binary", _SLICE_BYTES)(text)
+
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     lines = (line.split() for line in content.splitlines() if line.strip())

@@ -116,12 +116,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of both results."""
     codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("both"))
+    return encoded.select("doc_id", "both.*").select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

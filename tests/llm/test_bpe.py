@@ -67,3 +67,4 @@ def test_the_sample_documents_match_the_library_without_a_shuffle(spark, data_ro
     result = byte_pair_round_trip(spark, data_root / "sf0.001")
     assert_same_rows(result, expected)
     assert "Exchange" not in plan_of(result)
+    assert plan_of(result).count("over_slices(text") == 1
