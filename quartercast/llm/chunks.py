@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from quartercast.llm.arrays import IS_SPACE, Ragged
 
@@ -33,34 +34,41 @@ _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class ChunkEncoder:
-    """Encodes texts through ``encode_chunks``, which gets only the chunks that are not remembered."""
+    """Encodes texts through ``encode_chunks``, which gets only the chunks that are not remembered.
+
+    The chunks used last are remembered in Arrow arrays, which take a fraction of the memory of a dictionary.
+    """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
         self._encode_chunks = encode_chunks
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = self._encode(pa.array([], pa.binary()))
 
     def __call__(self, column: pa.Array) -> pa.Array:
         """The packed ids of each text. A null text has none."""
         texts = Ragged.from_binary(column)
         cuts = _cuts(texts)
         chunks = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        encoded = self._encode_distinct(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = Ragged.from_binary(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        ids = Ragged.from_binary(self._recall_or_encode(chunks.dictionary).take(chunks.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)]).to_binary()
 
-    def _encode_distinct(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        new = [index for index, ids in enumerate(encoded) if ids is None]
-        # The chunks met first are mostly the frequent ones, so the newest make room.
-        while len(self._remembered) > _MAX_REMEMBERED_CHUNKS:
-            self._remembered.popitem()
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            part = new[start : start + _CHUNKS_PER_CALL]
-            for index, ids in zip(part, self._encode_chunks([chunks[index].decode() for index in part])):
-                encoded[index] = np.array(ids, ID_TYPE).tobytes()
-                if len(chunks[index]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[chunks[index]] = encoded[index]
-        return encoded
+    def _recall_or_encode(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._remembered["chunk"], distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        used = pa.concat_batches([self._remembered.filter(places.is_valid()), self._encode(distinct.take(new))])
+
+        short = used.filter(pc.less_equal(pc.binary_length(used["chunk"]), _MAX_REMEMBERED_BYTES))
+        unused = self._remembered.filter(places.is_null())
+        self._remembered = pa.concat_batches([short, unused])[:_MAX_REMEMBERED_CHUNKS]
+        return used["ids"].take(np.argsort(np.concatenate([known, new])))
+
+    def _encode(self, chunks: pa.Array) -> pa.RecordBatch:
+        packed = [
+            np.asarray(ids, ID_TYPE).tobytes()
+            for start in range(0, len(chunks), _CHUNKS_PER_CALL)
+            for ids in self._encode_chunks(chunks[start : start + _CHUNKS_PER_CALL].cast(pa.string()).to_pylist())
+        ]
+        return pa.record_batch({"chunk": chunks, "ids": pa.array(packed, pa.large_binary())})
 
 
 def _cuts(texts: Ragged) -> np.ndarray:

@@ -45,6 +45,20 @@ def test_chunks_encode_like_whole_texts(texts):
     assert encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(text) for text in texts]
 
 
+def test_only_the_chunks_used_last_are_remembered(monkeypatch):
+    monkeypatch.setattr("quartercast.llm.chunks._MAX_REMEMBERED_CHUNKS", 2)
+    asked = []
+
+    def encode_chunks(chunks):
+        asked.extend(chunks)
+        return [LIBRARY.encode_ordinary(chunk) for chunk in chunks]
+
+    encode = ChunkEncoder(encode_chunks)
+    for text in [" one two one", " three one", "", " two three one"]:
+        assert encode(pa.array([text])).to_pylist() == [library_ids(text)]
+    assert asked == [" one", " two", " three", " two"]
+
+
 def test_odd_and_long_texts_match_the_library_and_come_back(spark):
     texts = [*ODD_TEXTS * 2, "a" * 20001, " " * 999, "".join(filter(str.isalpha, prose(4000, 1))), prose(50000, 2)]
     codec = BytePairCodec(spark, tokenizer_file(RANKS_FILE))
