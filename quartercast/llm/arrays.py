@@ -57,6 +57,10 @@ class Ragged:
         """The place of each value within its row."""
         return ranges(np.zeros(len(self), np.int64), self.lengths)
 
+    def remaining(self) -> np.ndarray:
+        """How many values its row has from each position on."""
+        return np.repeat(self.offsets[1:], self.lengths) - np.arange(len(self.values))
+
     def sums(self, numbers: np.ndarray) -> np.ndarray:
         """Add up, row by row, one number for each value."""
         return np.bincount(self.rows(), numbers, len(self))
@@ -78,7 +82,10 @@ class Ragged:
 
     def fits(self, width: int) -> np.ndarray:
         """Whether the ``width`` values from each position on lie within one row."""
-        inside = np.maximum(self.lengths - width + 1, 0)
+        return self.leading(np.maximum(self.lengths - width + 1, 0))
+
+    def leading(self, inside: np.ndarray) -> np.ndarray:
+        """Whether each value is among the first ``inside[row]`` of its row."""
         counts = np.column_stack([inside, self.lengths - inside]).ravel()
         return np.repeat(np.tile([True, False], len(self)), counts)
 

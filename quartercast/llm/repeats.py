@@ -1,8 +1,9 @@
 """Removing passages that occur more than once in a corpus, with sharded suffix arrays.
 
-A *window* is a string of ``min_bytes`` bytes, and its *anchor* is the least hash among its substrings of a
-fixed shorter length. Equal windows have equal anchors, so sharding by anchor brings all occurrences of a window
-into one suffix array. Neighbouring windows with the same anchor travel together as one *piece*.
+A *window* is a string that is just long enough to count as a passage, and its *anchor* is the least hash among its
+substrings of a set shorter length. Equal windows have equal anchors, so sharding by anchor brings all occurrences
+of a window into one suffix array. Neighbouring windows with the same anchor travel together as one *piece*. Since
+several windows can end at the same byte, a piece owns only those that start in its first ``n_starts`` bytes.
 
 Three things keep the shards small and even, and none of them changes the result:
 
@@ -22,16 +23,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.arrays import Ragged, gram_hashes, merge_spans, ranges, slices, sliding_minimum
+from quartercast.llm.arrays import Ragged, merge_spans, ranges, slices
 from quartercast.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from quartercast.llm.runtime import lasting_table, scratch_tables, ship_package, text_or_empty, unused_name
 from quartercast.llm.spans import SPANS, cut_bytes, cut_text, span_lists
+from quartercast.llm.windows import Window
 from quartercast.workspace import materialize, materialize_measured
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 20
 
 _HASHED_AT_ONCE = 1 << 16
+_PIECE = "key binary, offset long, length long, n_starts long, anchor long, hits long, digest binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -45,29 +48,33 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_byt
     are ignored. ``shard_bytes`` sets the size of the suffix arrays and has no effect on the result.
     """
     docs = docs.select("doc_id", text_or_empty().alias("text"))
-    marked = _with_repeats(docs, "found", min_bytes, shard_bytes).withColumn("cut", cut_bytes("text", "found"))
+    marked = _with_repeats(docs, "found", Window(min_bytes), shard_bytes).withColumn("cut", cut_bytes("text", "found"))
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.spans", "cut.kept")
 
 
-def remove_repeated_text(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The same rows and columns, with what `remove_repeated_bytes` finds taken out of ``text``.
 
+    With ``min_words``, a repeated string of fewer bytes goes too if it has that many words, as `Window` counts them.
     A character goes whole if any of its bytes does, so the text stays valid. A null text stays null.
     """
     found = unused_name(docs, "found")
-    return _with_repeats(docs, found, min_bytes, shard_bytes).withColumn("text", cut_text("text", found)).drop(found)
+    marked = _with_repeats(docs, found, Window(min_bytes, min_words), shard_bytes)
+    return marked.withColumn("text", cut_text("text", found)).drop(found)
 
 
-def _with_repeats(docs: DataFrame, name: str, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _with_repeats(docs: DataFrame, name: str, window: Window, shard_bytes: int) -> DataFrame:
     """Add a column with the repeated spans of each text, unordered and overlapping, or null if it has none."""
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1.")
     ship_package(docs.sparkSession)
     key = unused_name(docs, "key")
-    long_enough = docs.where(F.octet_length("text") >= min_bytes)
-    strings = long_enough.select(_row_key().alias("key"), F.col("text").cast("binary").alias("data"))
+    long_enough = docs.where(F.octet_length("text") >= window.fewest_bytes)
+    strings = long_enough.select(
+        _row_key().alias("key"), F.col("text").cast("binary").alias("data"), F.octet_length("text").alias("n_starts")
+    )
     with scratch_tables(docs.sparkSession):
-        spans = lasting_table(_repeated_spans(strings, min_bytes, math.ceil(min_bytes / 4), shard_bytes))
+        spans = lasting_table(_repeated_spans(strings, window, window.first_anchor(), shard_bytes))
     return docs.withColumn(key, _row_key()).join(spans.toDF(key, name), key, "left").drop(key)
 
 
@@ -76,14 +83,14 @@ def _row_key() -> Column:
     return F.unhex(F.md5(F.concat(text_or_empty(F.col("doc_id").cast("string")), F.lit(":"), text_or_empty())))
 
 
-def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
-    """``(key, spans)`` for each ``(key, data)`` that has stretches covered by repeated windows.
+def _repeated_spans(strings: DataFrame, window: Window, anchor: Window, shard_bytes: int) -> DataFrame:
+    """``(key, spans)`` for each ``(key, data, n_starts)`` that has stretches covered by repeated windows.
 
     Each join on an anchor or digest reads two stored tables, so that adaptive execution can split a hot key.
     """
-    pieces = materialize(_pieces(strings, window, anchor_bytes))
+    pieces = materialize(_pieces(strings, window, anchor))
     # Once the anchor is the whole window, the pieces of an anchor are identical and count as one.
-    crowded = (F.sum("length") > shard_bytes) & F.lit(anchor_bytes < window)
+    crowded = (F.sum("length") > shard_bytes) & F.lit(anchor != window)
     anchors = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits"), crowded.alias("crowded"))
     candidates = materialize(pieces.join(materialize(anchors.where("hits > 1").drop("hits")), "anchor"))
 
@@ -95,28 +102,29 @@ def _repeated_spans(strings: DataFrame, window: int, anchor_bytes: int, shard_by
     n_shards = math.ceil((measured["n_bytes"] or 1) / shard_bytes)
     found = _search_shards(distinct.where("NOT crowded"), window, n_shards)
     if measured["n_crowded"]:
-        found = found.union(_search_crowded(distinct.where("crowded"), window, anchor_bytes, shard_bytes))
+        found = found.union(_search_crowded(distinct.where("crowded"), window, anchor, shard_bytes))
 
     placed = candidates.select("key", "digest", "offset").join(materialize(found), "digest")
     moved = F.transform("spans", lambda span: F.struct(span.start + F.col("offset"), span.end + F.col("offset")))
     return placed.groupBy("key").agg(F.flatten(F.collect_list(moved.cast(SPANS))).alias("spans"))
 
 
-def _pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+def _pieces(strings: DataFrame, window: Window, anchor: Window) -> DataFrame:
     """Where each piece lies, its anchor, at how many places it is anchored, and a 128-bit digest of its bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_cut(batch[rows], window, anchor_bytes) for rows in slices(batch["data"], _HASHED_AT_ONCE)]
+            parts = [_cut(batch[rows], window, anchor) for rows in slices(batch["data"], _HASHED_AT_ONCE)]
             yield pa.concat_batches(parts)
 
-    return strings.mapInArrow(cut, "key binary, offset long, length long, anchor long, hits long, digest binary")
+    return strings.mapInArrow(cut, _PIECE)
 
 
-def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
-    texts, reach = Ragged.from_binary(batch["data"]), window - anchor_bytes + 1
-    hashes = gram_hashes(texts.values, anchor_bytes).view(np.int64)
-    anchors, fits = sliding_minimum(hashes, reach), texts.fits(window)
+def _cut(batch: pa.RecordBatch, window: Window, anchor: Window) -> pa.RecordBatch:
+    texts, reach = Ragged.from_binary(batch["data"]), window.n_bytes - anchor.n_bytes + 1
+    lengths, remaining = window.lengths(texts.values), texts.remaining()
+    hashes, anchors = window.anchors(texts.values, lengths, anchor)
+    fits = (lengths <= remaining) & texts.leading(batch["n_starts"].to_numpy())
     continues = np.zeros(len(fits) + 1, bool)
     continues[1:-1] = fits[1:] & fits[:-1] & (anchors[1:] == anchors[:-1])
     continues[texts.offsets] = False
@@ -125,18 +133,27 @@ def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatc
     # Periodic text keeps one anchor for ever, so its runs are divided to bound the length of a piece.
     n_parts = (last - first) // reach + 1
     starts = np.repeat(first, n_parts) + reach * ranges(np.zeros_like(first), n_parts)
-    ends = np.minimum(starts + reach - 1, np.repeat(last, n_parts)) + window
+    final = np.minimum(starts + reach - 1, np.repeat(last, n_parts))
+    # A repeat can run on through the last word of its last window, until just before the next window would end.
+    tails = np.clip(np.append(lengths, 0)[final + 1], lengths[final], remaining[final]) - lengths[final]
+    if anchor == window:
+        # No longer anchor can tell different tails apart, so each length of tail makes a piece anchored by its digest.
+        starts = final = np.repeat(starts, tails + 1)
+        tails = ranges(np.zeros_like(tails), tails + 1)
+    ends, n_starts = final + lengths[final] + tails, final - starts + 1
     # An anchor that leaves the window and is still the least has occurred again, so the piece may repeat itself.
     handovers = np.flatnonzero(continues[1:] & (hashes == anchors))
-    hits = 1 + np.searchsorted(handovers, ends - window) - np.searchsorted(handovers, starts)
+    hits = 1 + np.searchsorted(handovers, final) - np.searchsorted(handovers, starts)
     rows, data = np.searchsorted(texts.offsets, starts, "right") - 1, texts.values.data
-    digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    extents = zip(starts.tolist(), ends.tolist(), n_starts.tolist())
+    digests = [xxhash.xxh3_128_digest(data[start:end], seed=owned) for start, end, owned in extents]
     return pa.record_batch(
         {
             "key": batch["key"].take(rows),
             "offset": starts - texts.offsets[rows],
             "length": ends - starts,
-            "anchor": anchors[starts],
+            "n_starts": n_starts,
+            "anchor": np.frombuffer(b"".join(digests), np.int64)[::2] if anchor == window else anchors[starts],
             "hits": hits,
             "digest": pa.array(digests, pa.binary()),
         }
@@ -145,17 +162,17 @@ def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatc
 
 def _distinct_pieces(candidates: DataFrame, strings: DataFrame) -> DataFrame:
     """Each distinct piece with its number of copies, and its bytes taken from one of them."""
-    counted = candidates.groupBy("digest", "anchor", "crowded", "length").agg(
+    counted = candidates.groupBy("digest", "anchor", "crowded", "length", "n_starts").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "offset")).alias("source")
     )
-    request = F.struct("digest", "anchor", "crowded", "copies", "source.offset", "length")
+    request = F.struct("digest", "anchor", "crowded", "copies", "source.offset", "length", "n_starts")
     requests = counted.groupBy("source.key").agg(F.collect_list(request).alias("requests"))
     data = F.substring("data", F.col("offset") + 1, F.col("length")).alias("data")
     fetched = strings.join(requests, "key").select("data", F.inline("requests"))
-    return fetched.select("digest", "anchor", "crowded", "copies", data)
+    return fetched.select("digest", "anchor", "crowded", "copies", "n_starts", data)
 
 
-def _search_shards(pieces: DataFrame, window: int, n_shards: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, window: Window, n_shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
@@ -163,35 +180,48 @@ def _search_shards(pieces: DataFrame, window: int, n_shards: int) -> DataFrame:
     return sharded.groupBy("shard").applyInArrow(search, f"digest binary, spans {SPANS}")
 
 
-def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """A window repeats if its suffix shares that many bytes with a neighbour in sorted order, or has copies."""
+def _search_shard(shard: pa.Table, window: Window) -> pa.Table:
+    """A suffix that shares a whole window with another repeats as far as they agree. One with copies repeats whole."""
     pieces, copied = Ragged.from_binary(shard["data"]), shard["copies"].to_numpy() > 1
     # Bytes become the symbols 2 to 257. Symbol 1 closes each piece, and 0 the whole text.
     symbols = np.insert(pieces.values.astype(np.int16) + 2, pieces.offsets[1:], 1)
     closed = Ragged(symbols, pieces.offsets + np.arange(len(pieces) + 1))
+    n_starts = shard["n_starts"].to_numpy()
+    owned = closed.leading(n_starts)
+    positions = np.flatnonzero(owned)
 
     # Sorting has nothing to add for an anchor whose pieces all have copies.
     anchors = shard["anchor"].to_numpy()
     in_question = np.repeat(np.isin(anchors, anchors[~copied]), closed.lengths)
-    text = np.append(symbols[in_question], np.int16(0))
-    previous, common = permuted_common_prefixes(text, suffix_array(text))
-    shared = common >= window
-    shared[previous[shared]] = True
-
-    repeats = np.repeat(copied, closed.lengths)
-    repeats[in_question] |= shared[:-1]
-    positions = np.flatnonzero(repeats & closed.fits(window + 1))
+    matched = np.zeros(len(positions), np.int32)
+    matched[in_question[owned]] = _longest_matches(symbols[in_question], owned[in_question])
 
-    starts, ends = merge_spans(positions, positions + window)
+    to_end = np.repeat(closed.offsets[1:] - 1, n_starts) - positions
+    matched = np.where(np.repeat(copied, n_starts), to_end, np.minimum(matched, to_end))
+    repeats = matched >= window.lengths(pieces.values)[pieces.leading(n_starts)]
+    starts, ends = merge_spans(positions[repeats], (positions + matched)[repeats])
     rows = np.searchsorted(closed.offsets, starts, "right") - 1
     spans = span_lists(len(shard), rows, starts - closed.offsets[rows], ends - closed.offsets[rows])
     return pa.table({"digest": shard["digest"], "spans": spans}).take(np.unique(rows))
 
 
-def _search_crowded(pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
+def _longest_matches(symbols: np.ndarray, owned: np.ndarray) -> np.ndarray:
+    """For each owned suffix, its longest common prefix with another: one of the two sorted next to it."""
+    text = np.append(symbols, np.int16(0))
+    order = suffix_array(text)
+    _, common = permuted_common_prefixes(text, order)
+    ranks = np.flatnonzero(np.append(owned, False).take(order))
+    # The zeros at both ends stand for the neighbours that the first and the last owned suffix lack.
+    between = np.minimum.reduceat(np.append(common.take(order), np.int32(0)), np.append(0, ranks + 1))
+    longest = np.zeros(len(symbols), np.int32)
+    longest[order.take(ranks)] = np.maximum(between[:-1], between[1:])
+    return longest[owned]
+
+
+def _search_crowded(pieces: DataFrame, window: Window, anchor: Window, shard_bytes: int) -> DataFrame:
     """These pieces hold every occurrence of their windows, so they are searched as a corpus of their own."""
-    longer_anchor = window - (window - anchor_bytes) // 8
-    within = _repeated_spans(pieces.select(F.col("digest").alias("key"), "data"), window, longer_anchor, shard_bytes)
+    strings = pieces.select(F.col("digest").alias("key"), "data", "n_starts")
+    within = _repeated_spans(strings, window, window.anchor_after(anchor), shard_bytes)
     whole = F.array(F.struct(F.lit(0), F.octet_length("data"))).cast(SPANS)
     single = pieces.where("copies = 1").select(F.col("digest").alias("key"))
     return within.join(single, "key", "left_semi").union(pieces.where("copies > 1").select("digest", whole))

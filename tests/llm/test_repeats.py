@@ -1,6 +1,7 @@
 import hashlib
 import itertools
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from quartercast.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from quartercast.llm.queries import repeated_passages
 from quartercast.llm.repeats import remove_repeated_bytes, remove_repeated_text
+from quartercast.llm.windows import Window
 from tests.llm.corpus import DOCS_SCHEMA, ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import assert_same_rows, table
 
@@ -64,6 +66,66 @@ def test_removed_bytes_match_brute_force(spark, shard_bytes):
     assert [(rows[n]["spans"], rows[n]["kept"]) for n in range(len(texts))] == list(by_brute_force(texts, 40))
 
 
+def windows_of(data: bytes, window: Window) -> dict[int, bytes]:
+    """By its start, each shortest string that has enough bytes or enough words."""
+    enough_words, found = re.compile(rb"\s*(?:\S+\s+){%d}\S" % (window.n_words - 1)), {}
+    for start in range(len(data)):
+        longest = data[start : start + window.n_bytes]
+        if match := enough_words.match(longest):
+            found[start] = match[0]
+        elif len(longest) == window.n_bytes:
+            found[start] = longest
+    return found
+
+
+def without_repeated_passages(texts: list[bytes], window: Window):
+    """The kept bytes of each text, from a count of every long enough string up to the window's number of bytes."""
+
+    def passages(text):
+        for start, shortest in windows_of(text, window).items():
+            for end in range(start + len(shortest), min(start + window.n_bytes, len(text)) + 1):
+                yield slice(start, end)
+
+    counts = Counter(text[passage] for text in texts for passage in passages(text))
+    for text in texts:
+        kept = np.ones(len(text), bool)
+        for passage in passages(text):
+            if counts[text[passage]] > 1:
+                kept[passage] = False
+        yield bytes(itertools.compress(text, kept))
+
+
+@settings(deadline=None)
+@given(st.text("ab \n", max_size=40), st.text("ab \n", max_size=9), st.integers(1, 20), st.integers(1, 6))
+def test_equal_windows_have_equal_anchors_in_any_context(passage, between, n_bytes, n_words):
+    text, window = f"{passage}{between}{passage}".encode(), Window(n_bytes, n_words)
+    data, expected = np.frombuffer(text, np.uint8), windows_of(text, window)
+    lengths = window.lengths(data)
+    assert {i: text[i : i + n] for i, n in enumerate(lengths) if i + n <= len(text)} == expected
+    for anchor in (window.first_anchor(), window.anchor_after(window.first_anchor()), window):
+        _, anchors = window.anchors(data, lengths, anchor)
+        assert len({(string, anchors[start]) for start, string in expected.items()}) == len(set(expected.values()))
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1500], ids=["one_shard", "crowded_anchors"])
+def test_passages_of_enough_words_or_enough_bytes_match_brute_force(spark, shard_bytes):
+    window, short_words = Window(60, 9), "a b c d e f g h i"
+    texts = [
+        *(f"{left}{short_words}{right}" for left, right in ("<>", "[]")),
+        *(f"{left}j k l m n o p q{right}" for left, right in ("<>", "[]")),
+        *(f"{prose(9, 100 + n)} {prose(30, 1)} {prose(9, 200 + n)}" for n in range(45)),
+        *(f"{prose(6, 300 + n)} {prose(7, 2)} {prose(6, 400 + n)}" for n in range(45)),
+        *("z" * 61, "y" * 60, "x " * 9, "w " * 10, " " * 200, "ab " * 2000, "", prose(3000, 5)),
+    ]
+    texts = [text.encode("ascii", "ignore") for text in texts]
+    expected = [kept.decode() for kept in without_repeated_passages(texts, window)]
+    assert expected[:3] == ["<>", "[]", "<j k l m n o p q>"]
+
+    docs = documents(spark, [*map(bytes.decode, texts), None])
+    cut = remove_repeated_text(docs, window.n_bytes, shard_bytes, min_words=window.n_words)
+    assert_same_rows(cut, list(enumerate([*expected, None])))
+
+
 def test_text_stays_valid_and_rows_keep_their_columns(spark):
     shared = "0123456789"
     rows = [(1, f"aé{shared}é"), (1, f"bũ{shared}è"), (None, f"{shared}!"), (2, None), (3, "abcde"), (4, "fghij")]
