@@ -26,6 +26,8 @@ from quartercast.session import start_session
 from quartercast.sources.tables import read_table
 from quartercast.workspace import materialize
 
+PASSAGE_WORDS = 51
+
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
@@ -39,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs twice. A document stays even if nothing is left of it."""
-    return _recounted(remove_repeated_text(docs))
+    """Cut every passage of 400 bytes or over 50 words that occurs twice. A document stays even if nothing is left."""
+    return _recounted(remove_repeated_text(docs, min_words=PASSAGE_WORDS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
