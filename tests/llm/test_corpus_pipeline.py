@@ -57,5 +57,12 @@ def test_stages_that_change_texts_keep_the_columns_and_recount(spark, stage):
     assert n_chars == len(text) < 523 and missing == (2, None, None)
 
 
+def test_a_passage_of_over_fifty_short_words_is_cut_and_one_of_fifty_stays(spark):
+    over, exactly = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"<{over}>", f"[{over}]", f"<{exactly}>", f"[{exactly}]"]
+    result = corpus_pipeline.cut_repeated_passages(spark, table(spark, rows_of(enumerate(texts)), SCHEMA), "")
+    assert sorted(tuples(result.select("doc_id", "text"))) == list(enumerate(["<>", "[]", *texts[2:]]))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).collect() == []
