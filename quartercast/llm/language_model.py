@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quartercast.config import SHUFFLE_PARTITIONS
 from quartercast.llm.arrays import Ragged, Words, chain, run_offsets, slices
 from quartercast.llm.count_filter import SHARD_SCHEMA, CountFilter, Quantisation, build_shard, shard_of
-from quartercast.llm.runtime import SLICE_BYTES, ship_package, struct_of, text_function
+from quartercast.llm.runtime import SLICE_BYTES, prepare_workers, struct_of, text_function
 from quartercast.workspace import materialize_measured
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -129,7 +129,7 @@ def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()
 
     An empty table gives a model to which every word is unknown.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("text")
     n_shards = _text_bytes(texts) // settings.text_bytes_per_shard + 1
 

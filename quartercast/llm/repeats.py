@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import Ragged, merge_spans, ranges, slices
 from quartercast.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from quartercast.llm.runtime import lasting_table, scratch_tables, ship_package, text_or_empty, unused_name
+from quartercast.llm.runtime import lasting_table, prepare_workers, scratch_tables, text_or_empty, unused_name
 from quartercast.llm.spans import SPANS, cut_bytes, cut_text, span_lists
 from quartercast.llm.windows import Window
 from quartercast.workspace import materialize, materialize_measured
@@ -67,7 +67,7 @@ def remove_repeated_text(
 
 def _with_repeats(docs: DataFrame, name: str, window: Window, shard_bytes: int) -> DataFrame:
     """Add a column with the repeated spans of each text, unordered and overlapping, or null if it has none."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     key = unused_name(docs, "key")
     long_enough = docs.where(F.octet_length("text") >= window.fewest_bytes)
     strings = long_enough.select(

@@ -23,12 +23,26 @@ from quartercast.workspace import intermediate_tables, materialize, shared_folde
 # Texts are worked on in slices of this size, which bounds the arrays that a task derives from them.
 SLICE_BYTES = 1 << 20
 
+# A batch is held several times over, outside the JVM's heap and in the worker. This size fits the largest slice.
+BATCH_BYTES = 4_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _contexts_with_package: WeakSet = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers, and have Spark send them small batches.
+
+    Operators return lazy plans, so the batch size stays set in the session. One that the session sets itself is kept.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     package = Path(__file__).resolve().parents[1]
     # A package that is not a folder came from an archive, which Spark distributes itself.
@@ -49,7 +63,7 @@ def text_function(
     compute: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """A column function that hands ``compute`` Arrow arrays, in slices measured on its first argument."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 

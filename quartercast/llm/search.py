@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.llm.arrays import offsets_of, ranges, run_offsets
-from quartercast.llm.runtime import ship_package
+from quartercast.llm.runtime import prepare_workers
 from quartercast.workspace import materialize, materialize_measured
 
 SHARD_POSTINGS = 1 << 19
@@ -80,7 +80,7 @@ def build_index(vectors: DataFrame, shard_postings: int = SHARD_POSTINGS) -> Imp
     Rows with a null id, vector or component take no part. A repeated id counts once, by its least vector. A
     shorter vector is read as padded with zeros, and other columns are ignored.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, measured = _usable(vectors)
     n_shards = measured["n_rows"] * measured["width"] // shard_postings + 1
 
