@@ -1,7 +1,7 @@
 """Recognising licence texts and notices by the Dice coefficient of their word bigrams, in Spark SQL alone.
 
-A *passage* is a sentence, a line, a run of paragraphs, or the whole text. Two bounds spare nearly all
-comparisons of passages with templates, and neither can lose a match:
+A *passage* is a sentence, a line, a run of paragraphs, the whole text, or a *window*: a run of words that may start
+and end anywhere. Two bounds spare nearly all comparisons of passages with templates, and neither can lose a match:
 
 - At threshold ``t``, a passage must share at least ``t / (2 - t)`` of a template's bigrams. So it has to contain
   one of a few *keywords* of that template, and texts without any are not looked at further.
@@ -27,6 +27,8 @@ _SPELLINGS = {"licence": "license", "https": "http"}
 _ROUNDING = 1e-9
 _TEMPLATES_TYPE = "array<struct<licence: string, bigrams: array<string>>>"
 _MATCHES_TYPE = "array<struct<licence: string, dice: double, passage: string>>"
+# A word of `_words` as it is written, with what precedes it. In lower case, the dot of U+0130 ends a word.
+_WRITTEN_WORD = r"\G[^\p{L}\p{N}]*+(?:[\p{L}\p{N}&&[^İ]]*+İ|[\p{L}\p{N}]+)"
 
 
 def scan_licences(
@@ -49,8 +51,9 @@ def licence_matches(
     """The ``licence``, ``dice`` and ``passage`` of each licence found in a text, best first and ties by name.
 
     A passage stands for the template that it resembles most, and of each licence the best passage is kept. Runs
-    of up to `MAX_PARAGRAPHS` paragraphs are compared, or as many as the longest template has. The templates
-    travel in the plan, so there can be hundreds but not millions.
+    of up to `MAX_PARAGRAPHS` paragraphs are compared whole, or as many as the longest template has. Windows cross
+    any number of lines and paragraphs, and are reported where they match better. The templates travel in the plan,
+    so there can be hundreds but not millions.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1].")
@@ -58,6 +61,7 @@ def licence_matches(
     keywords = sorted({word for own in bigrams for word in _keywords(own, threshold)})
     listed = [{"licence": each.licence, "bigrams": sorted(map(" ".join, own))} for each, own in zip(templates, bigrams)]
     table = F.from_json(F.lit(json.dumps(listed)), _TEMPLATES_TYPE)
+    known = sorted({bigram for template in listed for bigram in template["bigrams"]})
     n_paragraphs = max([MAX_PARAGRAPHS, *(template.text.count("\n\n") + 1 for template in templates)])
 
     def has_keyword(passage: Column) -> Column:
@@ -69,9 +73,18 @@ def licence_matches(
     def best_per_licence(ranked: Column) -> Column:
         return F.filter(ranked, lambda match, n: F.array_position(ranked["licence"], match["licence"]) == n + 1)
 
+    def with_windows(found: Column) -> Column:
+        def is_better(window: Column) -> Column:
+            rivals = F.filter(found, lambda match: match["licence"] == window["licence"])
+            return F.forall(rivals, lambda match: window["minus_dice"] < match["minus_dice"])
+
+        windows = _let(_pairs(_words(text)), lambda pairs: _windows(pairs, table, known, threshold))
+        better = F.filter(_let(_let(windows, _separate), best_per_licence), is_better)
+        return F.concat(found, F.transform(better, lambda window: _quoted(window, text)))
+
     text = F.col(text) if isinstance(text, str) else text
     found = F.flatten(F.transform(F.filter(_passages(text, n_paragraphs), has_keyword), compare))
-    best = _let(F.array_sort(found), best_per_licence)
+    best = _let(F.array_sort(_let(found, with_windows)), best_per_licence)
     matches = F.transform(best, lambda match: F.struct(match["licence"], -match["minus_dice"], match["passage"]))
     return F.when(has_keyword(text), matches.cast(_MATCHES_TYPE)).otherwise(F.array().cast(_MATCHES_TYPE))
 
@@ -106,6 +119,113 @@ def _closest(passage: Column, bigrams: Column, table: Column, threshold: float)
     return F.slice(F.array_sort(F.filter(candidates, lambda match: match["minus_dice"] <= -threshold)), 1, 1)
 
 
+def _windows(pairs: Column, table: Column, known: list[str], threshold: float) -> Column:
+    """For each template and start the best window, if it reaches the threshold. Best first, then longest first.
+
+    A window loses nothing by dropping a bigram that the template lacks, so it starts and ends with a shared one.
+    """
+    ratio = threshold / (2 - threshold)
+
+    def around(hits: Column, present: Column) -> Column:
+        def needed(template: Column) -> Column:
+            return F.greatest(F.ceil(F.size(template["bigrams"]) * ratio - _ROUNDING), F.lit(1)).cast("int")
+
+        def of_template(template: Column) -> Column:
+            most = F.least(F.size(template["bigrams"]) / ratio + 1, F.size(pairs)).cast("int")
+
+            def starting_at(start: Column) -> Column:
+                stretch = _stretch(pairs, start, most)
+                return _let(stretch, lambda own: _best_beginning(own, start, template, needed(template)))
+
+            starts = F.filter(hits, lambda n: F.array_contains(template["bigrams"], F.get(pairs, n)))
+            return F.filter(F.transform(starts, starting_at), lambda window: window["minus_dice"] <= -threshold)
+
+        possible = F.filter(table, lambda each: F.size(F.array_intersect(each["bigrams"], present)) >= needed(each))
+        return F.sort_array(F.flatten(F.transform(possible, of_template)))
+
+    def at(hits: Column) -> Column:
+        return _let(F.array_distinct(F.transform(hits, lambda n: F.get(pairs, n))), lambda own: around(hits, own))
+
+    return _let(F.filter(F.sequence(F.lit(0), F.size(pairs)), lambda n: F.get(pairs, n).isin(known)), at)
+
+
+def _stretch(pairs: Column, start: Column, most: Column) -> Column:
+    """The bigrams from ``start`` on, read in doubling lengths until ``most`` of them differ or the text ends.
+
+    It also ends where its first bigram comes again, since a later start then gives the same set of bigrams.
+    """
+
+    def before_repeat(part: Column) -> Column:
+        repeat = F.array_position(F.slice(part, 2, F.size(part)), F.get(part, 0)).cast("int")
+        return F.when(repeat > 0, F.slice(part, 1, repeat)).otherwise(part)
+
+    def doubled(found: Column, times: Column) -> Column:
+        def if_enough(part: Column) -> Column:
+            return F.when((F.size(part) < length) | (F.size(F.array_distinct(part)) >= most), part)
+
+        length = F.least(most * F.pow(2, times), F.size(pairs) + 1).cast("int")
+        return F.coalesce(found, _let(_let(F.slice(pairs, start + 1, length), before_repeat), if_enough))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(31)), F.lit(None).cast("array<string>"), doubled)
+
+
+def _best_beginning(stretch: Column, start: Column, template: Column, needed: Column) -> Column:
+    """Of the windows that begin a stretch and share ``needed`` bigrams, the one most like the template, or null."""
+
+    def best(distinct: Column) -> Column:
+        # Bigrams stay in the order of their first occurrence, so a position is also a count of distinct ones.
+        def up_to(bigram: Column, n_before: Column) -> Column:
+            size, full_size = F.array_position(distinct, bigram), F.size(template["bigrams"])
+            length = F.coalesce(F.array_position(stretch, F.get(distinct, size.cast("int"))) - 1, F.size(stretch))
+            window = F.struct(
+                (-2 * (n_before + 1) / (size + full_size)).alias("minus_dice"),
+                (-length).cast("int").alias("minus_length"),
+                start.alias("start"),
+                template["licence"].alias("licence"),
+                (size < full_size).alias("partial"),
+            )
+            return F.when(n_before + 1 >= needed, window)
+
+        return F.array_min(F.transform(F.array_intersect(distinct, template["bigrams"]), up_to))
+
+    return _let(F.array_distinct(stretch), best)
+
+
+def _separate(ranked: Column) -> Column:
+    """The windows that state a licence of their own.
+
+    One that lies at least half within a better one only resembles the licence stated there. One that is shorter than
+    its template and fits another licence just as well, such as "This work is licensed under the", names neither.
+    """
+
+    def end(window: Column) -> Column:
+        return window["start"] - window["minus_length"]
+
+    def add(kept: Column, window: Column) -> Column:
+        def covers(better: Column) -> Column:
+            overlap = F.least(end(better), end(window)) - F.greatest(better["start"], window["start"])
+            return 2 * overlap >= -window["minus_length"]
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.concat(kept, F.array(window)))
+
+    def names_one(window: Column) -> Column:
+        def ties(other: Column) -> Column:
+            same_words = (other["start"] == window["start"]) & (end(other) == end(window))
+            return same_words & (other["minus_dice"] == window["minus_dice"]) & (other["licence"] != window["licence"])
+
+        return ~(window["partial"] & F.exists(ranked, ties))
+
+    return F.filter(F.aggregate(ranked, F.slice(ranked, 1, 0), add), names_one)
+
+
+def _quoted(window: Column, text: Column) -> Column:
+    """A window as a match, with its words as the text has them."""
+    written = F.regexp_extract_all(text, F.lit(_WRITTEN_WORD), 0)
+    words = F.array_join(F.slice(written, window["start"] + 1, 1 - window["minus_length"]), "")
+    passage = F.regexp_replace(words, r"^[^\p{L}\p{N}]+", "").alias("passage")
+    return F.struct(window["minus_dice"].alias("minus_dice"), window["licence"].alias("licence"), passage)
+
+
 def _words(text: Column) -> Column:
     """The runs of letters and digits, in lower case and one spelling."""
     text = F.lower(text)
@@ -115,10 +235,14 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _pairs(words: Column) -> Column:
     def pairs(own: Column) -> Column:
         return F.transform(F.slice(own, 2, F.size(own)), lambda word, n: F.concat(F.get(own, n), F.lit(" "), word))
 
-    return F.array_distinct(_let(words, pairs))
+    return _let(words, pairs)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

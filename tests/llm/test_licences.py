@@ -1,5 +1,7 @@
 import re
+import textwrap
 
+import numpy as np
 import pytest
 
 from quartercast.llm.licence_templates import TEMPLATES, Template
@@ -26,6 +28,31 @@ def dice(text: str, other: str) -> float:
     return 2 * len(a & b) / (len(a) + len(b))
 
 
+def window_matches(text: str, threshold: float) -> list[tuple[float, str]]:
+    """The negated coefficient and licence of each stated window, from scoring every run of words by every template."""
+    words = words_of(text)
+    pairs = list(zip(words, words[1:]))
+    templates = [set(zip(own, own[1:])) for own in (words_of(template.text) for template in TEMPLATES)]
+    shared, full_sizes = np.array([[pair in own for own in templates] for pair in pairs]), [*map(len, templates)]
+    windows, kept = [], []
+    for start, first in enumerate(pairs):
+        stop = [*pairs, first].index(first, start + 1)
+        new = [n for n in range(start, stop) if pairs.index(pairs[n], start) == n]
+        scores = 2 * shared[new].cumsum(axis=0) / np.add.outer(np.arange(1, len(new) + 1), full_sizes)
+        for n in np.flatnonzero(shared[start] & (scores.max(axis=0) >= threshold)):
+            last = np.flatnonzero(scores[:, n] == scores[:, n].max())[-1]
+            span = range(start, [*new, stop][last + 1])
+            windows.append((-float(scores[last, n]), span, TEMPLATES[n].licence, last + 1 < full_sizes[n]))
+    for window in sorted(windows, key=lambda each: (each[0], -len(each[1]), each[1].start, *each[2:])):
+        if all(2 * len({*window[1]} & {*better[1]}) < len(window[1]) for better in kept):
+            kept.append(window)
+    return [
+        (score, licence)
+        for score, span, licence, partial in kept
+        if not partial or {other[2] for other in windows if other[:2] == (score, span)} == {licence}
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match_of_comparing_with_every_template(spark, threshold):
     plain = [words_of(template.text) for template in TEMPLATES[:40]]
@@ -34,7 +61,8 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark, threshol
     texts += [" ".join(words + words_of(prose(len(words) // 2, 1))) for words in plain]
     expected = []
     for doc_id, text in enumerate(texts):
-        least, licence = min((-dice(text, template.text), template.licence) for template in TEMPLATES)
+        whole = [(-dice(text, template.text), template.licence) for template in TEMPLATES]
+        least, licence = min(whole + window_matches(text, threshold))
         expected.append((doc_id, licence, -least) if -least >= threshold else (doc_id, None, None))
     assert_same_rows(scan_licences(documents(spark, texts), threshold=threshold).drop("matches"), expected)
 
@@ -54,6 +82,37 @@ def test_licences_are_found_inside_longer_texts(spark):
     assert rows[1]["matches"] == [{"licence": "CC-BY-4.0", "dice": 1.0, "passage": "Licensed under CC BY 4.0."}]
 
 
+@pytest.mark.parametrize("gap, line_end", [("\n", "\n"), (" ", "\n"), (" ", " "), (" ", "\n\n")])
+def test_wrapped_licences_are_found_without_being_set_off(spark, gap, line_end):
+    wrapped = [line_end.join(textwrap.wrap(template.text, 60)) for template in TEMPLATES]
+    texts = [f"İstanbul {prose(400, n)} and{gap}{own}{gap}{prose(400, 999)}" for n, own in enumerate(wrapped)]
+    rows = by_id(scan_licences(documents(spark, texts)))
+    for n, template in enumerate(TEMPLATES):
+        assert (rows[n]["licence"], rows[n]["dice"]) == (template.licence, 1.0)
+        assert rows[n]["matches"][0]["passage"].rstrip("./") == wrapped[n].rstrip("./")
+
+
+def test_windows_may_be_shorter_or_longer_than_their_template_and_name_only_what_is_stated(spark):
+    mit, isc, _, bsd = (words_of(template.text) for template in TEMPLATES[:4])
+    # The shortened, padded and spliced licences are made up for the test.
+    cases = [
+        (mit[:120], {"MIT"}),
+        (mit[:80] + words_of(prose(60, 5)) + mit[80:], {"MIT"}),
+        (mit[:80] + ["again"] * 2000 + mit[80:], {"MIT"}),
+        (mit[:80] + words_of("all rights reserved") + mit[80:], {"MIT", "all-rights-reserved"}),
+        (mit + isc + bsd + bsd, {"MIT", "ISC", "BSD-3-Clause"}),
+        (words_of("This work is licensed under CC BY-NC 4.0") * 200, {"CC-BY-NC-4.0"}),
+        (words_of("This work is licensed under the Unheard License"), set()),
+        (mit[:80], set()),
+    ]
+    texts = [" ".join(words_of(prose(500, 1)) + words + words_of(prose(500, 2))) for words, _ in cases]
+    rows = by_id(scan_licences(documents(spark, texts)))
+    for n, (_, stated) in enumerate(cases):
+        assert {match["licence"] for match in rows[n]["matches"]} == stated
+    for n, (words, _) in enumerate(cases[:3]):
+        assert rows[n]["dice"] == dice(" ".join(words), TEMPLATES[0].text)
+
+
 def test_own_templates_replace_the_defaults(spark):
     templates = [Template("in-house", "Für den internen Gebrauch bestimmt"), Template("no bigrams", "word")]
     docs = documents(spark, ["FÜR DEN INTERNEN GEBRAUCH", "All rights reserved.", "word"])
