@@ -30,14 +30,13 @@ _BITS_PER_HASH = 1.55
 
 @dataclass(frozen=True)
 class Quantisation:
-    """Each rung is ``growth`` times the one below. N-grams of several words are stored from ``min_count`` on.
+    """Each rung is ``growth`` times the one below. The lowest is 1, so every n-gram that occurs is stored.
 
     An absent key seems present with a chance of about ``2 ** -entry_hashes``, and a count reads one rung too high
     with a chance of about ``2 ** -rung_hashes``.
     """
 
     growth: float = 1.5
-    min_count: int = 2
     entry_hashes: int = 9
     rung_hashes: int = 4
 
@@ -46,7 +45,7 @@ class Quantisation:
         rungs = [1]
         while rungs[-1] < 1 << 53:
             rungs.append(max(rungs[-1] + 1, math.ceil(rungs[-1] * self.growth)))
-        return np.union1d(rungs, [self.min_count])
+        return np.array(rungs)
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
         """How many rungs each count reaches."""
@@ -56,9 +55,6 @@ class Quantisation:
         """The geometric middle of the counts that share each level."""
         return np.concatenate([[0], np.sqrt(self.rungs[:-1] * (self.rungs[1:] - 1.0)), self.rungs[-1:]])[levels]
 
-    def entry_levels(self, keys: np.ndarray) -> np.ndarray:
-        return np.where(is_word(keys), 1, self.levels(self.min_count))
-
 
 def is_word(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(1)).astype(bool)
@@ -75,8 +71,7 @@ def build_shard(shard: int, keys: np.ndarray, counts: np.ndarray, scheme: Quanti
     row = {"words": keys[words].tobytes(), "word_counts": counts[words].tobytes(), "n_tokens": counts[words].sum()}
     row["quantised_tokens"] = scheme.estimates(tops[words]).sum()
 
-    stored = words | (counts >= scheme.min_count)
-    keys, tops, levels = keys[stored], tops[stored], scheme.entry_levels(keys[stored])
+    levels = np.ones(len(keys), np.int64)
     n_insertions = scheme.entry_hashes * len(keys) + scheme.rung_hashes * (tops - levels).sum()
     blocks, n_hashes = np.zeros(int(n_insertions * _BITS_PER_HASH / 64) + 8, np.uint64), scheme.entry_hashes
     while len(keys):
@@ -108,7 +103,7 @@ class CountFilter:
         found = np.zeros(len(keys), np.int16)
         rows = look_up(self._numbers, np.arange(1, len(self._numbers) + 1), shard_of(keys, self._n_shards)) - 1
         climbing, n_hashes = np.flatnonzero(rows >= 0), self._scheme.entry_hashes
-        levels = self._scheme.entry_levels(keys[climbing])
+        levels = np.ones(len(climbing), np.int64)
         while len(climbing):
             present = self._members(keys[climbing], levels, rows[climbing], n_hashes)
             climbing, levels = climbing[present], levels[present]

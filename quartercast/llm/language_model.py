@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,15 @@ from pyspark.sql import functions as F
 from quartercast.config import SHUFFLE_PARTITIONS
 from quartercast.llm.arrays import Ragged, Words, chain, run_offsets, slices
 from quartercast.llm.count_filter import SHARD_SCHEMA, CountFilter, Quantisation, build_shard, shard_of
-from quartercast.llm.runtime import SLICE_BYTES, prepare_workers, struct_of, text_function
-from quartercast.workspace import materialize_measured
+from quartercast.llm.runtime import (
+    SLICE_BYTES,
+    lasting_table,
+    prepare_workers,
+    scratch_tables,
+    struct_of,
+    text_function,
+)
+from quartercast.workspace import intermediate_tables, materialize_measured
 
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -29,6 +36,7 @@ _END = np.uint64(1)
 _COUNTED_AT_ONCE = 4 << 20
 _ADDED_UP_AT_ONCE = 32 << 20
 _TASKS_PER_PARTITION = 4
+_PROBE_PASSES = 4
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -90,7 +98,11 @@ class NgramModel:
         return docs.select("doc_id", text_function(score, _SCORES)("text").alias("scores"))
 
     def _by_shuffle(self, docs: DataFrame) -> DataFrame:
-        """Blocks of texts ask each shard about their distinct keys, and are scored once the answers are back."""
+        """Blocks of texts ask each shard about their distinct keys, and are scored once the answers are back.
+
+        The keys take several times the room of their texts, so the blocks take turns in a few passes. Each pass
+        stores its scores and frees its shuffles before the next begins.
+        """
         settings, totals, n_shards = self.settings, self.totals, self.n_shards
 
         def ask(block: pa.Table) -> pa.Table:
@@ -113,15 +125,21 @@ class NgramModel:
             scores = _Ngrams(block["text"], settings).scores(exact, levels, totals)
             return pa.table({"doc_id": block["doc_id"], "scores": scores})
 
-        def blocks():
-            return docs.select("*", F.pmod(F.xxhash64("doc_id", "text"), n_blocks).alias("block")).groupBy("block")
+        def blocks(turn: int):
+            numbered = docs.select("*", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
+            return numbered.where(F.col("block") % n_passes == turn).groupBy("block")
 
-        n_blocks = F.lit(_text_bytes(docs) // SLICE_BYTES + 1)
-        questions = blocks().applyInArrow(ask, "shard long, keys binary, block long")
-        at_shards = questions.groupBy("shard").cogroup(self.shards.groupBy("shard"))
-        answers = at_shards.applyInArrow(answer, "block long, shard long, exact binary, levels binary")
+        def one_pass(turn: int) -> DataFrame:
+            with scratch_tables(docs.sparkSession):
+                questions = blocks(turn).applyInArrow(ask, "shard long, keys binary, block long")
+                at_shards = questions.groupBy("shard").cogroup(self.shards.groupBy("shard"))
+                answers = at_shards.applyInArrow(answer, "block long, shard long, exact binary, levels binary")
+                return lasting_table(blocks(turn).cogroup(answers.groupBy("block")).applyInArrow(score, schema))
+
+        n_blocks = _text_bytes(docs) // SLICE_BYTES + 1
+        n_passes = min(n_blocks, _PROBE_PASSES)
         schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, scores struct<{_SCORES}>"
-        return blocks().cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+        return reduce(lambda scored, more: scored.union(more), map(one_pass, range(n_passes)))
 
 
 def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()) -> NgramModel:
@@ -140,13 +158,15 @@ def train_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings()
     # Shards are of one size, so dealing them out in turn loads the tasks more evenly than hashing would.
     n_tasks = min(n_shards, _TASKS_PER_PARTITION * SHUFFLE_PARTITIONS.of(docs.sparkSession))
     dealt = counted.withColumn("task", (F.col("shard") % n_tasks).cast("int")).repartitionById(n_tasks, "task")
-    shards, sums = materialize_measured(
-        dealt.groupBy("shard", "task").applyInArrow(build, SHARD_SCHEMA),
-        n_tokens=F.sum("n_tokens"),
-        quantised_tokens=F.sum("quantised_tokens"),
-        n_distinct=F.sum(F.expr("octet_length(words) div 8")),
-        n_bytes=F.sum(F.octet_length("bits") + 2 * F.octet_length("words")),
-    )
+    # The shards stay, but the shuffled counts are freed before scoring needs the room.
+    with scratch_tables(docs.sparkSession), intermediate_tables(keep=True):
+        shards, sums = materialize_measured(
+            dealt.groupBy("shard", "task").applyInArrow(build, SHARD_SCHEMA),
+            n_tokens=F.sum("n_tokens"),
+            quantised_tokens=F.sum("quantised_tokens"),
+            n_distinct=F.sum(F.expr("octet_length(words) div 8")),
+            n_bytes=F.sum(F.octet_length("bits") + 2 * F.octet_length("words")),
+        )
     sums = {name: value or 0 for name, value in sums.items()}
     return NgramModel(shards, n_shards, sums.pop("n_bytes"), Totals(**sums), settings)
 
@@ -157,6 +177,8 @@ class _Ngrams:
     def __init__(self, column: pa.Array, settings: NgramSettings) -> None:
         self._settings, self._tokens = settings, _tokens(column)
         by_order = np.array(_ngram_keys(self._tokens, settings))
+        # N-grams that reach into the text before would make the keys depend on the row order, which shuffles vary.
+        by_order[self._tokens.places() < np.arange(len(by_order))[:, None] - 1] = _END
         self.keys, slots = np.unique(by_order.ravel(), return_inverse=True)
         self._slots = slots.reshape(by_order.shape)
 
@@ -170,7 +192,7 @@ class _Ngrams:
             # No n-gram is more frequent than its parts, which corrects most of the filter's false positives.
             shorter = np.minimum(counts, np.minimum(shorter, context))
             mixed = weight * shorter / np.maximum(context, 1) + (1 - weight) * probability
-            probability = np.where(context >= settings.quantisation.min_count, mixed, probability)
+            probability = np.where(context > 0, mixed, probability)
         return struct_of(
             n_tokens=tokens.lengths,
             n_known=tokens.sums(exact > 0).astype(np.int64),

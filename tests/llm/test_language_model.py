@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from quartercast.llm.count_filter import CountFilter, Quantisation, build_shard, is_word
-from quartercast.llm.language_model import NgramSettings, train_ngram_model
+from quartercast.llm.language_model import NgramSettings, _Ngrams, train_ngram_model
 from quartercast.llm.queries import language_model_scores
 from tests.llm.corpus import DOCS_SCHEMA, ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import assert_same_rows, table
@@ -26,7 +26,7 @@ def by_brute_force(training, texts: dict):
         padded = [END, *tokens_of(text)]
         counts.update(tuple(padded[i - n : i + 1]) for i in range(1, len(padded)) for n in range(min(i, 2) + 1))
     estimates = scheme.estimates(scheme.levels(list(counts.values())))
-    stored = Counter({gram: value for gram, value in zip(counts, estimates) if len(gram) == 1 or counts[gram] > 1})
+    stored = Counter(dict(zip(counts, estimates)))
     words = [gram for gram in counts if len(gram) == 1]
     exact_total, total = (sum(known[word] for word in words) + 0.1 * (len(words) + 1) for known in (counts, stored))
     for doc_id, text in texts.items():
@@ -34,7 +34,7 @@ def by_brute_force(training, texts: dict):
         for i in range(1, len(padded)):
             probability = (stored[padded[i],] + 0.1) / total
             for gram in (tuple(padded[i - n : i + 1]) for n in range(1, min(i, 2) + 1)):
-                if stored[gram[:-1]] >= 2:
+                if stored[gram[:-1]]:
                     probability = 0.1 * stored[gram] / stored[gram[:-1]] + 0.9 * probability
             score += math.log10(probability)
         own = [counts[token,] for token in padded[1:]]
@@ -45,15 +45,21 @@ def test_the_filter_never_understates_and_seldom_overstates():
     rng, scheme = np.random.default_rng(0), Quantisation()
     keys, counts = np.sort(rng.integers(0, 1 << 64, 50_000, np.uint64)), rng.zipf(1.6, 50_000)
     counted = CountFilter(pa.Table.from_batches([build_shard(0, keys, counts, scheme)]), 1, scheme)
-    stored, found = is_word(keys) | (counts > 1), counted.levels(keys)
-    assert (found >= scheme.levels(counts))[stored].all()
-    assert (found > scheme.levels(counts))[stored].mean() < 0.08
+    found = counted.levels(keys)
+    assert (found >= scheme.levels(counts)).all()
+    assert (found > scheme.levels(counts)).mean() < 0.08
     assert (counted.levels(rng.integers(0, 1 << 64, 50_000, np.uint64)) > 0).mean() < 0.004
     assert np.abs(np.log(scheme.estimates(scheme.levels(counts)) / counts)).max() < math.log(1.25)
     assert (counted.exact_counts(keys) == counts * is_word(keys)).all()
 
 
-def test_broadcast_and_shuffled_probes_both_match_brute_force(spark):
+def test_a_block_asks_for_the_same_keys_in_any_row_order():
+    texts = ["a b", "c d", None, "e f"]
+    forward, backward = (_Ngrams(pa.array(rows), NgramSettings()).keys for rows in (texts, texts[::-1]))
+    assert forward.tolist() == backward.tolist()
+
+
+def test_broadcast_and_shuffled_probes_both_match_brute_force(spark, monkeypatch):
     training = [*ODD_TEXTS, *[prose(40, 1)] * 30, *(prose(200, n) for n in range(40)), "a b " * 500]
     texts = dict(enumerate([*training[:12], "a b a c", "never seen", prose(20000, 99)])) | {None: "A B"}
     exact = Quantisation(entry_hashes=30, rung_hashes=30)
@@ -63,6 +69,19 @@ def test_broadcast_and_shuffled_probes_both_match_brute_force(spark):
     assert model.n_shards > 1
     assert_same_rows(model.score(docs), expected)
     assert_same_rows(model.score(docs, max_broadcast_bytes=0), expected)
+    monkeypatch.setattr("quartercast.llm.language_model.SLICE_BYTES", 30_000)
+    assert_same_rows(model.score(docs, max_broadcast_bytes=0), expected)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1])
+def test_pairs_triples_and_contexts_seen_once_count(spark, max_broadcast_bytes):
+    model = train_ngram_model(documents(spark, ["a b c"]))
+    rows = by_id(model.score(documents(spark, ["a b c", "c b a"]), max_broadcast_bytes))
+    word = 1.1 / 4.5
+    pair = 0.1 + 0.9 * word
+    triple = 0.1 + 0.9 * pair
+    assert rows[0]["score"] == pytest.approx(math.log10(pair * triple**3))
+    assert rows[1]["score"] == pytest.approx(4 * math.log10(0.9 * word))
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1])
