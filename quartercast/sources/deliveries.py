@@ -9,10 +9,11 @@ refused whole.
 from __future__ import annotations
 
 import json
+import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.config import MAX_WHOLE_FILE_BYTES, SHUFFLE_PARTITIONS
@@ -27,6 +28,9 @@ from quartercast.workspace import materialize
 # The names of files and folders that Spark's readers pass over, and of the markers that its writers leave.
 _HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
 _MARKER_NAME = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+# Spark reckons every file at 4 MB or more, and would start a task and store a part for each few dozen small ones.
+_OPENING_COST_IN_BYTES = 16 << 10
+_BYTES_PER_TASK = 64 << 20
 
 
 def check_headers(files: DataFrame, headers: Mapping[str, str] = EXTRACT_HEADERS) -> DataFrame:
@@ -58,48 +62,73 @@ def read_delivery_folder(
     Files up to `MAX_WHOLE_FILE_BYTES` are each read by one task, without a shuffle. Larger ones are divided
     among tasks line by line. Every file but a writer's marker is either read or refused.
     """
-    is_small = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES.of(spark)
+    passed_over, sizes = _take_stock(spark, path)
+    limit = MAX_WHOLE_FILE_BYTES.of(spark)
+    is_small = F.col("_metadata.file_size") <= limit
+    n_tasks = sum(size + _OPENING_COST_IN_BYTES for size in sizes if size <= limit) // _BYTES_PER_TASK + 1
     texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).where(is_small)
-    records = _records_of_text(texts.select("_metadata.file_path", "value").toDF("source_file", "csv_text"), headers)
+    texts = texts.select("_metadata.file_path", "value").toDF("source_file", "csv_text")
+    records = _records_of_text(texts.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism)), headers)
 
-    lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    if not lines.isEmpty():
+    if any(size > limit for size in sizes):
+        lines = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).where(~is_small)
         records = records.unionByName(_records_of_lines(lines, headers))
     rows, refusals = _bind_records(records, "source_file", headers, further)
-    return Screened(rows, refusals.unionByName(_passed_over(spark, path)))
+    return Screened(rows, refusals.unionByName(passed_over))
 
 
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
     """Restore archived deliveries as files below a new folder. Their paths sort like their ``file_id``.
 
-    Each hundred ids share a parent folder, because Spark lists every top-level folder in a task of its own.
+    Each thousand ids share a parent folder, because Spark lists every top-level folder in a task of its own. On a
+    mounted disk the tasks write the files themselves. Spark's writer, which serves all other file systems, needs a
+    folder to name each file, and on such a disk may start three processes per file to set permissions.
     """
+    target = Folder(files.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"{folder} exists already and is left as it is.")
+    mounted = target.mounted_path()
+
+    def restore(deliveries: Iterable[Row]) -> None:
+        for shelf, delivery, content in deliveries:
+            os.makedirs(f"{mounted}/shelf={shelf}", exist_ok=True)
+            # A file is never truncated, so a second attempt at a task cannot harm what the first has finished.
+            handle = os.open(f"{mounted}/shelf={shelf}/delivery={delivery}.csv", os.O_WRONLY | os.O_CREAT, 0o644)
+            with open(handle, "wb") as file:
+                file.write((content or b"") + b"\n")
+
     file_id = F.col("file_id").cast("decimal(20)")
     # A minus sign sorts before the digits, and counting up from the lowest id keeps negative ids in order.
     digits = F.lpad(F.when(file_id < 0, file_id - F.lit(-(2**63))).otherwise(file_id).cast("string"), 19, "0")
     name = F.concat(F.when(file_id < 0, "-").otherwise(""), digits)
-    placed = files.select(F.left(name, F.length(name) - 2).alias("shelf"), name.alias("delivery"), "csv_text")
+    placed = files.select(F.left(name, F.length(name) - 3).alias("shelf"), name.alias("delivery"), "csv_text")
     placed = placed.repartition(SHUFFLE_PARTITIONS.of(files.sparkSession), "delivery")
-    placed.write.partitionBy("shelf", "delivery").text(folder)
+    if mounted:
+        os.makedirs(mounted)
+        placed.withColumn("csv_text", F.col("csv_text").cast("binary")).foreachPartition(restore)
+    else:
+        placed.write.partitionBy("shelf", "delivery").text(folder)
 
 
 def unpacked_file_id(source_file: Column | str) -> Column:
     """The ``file_id`` of a file that `unpack_deliveries` restored."""
-    name = F.regexp_extract(source_file, "/delivery=(-?[0-9]+)/[^/]*$", 1)
+    name = F.regexp_extract(source_file, r"/delivery=(-?[0-9]+)(\.csv|/[^/]*)$", 1)
     return F.when(name.startswith("-"), F.lit(-(2**63)) - name.cast("long")).otherwise(name.cast("long"))
 
 
-def _passed_over(spark: SparkSession, path: str) -> DataFrame:
-    """The files that a scan skips without a word, each with the ``reason``."""
-    folder, skipped = Folder(spark, path), []
+def _take_stock(spark: SparkSession, path: str) -> tuple[DataFrame, list[int]]:
+    """The files that a scan skips without a word, each with the ``reason``, and the sizes of those it reads."""
+    folder, skipped, sizes = Folder(spark, path), [], []
     depth = folder.depth()
     for file, size in folder.files():
         *parents, name = file.split("/")
         hidden = any(map(_HIDDEN_NAME.fullmatch, [*parents[depth + 1 :], name]))
-        if (hidden or not size) and not _MARKER_NAME.fullmatch(name):
+        if size and not hidden:
+            sizes.append(size)
+        elif not _MARKER_NAME.fullmatch(name):
             skipped.append({"source_file": file, "reason": "hidden by its name" if hidden else "empty file"})
     listed = F.from_json(F.lit(json.dumps(skipped)), "array<struct<source_file: string, reason: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+    return spark.range(1, numPartitions=1).select(F.inline(listed)), sizes
 
 
 def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str], further: bool) -> Screened:

@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ from quartercast.config import MAX_WHOLE_FILE_BYTES
 from quartercast.queries.extracts import csv_files_read, csv_further_columns
 from quartercast.sources.csv import EXTRACT_HEADERS
 from quartercast.sources.deliveries import parse_deliveries, read_delivery_folder, unpack_deliveries, unpacked_file_id
+from quartercast.sources.files import Folder
 from tests.by_hand import clean, date, number, priced_records, raw_records, split_csv
 from tests.support import arrow_table, assert_same_rows, settings, table, tuples
 
@@ -86,6 +88,38 @@ def test_unpacked_files_sort_like_their_ids(spark, tmp_path):
     assert_same_rows(rows.select(unpacked_file_id("source_file"), "period_label"), [(n, str(n)) for n in ids])
 
 
+def test_many_small_deliveries_cost_no_folder_task_or_jvm_call_each(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "in box"
+    unpack_deliveries(table(spark, [(n, f"{HEADER}\n{n}") for n in range(3000)], FILES), str(inbox))
+    assert sum(entry.is_dir() for entry in inbox.rglob("*")) == 3
+
+    client = spark.sparkContext._gateway._gateway_client
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", calls := Mock(wraps=client.send_command))
+        assert len(list(Folder(spark, inbox).files())) == 3000
+    assert sum(call.args[0].startswith("c\n") for call in calls.call_args_list) < 100
+
+    rows = read_delivery_folder(spark, inbox).rows
+    assert len(rows.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
+    assert_same_rows(rows.select(unpacked_file_id("source_file"), "period_label"), [(n, str(n)) for n in range(3000)])
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_deliveries_are_restored_alike_on_any_file_system_and_never_over_others(
+    spark, tmp_path, monkeypatch, is_mounted
+):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    files = table(spark, [(-1, f'{HEADER}\r\n"é\n"'), (2, ""), (3, None)], FILES)
+    unpack_deliveries(files, f"file://{tmp_path}/inbox")
+    rows, refusals = read_delivery_folder(spark, tmp_path / "inbox")
+    file_id = unpacked_file_id("source_file")
+    assert_same_rows(rows.select(file_id, "period_label"), [(-1, "é\n")])
+    assert_same_rows(refusals.select(file_id, "reason"), [(2, "empty file"), (3, "empty file")])
+    with pytest.raises(FileExistsError):
+        unpack_deliveries(files, str(tmp_path / "inbox"))
+
+
 def test_every_file_but_a_marker_is_read_or_refused(spark, tmp_path):
     inbox = tmp_path / "_inbox"
     (inbox / "_old").mkdir(parents=True)
