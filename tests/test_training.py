@@ -214,3 +214,10 @@ def test_direct_forecasts_tell_flat_regions_from_doubling_ones(spark):
     first_steps = tuples(forecast.where("step = 1").selectExpr("int(left(region_name, 1))", "yhat / last_price"))
     assert len(first_steps) == 600
     assert all(ratio == pytest.approx(factor, rel=0.02) for factor, ratio in first_steps)
+
+
+def test_direct_examples_are_not_checkpointed(spark, history, monkeypatch):
+    monkeypatch.setattr(type(history), "checkpoint", None)
+    quarterly = history_of(spark, {"A": [5.0] * 6}).drop("obs_id")
+    expected = [("A", step, quarter(5 + step), 5.0, 3 - step, 5.0) for step in (1, 2)]
+    assert_same_rows(forecast_directly(quarterly, horizon=2, settings=FEW_TREES), expected)
