@@ -1,4 +1,4 @@
-"""Which inputs a model relies on. Both methods treat the model as a black box.
+"""Which inputs a model relies on. Both methods work on any model, as a black box.
 
 Both score many variants of each row. They fix their number of tasks beforehand, because adaptive planning
 would go by the size of the rows before they are multiplied.
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quartercast.config import SHUFFLE_PARTITIONS
 from quartercast.functions.errors import absolute_error
 from quartercast.models.base import Predictor, prepared
+from quartercast.models.trees import TreeModel
 from quartercast.operators.features import FEATURES
 from quartercast.panel import HISTORY, Panel
 from quartercast.workspace import materialize_measured
@@ -102,13 +103,35 @@ def shapley_contributions(
 
     An input that is left out takes its ``typical`` value, and the key that of an unknown series. A row's
     contributions add up to ``prediction - base_value``. All mixes of a row are scored and summed up in
-    the task that made them, so only one row per prediction is shuffled.
+    the task that made them, so only one row per prediction is shuffled. A `TreeModel` gives the same
+    values straight from its leaves, without scoring the mixes.
     """
     rows, inputs = _model_inputs(rows, model, list(typical), panel)
     blank = rows.sparkSession.range(1).select(
         *(F.lit(None).cast(rows.schema[key].dataType).alias(key) for key in panel.keys),
         *(F.lit(value).alias(name) for name, value in typical.items()),
     )
+    rows = rows.withColumn("_row", F.struct(*panel.load_order, *panel.keys, panel.date))
+    rows = rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_row")
+    has_leaves = isinstance(model, TreeModel) and set(model.features) <= set(typical)
+    explained = (_shapley_of_leaves if has_leaves else _shapley_of_mixes)(rows, model, inputs, blank)
+    return explained.select("_row.*", F.inline("_contributions"), "base_value", "prediction")
+
+
+def _shapley_of_leaves(rows: DataFrame, model: TreeModel, inputs: dict[str, list[str]], blank: DataFrame) -> DataFrame:
+    contributions = (
+        F.struct(F.lit(name).alias("feature"), F.sum(F.get("_shares", place)).alias("contribution"))
+        for place, name in enumerate(inputs)
+    )
+    return (
+        model.transform(rows.withColumn("_shares", model.contributions(list(inputs)[:-1], blank)))
+        .groupBy("_row")
+        .agg(F.array(*contributions).alias("_contributions"), F.max("prediction").alias("prediction"))
+        .withColumn("base_value", F.lit(model.transform(blank).first().prediction))
+    )
+
+
+def _shapley_of_mixes(rows: DataFrame, model: Predictor, inputs: dict[str, list[str]], blank: DataFrame) -> DataFrame:
     stand_ins = prepared(model, blank).first().asDict()
 
     n = len(inputs)
@@ -129,12 +152,7 @@ def shapley_contributions(
     def prediction_of(mix: int) -> Column:
         return F.max(F.when(F.col("_mix") == mix, F.col("prediction")))
 
-    mixes = (
-        rows.withColumn("_row", F.struct(*panel.load_order, *panel.keys, panel.date))
-        .repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), "_row")
-        .withColumn("_mix", F.explode(F.sequence(F.lit(0), F.lit(everyone))))
-        .withColumns(mixed)
-    )
+    mixes = rows.withColumn("_mix", F.explode(F.sequence(F.lit(0), F.lit(everyone)))).withColumns(mixed)
     return (
         model.transform(mixes)
         .groupBy("_row")
@@ -143,7 +161,6 @@ def shapley_contributions(
             prediction_of(0).alias("base_value"),
             prediction_of(everyone).alias("prediction"),
         )
-        .select("_row.*", F.inline("_contributions"), "base_value", "prediction")
     )
 
 

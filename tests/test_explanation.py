@@ -1,17 +1,20 @@
 import itertools
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from quartercast.config import ForecastConfig, TreeSettings
 from quartercast.models.linear import BLEND
 from quartercast.operators.explanation import shapley_contributions, shuffle_columns, shuffle_importance
 from quartercast.operators.holdout import split_history
+from quartercast.plans.training import train_on_history
 from quartercast.queries.accuracy import formula_importance
 from quartercast.queries.common_sql import HISTORY_SPLIT
-from tests.support import assert_same_rows, duckdb_over, history_of, tuples
+from tests.support import assert_same_rows, duckdb_over, history_of, plan_of, tuples
 
 
 def test_each_shuffle_is_a_fresh_permutation_across_all_rows(spark):
@@ -72,3 +75,17 @@ def test_shapley_values_are_the_mean_gain_over_all_orders(spark):
         for name in inputs
     ]
     assert_same_rows(shapley_contributions(rows, model, typical).drop("region_name", "period_dt"), expected)
+
+
+@pytest.mark.parametrize("series_input", ["mean", "indicators", None])
+def test_trees_give_the_shapley_values_of_all_mixes_without_scoring_them(spark, series_input):
+    rng = random.Random(7)
+    series = {f"region {n}": [rng.uniform(50, 100) + 9 * n + 5 * (t % 4) for t in range(40)] for n in range(5)}
+    config = ForecastConfig(trees=TreeSettings(n_trees=6, min_leaf_rows=3, series_input=series_input))
+    training = train_on_history(history_of(spark, series), config)
+    typical = {"quarter": 2.5, "yoy_growth": 0.0, "lag_4": 90.0, "lag_2": 99.0, "lag_1": 110.0, "roll_mean_4": 100.0}
+    black_box = SimpleNamespace(prepare=training.model.prepare, transform=training.model.transform)
+
+    explained = shapley_contributions(training.holdout, training.model, typical)
+    assert "_mix" not in plan_of(explained)
+    assert_same_rows(explained, shapley_contributions(training.holdout, black_box, typical))
