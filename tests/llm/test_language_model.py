@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quartercast.llm.arrays import Ragged
 from quartercast.llm.count_filter import CountFilter, Quantisation, build_shard, is_word
-from quartercast.llm.language_model import NgramSettings, _Ngrams, train_ngram_model
+from quartercast.llm.language_model import NgramSettings, _merge, _Ngrams, train_ngram_model
 from quartercast.llm.queries import language_model_scores
 from tests.llm.corpus import DOCS_SCHEMA, ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.support import assert_same_rows, table
@@ -59,6 +60,23 @@ def test_a_block_asks_for_the_same_keys_in_any_row_order():
     assert forward.tolist() == backward.tolist()
 
 
+def test_asking_and_adding_up_need_no_indirect_sort(monkeypatch):
+    for name in ("argsort", "unique"):
+        monkeypatch.setattr(np, name, None)
+    assert len(_Ngrams(pa.array(["a a a"]), NgramSettings()).keys) == 2 + 3 + 3
+    keys = [np.array(part, np.uint64) for part in ([2, 9, 2**63], [1, 9, 2**63])]
+    counts = [np.array(part, np.uint32) for part in ([1, 2**32 - 1, 1], [7, 2**32 - 1, 1])]
+    assert [merged.tolist() for merged in _merge(keys, counts)] == [[1, 2, 9, 2**63], [7, 1, 2**33 - 2, 2]]
+
+
+@pytest.mark.parametrize("length", [3, 300])
+def test_short_and_long_rows_of_keys_are_packed_alike(length):
+    keys = Ragged(np.arange(2 * length, dtype=np.uint64) ** 7, np.array([0, length, length, 2 * length]))
+    packed = keys.split_bytes()
+    assert packed[2].tobytes() == b"".join(keys[2].tobytes()[byte::8] for byte in range(8))
+    assert packed.join_bytes().values.tolist() == keys.values.tolist()
+
+
 def test_broadcast_and_shuffled_probes_both_match_brute_force(spark, monkeypatch):
     training = [*ODD_TEXTS, *[prose(40, 1)] * 30, *(prose(200, n) for n in range(40)), "a b " * 500]
     texts = dict(enumerate([*training[:12], "a b a c", "never seen", prose(20000, 99)])) | {None: "A B"}
