@@ -69,3 +69,11 @@ def test_a_scan_keeps_every_column_as_text(spark, tmp_path):
     scanned = read_csv(spark, tmp_path / "in.csv")
     assert scanned.columns == ["Region", "Extra"]
     assert tuples(scanned) == [(" NA ", "1\n2")]
+
+
+def test_a_large_output_is_written_in_bounded_parts_that_are_in_order_by_name(spark, tmp_path):
+    written = write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "out"))
+    parts = [part.read_text().split() for part in sorted((tmp_path / "out").glob("part-*"))]
+    assert [(lines[0], len(lines) - 1) for lines in parts] == [("id", 250_000), ("id", 250_000), ("id", 100_000)]
+    assert [int(line) for lines in parts for line in lines[1:]] == list(range(600_000))
+    assert written.rdd.getNumPartitions() == 3
