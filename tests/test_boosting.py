@@ -8,10 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from quartercast.config import TreeSettings
+from quartercast.config import MAX_RESIDENT_BYTES, TreeSettings
+from quartercast.models.ensembles import nodes_of
+from quartercast.models.teams import Teams
 from quartercast.models.trees import fit_trees
 from quartercast.workspace import checkpoint, materialize
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 INPUTS = ["x", "y", "season"]
 SMALL = TreeSettings(n_trees=6, depth=4, series_input=None)
@@ -73,3 +75,44 @@ def test_tasks_without_rows_do_no_harm(spark, monkeypatch):
 def test_inputs_and_labels_must_be_numbers(spark, bad_row):
     with pytest.raises(Exception, match="must not be null, NaN or infinite"):
         fit_trees(table(spark, [(0.0, 1.0), bad_row], "x double, price double"), ["x"], settings=SMALL)
+
+
+def test_a_fit_by_many_tasks_needs_no_job_per_tree(spark, rows, monkeypatch):
+    monkeypatch.setattr("quartercast.models.trees._MAX_ROWS_PER_TASK", 1200)
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fit_trees(rows, INPUTS, settings=TreeSettings(n_trees=30, series_input=None))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) < 30
+
+
+def test_teams_of_any_size_and_jobs_grow_the_same_trees_to_the_last_bit(spark, rows, monkeypatch):
+    monkeypatch.setattr("quartercast.models.trees._MAX_ROWS_PER_TASK", 1200)
+    for name, size in {"_BLOCK_ROWS": 500, "_HISTOGRAMS_PER_SUM": 3, "_TREES_PER_REPLAY": 4}.items():
+        monkeypatch.setattr(f"quartercast.models.boosting.{name}", size)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with settings(spark, {MAX_RESIDENT_BYTES.name: "0"}):
+        assert Teams(spark).size(n_parts=5, n_bytes=1) == 0
+        by_jobs = nodes_of(spark, fit_trees(rows, INPUTS, settings=SMALL).trees)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    for n_members in (1, 3):
+        monkeypatch.setattr("quartercast.models.teams._MAX_MEMBERS", n_members)
+        assert nodes_of(spark, fit_trees(rows, INPUTS, settings=SMALL).trees) == by_jobs
+
+
+def test_a_team_starts_again_if_a_member_fails(spark, tmp_path):
+    failure, teams = tmp_path / "failure", Teams(spark)
+
+    def add_up(numbers, share):
+        numbers, totals = list(numbers), []
+        for step in range(3):
+            if step == 2 and 4 in numbers and not failure.exists():
+                failure.touch()
+                raise OSError("This failure is made up for the test.")
+            totals.append(int(sum(share(np.array(step * sum(numbers))))))
+        return totals
+
+    assert teams.run(spark.sparkContext.parallelize([1, 2, 3, 4], 2), add_up) == [0, 10, 20]
+    assert failure.exists()
