@@ -1,9 +1,11 @@
 """The booster against MLlib's, and what a fit costs."""
 
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -116,3 +118,15 @@ def test_a_team_starts_again_if_a_member_fails(spark, tmp_path):
 
     assert teams.run(spark.sparkContext.parallelize([1, 2, 3, 4], 2), add_up) == [0, 10, 20]
     assert failure.exists()
+
+
+def test_a_fit_caches_no_copy_of_its_rows_and_frees_their_shuffles(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    n_rows, before = 400_000, shuffle_files()
+    monkeypatch.setattr(RDD, "persist", None)
+    rows = spark.range(n_rows).selectExpr("sin(id) AS x", "cos(id) AS price")
+    fit_trees(rows, ["x"], settings=TreeSettings(n_trees=2, depth=2, bins=32, series_input=None))
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 4 * n_rows
