@@ -1,6 +1,7 @@
 """The booster against MLlib's, and what a fit costs."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +12,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quartercast.config import MAX_RESIDENT_BYTES, TreeSettings
+from quartercast.models.boosting import Booster
 from quartercast.models.ensembles import nodes_of
 from quartercast.models.teams import Teams
-from quartercast.models.trees import fit_trees
+from quartercast.models.trees import fit_depths, fit_trees
 from quartercast.workspace import checkpoint, materialize
 from tests.support import assert_same_rows, settings, table
 
@@ -130,3 +132,14 @@ def test_a_fit_caches_no_copy_of_its_rows_and_frees_their_shuffles(spark, monkey
     rows = spark.range(n_rows).selectExpr("sin(id) AS x", "cos(id) AS price")
     fit_trees(rows, ["x"], settings=TreeSettings(n_trees=2, depth=2, bins=32, series_input=None))
     assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 4 * n_rows
+
+
+def test_several_depths_share_one_binning_and_equal_separate_fits(spark, rows, monkeypatch):
+    apart = {depth: fit_trees(rows, INPUTS, settings=replace(SMALL, depth=depth)) for depth in (1, 3)}
+    binnings, find_edges = [], Booster._edges
+    monkeypatch.setattr(Booster, "_edges", lambda *given: binnings.append(1) or find_edges(*given))
+    together = fit_depths(rows, INPUTS, (1, 3), settings=SMALL)
+    assert len(binnings) == 1
+    for depth, model in apart.items():
+        assert together[depth].trees.getMaxDepth() == depth
+        assert nodes_of(spark, together[depth].trees) == nodes_of(spark, model.trees)
