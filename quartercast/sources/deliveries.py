@@ -28,6 +28,8 @@ from quartercast.workspace import materialize
 # The names of files and folders that Spark's readers pass over, and of the markers that its writers leave.
 _HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
 _MARKER_NAME = re.compile(r"_SUCCESS|\..*\.crc", re.DOTALL)
+# Files with these endings are not compressed, so their bytes are their text.
+_PLAIN_ENDINGS = (".csv", ".CSV", ".txt", ".TXT")
 # Spark reckons every file at 4 MB or more, and would start a task and store a part for each few dozen small ones.
 _OPENING_COST_IN_BYTES = 16 << 10
 _BYTES_PER_TASK = 64 << 20
@@ -62,12 +64,11 @@ def read_delivery_folder(
     Files up to `MAX_WHOLE_FILE_BYTES` are each read by one task, without a shuffle. Larger ones are divided
     among tasks line by line. Every file but a writer's marker is either read or refused.
     """
-    passed_over, sizes = _take_stock(spark, path)
+    passed_over, sizes, all_plain = _take_stock(spark, path)
     limit = MAX_WHOLE_FILE_BYTES.of(spark)
     is_small = F.col("_metadata.file_size") <= limit
     n_tasks = sum(size + _OPENING_COST_IN_BYTES for size in sizes if size <= limit) // _BYTES_PER_TASK + 1
-    texts = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).where(is_small)
-    texts = texts.select("_metadata.file_path", "value").toDF("source_file", "csv_text")
+    texts = _whole_texts(spark, str(path), is_small, all_plain)
     records = _records_of_text(texts.coalesce(max(n_tasks, spark.sparkContext.defaultParallelism)), headers)
 
     if any(size > limit for size in sizes):
@@ -116,19 +117,34 @@ def unpacked_file_id(source_file: Column | str) -> Column:
     return F.when(name.startswith("-"), F.lit(-(2**63)) - name.cast("long")).otherwise(name.cast("long"))
 
 
-def _take_stock(spark: SparkSession, path: str) -> tuple[DataFrame, list[int]]:
-    """The files that a scan skips without a word, each with the ``reason``, and the sizes of those it reads."""
-    folder, skipped, sizes = Folder(spark, path), [], []
+def _whole_texts(spark: SparkSession, path: str, is_wanted: Column, all_plain: bool) -> DataFrame:
+    """Each wanted ``source_file`` with its ``csv_text``.
+
+    Spark's text reader takes milliseconds to set up for every file, so it gets only those that it may have to unpack.
+    """
+    is_plain = F.substring("_metadata.file_name", -4, 4).isin(*_PLAIN_ENDINGS)
+    plain = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(is_wanted & is_plain)
+    texts = plain.select("_metadata.file_path", F.col("content").cast("string"))
+    if not all_plain:
+        others = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_wanted & ~is_plain)
+        texts = texts.union(others.select("_metadata.file_path", "value"))
+    return texts.toDF("source_file", "csv_text")
+
+
+def _take_stock(spark: SparkSession, path: str) -> tuple[DataFrame, list[int], bool]:
+    """The files that a scan skips, each with the ``reason``, the sizes of those it reads, and whether all are plain."""
+    folder, skipped, sizes, all_plain = Folder(spark, path), [], [], True
     depth = folder.depth()
     for file, size in folder.files():
         *parents, name = file.split("/")
         hidden = any(map(_HIDDEN_NAME.fullmatch, [*parents[depth + 1 :], name]))
         if size and not hidden:
             sizes.append(size)
+            all_plain &= name.endswith(_PLAIN_ENDINGS)
         elif not _MARKER_NAME.fullmatch(name):
             skipped.append({"source_file": file, "reason": "hidden by its name" if hidden else "empty file"})
     listed = F.from_json(F.lit(json.dumps(skipped)), "array<struct<source_file: string, reason: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed)), sizes
+    return spark.range(1, numPartitions=1).select(F.inline(listed)), sizes, all_plain
 
 
 def _bind_records(records: DataFrame, file_key: str, headers: Mapping[str, str], further: bool) -> Screened:

@@ -1,8 +1,10 @@
+import gzip
 import random
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from quartercast.config import MAX_WHOLE_FILE_BYTES
 from quartercast.queries.extracts import csv_files_read, csv_further_columns
@@ -120,6 +122,18 @@ def test_deliveries_are_restored_alike_on_any_file_system_and_never_over_others(
         unpack_deliveries(files, str(tmp_path / "inbox"))
 
 
+def test_plain_files_do_without_the_text_reader_and_packed_ones_are_still_unpacked(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\né".encode())
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "text", None)
+        assert tuples(read_delivery_folder(spark, tmp_path).rows.select("period_label")) == [("é",)]
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nb".encode()))
+    (tmp_path / "c").write_text(f"{HEADER}\nc")
+    rows, refusals = read_delivery_folder(spark, tmp_path)
+    assert_same_rows(rows.select("period_label"), [("é",), ("b",), ("c",)])
+    assert refusals.isEmpty()
+
+
 def test_every_file_but_a_marker_is_read_or_refused(spark, tmp_path):
     inbox = tmp_path / "_inbox"
     (inbox / "_old").mkdir(parents=True)
