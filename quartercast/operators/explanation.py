@@ -57,26 +57,19 @@ def shuffle_importance(
     """Per input, the mean rise in absolute error when its values are shuffled across the holdout.
 
     The series key counts as one input. Rises are taken row by row, so an unused input gets exactly zero.
+    A `TreeModel` gives the predictions for all inputs of a row at once, without a row for each.
     """
     rows, inputs = _model_inputs(holdout, model, features, panel)
     columns = [column for group in inputs.values() for column in group]
     error = absolute_error(panel.value, "prediction")
-    unshuffled = model.transform(rows).select(*rows.columns, error.alias("_error"))
+    unshuffled = model.transform(rows).select(*rows.columns, "prediction", error.alias("_error"))
     unshuffled, base = materialize_measured(unshuffled, n_rows=F.count("*"), mae=F.avg("_error"))
 
-    row_id = [*panel.keys, *panel.order]
-    swaps = {
-        column: F.when(F.col("feature") == name, F.col("donor")[column]).otherwise(F.col(column))
-        for name, group in inputs.items()
-        for column in group
-    }
-    shuffled = (
-        shuffle_columns(unshuffled, columns, row_id, base["n_rows"], repeats, seed)
-        .withColumn("feature", F.explode(F.lit(list(inputs))))
-        .withColumns(swaps)
-    )
+    shuffled = shuffle_columns(unshuffled, columns, [*panel.keys, *panel.order], base["n_rows"], repeats, seed)
+    has_leaves = isinstance(model, TreeModel) and set(model.features) <= set(features)
+    score_swaps = _swaps_by_leaves if has_leaves and model.is_shallow else _swaps_by_rows
     return (
-        model.transform(shuffled)
+        score_swaps(shuffled, model, inputs)
         .groupBy("feature")
         .agg(F.avg(error - F.col("_error")).alias("importance"))
         .withColumn("base_mae", F.lit(base["mae"]).cast("double"))
@@ -118,6 +111,24 @@ def shapley_contributions(
     return explained.select("_row.*", F.inline("_contributions"), "base_value", "prediction")
 
 
+def _swaps_by_leaves(shuffled: DataFrame, model: TreeModel, inputs: dict[str, list[str]]) -> DataFrame:
+    swaps = {column: F.col("donor")[column] for group in inputs.values() for column in group}
+    effects = model.add_swap_effects(shuffled, list(inputs)[:-1], swaps)
+    return effects.select("*", F.posexplode_outer("effects").alias("_place", "_effect")).withColumns(
+        {"feature": F.get(F.lit(list(inputs)), "_place"), "prediction": F.col("prediction") + F.col("_effect")}
+    )
+
+
+def _swaps_by_rows(shuffled: DataFrame, model: Predictor, inputs: dict[str, list[str]]) -> DataFrame:
+    swaps = {
+        column: F.when(F.col("feature") == name, F.col("donor")[column]).otherwise(F.col(column))
+        for name, group in inputs.items()
+        for column in group
+    }
+    variants = shuffled.drop("prediction").withColumn("feature", F.explode(F.lit(list(inputs))))
+    return model.transform(variants.withColumns(swaps))
+
+
 def _shapley_of_leaves(rows: DataFrame, model: TreeModel, inputs: dict[str, list[str]], blank: DataFrame) -> DataFrame:
     contributions = (
         F.struct(F.lit(name).alias("feature"), F.sum(F.get("_shares", place)).alias("contribution"))

@@ -89,3 +89,18 @@ def test_trees_give_the_shapley_values_of_all_mixes_without_scoring_them(spark,
     explained = shapley_contributions(training.holdout, training.model, typical)
     assert "_mix" not in plan_of(explained)
     assert_same_rows(explained, shapley_contributions(training.holdout, black_box, typical))
+
+
+@pytest.mark.parametrize(("series_input", "depth"), [("mean", 7), ("indicators", 5), (None, 0)])
+def test_trees_give_the_importances_of_a_black_box_without_scoring_each_swap(spark, series_input, depth):
+    rng = random.Random(8)
+    series = {f"region {n}": [rng.uniform(50, 100) + 9 * n + 5 * (t % 4) for t in range(60)] for n in range(5)}
+    trees = TreeSettings(n_trees=6, depth=depth, min_leaf_rows=2, series_input=series_input)
+    training = train_on_history(history_of(spark, series), ForecastConfig(trees=trees))
+    black_box = SimpleNamespace(prepare=training.model.prepare, transform=training.model.transform)
+    features = ["lagged_growth", *reversed(training.model.features)]
+
+    importances = shuffle_importance(training.holdout, training.model, features)
+    assert "UDF(" not in plan_of(importances)
+    assert_same_rows(importances, shuffle_importance(training.holdout, black_box, features))
+    assert importances.where("feature = 'lagged_growth'").first().importance == 0
