@@ -16,7 +16,7 @@ from quartercast.plans.reporting import report, write_forecast
 from quartercast.plans.training import history_examples, train
 from quartercast.session import concurrently
 from quartercast.sources.tables import literal_table
-from quartercast.workspace import materialize, materialize_measured
+from quartercast.workspace import materialize, materialize_apart
 
 _FORECASTS = (
     "segment string, region_name string, step int, period_dt date, n_prices bigint, last_price double, "
@@ -37,11 +37,11 @@ def forecast_segments(
     after it. A segment without training rows is left out.
     """
     spark = segments.sparkSession
-    segments, found = materialize_measured(segments.select("segment", *panel.columns), names=F.collect_set("segment"))
+    histories = materialize_apart(segments.select("segment", *panel.columns), "segment")
     no_rows = literal_table(spark, [], _FORECASTS)
 
     def run(segment: str) -> DataFrame:
-        history = segments.where(F.col("segment") == segment)
+        history = histories[segment]
         examples = history_examples(history, config, panel)
         if not examples.n_train:
             return no_rows
@@ -56,5 +56,5 @@ def forecast_segments(
         write_forecast(forecast, f"{output_dir}/{folder}/forecast", segment)
         return beside_each_row(forecast, metrics).select(*no_rows.columns)
 
-    forecasts = concurrently(spark, *(partial(run, segment) for segment in sorted(found["names"])))
+    forecasts = concurrently(spark, *(partial(run, segment) for segment in sorted(histories)))
     return reduce(DataFrame.unionByName, forecasts, no_rows)

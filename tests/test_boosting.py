@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quartercast.config import MAX_RESIDENT_BYTES, TreeSettings
-from quartercast.models.boosting import Booster
+from quartercast.models.boosting import NODE, Booster, _Part
 from quartercast.models.ensembles import nodes_of
 from quartercast.models.teams import Teams
 from quartercast.models.trees import fit_depths, fit_trees
@@ -143,3 +143,15 @@ def test_several_depths_share_one_binning_and_equal_separate_fits(spark, rows, m
     for depth, model in apart.items():
         assert together[depth].trees.getMaxDepth() == depth
         assert nodes_of(spark, together[depth].trees) == nodes_of(spark, model.trees)
+
+
+def test_rows_pass_each_split_of_a_tree_only_once():
+    bins, labels = np.array([[0, 1, 2, 3, 3]], np.uint8), np.arange(5.0)
+    part, tree = _Part(bins, labels, np.zeros(5)), np.zeros(3, NODE)
+    tree["sums"], tree["left"][0], tree["last_bin"][0] = [(5, 10, 30), (2, 1, 1), (3, 9, 29)], 1, 1
+    left, right = part.histograms(4, True, tree, [1, 2])[:, :, 0].tolist()
+    assert left == [[1, 1, 0, 0], [0, 1, 0, 0], [0, 1, 0, 0]]
+    assert right == [[0, 0, 1, 2], [0, 0, 2, 7], [0, 0, 4, 25]]
+    bins[:] = 0
+    part.add(tree, 2.0)
+    assert part.predictions.tolist() == [1, 1, 6, 6, 6]
