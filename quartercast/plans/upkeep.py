@@ -72,7 +72,8 @@ class RevisedPrices:
         """The prices that `apply` would leave in the regions of ``feed``, and whether each ``is_new``."""
         messages = materialize(newest_per_key(usable_revisions(feed), PRICE_KEY, PUBLICATION_ORDER))
         stored = self._table.read_groups(messages.select(*_REGION).distinct()).withColumn("_stored", F.lit(True))
-        both = stored.unionByName(messages.withColumn("_stored", F.lit(False)))
+        # A region has two rows per quarter at most. Its one shuffle and sort also serve later windows.
+        both = stored.unionByName(messages.withColumn("_stored", F.lit(False))).repartition(*_REGION)
         deciding = newest_per_key(both, PRICE_KEY, [*PUBLICATION_ORDER, "_stored"]).where(F.col("price").isNotNull())
         return deciding.withColumn("is_new", ~F.col("_stored")).drop("published_at", "_stored")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from quartercast.config import BUCKET_ROWS
 from quartercast.operators.ordered import newest_per_key
@@ -80,9 +80,14 @@ class StoredTable:
         """
         committed = self._last_commit()["batch_id"]
         if None in (batch_id, committed) or batch_id > committed:
-            changes, touched = materialize_measured(changes, buckets=F.collect_set(self._bucket()))
-            stored = self._rows(self._stacks(touched["buckets"])).join(changes, self.key, "left_semi")
-            self.replace(merge(stored, changes), batch_id=batch_id)
+            dates = [name for name in self.key if self.schema[name].dataType == DateType()]
+            earliest = {f"first_{name}": F.min(F.col(name).cast("date")) for name in dates}
+            changes, touched = materialize_measured(changes, buckets=F.collect_set(self._bucket()), **earliest)
+            stored = self._rows(self._stacks(touched["buckets"]))
+            # Rows from before the earliest change cannot match, and are dropped ahead of the joins' shuffles.
+            for name in dates:
+                stored = stored.where(F.col(name) >= F.lit(touched[f"first_{name}"]))
+            self.replace(merge(stored.join(changes, self.key, "left_semi"), changes), batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
         """Keep for each key the row that sorts last by ``newest_by``, whether stored or new.
@@ -93,7 +98,11 @@ class StoredTable:
         def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return newest_per_key(stored.unionByName(changes), self.key, newest_by)
 
-        self.update(newest_per_key(rows.to(self.schema), self.key, newest_by), merge)
+        newest = newest_per_key(rows.to(self.schema), self.key, newest_by)
+        if self._last_commit()["stacks"]:
+            self.update(newest, merge)
+        else:
+            self.replace(newest)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. They can go once no reader or writer is at work."""

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quartercast.config import BUCKET_ROWS
+from quartercast.operators.features import add_time_features
+from quartercast.panel import QUARTERLY
 from quartercast.plans.upkeep import CurrentForecasts, DerivedTable, ExtractPrices, RevisedPrices
 from quartercast.queries.common import quarter_prices, revision_feed
 from quartercast.sources.files import Folder
 from quartercast.sources.stored import BatchLog, StoredTable
 from quartercast.sources.tables import REVISIONS_SCHEMA
-from tests.support import assert_same_rows, history_of, quarter, settings, table, tuples
+from tests.support import assert_same_rows, history_of, plan_of, quarter, settings, table, tuples
 
 ENTRIES = "key int, version int"
 ISSUED = "forecast_id bigint, issued_on date, period_dt date, region_name string, issued_price double"
@@ -153,3 +155,28 @@ def test_issues_may_come_again_and_out_of_order(spark, tmp_path):
     for n in (3, 1, 3, 2):
         current.upsert(table(spark, [(n, quarter(n), quarter(9), "A", 10.0 * n)], ISSUED))
     assert tuples(current.read()) == [("A", quarter(9), quarter(3), 30.0, quarter(2), 20.0, 3)]
+
+
+def test_an_update_leaves_the_rows_before_its_first_date_in_the_scan(spark, tmp_path):
+    schema, plans = "day date, n bigint", []
+    stored = StoredTable(spark, tmp_path, schema, ["day"])
+    stored.replace(table(spark, [(quarter(t), 1) for t in range(4)], schema))
+
+    def add_up(old, new):
+        plans.append(plan_of(old))
+        return old.union(new).groupBy("day").agg(F.sum("n").alias("n"))
+
+    for changes in ([(quarter(2), 5), (quarter(4), 7)], []):
+        stored.update(table(spark, changes, schema), add_up)
+    assert f"GreaterThanOrEqual(day,{quarter(2)})" in plans[0]
+    assert_same_rows(stored.read(), [(quarter(t), n) for t, n in enumerate([1, 1, 6, 1, 7])])
+
+
+def test_a_first_load_needs_no_merge_and_the_features_of_a_preview_no_further_shuffle(spark, tmp_path, monkeypatch):
+    prices = RevisedPrices(spark, tmp_path)
+    monkeypatch.setattr(StoredTable, "update", None)
+    prices.load(history_of(spark, {"A": [1.0, 2.0], "B": [3.0]}))
+    preview = prices.preview(revisions(spark, (1, "A", 5.0, 1)))
+    features = add_time_features(preview, QUARTERLY)
+    assert plan_of(features).count("Exchange ") == plan_of(preview).count("Exchange ")
+    assert_same_rows(features.select("price", "lag_1", "is_new"), [(5.0, None, True), (2.0, 5.0, False)])
