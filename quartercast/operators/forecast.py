@@ -1,7 +1,8 @@
 """Recursive forecasting: predict a quarter, treat the prediction as observed, and repeat.
 
 Steps depend on each other but series do not. Each series is therefore reduced to one row, its *origin*,
-and each step is a projection of that row. The whole horizon is one stage without shuffles or Python.
+and each step is a projection of that row. The whole horizon is one stage without shuffles. Only tree models
+need Python, once for all steps.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from quartercast.config import HORIZON_QUARTERS, YEAR, FeatureSpec
 from quartercast.functions.cells import all_present, as_column, is_finite
 from quartercast.functions.quarters import quarters_after
-from quartercast.models.base import Predictor, prepared, spec_of
+from quartercast.models.base import OUTPUTS, Predictor, prepared, spec_of
 from quartercast.operators.features import growth, row_mean
 from quartercast.operators.ordered import first_rows
 from quartercast.panel import HISTORY, QUARTERLY, Panel
@@ -91,17 +92,19 @@ def forecast_from(
     model outputs to report for each step. ``first_step_factor`` scales the first prediction before it is
     reported and fed back.
     """
-    spec = spec_of(model)
+    spec, steps = spec_of(model), _steps(horizon)
     passengers = origins.drop(*spec.recent).columns
     ready = prepared(model, origins.where(can_step(spec)))
     carried = ready.drop(*spec.recent).columns
     state = _first_state(ready, carried, spec)
+    if is_unrolled := first_step_factor is None and getattr(model, "can_unroll", False):
+        state, carried = model.unroll(state, spec, horizon), [*carried, OUTPUTS]
 
     yhat = F.col("prediction").cast("double")
     outcome, next_state = F.struct("_alive", *keep, yhat.alias("yhat")), _state_after(yhat, spec)
     outcomes: list[str] = []
-    for step in _steps(horizon):
-        scored = model.transform(state)
+    for step in steps:
+        scored = model.with_output(state, F.get(OUTPUTS, step - 1)) if is_unrolled else model.transform(state)
         if step == 1 and first_step_factor is not None:
             scored = scored.withColumn("prediction", yhat * first_step_factor)
         state = scored.select(*carried, *outcomes, outcome.alias(f"_step_{step}"), *next_state)
