@@ -19,6 +19,7 @@ from quartercast.models.base import OUTPUTS, Predictor, prepared, spec_of
 from quartercast.operators.features import growth, row_mean
 from quartercast.operators.ordered import first_rows
 from quartercast.panel import HISTORY, QUARTERLY, Panel
+from quartercast.workspace import materialize
 
 _STAND_IN = 1.0
 
@@ -94,7 +95,8 @@ def forecast_from(
     """
     spec, steps = spec_of(model), _steps(horizon)
     passengers = origins.drop(*spec.recent).columns
-    ready = prepared(model, origins.where(can_step(spec)))
+    usable = origins.where(can_step(spec))
+    ready = prepared(model, materialize(usable) if getattr(model, "rereads_rows", False) else usable)
     carried = ready.drop(*spec.recent).columns
     state = _first_state(ready, carried, spec)
     if is_unrolled := first_step_factor is None and getattr(model, "can_unroll", False):
