@@ -10,8 +10,9 @@ from quartercast.llm.arrays import Ragged
 from quartercast.llm.count_filter import CountFilter, Quantisation, build_shard, is_word
 from quartercast.llm.language_model import NgramSettings, _merge, _Ngrams, train_ngram_model
 from quartercast.llm.queries import language_model_scores
+from quartercast.llm.runtime import lasting_table
 from tests.llm.corpus import DOCS_SCHEMA, ODD_TEXTS, by_id, documents, prose, sample_texts
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, plan_of, table
 
 END = None
 
@@ -91,6 +92,23 @@ def test_broadcast_and_shuffled_probes_both_match_brute_force(spark, monkeypatch
     assert_same_rows(model.score(docs, max_broadcast_bytes=0), expected)
 
 
+def test_no_pass_shuffles_the_filter(spark, monkeypatch):
+    texts, plans = [*ODD_TEXTS, *(prose(200, n) for n in range(20))], []
+    model = train_ngram_model(documents(spark, texts), NgramSettings(text_bytes_per_shard=9000))
+    docs = table(spark, [*enumerate(texts), (None, None), (None, "a b"), (1, "same id")] * 2, DOCS_SCHEMA)
+
+    def store(rows):
+        plans.append(plan_of(rows))
+        return lasting_table(rows)
+
+    monkeypatch.setattr("quartercast.llm.language_model.SLICE_BYTES", 40_000)
+    monkeypatch.setattr("quartercast.llm.language_model.lasting_table", store)
+    assert_same_rows(model.score(docs, max_broadcast_bytes=0), model.score(docs), tolerance=0)
+    # The one shuffle by shard that is left is that of the questions.
+    assert [plan.count("Exchange hashpartitioning(shard") for plan in plans] == [1, 1]
+    assert not [entry.name for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1])
 def test_pairs_triples_and_contexts_seen_once_count(spark, max_broadcast_bytes):
     model = train_ngram_model(documents(spark, ["a b c"]))
