@@ -8,7 +8,7 @@ import pytest
 
 from quartercast.llm.arrays import Ragged
 from quartercast.llm.count_filter import CountFilter, Quantisation, build_shard, is_word
-from quartercast.llm.language_model import NgramSettings, _merge, _Ngrams, train_ngram_model
+from quartercast.llm.language_model import NgramSettings, _answer, _by_shard, _merge, _Ngrams, train_ngram_model
 from quartercast.llm.queries import language_model_scores
 from quartercast.llm.runtime import lasting_table
 from tests.llm.corpus import DOCS_SCHEMA, ODD_TEXTS, by_id, documents, prose, sample_texts
@@ -70,6 +70,20 @@ def test_asking_and_adding_up_need_no_indirect_sort(monkeypatch):
     assert [merged.tolist() for merged in _merge(keys, counts)] == [[1, 2, 9, 2**63], [7, 1, 2**33 - 2, 2]]
 
 
+def test_a_shard_probes_each_key_once_and_sends_exact_counts_only_for_words(monkeypatch):
+    scheme, probed, levels = Quantisation(entry_hashes=30, rung_hashes=30), [], CountFilter.levels
+    shard = build_shard(0, np.array([2, 3, 4, 5], np.uint64), np.array([1, 8, 2, 3]), scheme)
+    blocks = [np.array(keys, np.uint64) for keys in ([2, 3, 5], [2, 4], [3, 6, 7])]
+    questions = pa.Table.from_batches([_by_shard(keys, 1, keys=keys) for keys in blocks])
+    monkeypatch.setattr(CountFilter, "levels", lambda counts, keys: probed.extend(keys) or levels(counts, keys))
+
+    counts = CountFilter(pa.Table.from_batches([shard]), 1, scheme)
+    answers = _answer(questions.append_column("block", pa.array([0, 1, 2])), counts).to_pydict()
+    assert probed == [2, 3, 4, 5, 6, 7]
+    assert [np.frombuffer(row, np.int16).tolist() for row in answers["levels"]] == [[1, 5, 3], [1, 2], [5, 0, 0]]
+    assert [np.frombuffer(row, np.int64).tolist() for row in answers["exact"]] == [[8, 3], [], [8, 0]]
+
+
 @pytest.mark.parametrize("length", [3, 300])
 def test_short_and_long_rows_of_keys_are_packed_alike(length):
     keys = Ragged(np.arange(2 * length, dtype=np.uint64) ** 7, np.array([0, length, length, 2 * length]))
