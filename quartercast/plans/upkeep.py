@@ -60,13 +60,19 @@ class RevisedPrices:
         rows = self._table.read() if regions is None else self._table.read_groups(regions)
         return rows.where(F.col("price").isNotNull()).drop("published_at")
 
+    def n_stored_rows(self) -> int:
+        return self._table.n_stored_rows()
+
     def load(self, quarterly: DataFrame) -> None:
         """Store starting prices, which any revision overrides."""
         self._table.upsert(quarterly, PUBLICATION_ORDER)
 
-    def apply(self, feed: DataFrame) -> None:
-        """Merge in revisions. Their order, their copies and how they are batched make no difference."""
-        self._table.upsert(usable_revisions(feed), PUBLICATION_ORDER)
+    def apply(self, feed: DataFrame) -> DataFrame:
+        """Merge in revisions. Their order, their copies and how they are batched make no difference.
+
+        Returns each region and quarter that has a usable message, whether or not that changed its price.
+        """
+        return self._table.upsert(usable_revisions(feed), PUBLICATION_ORDER)
 
     def preview(self, feed: DataFrame) -> DataFrame:
         """The prices that `apply` would leave in the regions of ``feed``, and whether each ``is_new``."""
@@ -92,12 +98,12 @@ class DerivedTable:
     def load(self, quarterly: DataFrame) -> None:
         """Store starting prices and derive the whole table from them."""
         self.prices.load(quarterly)
-        self._table.replace(self._derive(self.prices.read()))
+        self._table.replace(self._derive(self.prices.read()), expected_rows=self.prices.n_stored_rows())
 
     def apply(self, feed: DataFrame) -> DataFrame:
         """Merge in revisions and renew their regions, which are returned."""
-        self.prices.apply(feed)
-        touched = materialize(usable_revisions(feed).select(*_REGION).distinct())
+        revised = self.prices.apply(feed)
+        touched = materialize(revised.select(*_REGION).distinct())
         self._table.replace(self._derive(self.prices.read(touched)), touched)
         return touched
 

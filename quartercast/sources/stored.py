@@ -6,7 +6,7 @@ import math
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -14,7 +14,7 @@ from quartercast.config import BUCKET_ROWS
 from quartercast.operators.ordered import newest_per_key
 from quartercast.sources.files import Folder, NewFolder
 from quartercast.sources.tables import literal_table
-from quartercast.workspace import materialize, materialize_measured
+from quartercast.workspace import materialize_measured
 
 # Spare shuffle partitions keep buckets from sharing a task. Spark merges the empty ones and splits large ones.
 _PARTITIONS_PER_BUCKET = 8
@@ -59,21 +59,37 @@ class StoredTable:
         buckets = groups.agg(F.collect_set(self._bucket())).first()[0]
         return self._rows(self._stacks(buckets)).join(groups, self.group_by, "left_semi")
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Swap the stored rows of each key in ``rows`` for those. Further ``keys`` are left without rows."""
+    def n_stored_rows(self) -> int:
+        """The number of rows in all runs, replaced ones included. No data is read."""
+        return sum(size for runs in self._last_commit()["stacks"].values() for _, size in runs)
+
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, batch_id: int | None = None, expected_rows: int = 0
+    ) -> DataFrame:
+        """Swap the stored rows of each key in ``rows`` for those. Further ``keys`` are left without rows.
+
+        The rows are counted on their way into an intermediate table, from which their keys are returned. A new
+        table only needs to choose its number of buckets, and skips that step if given a rough ``expected_rows``.
+        """
         commit = self._last_commit()
         new = rows.to(self.schema).withColumn("_is_marker", F.lit(False))
         if keys is not None:
             markers = keys.select(*self.key, F.lit(True).alias("_is_marker"))
             new = new.unionByName(markers, allowMissingColumns=True)
-        new = materialize(new.withColumn("_version", F.lit(commit["version"] + 1)))
-        if sizes := dict(new.groupBy(self._bucket()).count().collect()):
+        new = new.withColumn("_version", F.lit(commit["version"] + 1))
+        if expected_rows and not commit["stacks"]:
+            sizes = {0: expected_rows}
+        else:
+            new, measured = materialize_measured(new, sizes=_bucket_sizes(self._bucket(), commit["n_buckets"]))
+            sizes = dict(measured["sizes"])
+        if sizes:
             self._add_runs(new, sizes, commit["batch_id"] if batch_id is None else batch_id)
+        return new.select(*self.key)
 
     def update(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the keys in ``changes`` by ``merge(their stored rows, changes)``.
+    ) -> DataFrame:
+        """Replace the keys in ``changes`` by ``merge(their stored rows, changes)``, and return those keys.
 
         A merge that is not safe to repeat should pass rising values of ``batch_id``: one that was already
         committed is skipped.
@@ -88,11 +104,13 @@ class StoredTable:
             for name in dates:
                 stored = stored.where(F.col(name) >= F.lit(touched[f"first_{name}"]))
             self.replace(merge(stored.join(changes, self.key, "left_semi"), changes), batch_id=batch_id)
+        return changes.select(*self.key)
 
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> DataFrame:
         """Keep for each key the row that sorts last by ``newest_by``, whether stored or new.
 
-        The outcome does not depend on the order of upserts or on repeating one.
+        The outcome does not depend on the order of upserts or on repeating one. Returns the distinct keys of
+        ``rows``, in a form that does not compute ``rows`` again.
         """
 
         def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -100,9 +118,8 @@ class StoredTable:
 
         newest = newest_per_key(rows.to(self.schema), self.key, newest_by)
         if self._last_commit()["stacks"]:
-            self.update(newest, merge)
-        else:
-            self.replace(newest)
+            return self.update(newest, merge)
+        return self.replace(newest)
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. They can go once no reader or writer is at work."""
@@ -113,7 +130,7 @@ class StoredTable:
     def _add_runs(self, new: DataFrame, sizes: dict[int, int], batch_id: int | None) -> None:
         commit = self._last_commit()
         n_buckets, kept, absorbed = commit["n_buckets"], dict(commit["stacks"]), {}
-        n_rows = sum(sizes.values()) + sum(size for runs in kept.values() for _, size in runs)
+        n_rows = sum(sizes.values()) + self.n_stored_rows()
         if n_rows > n_buckets * BUCKET_ROWS.of(self.spark):
             n_buckets, kept, absorbed = math.ceil(2 * n_rows / BUCKET_ROWS.of(self.spark)), {}, kept
         for bucket, runs in self._stacks(sizes if kept else ()).items():
@@ -126,6 +143,7 @@ class StoredTable:
         self._own_folders.append(folder)
         # The marker of a removed key is needed only while an older run lies below it.
         covers_older_run = F.col("bucket").isin([int(bucket) for bucket in absorbed if kept.get(bucket)])
+        written = Observation()
         (
             self._newest(absorbed)
             .join(new, self.key, "left_anti")
@@ -133,11 +151,11 @@ class StoredTable:
             .withColumn("bucket", self._bucket(n_buckets))
             .where(~F.col("_is_marker") | covers_older_run)
             .hint("rebalance", _PARTITIONS_PER_BUCKET * (len(sizes) if kept else n_buckets), "bucket")
+            .observe(written, _bucket_sizes(F.col("bucket"), n_buckets).alias("sizes"))
             .sortWithinPartitions("bucket", F.xxhash64(*self.group_by))
             .write.parquet(folder.path, partitionBy="bucket")
         )
-        written = self.spark.read.schema("_version int, bucket int").parquet(folder.path)
-        for bucket, size in written.groupBy("bucket").count().collect():
+        for bucket, size in written.get["sizes"]:
             kept[str(bucket)] = [*kept.get(str(bucket), ()), (folder.name, size)]
         self._commit({"version": commit["version"] + 1, "n_buckets": n_buckets, "stacks": kept, "batch_id": batch_id})
 
@@ -215,6 +233,14 @@ class BatchLog:
         return f"{self._folder.path}/batch-{batch_id}"
 
 
+def _bucket_sizes(bucket: Column, n_buckets: int) -> Column:
+    """Pairs of a bucket and its number of rows, as one aggregate, since an observation cannot group.
+
+    The counts are exact: the function approximates only when it meets more values than it was told to track.
+    """
+    return F.call_function("approx_top_k", bucket, F.lit(n_buckets), F.lit(n_buckets))
+
+
 def _folders(stacks: Stacks) -> set[str]:
     return {run for runs in stacks.values() for run, _ in runs}
 

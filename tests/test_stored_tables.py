@@ -3,15 +3,16 @@ import random
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter, GroupedData
 from pyspark.sql import functions as F
 
 from quartercast.config import BUCKET_ROWS
 from quartercast.operators.features import add_time_features
 from quartercast.panel import QUARTERLY
-from quartercast.plans.upkeep import CurrentForecasts, DerivedTable, ExtractPrices, RevisedPrices
+from quartercast.plans.upkeep import CurrentForecasts, DerivedTable, ExtractPrices, RevisedPrices, feature_table
 from quartercast.queries.common import quarter_prices, revision_feed
 from quartercast.sources.files import Folder
-from quartercast.sources.stored import BatchLog, StoredTable
+from quartercast.sources.stored import BatchLog, StoredTable, _bucket_sizes
 from quartercast.sources.tables import REVISIONS_SCHEMA
 from tests.support import assert_same_rows, history_of, plan_of, quarter, settings, table, tuples
 
@@ -67,6 +68,21 @@ def test_many_updates_keep_the_table_right_while_buckets_divide_and_old_versions
     assert not list(tmp_path.glob("version-[1234]-*"))
 
 
+def test_runs_are_counted_while_they_are_written(spark, tmp_path, entries, monkeypatch):
+    monkeypatch.setattr(GroupedData, "count", None)
+    entries.replace(table(spark, [(1, 2), (1, 2), (50, None)], ENTRIES), table(spark, [(2,)], "key int"))
+    stacks = Folder(spark, tmp_path / "commits").read_json("2.json")["stacks"]
+    listed = {tmp_path / run / f"bucket={bucket}": size for bucket, runs in stacks.items() for run, size in runs}
+    assert listed == {path: ds.dataset(path).count_rows() for path in tmp_path.glob("version-*/bucket=*")}
+
+
+@pytest.mark.parametrize("n_buckets", [1, 6, 7, 3072])
+def test_bucket_sizes_are_exact_beside_a_hot_bucket(spark, n_buckets):
+    bucket = F.when(F.col("id") < n_buckets, F.col("id")).otherwise(0).cast("int")
+    sizes = spark.range(n_buckets + 50_000, numPartitions=40).agg(_bucket_sizes(bucket, n_buckets)).first()[0]
+    assert dict(sizes) == dict.fromkeys(range(n_buckets), 1) | {0: 50_001}
+
+
 def test_a_job_lists_the_folders_of_earlier_jobs_but_leaves_them(spark, tmp_path, entries):
     later_job = StoredTable(spark, tmp_path, ENTRIES, ["key"])
     for version in range(2, 6):
@@ -150,6 +166,39 @@ def test_only_touched_regions_are_derived_again_and_a_repeat_changes_nothing(spa
     assert derived_regions == [{"A", "B", "C"}, {"A"}, {"A"}]
 
 
+def test_first_features_are_written_once_and_a_feed_is_read_once(spark, tmp_path, monkeypatch):
+    revisions(spark, (1, "A", 5.0, 1)).write.parquet(str(tmp_path / "feed"))
+    sources, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options):
+        sources.append(" ".join(writer._df.inputFiles()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    features = feature_table(spark, tmp_path / "features")
+    features.load(history_of(spark, {"A": [1.0, 2.0]}))
+    assert "/features/prices/" in sources[-1]
+    features.apply(spark.read.parquet(str(tmp_path / "feed")))
+    assert sum("/feed/" in files for files in sources) == 1
+    assert_same_rows(features.read().select("price", "lag_1"), [(5.0, None), (2.0, 5.0)])
+
+
+def test_features_start_from_no_prices_and_take_empty_nameless_and_repeated_messages(spark, tmp_path):
+    features = feature_table(spark, tmp_path)
+    features.load(history_of(spark, {}))
+    assert features.apply(revisions(spark)).isEmpty()
+    messages = [(1, "A", 5.0, 1), (2, None, 6.0, 1), (3, "B", None, 1), (4, "C", float("nan"), 1)] * 2
+    assert_same_rows(features.apply(revisions(spark, *messages)), [("A",), ("B",)])
+    assert tuples(features.read().select("region_name", "price")) == [("A", 5.0)]
+
+
+def test_a_new_table_may_get_none_of_the_expected_rows(spark, tmp_path):
+    stored = StoredTable(spark, tmp_path, ENTRIES, ["key"])
+    for rows in ([], [(1, 1)], [(1, 2)]):
+        stored.replace(table(spark, rows, ENTRIES), expected_rows=5_000_000)
+        assert tuples(stored.read()) == rows
+
+
 def test_issues_may_come_again_and_out_of_order(spark, tmp_path):
     current = CurrentForecasts(spark, tmp_path)
     for n in (3, 1, 3, 2):
