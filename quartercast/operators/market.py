affordability_ratios: shuffle once, by region and year

Symptom: The query shuffled 119 MB for 56 MB of input.
Evidence: It shuffled 1.55 million rows by quarter (59 MB). That scattered each year's quarters, so 1.39 million were shuffled again by year (60 MB).
Fix: One aggregate per region and year picks the last complete record of each quarter, and is still reduced before the shuffle. Nothing new is broadcast. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 330 -> 316 s, shuffle 1.29 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1274 -> 1106 s, shuffle 8.01 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 298 -> 300 s, shuffle 1.08 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -10,28 +10,35 @@ from pyspark.sql import functions as F
 from quartercast.config import LAGS, YEAR, TreeSettings
 from quartercast.functions.quarters import quarter_start
 from quartercast.operators.cleaning import AMOUNTS
-from quartercast.operators.features import add_quarter_frames, growth
+from quartercast.operators.features import add_quarter_frames, growth, total
 from quartercast.operators.forecast import latest_origins
 from quartercast.operators.ordered import first_rows
 from quartercast.operators.quantiles import count_below_and_above
 from quartercast.panel import HISTORY, QUARTERLY, Panel
 
+_FIRST_MONTHS = (1, 4, 7, 10)
+
 
 def affordability(loaded: DataFrame) -> DataFrame:
-    """Yearly ratios of price, advance and income per region, from each quarter's last complete record."""
+    """Yearly ratios of price, advance and income per region, from each quarter's last complete record.
+
+    One aggregate picks the records of all four quarters, so a task shuffles one row per region and year.
+    """
     complete = loaded.where(F.col("region_name").isNotNull())
     for name in AMOUNTS:
         complete = complete.where(F.col(name) > 0)
-    quarters = complete.groupBy("region_name", quarter_start("period_dt").alias("period_dt")).agg(
-        *(F.max_by(name, "row_id").alias(name) for name in AMOUNTS)
-    )
-    price, advance, income = map(F.sum, AMOUNTS)
-    return quarters.groupBy("region_name", F.year("period_dt").alias("calendar_year")).agg(
-        F.count("*").cast("int").alias("n_quarters"),
-        F.avg("all_price").alias("mean_price"),
-        (price / income).alias("price_to_income"),
-        (advance / price).alias("advance_to_price"),
-        (advance / income).alias("advance_to_income"),
+    # Records without a date share one quarter of the null year.
+    dated = complete.withColumn("_first_month", F.coalesce(F.month(quarter_start("period_dt")), F.lit(1)))
+    quarters = [F.col("_first_month") == month for month in _FIRST_MONTHS]
+    # Twelve separate amounts would take twice the memory where a task sees only one quarter of each year.
+    records = [F.max_by(F.struct(*AMOUNTS), F.when(in_quarter, F.col("row_id"))) for in_quarter in quarters]
+    price, advance, income = (total(F.coalesce(record[name], F.lit(0.0)) for record in records) for name in AMOUNTS)
+    return dated.groupBy("region_name", F.year("period_dt").alias("calendar_year")).agg(
+        total(F.bool_or(in_quarter).cast("int") for in_quarter in quarters).alias("n_quarters"),
+        F.try_divide(price, total(record.isNotNull().cast("int") for record in records)).alias("mean_price"),
+        F.try_divide(price, income).alias("price_to_income"),
+        F.try_divide(advance, price).alias("advance_to_price"),
+        F.try_divide(advance, income).alias("advance_to_income"),
     )
 
 
